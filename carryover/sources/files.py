@@ -1,0 +1,76 @@
+"""The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import SparkSession
+
+
+@dataclass(frozen=True)
+class Entry:
+    """A file or folder found by a listing."""
+
+    path: str
+    size: int
+
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self.path.rsplit("/", 1)[-1]
+
+
+class FileSystem:
+    """The file system that holds `root`, as the session is configured to reach it."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._fs = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def qualify(self, path: str) -> str:
+        """The absolute form of a path, with its scheme."""
+        return self._fs.makeQualified(self._path(path)).toString()
+
+    def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at the path."""
+        return self._fs.exists(self._path(path))
+
+    def glob(self, pattern: str) -> list[Entry]:
+        """The files and folders that match a pattern, sorted by path."""
+        found = self._fs.globStatus(self._path(pattern)) or []
+        entries = (Entry(status.getPath().toString(), status.getLen()) for status in found)
+        return sorted(entries, key=lambda entry: entry.path)
+
+    def make_folder(self, path: str) -> None:
+        """Create a folder and its parents, unless it is there already."""
+        self._fs.mkdirs(self._path(path))
+
+    def make_temporary_folder(self, path: str) -> None:
+        """Create a new folder that is removed when the application ends."""
+        if self.exists(path):
+            raise FileExistsError(path)
+        self.make_folder(path)
+        self._fs.deleteOnExit(self._path(path))
+
+    def move(self, source: str, destination: str) -> None:
+        """Rename a file or folder, refusing to replace anything."""
+        if self.exists(destination):
+            raise FileExistsError(destination)
+        if not self._fs.rename(self._path(source), self._path(destination)):
+            raise OSError(f"could not move {source} to {destination}")
+
+    def read_text(self, path: str) -> str:
+        """The content of a small UTF-8 file."""
+        stream = self._fs.open(self._path(path))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, path: str, text: str) -> None:
+        """Create a small UTF-8 file, refusing to replace one."""
+        stream = self._fs.create(self._path(path), False)
+        try:
+            stream.write(bytearray(text.encode()))
+        finally:
+            stream.close()

@@ -1,0 +1,46 @@
+"""Scratch space in the shared folder that the cluster names in `spark.checkpoint.dir`."""
+
+from __future__ import annotations
+
+import tempfile
+from functools import cache
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+from carryover.sources.files import FileSystem
+
+
+def new_scratch_dir(spark: SparkSession) -> str:
+    """An unused path that all executors can reach and that lasts until the application ends."""
+    return f"{_application_dir(spark, _shared_dir(spark))}/{uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once into a scratch table and return a scan of it.
+
+    This cuts the lineage, survives the loss of executors, and lets each later reader fetch only
+    the columns it needs.
+    """
+    spark = rows.sparkSession
+    path = new_scratch_dir(spark)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def _shared_dir(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if named:
+        return named.rstrip("/")
+    if not context.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="carryover-"))
+    return context.getCheckpointDir()
+
+
+@cache
+def _application_dir(spark: SparkSession, shared_dir: str) -> str:
+    path = f"{shared_dir}/carryover-{uuid4().hex}"
+    FileSystem(spark, path).make_temporary_folder(path)
+    return path
