@@ -1,7 +1,8 @@
 """Plain DuckDB SQL that states what the jobs compute, as an independent check on them.
 
-Each statement lies in the `sql` folder beside its job and is named after it. It reads the input
-tables as views, and `${name}` in it stands for another statement as a subquery. No job runs these.
+Each statement lies in the `sql` folder beside its job, is named after it, and reads the input tables
+as views. In it, `${name}` stands for another file in parentheses, and `${name:x}` for that file with
+`x` in place of `$argument`. The tests run these statements; no job does.
 """
 
 from __future__ import annotations
@@ -10,14 +11,15 @@ import re
 from pathlib import Path
 
 _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
+_USE = re.compile(r"\$\{(\w+)(?::([^}]+))?\}")
 
 
 def statement_names() -> frozenset[str]:
-    """The names of all statements."""
+    """The names of all statements and of the pieces that they share."""
     return frozenset(_FILES)
 
 
-def statement(name: str) -> str:
+def statement(name: str, argument: str | None = None) -> str:
     """One statement, with those that it builds on written out."""
-    text = _FILES[name].read_text(encoding="utf-8")
-    return re.sub(r"\$\{(\w+)\}", lambda use: f"(\n{statement(use[1])})", text)
+    text = _FILES[name].read_text(encoding="utf-8").replace("$argument", argument or "")
+    return _USE.sub(lambda use: f"(\n{statement(*use.groups())})", text)

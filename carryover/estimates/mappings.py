@@ -1,8 +1,8 @@
 """Suggest resources for unmapped legacy codes, from the mapped codes that they resemble.
 
-A code is described by how its records spread over a few traits, and a resource by the mean of its
-codes' descriptions. A code is given the resource whose description overlaps most with its own (a
-nearest-centroid classifier under the Bhattacharyya coefficient).
+A code is described by how it spreads over the buckets of a few traits: the size of its amounts,
+their lifetimes and its owners. Diagonal linear discriminant analysis then learns which buckets are
+steady among the codes of one resource, and weighs those most.
 """
 
 from __future__ import annotations
@@ -19,87 +19,82 @@ from carryover.sources.scratch import materialize
 from carryover.sources.warehouse import Warehouse
 
 _CODE = ["feed", "legacy_id"]
-_CELL = ["feed", "trait", "bucket"]
+# There is one model for each feed and fold.
+_CLASS = ["feed", "fold", "brm_id"]
+_FEATURE = ["feed", "fold", "trait", "bucket"]
 
-# The traits of a record, as buckets. Null is a bucket too.
+# The bucket of a record for each trait; -1 stands for null.
 _RECORD_TRAITS = {
-    "size": "floor(2 * log10(1 + abs(value)))",
+    "size": "floor(2 * log10(1 + abs(double(value))))",
     "fraction": "bigint(value != floor(value))",
     "lifetime": f"floor(log2(1 + lifetime / {SECONDS_PER_DAY}))",
 }
-_N_TRAITS = len(_RECORD_TRAITS) + 1
+# Added to each variance, so that a bucket which hardly occurs can't decide. It is the sampling
+# variance of a feature for a code with 250 records.
+_VARIANCE_FLOOR = 0.001
 
 
 def suggest_code_mappings(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Suggest a resource for each staged code that has none, for a person to confirm.
+    """Suggest a resource and a runner-up for each staged code that has none, for a person to check.
 
-    `similarity` runs from 0 to 1. A small `margin` over the `runner_up` means that the data can
-    hardly tell the two apart; `evaluate_code_suggestions` shows how far to trust either.
+    `confidence` is the model's own probability, which runs high; `evaluate_code_suggestions` shows
+    how far to trust it.
     """
-    ranked = _rank_resources(Warehouse(spark, data_dir, store_dir))
-    return ranked.where("place = 1 AND mapped_to IS NULL").select(
-        *_CODE, F.col("brm_id").alias("suggested_resource"), "similarity", "runner_up", "margin"
+    tables = Warehouse(spark, data_dir, store_dir)
+    features, labels = _features(tables).withColumn("fold", F.lit(0)), _labels(tables)
+    ranked = _rank_resources(features.join(labels, _CODE, "anti"), _fit(features.join(labels, _CODE)))
+    return ranked.where("place = 1").selectExpr(
+        *_CODE, "brm_id AS suggested_resource", "confidence", "runner_up"
     )
 
 
 def evaluate_code_suggestions(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, n_folds: int = 10
 ) -> DataFrame:
-    """Suggest a resource for each mapped code as if it were unmapped, and compare with its mapping.
+    """Suggest a resource for each mapped code by a model that has not seen it, and compare.
 
-    `true_place` is where its best real resource came, or null if no other code maps there. A
+    `true_place` is where its real resource came, or null if the model knew no other code of it. A
     confident miss may also point to a mistake in the crosswalk.
     """
-    ranked = _rank_resources(Warehouse(spark, data_dir, store_dir))
+    tables = Warehouse(spark, data_dir, store_dir)
+    labels = _labels(tables)
+    own_fold = F.pmod(F.hash("legacy_id"), F.lit(n_folds))
+    features = _features(tables).join(labels, _CODE, "semi")
+    examples = (
+        features.join(labels, _CODE)
+        .withColumn("fold", F.explode(F.lit(list(range(n_folds)))))
+        .where(F.col("fold") != own_fold)
+    )
     return (
-        ranked.where("mapped_to IS NOT NULL")
+        _rank_resources(features.withColumn("fold", own_fold), _fit(examples))
+        .join(labels.withColumn("is_true", F.lit(True)), [*_CODE, "brm_id"], "left")
         .groupBy(*_CODE)
         .agg(
             F.min_by("brm_id", "place").alias("suggested_resource"),
-            F.max("similarity").alias("similarity"),
-            F.expr("min(if(array_contains(mapped_to, brm_id), place, NULL)) AS true_place"),
+            F.max("confidence").alias("confidence"),
+            F.expr("min(if(is_true, place, NULL)) AS true_place"),
         )
         .withColumn("is_right", F.expr("true_place <=> 1"))
     )
 
 
-def _rank_resources(tables: Tables) -> DataFrame:
-    """Rank the crosswalk's resources for each code, always leaving the code out of the model."""
-    shares = materialize(for_both_feeds(lambda feed: _trait_shares(tables[feed.table], feed)))
-    labels = tables["resource_map"].select(*_CODE, "brm_id").dropna().distinct()
-    examples = shares.join(labels, _CODE)
-    n_codes = examples.groupBy("feed", "brm_id").agg(F.count_distinct("legacy_id").alias("n_codes"))
-    model = (
-        examples.groupBy(*_CELL, "brm_id")
-        .agg(F.sum("share").alias("summed"))
-        .join(n_codes, ["feed", "brm_id"])
-    )
-    mapped_to = labels.groupBy(*_CODE).agg(F.sort_array(F.collect_set("brm_id")).alias("mapped_to"))
-    best_first = Window.partitionBy(*_CODE).orderBy(F.desc("similarity"), "brm_id")
-    return (
-        shares.join(broadcast_if_small(mapped_to), _CODE, "left")
-        .join(broadcast_if_small(model), _CELL)
-        .withColumn("own", F.expr("if(array_contains(mapped_to, brm_id), 1, 0)"))
-        .where("n_codes > own")
-        .withColumn("centroid", F.expr("try_divide(greatest(summed - own * share, 0), n_codes - own)"))
-        .groupBy(*_CODE, "mapped_to", "brm_id")
-        .agg(F.expr(f"round(sum(sqrt(share * centroid)) / {_N_TRAITS}, 9) AS similarity"))
-        .withColumns(
-            {
-                "place": F.row_number().over(best_first),
-                "runner_up": F.lead("brm_id").over(best_first),
-                "margin": F.col("similarity") - F.lead("similarity").over(best_first),
-            }
-        )
-    )
+def _labels(tables: Tables) -> DataFrame:
+    return broadcast_if_small(tables["resource_map"].select(*_CODE, "brm_id").dropna().distinct())
+
+
+def _features(tables: Tables) -> DataFrame:
+    """One `x` per code, trait and occupied bucket: the root of its share, which evens out noise."""
+    counts = for_both_feeds(lambda feed: _bucket_counts(tables[feed.table], feed))
+    share = F.col("n") / F.sum("n").over(Window.partitionBy(*_CODE, "trait"))
+    return materialize(counts.select(*_CODE, "trait", "bucket", F.sqrt(share).alias("x")))
 
 
-def _trait_shares(staged: DataFrame, feed: Feed) -> DataFrame:
-    """The share of each code that falls into each bucket of each trait.
+def _bucket_counts(staged: DataFrame, feed: Feed) -> DataFrame:
+    """Count records by their traits, and owners by how many codes they hold.
 
-    Beside the traits of its records, one describes its owners: how many codes they hold.
+    The `constant` trait has one bucket, and later carries each resource's intercept.
     """
     records = staged.where(F.isnotnull(feed.code)).select(
         F.col(feed.code).alias("legacy_id"),
@@ -107,20 +102,53 @@ def _trait_shares(staged: DataFrame, feed: Feed) -> DataFrame:
         counted_amount(feed).alias("value"),
         (epoch_seconds("expiretime") - epoch_seconds("applytime")).alias("lifetime"),
     )
-    cells = ", ".join(f"'{trait}', {bucket}" for trait, bucket in _RECORD_TRAITS.items())
-    of_records = records.selectExpr(
-        "legacy_id", f"stack({len(_RECORD_TRAITS)}, {cells}) AS (trait, bucket)"
+    buckets = (F.expr(f"coalesce({bucket}, -1) AS {name}") for name, bucket in _RECORD_TRAITS.items())
+    of_records = (
+        records.groupBy("legacy_id", *buckets)
+        .agg(F.count("*").alias("n"), F.expr("0L AS constant"))
+        .unpivot(["legacy_id", "n"], None, "trait", "bucket")
     )
     of_owners = (
         records.where("owner IS NOT NULL")
         .groupBy("owner")
         .agg(F.collect_set("legacy_id").alias("codes"))
-        .selectExpr("explode(codes)", "'owner'", "floor(2 * log2(size(codes)))")
+        .selectExpr("explode(codes)", "1L", "'owner'", "floor(2 * log2(size(codes)))")
     )
+    return of_records.union(of_owners).groupBy("legacy_id", "trait", "bucket").agg(F.sum("n").alias("n"))
+
+
+def _fit(examples: DataFrame) -> DataFrame:
+    """The `weight` of each feature for each resource. Features that a code lacks count as 0."""
+    of_class, of_feature = Window.partitionBy(*_CLASS), Window.partitionBy(*_FEATURE)
+    of_model = Window.partitionBy("feed", "fold")
+    is_constant, codes = F.expr("trait = 'constant'"), F.expr("if(trait = 'constant', sum_x, NULL)")
+    freedom = F.greatest(F.sum(codes - 1).over(of_model), F.lit(1))
+    scatter = F.sum(F.expr("sum_xx - sum_x * sum_x / n_codes")).over(of_feature)
+    intercept = F.ln("n_codes") - F.sum(F.expr("weight * sum_x / n_codes / 2")).over(of_class)
+    return (
+        examples.groupBy(*_FEATURE, "brm_id")
+        .agg(F.sum("x").alias("sum_x"), F.expr("sum(x * x) AS sum_xx"))
+        .withColumn("freedom", freedom)
+        .withColumn("n_codes", F.max(codes).over(of_class))
+        .withColumn("variance", scatter / F.col("freedom") + _VARIANCE_FLOOR)
+        .withColumn("weight", F.when(~is_constant, F.expr("sum_x / n_codes / variance")))
+        .select(*_FEATURE, "brm_id", F.coalesce("weight", intercept).alias("weight"))
+    )
+
+
+def _rank_resources(features: DataFrame, weights: DataFrame) -> DataFrame:
+    of_code = Window.partitionBy(*_CODE)
+    best_first = of_code.orderBy(F.desc("score"), "brm_id")
     return (
-        of_records.union(of_owners)
-        .groupBy("legacy_id", "trait", "bucket")
-        .count()
-        .selectExpr("*", "count / sum(count) OVER (PARTITION BY legacy_id, trait) AS share")
-        .drop("count")
+        features.join(broadcast_if_small(weights), _FEATURE)
+        .groupBy(*_CODE, "brm_id")
+        .agg(F.expr("round(sum(x * weight), 6) AS score"))
+        .withColumn("odds", F.exp(F.col("score") - F.max("score").over(of_code)))
+        .withColumns(
+            {
+                "confidence": F.col("odds") / F.sum("odds").over(of_code),
+                "place": F.row_number().over(best_first),
+                "runner_up": F.lead("brm_id").over(best_first),
+            }
+        )
     )

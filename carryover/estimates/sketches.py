@@ -87,7 +87,9 @@ def approx_balance_quantiles(
     return estimates.union(_exact_percentiles(values.join(broadcast_if_small(too_large), "resource_id")))
 
 
-def heavy_feed_owners(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def heavy_feed_owners(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Find the accounts and subscribers with about 0.5% or more of their feed's records.
 
     A frequent-items sketch does it in one scan, without shuffling the keys.
@@ -110,7 +112,9 @@ def heavy_feed_owners(spark: SparkSession, data_dir: str, store_dir: str | None
     return for_both_feeds(heavy)
 
 
-def screen_loaded_keys(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def screen_loaded_keys(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Say for each incoming sub-balance key whether it may be loaded already.
 
     It stores a Bloom filter of under two bytes per loaded row and answers from that alone. A loaded

@@ -1 +1,4 @@
-"""Column expressions for fields, times and amounts. All of them run inside the JVM."""
+"""Column expressions for fields, times and amounts. All of them run inside the JVM.
+
+An argument of type `str` is SQL, usually just the name of a column.
+"""

@@ -26,29 +26,28 @@ def as_integer(text: str) -> Column:
 
     Leading zeros and surrounding spaces are fine; tabs, points and non-ASCII digits are not.
     """
-    spelled_right = F.rlike(text, F.lit(rf"\A *+{INTEGER.pattern} *+\z"))
-    return F.when(spelled_right, F.col(text).try_cast("bigint"))
+    spelling = rf"\A *+{INTEGER.pattern} *+\z"
+    return F.expr(f"if({text} RLIKE r'{spelling}', try_cast({text} AS bigint), NULL)")
 
 
 def is_known_mask(text: str) -> Column:
     """Whether a flag is spelled exactly as one of the two known masks."""
-    return F.col(text).isin(FIRST_AMOUNT_MASK, SECOND_AMOUNT_MASK)
+    return F.expr(text).isin(FIRST_AMOUNT_MASK, SECOND_AMOUNT_MASK)
 
 
 def decode_flag(text: str) -> Column:
     """0 or 1 for the two known masks; any other integer is itself."""
-    flag = F.col(text)
-    return F.when(flag == SECOND_AMOUNT_MASK, 1).otherwise(flag.try_cast("bigint"))
+    return F.expr(f"if({text} = '{SECOND_AMOUNT_MASK}', 1, try_cast({text} AS bigint))")
 
 
 def count_null_tokens(text: str) -> Column:
     """How many fields of a line, other than its first and last, are the word `null`."""
-    return F.regexp_count(text, F.lit(_INNER_NULL_TOKEN))
+    return F.regexp_count(F.expr(text), F.lit(_INNER_NULL_TOKEN))
 
 
 def zero_null_tokens(text: str) -> Column:
     """The line with the fields that `count_null_tokens` counts replaced by 0."""
-    return F.regexp_replace(text, _INNER_NULL_TOKEN, "0")
+    return F.regexp_replace(F.expr(text), _INNER_NULL_TOKEN, "0")
 
 
 def format_record(columns: Iterable[str]) -> Column:

@@ -25,19 +25,14 @@ def epoch_seconds(text: str) -> Column:
     Readable text names a real date from year 1 and a full time of day.
     """
     clean = _without_markers(text)
-    return F.expr(
-        f"""CASE WHEN {clean} RLIKE r'{_CLEAN_TIME}' THEN
-                unix_date(try_cast(left({clean}, 10) AS date)) * {SECONDS_PER_DAY}L
-                + try_cast(substr({clean}, -8, 2) AS int) * 3600
-                + try_cast(substr({clean}, -5, 2) AS int) * 60
-                + try_cast(substr({clean}, -2, 2) AS int)
-            END"""
-    )
+    separator = f"if({clean} RLIKE r'{_CLEAN_TIME}', 'T', NULL)"
+    in_utc = f"concat(substr({clean}, 1, 10), {separator}, substr({clean}, -8), 'Z')"
+    return F.expr(f"unix_seconds(try_cast({in_utc} AS timestamp_ltz))")
 
 
 def is_unreadable(text: str) -> Column:
     """Whether time text is present but can't be read. A missing time is not unreadable."""
-    return F.isnotnull(text) & F.isnull(epoch_seconds(text))
+    return F.expr(f"{text} IS NOT NULL") & F.isnull(epoch_seconds(text))
 
 
 def has_unreadable_validity() -> Column:

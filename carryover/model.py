@@ -16,24 +16,34 @@ class Tables(Protocol):
 
 @dataclass(frozen=True)
 class FieldType:
-    """How a field is spelled in a file (a regular expression) and its type once parsed."""
+    """A field's type once parsed, and regular expressions for how it is spelled in a file.
+
+    All valid text matches `pattern`, and all text that matches `usual` is valid. What lies between
+    the two needs further checks, which most lines are thus spared.
+    """
 
-    pattern: str
     sql_type: str
+    pattern: str
+    usual: str
 
 
 def _amount(whole: int, fraction: int) -> FieldType:
-    return FieldType(
-        rf"[+-]?(?:[0-9]{{1,{whole}}}(?:\.[0-9]{{0,{fraction}}})?|\.[0-9]{{1,{fraction}}})",
-        f"decimal({whole + fraction},{fraction})",
-    )
+    pattern = rf"[+-]?(?:[0-9]{{1,{whole}}}+(?:\.[0-9]{{0,{fraction}}})?|\.[0-9]{{1,{fraction}}})"
+    return FieldType(f"decimal({whole + fraction},{fraction})", pattern, usual=pattern)
 
 
-INTEGER = FieldType(r"[+-]?[0-9]++", "bigint")
+INTEGER = FieldType("bigint", r"[+-]?[0-9]++", usual=r"[0-9]{1,18}+")
 # A flag mask is an integer whose spelling matters, so it stays text until it is decoded.
-MASK = FieldType(INTEGER.pattern, "string")
-# Any text fits here; whether a time is readable is checked apart, as it has its own reason.
-TIME = FieldType(r"[^|]++", "string")
+MASK = FieldType("string", INTEGER.pattern, INTEGER.usual)
+TIME = FieldType(
+    "string",
+    r"[^|]++",
+    usual=(
+        r"[1-9][0-9]{3}-(?:0[1-9]|1[0-2])-"
+        r"(?:0[1-9]|1[0-9]|2[0-8]|(?<!02-)(?:29|30)|(?<=0[13578]-|1[02]-)31)"
+        r"T(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]Z"
+    ),
+)
 EXTRACT_AMOUNT = _amount(20, 4)
 CHUNK_AMOUNT = _amount(22, 8)
 
@@ -51,6 +61,15 @@ class Layout:
         fields = (f" *+(?:{field.pattern})? *+" for field in self.fields.values())
         return r"\A" + r"\|".join(fields) + r"\z"
 
+    @property
+    def usual(self) -> str:
+        """A regular expression that most well-formed lines match, and no other lines."""
+        fields = (
+            field.usual if name in self.key else f"(?:{field.usual})?"
+            for name, field in self.fields.items()
+        )
+        return r"\A" + r"\|".join(fields) + r"\z"
+
     def names_of(self, *types: FieldType) -> list[str]:
         """The names of the fields that have one of the given types."""
         return [name for name, field in self.fields.items() if field in types]

@@ -7,11 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carryover.model import ARRIVAL, Target
+from carryover.model import ARRIVAL, TARGETS, Tables, Target
 from carryover.operators.frames import least_per_key
-from carryover.operators.records import is_accepted
+from carryover.operators.records import is_accepted, parse_chunks, without_accepted_text
 from carryover.operators.running import with_row_number
-from carryover.operators.skew import find_hot_keys, spread_join
+from carryover.operators.skew import HotKeys, find_hot_keys, spread_join
+from carryover.sources.scratch import cached, materialize
+from carryover.threads import side_by_side
 
 ALREADY_LOADED = "already_loaded"
 REPEATED_KEY = "repeated_key"
@@ -24,6 +26,7 @@ def admit(
     precedence: Sequence[str] = ARRIVAL,
     *,
     apart: Sequence[str] = (),
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Give a `reason` to the incoming rows that have none yet but whose key is taken.
 
@@ -33,7 +36,7 @@ def admit(
     """
     key = target.key
     sound = incoming.where(is_accepted())
-    hot = find_hot_keys(sound, key)
+    hot = hot or find_hot_keys(sound, key)
     taken = table.select(*key).distinct().withColumn("_taken", F.lit(True))
     checked = spread_join(sound, taken, key, "left", hot)
     queued = with_row_number(checked, "_turn", per=[*key, *apart], order=precedence, hot=hot)
@@ -42,12 +45,21 @@ def admit(
     return judged.unionByName(incoming.where(~is_accepted()))
 
 
-def admit_converted(
-    converted: DataFrame, table: DataFrame, target: Target, precedence: Sequence[str]
-) -> DataFrame:
-    """`admit` for rows that come from the conversion, which may lack nothing but a resource."""
-    reason = F.when(F.isnull(target.resource), "missing_key")
-    return admit(converted.withColumn("reason", reason), table, target, precedence)
+def judge_chunks(
+    tables: Tables,
+    lines: DataFrame,
+    targets: Sequence[Target] = TARGETS,
+    *,
+    apart: Sequence[str] = (),
+) -> dict[Target, DataFrame]:
+    """Parse each table's chunk lines and `admit` them, storing the result for its many readers."""
+
+    def judge(target: Target) -> DataFrame:
+        with cached(parse_chunks(lines, target)) as parsed:
+            judged = admit(parsed, tables[target.table], target, apart=apart)
+            return materialize(without_accepted_text(judged))
+
+    return side_by_side(lines.sparkSession, judge, targets)
 
 
 def admitted_only(

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carryover.model import FEEDS, Feed
+from carryover.model import FEEDS, Feed, Target
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -26,6 +26,11 @@ def of_feed(rows: DataFrame, feed: Feed) -> DataFrame:
     return rows.where(F.col("feed") == feed.name)
 
 
+def of_targets(lines: DataFrame, targets: Iterable[Target]) -> DataFrame:
+    """The lines of the chunks that fill the given billing tables."""
+    return lines.where(F.col("kind").isin(*(target.kind for target in targets)))
+
+
 def in_shards(rows: DataFrame, shards: Sequence[int] | None) -> DataFrame:
     """The rows of the given shards, or all rows for None."""
     return rows if shards is None else rows.where(F.col("shard").isin(*shards))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
 from operator import or_
 
@@ -10,39 +10,36 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carryover.functions.fields import line_content
-from carryover.functions.times import is_unreadable
+from carryover.functions.times import epoch_seconds
 from carryover.model import ARRIVAL, INTEGER, MASK, TIME, Layout, Target
-from carryover.operators.frames import computed_once
+from carryover.operators.frames import computed_once, of_targets
 
 BLANK = "blank"
 
 
 def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
-    """Add the layout's fields and a `reason` to rows that have a `line_text`.
+    """Add a `reason` and the layout's fields to rows that have a `line_text`.
 
-    `reason` is null for a well-formed line, else the first that applies of `blank`, `field_count`,
-    `bad_number`, `bad_time` and `missing_key`. Lines are split here rather than by the CSV reader,
-    which drops blank lines, rounds surplus decimals and can't tell why it refused a line.
+    `reason` is null for a well-formed line. For any other it is the first that applies of `blank`,
+    `field_count`, `bad_number`, `bad_time` and `missing_key`, and the fields are null. Lines are
+    split here rather than by the CSV reader, which drops blank lines, rounds surplus decimals and
+    can't tell why it refused a line.
     """
-    content = F.col("_content")
-    texts = (
-        lines.withColumn("_content", line_content("line_text"))
-        .withColumn("_fields", F.when(content.rlike(layout.pattern), F.split(content, r"\|")))
-        .selectExpr(
-            "*",
-            *(f"nullif(trim(_fields[{i}]), '') AS {name}" for i, name in enumerate(layout.fields)),
-        )
-    )
-    values = {
-        name: F.expr(f"try_cast({name} AS {field.sql_type})")
+    contents = lines.withColumn("_content", line_content("line_text"))
+    values = (
+        f"try_cast(nullif({_field(layout, name)}, '') AS {field.sql_type}) AS {name}"
         for name, field in layout.fields.items()
-    }
-    return computed_once(texts, values | {"reason": _reason(layout)}).drop("_content", "_fields")
+    )
+    return (
+        _with_reason(contents, layout)
+        .withColumn("_fields", _split_if("reason IS NULL"))
+        .selectExpr(*lines.columns, "reason", *values)
+    )
 
 
 def parse_chunks(lines: DataFrame, target: Target) -> DataFrame:
     """`parse_lines` for those lines that belong to the chunks of one billing table."""
-    return parse_lines(lines.where(F.col("kind") == target.kind), target.layout)
+    return parse_lines(of_targets(lines, [target]), target.layout)
 
 
 def chunk_records(lines: DataFrame, target: Target) -> DataFrame:
@@ -52,42 +49,64 @@ def chunk_records(lines: DataFrame, target: Target) -> DataFrame:
 
 def is_accepted() -> Column:
     """Whether nothing speaks against a line."""
-    return F.isnull("reason")
+    return F.expr("reason IS NULL")
 
 
 def is_blank() -> Column:
     """Whether a line is blank, and so neither accepted nor rejected."""
-    return F.equal_null("reason", F.lit(BLANK))
+    return F.expr(f"reason <=> '{BLANK}'")
 
 
 def is_rejected() -> Column:
     """Whether a line is refused."""
-    return F.coalesce(F.col("reason") != BLANK, F.lit(False))
+    return F.expr(f"reason IS NOT NULL AND reason != '{BLANK}'")
 
 
-def without_accepted_text(parsed: DataFrame) -> DataFrame:
-    """Keep `line_text` only where the quarantine will need it, before lines are moved or stored."""
-    return parsed.withColumn("line_text", F.when(is_rejected(), F.col("line_text")))
+def without_accepted_text(judged: DataFrame) -> DataFrame:
+    """Keep `line_text` only where the quarantine will need it, before judged lines are stored."""
+    return judged.withColumn("line_text", F.when(is_rejected(), F.col("line_text")))
 
 
-def _reason(layout: Layout) -> Column:
+def _with_reason(contents: DataFrame, layout: Layout) -> DataFrame:
+    """One match clears the usual line; only the others are taken apart and checked by field."""
     count = len(layout.fields)
     misshapen = F.expr(
         rf"""CASE WHEN trim(_content) = '' THEN '{BLANK}'
                   WHEN size(split(_content, r'\|', {count + 1})) != {count} THEN 'field_count'
                   ELSE 'bad_number' END"""
     )
-    too_large = _any(
-        F.expr(f"{name} IS NOT NULL AND try_cast({name} AS bigint) IS NULL")
-        for name in layout.names_of(INTEGER, MASK)
+
+    def any_of(names: Iterable[str], is_faulty: Callable[[str], Column]) -> Column:
+        return reduce(or_, (is_faulty(_field(layout, name)) for name in names), F.lit(False))
+
+    reason = (
+        F.when(F.col("_usual"), None)
+        .when(F.isnull("_fields"), misshapen)
+        .when(any_of(layout.names_of(INTEGER, MASK), _is_too_large), "bad_number")
+        .when(any_of(layout.names_of(TIME), _is_no_time), "bad_time")
+        .when(any_of(layout.key, _is_empty), "missing_key")
     )
-    return (
-        F.when(F.isnull("_fields"), misshapen)
-        .when(too_large, "bad_number")
-        .when(_any(map(is_unreadable, layout.names_of(TIME))), "bad_time")
-        .when(_any(map(F.isnull, layout.key)), "missing_key")
+    examined = contents.selectExpr("*", f"_content RLIKE r'{layout.usual}' AS _usual").withColumn(
+        "_fields", _split_if(f"NOT _usual AND _content RLIKE r'{layout.pattern}'")
     )
+    return computed_once(examined, {"reason": reason})
+
+
+def _split_if(condition: str) -> Column:
+    return F.expr(rf"if({condition}, split(_content, r'\|'), NULL)")
+
+
+def _field(layout: Layout, name: str) -> str:
+    return f"trim(get(_fields, {list(layout.fields).index(name)}))"
+
+
+def _is_empty(text: str) -> Column:
+    return F.expr(f"{text} = ''")
+
+
+def _is_too_large(text: str) -> Column:
+    return F.expr(f"{text} != '' AND try_cast({text} AS bigint) IS NULL")
 
 
-def _any(conditions: Iterable[Column]) -> Column:
-    return reduce(or_, conditions, F.lit(False))
+def _is_no_time(text: str) -> Column:
+    return ~_is_empty(text) & F.isnull(epoch_seconds(text))

@@ -57,6 +57,10 @@ class HotKeys:
         return ordinary(rows.where(~is_hot)).unionByName(crowded(rows.where(is_hot)))
 
 
+# For rows whose keys are known to repeat only a few times.
+NO_HOT_KEYS = HotKeys((), ())
+
+
 def find_hot_keys(rows: DataFrame, columns: Sequence[str]) -> HotKeys:
     """Estimate from a sample which keys have more than `TASK_ROWS` rows. Runs one job.
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carryover.model import BALANCE, FEEDS, Feed
-from carryover.operators.frames import stack
+from carryover.operators.frames import of_feed, stack
 from carryover.operators.records import is_accepted, is_blank, is_rejected
 from carryover.rules import Rules
 from carryover.sources.warehouse import Release, Warehouse
@@ -54,11 +54,17 @@ class Audit:
     def __init__(self, rules: Rules):
         self._rules = rules
         self._started = time.monotonic()
-        self._judged: dict[Feed, list[DataFrame]] = {}
+        self._judged: list[DataFrame] = []
+        self._feeds: set[Feed] = set()
 
-    def record(self, feed: Feed, judged: DataFrame) -> None:
-        """Note lines whose `reason` is final."""
-        self._judged.setdefault(feed, []).append(judged.select(*REJECT_COLUMNS))
+    def record(self, judged: DataFrame, *feeds: Feed) -> None:
+        """Note lines of the given feeds with their `reason`."""
+        self._judged.append(judged.selectExpr(*REJECT_COLUMNS))
+        self._feeds.update(feeds)
+
+    def forget(self) -> None:
+        """Drop the lines noted so far, in order to note them again with later reasons."""
+        self._judged.clear()
 
     def report(self) -> DataFrame:
         """Per file: its records, how many are loaded, failed and skipped, and `over_budget`."""
@@ -66,7 +72,7 @@ class Audit:
             self._rules.accumulator_reject_budget
         )
         return (
-            stack(lines for parts in self._judged.values() for lines in parts)
+            stack(self._judged)
             .groupBy(*FILE_COLUMNS)
             .agg(
                 F.count("*").alias("records"),
@@ -84,8 +90,8 @@ class Audit:
 
     def quarantine(self, release: Release) -> None:
         """Add the rejects to their feeds' quarantines."""
-        for feed, parts in self._judged.items():
-            quarantine(release, feed, stack(parts))
+        for feed in self._feeds:
+            quarantine(release, feed, of_feed(stack(self._judged), feed))
 
     def write(self, release: Release, status: str, abort_code: str | None = None) -> None:
         """Quarantine the rejects and log the report."""

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from carryover.model import ACCUMULATOR, ARRIVAL, BALANCE, SUB_BALANCES, Feed
 from carryover.operators.corrections import update
 from carryover.operators.frames import greatest_per_key, least_per_key
-from carryover.operators.records import is_accepted, parse_chunks, without_accepted_text
+from carryover.operators.records import chunk_records, parse_chunks
 from carryover.operators.running import with_row_number
 from carryover.operators.skew import find_hot_keys, spread_join
 from carryover.plans.audit import quarantine
 from carryover.plans.load import open_chunks
+from carryover.sources.scratch import materialize
 from carryover.sources.warehouse import Release, Warehouse
 
 _KEY = SUB_BALANCES.key
@@ -32,7 +33,7 @@ def upsert_sub_balances(
     table = warehouse[SUB_BALANCES.table]
     with warehouse.release("upsert_sub_balances") as release:
         records = _sound_records(warehouse, release, feed)
-        latest = greatest_per_key(records, _KEY, [*ARRIVAL, *_VALUES])
+        latest = materialize(greatest_per_key(records, _KEY, [*ARRIVAL, *_VALUES]).drop(*ARRIVAL))
 
         offered = latest.select(*_KEY, F.struct(*_VALUES).alias("offered"))
         existing = update(
@@ -60,8 +61,8 @@ def append_with_continued_numbers(
     highest = warehouse[SUB_BALANCES.table].groupBy(*_PAIR).agg(F.max("rec_id").alias("highest"))
     with warehouse.release("append_with_continued_numbers") as release:
         records = _sound_records(warehouse, release, feed)
-        hot = find_hot_keys(records, _PAIR)
-        kept = least_per_key(records, SUB_BALANCES.fields, ARRIVAL)
+        kept = materialize(least_per_key(records, SUB_BALANCES.fields, ARRIVAL))
+        hot = find_hot_keys(kept, _PAIR)
         placed = spread_join(kept, highest, _PAIR, "left", hot)
         added = with_row_number(placed, "position", per=_PAIR, order=ARRIVAL, hot=hot).withColumns(
             {
@@ -77,6 +78,5 @@ def append_with_continued_numbers(
 def _sound_records(warehouse: Warehouse, release: Release, feed: Feed) -> DataFrame:
     """Quarantine the feed's malformed sub-balance lines and return the well-formed ones."""
     lines = open_chunks(warehouse, feed)
-    parsed = release.cache(without_accepted_text(parse_chunks(lines, SUB_BALANCES)))
-    quarantine(release, feed, parsed)
-    return parsed.where(is_accepted())
+    quarantine(release, feed, parse_chunks(lines, SUB_BALANCES))
+    return chunk_records(lines, SUB_BALANCES)

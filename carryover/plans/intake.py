@@ -87,7 +87,11 @@ def extract_intake_report(
 
 
 def quarantine_extract_rejects(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, rules: Rules = DEFAULT_RULES
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Keep every current extract line that can't be staged in its feed's quarantine.
 

@@ -64,7 +64,11 @@ def prepare_accumulators(
 
 
 def prepare_headers(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, rules: Rules = DEFAULT_RULES
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Write only the header chunks of both feeds, and return their rows.
 
@@ -82,7 +86,11 @@ def prepare_headers(
 
 
 def prepare_from_enriched(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, rules: Rules = DEFAULT_RULES
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Prepare `balance_feed` by merged resource id, so that unmapped balances stay visible.
 
@@ -96,7 +104,11 @@ def prepare_from_enriched(
 
 
 def export_sub_balance_chunks(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, rules: Rules = DEFAULT_RULES
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Unload `sub_balances` as chunks for a bulk loader, and return what the files read back as.
 

@@ -12,7 +12,11 @@ from carryover.sources.warehouse import Warehouse
 
 
 def insert_missing_profiles(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, rules: Rules = DEFAULT_RULES
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Create profiles, with fresh ids, for the package settings that no profile covers.
 
@@ -25,7 +29,11 @@ def insert_missing_profiles(
 
 
 def repair_credit_profiles(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, rules: Rules = DEFAULT_RULES
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Give existing headers their package's profile and apply the default and forced ones.
 

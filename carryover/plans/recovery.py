@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+from itertools import groupby, takewhile
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carryover.functions.amounts import total
 from carryover.model import ACCUMULATOR, BALANCE, HEADERS, SUB_BALANCES, TARGETS, Feed, Target
-from carryover.operators.admission import accepted_rows
-from carryover.operators.frames import in_shards
+from carryover.operators.admission import accepted_rows, judge_chunks
+from carryover.operators.frames import in_shards, of_targets
 from carryover.operators.skew import spread_join
 from carryover.plans.audit import audited_release
 from carryover.plans.ledger import Delivery, enter_files
-from carryover.plans.load import correct_after_load, judge_chunks, load_feed, open_chunks
+from carryover.plans.load import correct_after_load, load_feed, open_chunks
 from carryover.rules import DEFAULT_RULES, Rules
 from carryover.sources.warehouse import Warehouse
 
@@ -26,23 +28,31 @@ class CannotBackOutError(RuntimeError):
 
 
 def resume_accumulator_load(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, rules: Rules = DEFAULT_RULES
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Drill: stop a stepwise accumulator load inside its last shard, then start it again.
+    """Drill: stop a shard-by-shard accumulator load inside its last shard, then start it again.
 
     The second start knows only what the store holds. Returns the final sub-balances, which equal
     those of an unbroken load.
     """
     stopped = Warehouse(spark, data_dir, store_dir)
-    load_stepwise(stopped, ACCUMULATOR, rules, stop_before=(max(rules.shards), SUB_BALANCES))
+    load_shard_by_shard(stopped, ACCUMULATOR, rules, stop_before=(max(rules.shards), SUB_BALANCES))
 
     restarted = stopped.reopen()
-    load_stepwise(restarted, ACCUMULATOR, rules)
+    load_shard_by_shard(restarted, ACCUMULATOR, rules)
     return restarted[SUB_BALANCES.table]
 
 
 def replay_balance_load(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, rules: Rules = DEFAULT_RULES
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Drill: load the balance chunks, then submit the same files again, which changes nothing.
 
@@ -86,31 +96,36 @@ def back_out_shard(
     return reverting.read(SUB_BALANCES.table, "loaded_shard int")
 
 
-def load_stepwise(
+def load_shard_by_shard(
     warehouse: Warehouse, feed: Feed, rules: Rules = DEFAULT_RULES, stop_before: Step | None = None
 ) -> None:
-    """Load a feed shard by shard, headers first, publishing after every step.
+    """Load a feed's shards in ascending order, headers first, publishing after every shard.
 
-    A step's rows, rejects, log entries and ledger entries appear together. So however a run ends,
-    the next one finds the finished shards in the ledger and does just the remaining steps. The
-    corrections rewrite whole tables and therefore run once, as the last step.
+    A shard's rows, rejects, log entries and ledger entries appear together. So however a run ends,
+    the next one finds the finished files in the ledger and loads just the others. `stop_before`
+    ends the run early at a shard and table. The corrections rewrite whole tables and therefore run
+    once, after the last shard.
     """
     corrections_due = f"corrections_due/{feed.name}"
     lines = Delivery.check(warehouse, open_chunks(warehouse, feed)).new_lines
-    for shard, target in _steps_of(lines):
-        if (shard, target) == stop_before:
-            return
-        step_lines = in_shards(lines, [shard]).where(F.col("kind") == target.kind)
-        job = f"load {feed.name} {target.kind} files of shard {shard}"
+    pending = _steps_of(lines)
+    steps = list(takewhile(lambda step: step != stop_before, pending))
+    # Lower shards win key clashes, so judging all at once equals judging one after the other.
+    judged = judge_chunks(warehouse, lines, list({target for _, target in steps}))
+
+    for shard, shard_steps in groupby(steps, key=lambda step: step[0]):
+        targets = [target for _, target in shard_steps]
+        job = f"load {feed.name} chunks of shard {shard}"
         with audited_release(warehouse, job, rules) as (release, audit):
-            enter_files(release, step_lines)
-            judged = judge_chunks(release, step_lines, target)
-            release.append(target.table, accepted_rows(judged, target))
+            for target in targets:
+                outcomes = in_shards(judged[target], [shard])
+                release.append(target.table, accepted_rows(outcomes, target))
+                audit.record(outcomes, feed)
+            enter_files(release, of_targets(in_shards(lines, [shard]), targets))
             release.mark(corrections_due, 1)
-            audit.record(feed, judged)
             audit.enforce_budget()
 
-    if warehouse.marks.get(corrections_due, 1):
+    if steps == pending and warehouse.marks.get(corrections_due, 1):
         with warehouse.release(f"correct after {feed.name} load") as release:
             correct_after_load(release, feed, rules)
             release.mark(corrections_due, 0)
@@ -119,11 +134,11 @@ def load_stepwise(
 def load_revertibly(warehouse: Warehouse, feed: Feed, rules: Rules = DEFAULT_RULES) -> None:
     """Append a feed's sub-balances uncorrected, each shard's rows in a folder of their own."""
     with audited_release(warehouse, f"load {feed.name} revertibly", rules) as (release, audit):
-        judged = judge_chunks(release, open_chunks(warehouse, feed), SUB_BALANCES)
+        judged = judge_chunks(warehouse, open_chunks(warehouse, feed), [SUB_BALANCES])[SUB_BALANCES]
         added = accepted_rows(judged, SUB_BALANCES, "shard", "shard AS loaded_shard")
         release.append(SUB_BALANCES.table, added, by_shard=True)
         release.mark(_REVERTIBLE_LOAD, release.number)
-        audit.record(feed, judged)
+        audit.record(judged, feed)
         audit.enforce_budget()
 
 

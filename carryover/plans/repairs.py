@@ -19,7 +19,11 @@ from carryover.sources.warehouse import Warehouse
 
 
 def correct_sub_balances(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, rules: Rules = DEFAULT_RULES
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Open endless validity, tag subtypes and fold the retired resource in all of `sub_balances`.
 
@@ -31,7 +35,11 @@ def correct_sub_balances(
 
 
 def fold_headers(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, rules: Rules = DEFAULT_RULES
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Retire a resource among the headers: rename it where the survivor is missing, else drop it."""
     warehouse = Warehouse(spark, data_dir, store_dir)
@@ -40,7 +48,11 @@ def fold_headers(
 
 
 def negate_counter_balances(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, rules: Rules = DEFAULT_RULES
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Give usage counters the billing system's sign by negating their positive balances."""
     warehouse = Warehouse(spark, data_dir, store_dir)

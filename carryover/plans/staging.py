@@ -13,7 +13,7 @@ from carryover.model import ACCUMULATOR, BALANCE, FEEDS, Feed
 from carryover.operators.extracts import Extracts, scale_amounts, to_staged
 from carryover.operators.frames import for_both_feeds
 from carryover.operators.lookups import merge_resource_ids
-from carryover.operators.records import is_accepted, without_accepted_text
+from carryover.operators.records import is_accepted
 from carryover.plans.audit import quarantine
 from carryover.plans.intake import open_extracts
 from carryover.rules import DEFAULT_RULES, WIDE_SCALED_TYPES, Rules
@@ -27,7 +27,7 @@ def staging_table(feed: Feed) -> str:
 
 def stage(release: Release, extracts: Extracts, feed: Feed, rules: Rules) -> DataFrame:
     """Replace the staged rows of the delivered shards, and return all lines with their `reason`."""
-    parsed = release.cache(without_accepted_text(extracts.parse(feed, rules)))
+    parsed = extracts.parse(feed, rules)
     staged = to_staged(parsed.where(is_accepted()), feed, rules)
     release.replace_shards(staging_table(feed), staged, extracts.scope)
     return parsed
@@ -118,7 +118,9 @@ def enrich_resource_ids(
     )
 
 
-def scale_amounts_wide(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def scale_amounts_wide(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Show the staged balances as the wider list of scaled types would convert them.
 
     To migrate with that list, set the rule `scaled_types` to `WIDE_SCALED_TYPES`.

@@ -78,7 +78,9 @@ def unmapped_legacy_codes(
     return for_both_feeds(unmapped)
 
 
-def orphan_legacy_keys(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def orphan_legacy_keys(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """List the staged accounts and subscribers that reach no group: `no_owner` or `no_group`."""
     tables = Warehouse(spark, data_dir, store_dir)
 

@@ -20,7 +20,9 @@ from carryover.operators.skew import broadcast_if_small, spread_join
 from carryover.sources.warehouse import Warehouse
 
 
-def active_group_deals(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def active_group_deals(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """List the names of the deals that each live group holds through its account.
 
     Repeat purchases collapse per account before the account's groups multiply them.

@@ -18,7 +18,11 @@ from carryover.sources.warehouse import Warehouse
 
 
 def forecast_sequence_clashes(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, rules: Rules = DEFAULT_RULES
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """List the groups and resources in which the current extracts' numbers can collide.
 
@@ -52,7 +56,11 @@ def forecast_sequence_clashes(
 
 
 def fold_collisions(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, rules: Rules = DEFAULT_RULES
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """List the keys on the surviving resource that the fold would move other rows onto."""
     subs = Warehouse(spark, data_dir, store_dir)[SUB_BALANCES.table]
@@ -75,7 +83,11 @@ def fold_collisions(
 
 
 def correction_change_log(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, rules: Rules = DEFAULT_RULES
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """List every sub-balance value that the table-wide corrections would change, old and new.
 

@@ -21,7 +21,11 @@ from carryover.sources.warehouse import Warehouse
 
 
 def conversion_control_totals(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, rules: Rules = DEFAULT_RULES
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Total the staged balances per resource before and after rounding.
 
@@ -49,7 +53,11 @@ def conversion_control_totals(
 
 
 def reconcile_source_to_target(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, rules: Rules = DEFAULT_RULES
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Compare each legacy account's money in the extracts with what a migration would load for it.
 
@@ -91,7 +99,11 @@ def reconcile_source_to_target(
 
 
 def load_roll_forward(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, rules: Rules = DEFAULT_RULES
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Show per resource that the opening, loaded and moved figures add up to the closing ones.
 

@@ -21,7 +21,11 @@ _END_OF_TIME = 2**63 - 1
 
 
 def balances_at_cutover(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, rules: Rules = DEFAULT_RULES
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Split each group's balance on each resource into live, expired and future at the cutover."""
     subs = _placed(Warehouse(spark, data_dir, store_dir)).withColumn("state", _state(rules.cutover))
@@ -38,7 +42,11 @@ def balances_at_cutover(
 
 
 def credit_limit_breaches(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, rules: Rules = DEFAULT_RULES
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """List the live balances that are over their profile's limit or under its floor at cutover."""
     tables = Warehouse(spark, data_dir, store_dir)

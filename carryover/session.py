@@ -1,0 +1,25 @@
+"""A Spark session with the settings that suit these jobs. No result depends on any of them."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+from pyspark.sql import SparkSession
+
+RECOMMENDED_SETTINGS = {
+    # Split a skewed join even where that costs a further shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Loads and streams run the same few plans many times over.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Daily sketches and per-account sets are small, and cheaper to hash than to sort.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # Noting each expression's Python call site takes longer than building the expression.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+}
+
+
+def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Get or create a session. `settings` add to the recommended ones and override them."""
+    builder = SparkSession.builder.appName(name)
+    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()

@@ -7,13 +7,13 @@ current folders of every table. A job that fails publishes nothing. One job writ
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 from uuid import uuid4
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +21,9 @@ from carryover.schemas import INPUT_SCHEMAS
 from carryover.sources.files import FileSystem
 from carryover.sources.manifest import Manifest, Part, StoredTable
 from carryover.sources.scratch import new_scratch_dir
+from carryover.threads import submit
+
+_log = logging.getLogger(__name__)
 
 _CONCURRENT_WRITES = 6
 _SHARD_FOLDER = "of_shard"
@@ -84,12 +87,13 @@ class Warehouse:
     @contextmanager
     def release(self, job: str) -> Iterator[Release]:
         """Collect changes to any number of tables and publish all of them, or none on an error."""
-        with ExitStack() as cleanup, ThreadPoolExecutor(_CONCURRENT_WRITES) as pool:
-            release = Release(self, job, pool, cleanup)
+        with ThreadPoolExecutor(_CONCURRENT_WRITES) as pool:
+            release = Release(self, job, pool)
             yield release
             manifest = release.finish()
         manifest.publish(self.files, self.store_dir)
         self.manifest = manifest
+        _log.info("published release %d (%s) in %s", manifest.number, job, self.store_dir)
 
     def rewrite(self, name: str, rows: DataFrame, job: str) -> DataFrame:
         """Publish the next version of one table and return it as stored, with all its columns."""
@@ -105,14 +109,11 @@ class Release:
     write and sees the new rows.
     """
 
-    def __init__(
-        self, warehouse: Warehouse, job: str, pool: ThreadPoolExecutor, cleanup: ExitStack
-    ):
+    def __init__(self, warehouse: Warehouse, job: str, pool: ThreadPoolExecutor):
         self.job = job
         self.number = warehouse.manifest.number + 1
         self._warehouse = warehouse
         self._pool = pool
-        self._cleanup = cleanup
         self._changed: dict[str, Future[StoredTable]] = {}
         self._revised: dict[str, DataFrame] = {}
         self._marks: dict[str, int] = {}
@@ -169,11 +170,6 @@ class Release:
         """Publish a progress mark along with the data."""
         self._marks[name] = value
 
-    def cache(self, rows: DataFrame) -> DataFrame:
-        """Keep rows that several writes need until the release ends."""
-        self._cleanup.callback(rows.unpersist)
-        return rows.persist()
-
     def finish(self) -> Manifest:
         """Wait for all writes and return the manifest that would publish them."""
         for name, rows in list(self._revised.items()):
@@ -207,8 +203,7 @@ class Release:
             schema = INPUT_SCHEMAS.get(name) or stored.schema.toDDL()
             return StoredTable(schema, kept + parts, form.name)
 
-        in_callers_job_group = inheritable_thread_target(rows.sparkSession)
-        self._changed[name] = self._pool.submit(in_callers_job_group(write))
+        self._changed[name] = submit(self._pool, rows.sparkSession, write)
 
     def _shard_parts(self, folder: str) -> tuple[Part, ...]:
         prefix = f"{_SHARD_FOLDER}="

@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carryover.model import FEEDS, HEADERS, TARGETS, Target
-from carryover.operators.admission import ALREADY_LOADED, REPEATED_KEY, accepted_rows
+from carryover.model import FEEDS, HEADERS, TARGETS
+from carryover.operators.admission import ALREADY_LOADED, REPEATED_KEY, accepted_rows, judge_chunks
 from carryover.operators.frames import of_feed, stack
 from carryover.operators.records import is_accepted, parse_chunks
 from carryover.plans.audit import REJECT_COLUMNS, quarantine
-from carryover.plans.load import judge_chunks
 from carryover.sources.warehouse import Release, Warehouse
 from carryover.streaming.runner import Stream, run_stream
 from carryover.streaming.tables import KeyedTable
@@ -20,7 +19,11 @@ PAIRINGS = KeyedTable("streamed/pairings", ("feed", "obj_id0", "resource_id"))
 
 
 def stream_load_chunks(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, inbox_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    inbox_dir: str | None = None,
 ) -> DataFrame:
     """Append arriving chunk lines of both feeds to the billing tables, each key exactly once.
 
@@ -37,7 +40,11 @@ def stream_load_chunks(
 
 
 def stream_unpaired_chunk_rows(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, inbox_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    inbox_dir: str | None = None,
 ) -> DataFrame:
     """List the groups and resources that so far have only header or only sub-balance lines.
 
@@ -54,12 +61,13 @@ def stream_unpaired_chunk_rows(
 
 
 def _load_batch(release: Release, lines: DataFrame) -> None:
-    def load(target: Target) -> DataFrame:
-        judged = judge_chunks(release, lines, target)
-        release.append(target.table, accepted_rows(judged, target))
-        return judged.selectExpr(*REJECT_COLUMNS, f"{target.resource} AS resource_id")
-
-    outcomes = stack(map(load, TARGETS))
+    judged = judge_chunks(release, lines)
+    for target in TARGETS:
+        release.append(target.table, accepted_rows(judged[target], target))
+    outcomes = stack(
+        judged[target].selectExpr(*REJECT_COLUMNS, f"{target.resource} AS resource_id")
+        for target in TARGETS
+    )
     for feed in FEEDS:
         quarantine(release, feed, of_feed(outcomes, feed))
     tallies = (

@@ -61,7 +61,11 @@ def stream_prepare_balances(
 
 
 def stream_new_headers(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, inbox_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    inbox_dir: str | None = None,
 ) -> DataFrame:
     """Create each header that arriving usage counters need and billing lacks, once.
 
@@ -81,7 +85,11 @@ def stream_new_headers(
 
 
 def stream_latest_accumulators(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, inbox_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    inbox_dir: str | None = None,
 ) -> DataFrame:
     """Keep the latest reading of the newest cycle of each subscriber's counters.
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from carryover.schemas import INPUT_SCHEMAS
 from carryover.sources.warehouse import Release, Warehouse
+from carryover.threads import side_by_side
 
 # The column whose equal values arrive together, for each table that can be streamed.
 _DELIVERED_BY = {
@@ -33,7 +34,12 @@ class Stream:
     name: str
     source: str
     publish: Callable[[Release, DataFrame], None]
-    aggregate: Callable[[DataFrame], DataFrame] | None = None
+    aggregate: Callable[[DataFrame], DataFrame] = lambda rows: rows
+
+    @property
+    def progress(self) -> str:
+        """The mark with the last published batch, and the store's folder for the checkpoint."""
+        return f"streams/{self.name}"
 
 
 def run_stream(warehouse: Warehouse, stream: Stream, inbox_dir: str | None) -> Warehouse:
@@ -42,7 +48,13 @@ def run_stream(warehouse: Warehouse, stream: Stream, inbox_dir: str | None) -> W
         replay(warehouse, stream)
     else:
         catch_up(warehouse, stream, inbox_dir)
-    return warehouse.reopen()
+    current = warehouse.reopen()
+    if stream.progress not in current.marks:
+        with current.release(f"{stream.name}, empty tables") as release:
+            nothing = current.spark.createDataFrame([], INPUT_SCHEMAS[stream.source])
+            stream.publish(release, stream.aggregate(nothing))
+            release.mark(stream.progress, -1)
+    return current
 
 
 def catch_up(warehouse: Warehouse, stream: Stream, inbox_dir: str) -> None:
@@ -52,7 +64,7 @@ def catch_up(warehouse: Warehouse, stream: Stream, inbox_dir: str) -> None:
     before noting its end. Each release therefore carries its batch number, and a batch that is
     published already only rebuilds Spark's state.
     """
-    progress = f"streams/{stream.name}"
+    progress = stream.progress
 
     def publish_once(batch: DataFrame, batch_id: int) -> None:
         current = warehouse.reopen()
@@ -69,7 +81,7 @@ def catch_up(warehouse: Warehouse, stream: Stream, inbox_dir: str) -> None:
         .parquet(inbox_dir)
     )
     query = (
-        (stream.aggregate(rows) if stream.aggregate else rows)
+        stream.aggregate(rows)
         .writeStream.outputMode("update")
         .foreachBatch(publish_once)
         .option("checkpointLocation", f"{warehouse.store_dir}/{progress}/checkpoint")
@@ -88,17 +100,20 @@ def replay(warehouse: Warehouse, stream: Stream) -> None:
     The stream stops after each and starts again from its stored progress, as it would from night to
     night. A replay that was interrupted can be repeated.
     """
-    home = f"{warehouse.store_dir}/streams/{stream.name}"
-    inbox, waiting = f"{home}/inbox", f"{home}/waiting-{uuid4().hex}"
-    turn = F.pmod(F.xxhash64(_DELIVERED_BY[stream.source]), F.lit(_REPLAYED_DELIVERIES))
-    source, files = warehouse[stream.source], warehouse.files
-    source.withColumn("turn", turn).write.partitionBy("turn").parquet(waiting)
-    if not files.glob(f"{waiting}/turn=*"):
-        # An empty table is one empty delivery, so that the stream still creates its tables.
-        source.write.parquet(f"{waiting}/turn=0")
-
+    home = f"{warehouse.store_dir}/{stream.progress}"
+    inbox, files = f"{home}/inbox", warehouse.files
+    turn_of_row = F.pmod(F.xxhash64(_DELIVERED_BY[stream.source]), F.lit(_REPLAYED_DELIVERIES))
+
+    def pack(turn: int) -> str:
+        folder = f"{home}/waiting-{uuid4().hex}"
+        warehouse[stream.source].where(turn_of_row == turn).write.parquet(folder)
+        return folder
+
+    turns = range(_REPLAYED_DELIVERIES)
+    undelivered = [turn for turn in turns if not files.exists(f"{inbox}/{turn}")]
+    waiting = side_by_side(warehouse.spark, pack, undelivered)
     files.make_folder(inbox)
-    for delivery in files.glob(f"{waiting}/turn=*"):
-        if not files.exists(f"{inbox}/{delivery.name}"):
-            files.move(delivery.path, f"{inbox}/{delivery.name}")
+    for turn in turns:
+        if turn in waiting:
+            files.move(waiting[turn], f"{inbox}/{turn}")
         catch_up(warehouse, stream, inbox)

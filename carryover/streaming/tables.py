@@ -1,4 +1,4 @@
-"""The tables that streams keep: ones that only grow, and ones whose rows are replaced by key."""
+"""Stored tables whose rows a stream replaces by key."""
 
 from __future__ import annotations
 
@@ -10,20 +10,18 @@ from pyspark.sql import functions as F
 from carryover.operators.frames import greatest_per_key
 from carryover.sources.warehouse import Release, Warehouse
 
-# The most layers of changes that a reader has to merge.
-_MOST_LAYERS = 16
-
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one row per key, which a batch updates at the cost of the batch alone.
 
     An upsert is stored as a layer on top, and the highest layer of a key counts. Once there are
-    many layers, they are merged into one.
+    more than `most_layers`, they are merged into one.
     """
 
     name: str
     key: tuple[str, ...]
+    most_layers: int = 16
 
     def read(self, tables: Warehouse | Release) -> DataFrame:
         """The current row of each key."""
@@ -34,7 +32,7 @@ class KeyedTable:
     def upsert(self, release: Release, rows: DataFrame) -> None:
         """Insert the rows, replacing those with the same keys. A key may occur once."""
         layer = F.lit(release.number)
-        is_crowded = len(release.parts(self.name)) >= _MOST_LAYERS
+        is_crowded = len(release.parts(self.name)) >= self.most_layers
         release.append(self.name, rows.withColumn("layer", layer))
         if is_crowded:
             release.replace(self.name, self.read(release).withColumn("layer", layer))

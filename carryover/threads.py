@@ -1,0 +1,29 @@
+"""Submit independent Spark jobs side by side, so that one's idle executors serve the others."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
+
+def submit(
+    pool: ThreadPoolExecutor, spark: SparkSession, work: Callable[..., Result], *args: object
+) -> Future[Result]:
+    """Start work in a pool, under the calling thread's job group and other local properties."""
+    return pool.submit(inheritable_thread_target(spark)(work), *args)
+
+
+def side_by_side(
+    spark: SparkSession, work: Callable[[Item], Result], items: Sequence[Item]
+) -> dict[Item, Result]:
+    """Do the work for a few items at once, and return the results in the items' order."""
+    with ThreadPoolExecutor(max(1, len(items))) as pool:
+        running = {item: submit(pool, spark, work, item) for item in items}
+    return {item: future.result() for item, future in running.items()}
