@@ -80,6 +80,7 @@ _OPTIONS = {
     "inbox_dir": {"help": "the folder in which Parquet deliveries arrive"},
     "prepared": {"action": "store_true", "help": "load the chunks prepared in this store"},
     "shards": {"type": int, "nargs": "+", "help": "default: all that have delivered"},
+    "stop_after_headers_of": {"type": int, "help": "a shard in which to end the run early"},
     "release": {"type": int, "help": "the number of a release"},
     "feed": {"type": _feed, "help": "balance or accumulator"},
     "rules": {"type": _rules, "help": "a JSON file of business rules to override"},

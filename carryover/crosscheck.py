@@ -1,8 +1,8 @@
 """Plain DuckDB SQL that states what the jobs compute, as an independent check on them.
 
-Each statement lies in the `sql` folder beside its job, is named after it, and reads the input tables
-as views. In it, `${name}` stands for another file in parentheses, and `${name:x}` for that file with
-`x` in place of `$argument`. The tests run these statements; no job does.
+Each statement lies in the `sql` folder beside its job, is named after it, and reads the input
+tables as views. In it, `${name}` stands for another file in parentheses, and `${name:x}` for that
+file with `x` in place of `$argument`. The tests run these statements; no job does.
 """
 
 from __future__ import annotations

@@ -44,7 +44,8 @@ def suggest_code_mappings(
     """
     tables = Warehouse(spark, data_dir, store_dir)
     features, labels = _features(tables).withColumn("fold", F.lit(0)), _labels(tables)
-    ranked = _rank_resources(features.join(labels, _CODE, "anti"), _fit(features.join(labels, _CODE)))
+    weights = _fit(features.join(labels, _CODE))
+    ranked = _rank_resources(features.join(labels, _CODE, "anti"), weights)
     return ranked.where("place = 1").selectExpr(
         *_CODE, "brm_id AS suggested_resource", "confidence", "runner_up"
     )
@@ -102,7 +103,7 @@ def _bucket_counts(staged: DataFrame, feed: Feed) -> DataFrame:
         counted_amount(feed).alias("value"),
         (epoch_seconds("expiretime") - epoch_seconds("applytime")).alias("lifetime"),
     )
-    buckets = (F.expr(f"coalesce({bucket}, -1) AS {name}") for name, bucket in _RECORD_TRAITS.items())
+    buckets = (F.expr(f"coalesce({sql}, -1) AS {name}") for name, sql in _RECORD_TRAITS.items())
     of_records = (
         records.groupBy("legacy_id", *buckets)
         .agg(F.count("*").alias("n"), F.expr("0L AS constant"))
@@ -114,7 +115,8 @@ def _bucket_counts(staged: DataFrame, feed: Feed) -> DataFrame:
         .agg(F.collect_set("legacy_id").alias("codes"))
         .selectExpr("explode(codes)", "1L", "'owner'", "floor(2 * log2(size(codes)))")
     )
-    return of_records.union(of_owners).groupBy("legacy_id", "trait", "bucket").agg(F.sum("n").alias("n"))
+    counts = of_records.union(of_owners)
+    return counts.groupBy("legacy_id", "trait", "bucket").agg(F.sum("n").alias("n"))
 
 
 def _fit(examples: DataFrame) -> DataFrame:

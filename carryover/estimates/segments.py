@@ -39,7 +39,9 @@ def segment_subscribers(
 
 def _fit(points: DataFrame, n_segments: int) -> KMeansModel:
     """Seed with enough steps to find all distinct points, and try again if a centre ends unused."""
-    trainer = KMeans(k=n_segments, initSteps=n_segments, tol=0.01, maxIter=50, predictionCol="segment")
+    trainer = KMeans(
+        k=n_segments, initSteps=n_segments, tol=0.01, maxIter=50, predictionCol="segment"
+    )
     for seed in range(_ATTEMPTS):
         model = trainer.setSeed(seed).fit(points)
         if sum(size > 0 for size in model.summary.clusterSizes) == len(model.clusterCenters()):

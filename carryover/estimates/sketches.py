@@ -44,9 +44,13 @@ def approx_distinct_owners(
     sketches = for_both_feeds(
         lambda feed: warehouse[feed.table]
         .groupBy("shard", F.to_date("staged_at").alias("staged_day"))
-        .agg(F.count("*").alias("n_records"), F.hll_sketch_agg(feed.owner_key, _HLL_BITS).alias("owners"))
+        .agg(
+            F.count("*").alias("n_records"),
+            F.hll_sketch_agg(feed.owner_key, _HLL_BITS).alias("owners"),
+        )
     )
-    return owners_from_sketches(warehouse.rewrite(OWNER_SKETCHES, sketches, "approx_distinct_owners"))
+    stored = warehouse.rewrite(OWNER_SKETCHES, sketches, "approx_distinct_owners")
+    return owners_from_sketches(stored)
 
 
 def owners_from_sketches(sketches: DataFrame) -> DataFrame:
@@ -68,11 +72,9 @@ def approx_balance_quantiles(
     subs = Warehouse(spark, data_dir, store_dir)[SUB_BALANCES.table]
     values = subs.selectExpr("rec_id2 AS resource_id", "current_bal AS amount").dropna()
     fractions = [percent / 100 for percent in PERCENTS]
+    cuts = F.percentile_approx(F.expr("double(amount)"), fractions, _QUANTILE_ACCURACY)
     sketched = materialize(
-        values.groupBy("resource_id").agg(
-            F.count("*").alias("n_values"),
-            F.percentile_approx(F.expr("double(amount)"), fractions, _QUANTILE_ACCURACY).alias("cuts"),
-        )
+        values.groupBy("resource_id").agg(F.count("*").alias("n_values"), cuts.alias("cuts"))
     )
     is_exact = F.forall("cuts", lambda cut: F.abs(cut) < _EXACT_AS_DOUBLE)
     by_percent = F.explode(F.map_from_arrays(F.lit(list(PERCENTS)), "cuts")).alias("pct", "amount")
@@ -84,7 +86,8 @@ def approx_balance_quantiles(
     too_large = sketched.where(~is_exact).select("resource_id", "n_values")
     if too_large.isEmpty():
         return estimates
-    return estimates.union(_exact_percentiles(values.join(broadcast_if_small(too_large), "resource_id")))
+    their_values = values.join(broadcast_if_small(too_large), "resource_id")
+    return estimates.union(_exact_percentiles(their_values))
 
 
 def heavy_feed_owners(
@@ -135,9 +138,9 @@ def screen_loaded_keys(
 
 def _exact_percentiles(values: DataFrame) -> DataFrame:
     counted = values.groupBy("resource_id", "n_values", "amount").agg(F.count("*").alias("n"))
-    ranked = with_running(counted, "up_to", F.sum, F.col("n"), per=["resource_id"], order=["amount"])
     return (
-        ranked.withColumn("pct", F.explode(F.lit(list(PERCENTS))))
+        with_running(counted, "up_to", F.sum, F.col("n"), per=["resource_id"], order=["amount"])
+        .withColumn("pct", F.explode(F.lit(list(PERCENTS))))
         .where("100 * (up_to - n) < pct * n_values AND pct * n_values <= 100 * up_to")
         .select("resource_id", "pct", "n_values", "amount")
     )

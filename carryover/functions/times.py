@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from carryover.model import TIME
+
 SECONDS_PER_DAY = 86_400
 
 _CLEAN_TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} ?(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
@@ -32,7 +34,8 @@ def epoch_seconds(text: str) -> Column:
 
 def is_unreadable(text: str) -> Column:
     """Whether time text is present but can't be read. A missing time is not unreadable."""
-    return F.expr(f"{text} IS NOT NULL") & F.isnull(epoch_seconds(text))
+    is_unusual = F.expr(rf"{text} NOT RLIKE r'\A{TIME.usual}\z'")
+    return F.when(is_unusual, F.isnull(epoch_seconds(text))).otherwise(False)
 
 
 def has_unreadable_validity() -> Column:

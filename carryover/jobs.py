@@ -62,6 +62,8 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         mappings.suggest_code_mappings,
         mappings.evaluate_code_suggestions,
         previews.forecast_sequence_clashes,
+        previews.valueless_balances,
+        previews.missed_endless_expiries,
         previews.fold_collisions,
         previews.correction_change_log,
         packages.active_group_deals,
@@ -89,14 +91,17 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         load.load_balances,
         load.load_accumulators,
         migrate.migrate_all_shards,
+        migrate.migrate_through_chunks,
         incremental.upsert_sub_balances,
         incremental.append_with_continued_numbers,
         prepare.export_sub_balance_chunks,
         publish.publish_to_billing_database,
     ),
     "Recover": (
+        recovery.load_shard_by_shard,
         recovery.resume_accumulator_load,
         recovery.replay_balance_load,
+        recovery.load_revertibly,
         recovery.back_out_shard,
         housekeeping.release_history,
         housekeeping.restore_release,

@@ -10,11 +10,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carryover.operators.skew import TASK_ROWS, setting, spread_join
+from carryover.operators.skew import spread_join
 from carryover.sources.scratch import materialize
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int = 1_000_000) -> DataFrame:
     """Give each end of the edges (`a`, `b`) a row with its `node` and the `label` of its component.
 
     Each pass deals the edges out to tasks of bounded size by a hash of both ends, so the edges of
@@ -22,11 +22,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     node that got several roots links them for the next pass. Roots are chosen by a scrambled order,
     which shrinks even a chain of ascending ids by a constant factor per pass.
     """
-    task_rows = setting(edges.sparkSession, TASK_ROWS)
     levels = []
     while True:
         edges = materialize(edges.select("a", "b").distinct())
-        tasks = max(1, math.ceil(edges.count() / task_rows))
+        tasks = max(1, math.ceil(edges.count() / edges_per_task))
         roots = materialize(
             _collapse_partitions(edges.repartition(tasks, "a", "b"))
             .groupBy("node")

@@ -15,20 +15,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Session settings, with their defaults.
-TASK_ROWS = "spark.carryover.taskRows"
+HOT_KEY_ROWS = "spark.carryover.hotKeyRows"
 BROADCAST_ROWS = "spark.carryover.broadcastRows"
-_DEFAULTS = {TASK_ROWS: 200_000, BROADCAST_ROWS: 100_000}
+_DEFAULTS = {HOT_KEY_ROWS: 100_000, BROADCAST_ROWS: 100_000}
 
 _BROADCAST_BYTES = 32 << 20
 # How often the sample is expected to contain a key that is just large enough to be hot.
 _SAMPLE_HITS = 50
 
 
-def setting(spark: SparkSession, name: str) -> int:
-    """The value of `TASK_ROWS` or `BROADCAST_ROWS` in a session."""
-    return int(spark.conf.get(name, str(_DEFAULTS[name])))
-
-
 @dataclass(frozen=True)
 class HotKeys:
     """Values of some columns that have too many rows for one task.
@@ -62,24 +57,25 @@ NO_HOT_KEYS = HotKeys((), ())
 
 
 def find_hot_keys(rows: DataFrame, columns: Sequence[str]) -> HotKeys:
-    """Estimate from a sample which keys have more than `TASK_ROWS` rows. Runs one job.
+    """Estimate from a sample which keys are hot. Runs one job.
 
-    At most one key per shuffle partition is returned, largest first: any key beyond those holds
-    less than an average partition does anyway.
+    A key is hot if it has more than `HOT_KEY_ROWS` rows and more than an average shuffle partition,
+    so there are fewer hot keys than partitions.
     """
     spark = rows.sparkSession
-    task_rows = setting(spark, TASK_ROWS)
-    fraction = min(1.0, _SAMPLE_HITS / task_rows)
-    largest = (
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    fewest_rows = _setting(spark, HOT_KEY_ROWS)
+    fraction = min(1.0, _SAMPLE_HITS / fewest_rows)
+    hits = dict(
         rows.select(*columns)
         .sample(fraction=fraction, seed=0)
-        .groupBy(F.xxhash64(*columns))
+        .rollup(F.xxhash64(*columns))
         .count()
-        .where(f"count > {task_rows * fraction}")
         .orderBy(F.desc("count"))
-        .take(int(spark.conf.get("spark.sql.shuffle.partitions")))
+        .take(partitions + 1)
     )
-    return HotKeys(tuple(columns), tuple(row[0] for row in largest))
+    bar = max(fewest_rows * fraction, hits.pop(None, 0) / partitions)
+    return HotKeys(tuple(columns), tuple(key for key, count in hits.items() if count > bar))
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -89,7 +85,7 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     stand in for the frame, so it is computed once however many actions use it.
     """
     spark = rows.sparkSession
-    most_rows = setting(spark, BROADCAST_ROWS)
+    most_rows = _setting(spark, BROADCAST_ROWS)
     head = rows.limit(most_rows + 1).toArrow()
     if head.num_rows > most_rows or head.nbytes > _BROADCAST_BYTES:
         return rows
@@ -118,3 +114,7 @@ def spread_join(
         lambda ordinary: ordinary.join(lookup, on, how),
         lambda crowded: crowded.join(broadcast_if_small(lookup.where(hot.matches)), on, how),
     )
+
+
+def _setting(spark: SparkSession, name: str) -> int:
+    return int(spark.conf.get(name, str(_DEFAULTS[name])))

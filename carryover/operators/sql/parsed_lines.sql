@@ -3,7 +3,8 @@ WITH contents AS (
     SELECT *, regexp_replace(line_text, '\r$', '') AS content,
            string_split(CASE WHEN kind = 'header_chunk' THEN 'key key'
                              WHEN kind = 'sub_chunk' THEN 'key key key money int int'
-                             WHEN feed = 'balance' THEN 'int time time int amount amount int int int'
+                             WHEN feed = 'balance'
+                                 THEN 'int time time int amount amount int int int'
                              ELSE 'int int time time amount amount int int' END, ' ') AS types
     FROM file_lines
 ), fields AS (
@@ -16,7 +17,8 @@ WITH contents AS (
     SELECT file_path, line_no, min(
         CASE WHEN cell IS NULL THEN CASE WHEN type = 'key' THEN 'missing_key' END
              WHEN type = 'time' THEN CASE WHEN ${epoch_seconds:cell} IS NULL THEN 'bad_time' END
-             WHEN type IN ('int', 'key') THEN CASE WHEN ${as_integer:cell} IS NULL THEN 'bad_number' END
+             WHEN type IN ('int', 'key') THEN CASE WHEN ${as_integer:cell} IS NULL
+                 THEN 'bad_number' END
              WHEN NOT regexp_full_match(cell, '[+-]?[0-9]*\.?[0-9]*')
                   OR NOT regexp_matches(cell, '[0-9]')
                   OR length(ltrim(split_part(cell, '.', 1), '+-')) > if(type = 'money', 22, 20)

@@ -3,5 +3,6 @@ SELECT 'balance' AS feed, shard, accountkey AS legacy_key, acctbalancetype AS le
        ${counted_amount} AS amount, applytime, expiretime, brm_res_id, staged_at
 FROM balance_feed
 UNION ALL
-SELECT 'accumulator', shard, subskey, cumulateid, amount, applytime, expiretime, brm_res_id, staged_at
+SELECT 'accumulator', shard, subskey, cumulateid, amount, applytime, expiretime, brm_res_id,
+       staged_at
 FROM accumulator_feed

@@ -17,6 +17,7 @@ from carryover.rules import Rules
 from carryover.sources.warehouse import Release, Warehouse
 
 LOAD_LOG = "load_log"
+OVER_BUDGET = "REJECT_BUDGET_EXCEEDED"
 
 FILE_COLUMNS = ("file_path", "feed", "kind", "shard")
 REJECT_COLUMNS = ("file_path", "line_no", "feed", "kind", "shard", "line_text", "reason")
@@ -24,7 +25,8 @@ REPORT_SCHEMA = (
     "file_path string, feed string, kind string, shard int, "
     "records bigint, loaded bigint, failed bigint, skipped bigint, over_budget boolean"
 )
-REPORT_COLUMNS = (*FILE_COLUMNS, "records", "loaded", "failed", "skipped", "over_budget")
+COUNT_COLUMNS = ("records", "loaded", "failed", "skipped")
+REPORT_COLUMNS = (*FILE_COLUMNS, *COUNT_COLUMNS, "over_budget")
 
 
 class RejectBudgetError(RuntimeError):
@@ -106,7 +108,7 @@ class Audit:
         entries = report.select(
             *REPORT_COLUMNS,
             F.lit(status).alias("status"),
-            F.lit(abort_code).cast("string").alias("abort_code"),
+            F.when(F.col("over_budget"), OVER_BUDGET).otherwise(abort_code).alias("abort_code"),
             F.lit(time.monotonic() - self._started).alias("elapsed_seconds"),
             F.current_timestamp().alias("logged_at"),
             F.lit(release.job).alias("job"),
@@ -131,7 +133,7 @@ def audited_release(
             audit.write(release, status)
     except RejectBudgetError:
         with warehouse.release(job) as release:
-            audit.write(release, "aborted", "REJECT_BUDGET_EXCEEDED")
+            audit.write(release, "aborted", OVER_BUDGET)
         raise
     except Exception as error:
         no_file = warehouse.spark.createDataFrame([[None] * len(REPORT_COLUMNS)], REPORT_SCHEMA)

@@ -113,8 +113,8 @@ def recover_null_token_records(
     These are the records that the rule `null_token_is_zero` would add to staging.
     """
     lines = open_extracts(Warehouse(spark, data_dir, store_dir)).current_lines(ACCUMULATOR)
-    affected = lines.withColumn("n_replaced", count_null_tokens("line_text")).where("n_replaced > 0")
-    recovered = parse_with_null_as_zero(affected, ACCUMULATOR).where(is_accepted())
-    return recovered.select(
+    counted = lines.withColumn("n_replaced", count_null_tokens("line_text"))
+    parsed = parse_with_null_as_zero(counted.where("n_replaced > 0"), ACCUMULATOR)
+    return parsed.where(is_accepted()).select(
         "file_path", "line_no", "n_replaced", "subskey", "cumulateid", "amount", "preamount"
     )

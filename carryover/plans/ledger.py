@@ -44,9 +44,10 @@ class Delivery:
         return self.resubmitted_files is not None and self.new_lines.isEmpty()
 
 
-def enter_files(release: Release, lines: DataFrame) -> None:
-    """Record the files of the lines as loaded by this release."""
-    release.append(LOADED_FILES, _describe_files(lines).withColumn("release", F.lit(release.number)))
+def enter_files(release: Release, lines: DataFrame, *, by_shard: bool = False) -> None:
+    """Record the files of the lines as loaded; `by_shard` lets a shard's entries be withdrawn."""
+    entries = _describe_files(lines).withColumn("release", F.lit(release.number))
+    release.append(LOADED_FILES, entries, by_shard=by_shard)
 
 
 def _describe_files(lines: DataFrame) -> DataFrame:

@@ -81,7 +81,8 @@ def prepare_headers(
             headers = headers_needed(extracts.records(feed, rules), warehouse, feed)
             release.replace_shards(prepared_table(feed, HEADERS), headers, shards=None)
         for feed in FEEDS:
-            write_chunks(release, release[prepared_table(feed, HEADERS)], feed, HEADERS, None, rules)
+            stored = release[prepared_table(feed, HEADERS)]
+            write_chunks(release, stored, feed, HEADERS, shards=None, rules=rules)
     return for_both_feeds(lambda feed: warehouse[prepared_table(feed, HEADERS)])
 
 
@@ -99,7 +100,8 @@ def prepare_from_enriched(
     warehouse = Warehouse(spark, data_dir, store_dir)
     staged = scale_amounts(warehouse[BALANCE.table], rules.scaled_types)
     with warehouse.release("prepare_from_enriched") as release:
-        _write_prepared(release, convert_by_merged_resource(staged, warehouse), BALANCE, None, rules)
+        sub_balances = convert_by_merged_resource(staged, warehouse)
+        _write_prepared(release, sub_balances, BALANCE, shards=None, rules=rules)
     return warehouse[prepared_table(BALANCE, SUB_BALANCES)]
 
 
@@ -121,7 +123,8 @@ def export_sub_balance_chunks(
         release.replace(SUB_BALANCE_EXPORT, lines, form=chunk_format(rules))
     parsed = parse_lines(warehouse[SUB_BALANCE_EXPORT], replace(SUB_BALANCES.layout, key=()))
     complaint = F.concat(F.lit("an exported line doesn't read back: "), "line_text")
-    return parsed.where(F.assert_true(is_accepted(), complaint).isNull()).select(*SUB_BALANCES.fields)
+    checked = parsed.where(F.assert_true(is_accepted(), complaint).isNull())
+    return checked.select(*SUB_BALANCES.fields)
 
 
 def _prepare(

@@ -1,8 +1,8 @@
-"""Loads that can be stopped and resumed, resubmitted or undone, and drills that prove it."""
+"""Loads that can be stopped and resumed or undone, and drills that prove they can."""
 
 from __future__ import annotations
 
-from itertools import groupby, takewhile
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,103 +13,39 @@ from carryover.operators.admission import accepted_rows, judge_chunks
 from carryover.operators.frames import in_shards, of_targets
 from carryover.operators.skew import spread_join
 from carryover.plans.audit import audited_release
-from carryover.plans.ledger import Delivery, enter_files
-from carryover.plans.load import correct_after_load, load_feed, open_chunks
+from carryover.plans.ledger import LOADED_FILES, Delivery, enter_files
+from carryover.plans.load import correct_after_load, load_balances, open_chunks
 from carryover.rules import DEFAULT_RULES, Rules
+from carryover.sources.scratch import new_scratch_dir
 from carryover.sources.warehouse import Warehouse
 
-Step = tuple[int, Target]
-
+# The mark that tells that a store has had a revertible load.
 _REVERTIBLE_LOAD = "revertible_load"
 
 
 class CannotBackOutError(RuntimeError):
-    """There is no revertible load whose rows can still be told from the others."""
-
-
-def resume_accumulator_load(
-    spark: SparkSession,
-    data_dir: str,
-    store_dir: str | None = None,
-    *,
-    rules: Rules = DEFAULT_RULES,
-) -> DataFrame:
-    """Drill: stop a shard-by-shard accumulator load inside its last shard, then start it again.
-
-    The second start knows only what the store holds. Returns the final sub-balances, which equal
-    those of an unbroken load.
-    """
-    stopped = Warehouse(spark, data_dir, store_dir)
-    load_shard_by_shard(stopped, ACCUMULATOR, rules, stop_before=(max(rules.shards), SUB_BALANCES))
-
-    restarted = stopped.reopen()
-    load_shard_by_shard(restarted, ACCUMULATOR, rules)
-    return restarted[SUB_BALANCES.table]
-
-
-def replay_balance_load(
-    spark: SparkSession,
-    data_dir: str,
-    store_dir: str | None = None,
-    *,
-    rules: Rules = DEFAULT_RULES,
-) -> DataFrame:
-    """Drill: load the balance chunks, then submit the same files again, which changes nothing.
-
-    Returns each final header with the number and total of its sub-balances.
-    """
-    first = Warehouse(spark, data_dir, store_dir)
-    load_feed(first, BALANCE, open_chunks(first, BALANCE), rules)
-
-    second = first.reopen()
-    load_feed(second, BALANCE, open_chunks(second, BALANCE), rules)
-
-    children = (
-        second[SUB_BALANCES.table]
-        .groupBy("obj_id0", F.col("rec_id2").alias("rec_id"))
-        .agg(F.count("*").alias("n_subs"), total("current_bal").alias("total_bal"))
-    )
-    headers = spread_join(second[HEADERS.table], children, HEADERS.key, "left")
-    return headers.fillna(0, ["n_subs", "total_bal"])
+    """There has been no revertible load, or its rows can no longer be told from the others."""
 
 
-def back_out_shard(
+def load_shard_by_shard(
     spark: SparkSession,
     data_dir: str,
     store_dir: str | None = None,
     *,
-    shard: int = 2,
+    feed: Feed = ACCUMULATOR,
+    stop_after_headers_of: int | None = None,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Undo one shard of a revertible load, keeping the shards loaded before and after it.
-
-    On a store without such a load it is a drill, and first loads the balance sub-chunks. Returns
-    the remaining sub-balances with the shard that added each, if any did.
-    """
-    rules.check_shards([shard])
-    loading = Warehouse(spark, data_dir, store_dir)
-    if _REVERTIBLE_LOAD not in loading.marks:
-        load_revertibly(loading, BALANCE, rules)
-
-    reverting = loading.reopen()
-    back_out(reverting, shard)
-    return reverting.read(SUB_BALANCES.table, "loaded_shard int")
-
-
-def load_shard_by_shard(
-    warehouse: Warehouse, feed: Feed, rules: Rules = DEFAULT_RULES, stop_before: Step | None = None
-) -> None:
     """Load a feed's shards in ascending order, headers first, publishing after every shard.
 
     A shard's rows, rejects, log entries and ledger entries appear together. So however a run ends,
-    the next one finds the finished files in the ledger and loads just the others. `stop_before`
-    ends the run early at a shard and table. The corrections rewrite whole tables and therefore run
-    once, after the last shard.
+    the next one finds the finished shards in the ledger and loads just the rest. The corrections
+    rewrite whole tables and therefore run once, after the last shard. Returns the sub-balances.
     """
+    warehouse = Warehouse(spark, data_dir, store_dir)
     corrections_due = f"corrections_due/{feed.name}"
     lines = Delivery.check(warehouse, open_chunks(warehouse, feed)).new_lines
-    pending = _steps_of(lines)
-    steps = list(takewhile(lambda step: step != stop_before, pending))
+    steps = _steps(lines, stop_after_headers_of)
     # Lower shards win key clashes, so judging all at once equals judging one after the other.
     judged = judge_chunks(warehouse, lines, list({target for _, target in steps}))
 
@@ -117,45 +53,112 @@ def load_shard_by_shard(
         targets = [target for _, target in shard_steps]
         job = f"load {feed.name} chunks of shard {shard}"
         with audited_release(warehouse, job, rules) as (release, audit):
+            enter_files(release, of_targets(in_shards(lines, [shard]), targets))
             for target in targets:
                 outcomes = in_shards(judged[target], [shard])
                 release.append(target.table, accepted_rows(outcomes, target))
                 audit.record(outcomes, feed)
-            enter_files(release, of_targets(in_shards(lines, [shard]), targets))
             release.mark(corrections_due, 1)
             audit.enforce_budget()
 
-    if steps == pending and warehouse.marks.get(corrections_due, 1):
+    if stop_after_headers_of is None and warehouse.marks.get(corrections_due, 1):
         with warehouse.release(f"correct after {feed.name} load") as release:
             correct_after_load(release, feed, rules)
             release.mark(corrections_due, 0)
+    return warehouse[SUB_BALANCES.table]
+
+
+def resume_accumulator_load(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """Drill: stop an accumulator load after its last shard's headers, then start it again.
 
+    The second run knows only what the store holds. Returns the final sub-balances, which equal
+    those of an unbroken load.
+    """
+    warehouse = Warehouse(spark, data_dir, store_dir)
+    last_shard = open_chunks(warehouse, ACCUMULATOR).agg(F.max("shard")).first()[0]
+    load_shard_by_shard(spark, data_dir, warehouse.store_dir, stop_after_headers_of=last_shard)
+    return load_shard_by_shard(spark, data_dir, warehouse.store_dir)
 
-def load_revertibly(warehouse: Warehouse, feed: Feed, rules: Rules = DEFAULT_RULES) -> None:
-    """Append a feed's sub-balances uncorrected, each shard's rows in a folder of their own."""
+
+def replay_balance_load(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """Drill: load the balance chunks, then submit the same files again, which changes nothing.
+
+    The second run only logs the files as `already_loaded`. Returns each final header with the
+    number and total of its sub-balances.
+    """
+    store_dir = store_dir or new_scratch_dir(spark)
+    load_balances(spark, data_dir, store_dir)
+    children = (
+        load_balances(spark, data_dir, store_dir)
+        .groupBy("obj_id0", F.col("rec_id2").alias("rec_id"))
+        .agg(F.count("*").alias("n_subs"), total("current_bal").alias("total_bal"))
+    )
+    headers = Warehouse(spark, data_dir, store_dir)[HEADERS.table]
+    return spread_join(headers, children, HEADERS.key, "left").fillna(0, ["n_subs", "total_bal"])
+
+
+def load_revertibly(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    feed: Feed = BALANCE,
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """Append a feed's sub-balances without corrections, so that any shard can be backed out.
+
+    Each shard's rows go to a folder of their own. Returns the sub-balances with `loaded_shard`,
+    which is null for the rows that were there before.
+    """
+    warehouse = Warehouse(spark, data_dir, store_dir)
+    submitted = of_targets(open_chunks(warehouse, feed), [SUB_BALANCES])
+    lines = Delivery.check(warehouse, submitted).new_lines
     with audited_release(warehouse, f"load {feed.name} revertibly", rules) as (release, audit):
-        judged = judge_chunks(warehouse, open_chunks(warehouse, feed), [SUB_BALANCES])[SUB_BALANCES]
+        enter_files(release, lines, by_shard=True)
+        judged = judge_chunks(warehouse, lines, [SUB_BALANCES])[SUB_BALANCES]
         added = accepted_rows(judged, SUB_BALANCES, "shard", "shard AS loaded_shard")
         release.append(SUB_BALANCES.table, added, by_shard=True)
         release.mark(_REVERTIBLE_LOAD, release.number)
         audit.record(judged, feed)
         audit.enforce_budget()
+    return warehouse.read(SUB_BALANCES.table, "loaded_shard int")
 
 
-def back_out(warehouse: Warehouse, shard: int) -> None:
-    """Take the rows that a shard added in the latest revertible load out of `sub_balances`.
+def back_out_shard(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, shard: int = 2
+) -> DataFrame:
+    """Undo what revertible loads added for one shard, keeping the shards before and after it.
 
-    Only the list of the table's folders changes, so this moves no data and is safe to repeat.
+    The shard's folders leave the table and the ledger, so no data moves, a repeat is harmless and
+    the shard can be loaded again. Without a store this is a drill that first loads the balances.
+    Returns what `load_revertibly` does.
     """
-    load = warehouse.marks.get(_REVERTIBLE_LOAD)
-    parts = warehouse.describe(SUB_BALANCES.table).parts
-    if load is None or min(part.release for part in parts) > load:
-        raise CannotBackOutError("sub_balances has had no revertible load since its last rewrite")
+    if store_dir is None:
+        store_dir = new_scratch_dir(spark)
+        load_revertibly(spark, data_dir, store_dir)
+
+    warehouse = Warehouse(spark, data_dir, store_dir)
+    if _REVERTIBLE_LOAD not in warehouse.marks:
+        raise CannotBackOutError("the store has had no revertible load")
     with warehouse.release(f"back out shard {shard}") as release:
-        release.keep_parts(SUB_BALANCES.table, lambda p: (p.release, p.shard) != (load, shard))
+        rewritten_in = min(part.release for part in release.parts(SUB_BALANCES.table))
+        loads = [part.release for part in release.parts(LOADED_FILES) if part.shard == shard]
+        if any(load < rewritten_in for load in loads):
+            raise CannotBackOutError(f"release {rewritten_in} has rewritten shard {shard}'s rows")
+        for table in (SUB_BALANCES.table, LOADED_FILES):
+            release.drop_shard(table, shard)
+    return warehouse.read(SUB_BALANCES.table, "loaded_shard int")
 
 
-def _steps_of(lines: DataFrame) -> list[Step]:
+def _steps(lines: DataFrame, stop_after_headers_of: int | None) -> list[tuple[int, Target]]:
+    """Each shard and table that has lines, in loading order and up to the stop."""
     present = set(map(tuple, lines.select("shard", "kind").distinct().collect()))
     shards = sorted({shard for shard, _ in present})
-    return [(s, target) for s in shards for target in TARGETS if (s, target.kind) in present]
+    steps = [(s, target) for s in shards for target in TARGETS if (s, target.kind) in present]
+    if (stop := stop_after_headers_of) is None:
+        return steps
+    return [(s, target) for s, target in steps if s < stop or (s, target) == (stop, HEADERS)]

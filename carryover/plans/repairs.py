@@ -41,7 +41,7 @@ def fold_headers(
     *,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Retire a resource among the headers: rename it where the survivor is missing, else drop it."""
+    """Rename the retired resource's headers where a group lacks the survivor; drop the others."""
     warehouse = Warehouse(spark, data_dir, store_dir)
     folded = fold_header_resource(warehouse[HEADERS.table], rules)
     return warehouse.rewrite(HEADERS.table, folded, "fold_headers")

@@ -20,7 +20,8 @@ subs AS (
 headers AS (
     SELECT * FROM headers_after_fold
     UNION ALL
-    (SELECT obj_id0, rec_id2, 0 FROM counters EXCEPT SELECT obj_id0, rec_id, 0 FROM headers_after_fold)
+    (SELECT obj_id0, rec_id2, 0 FROM counters EXCEPT SELECT obj_id0, rec_id, 0
+            FROM headers_after_fold)
 ), profiles AS ${insert_missing_profiles},
 lowest AS (
     SELECT obj_id0, rec_id AS rec_id2, min(after_forced) AS credit_profile

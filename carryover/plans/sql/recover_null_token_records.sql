@@ -3,7 +3,8 @@ WITH split AS (
 ), repaired AS MATERIALIZED (
     SELECT file_path, line_no, feed, kind, shard, length(split.line_text) AS old_length,
            array_to_string(list_transform(
-               parts, lambda x, i: if(x = 'null' AND i > 1 AND i < len(parts), '0', x)), '|') AS line_text
+               parts, lambda x, i: if(x = 'null' AND i > 1 AND i < len(parts), '0', x)),
+                       '|') AS line_text
     FROM split
 ), recovered AS (
     WITH file_lines AS (FROM repaired) FROM ${accumulator_records}

@@ -11,7 +11,7 @@ from carryover.functions.amounts import has_type_in, total
 from carryover.functions.times import utc_time
 from carryover.model import ACCUMULATOR, BALANCE, FEEDS, Feed
 from carryover.operators.extracts import Extracts, scale_amounts, to_staged
-from carryover.operators.frames import for_both_feeds
+from carryover.operators.frames import for_both_feeds, in_shards
 from carryover.operators.lookups import merge_resource_ids
 from carryover.operators.records import is_accepted
 from carryover.plans.audit import quarantine
@@ -79,10 +79,11 @@ def refresh_staging_shard(
     rules.check_shards([shard])
     warehouse = Warehouse(spark, data_dir, store_dir)
     table = warehouse[BALANCE.table]
-    with warehouse.release("refresh_staging_shard") as release:
-        if not warehouse.describe(BALANCE.table).is_by_shard:
+    if not warehouse.describe(BALANCE.table).is_by_shard:
+        with warehouse.release("store balance_feed by shard") as release:
             release.replace_shards(BALANCE.table, table, shards=None)
-        records = open_extracts(warehouse).records(BALANCE).where(F.col("shard") == shard)
+    with warehouse.release(f"refresh shard {shard} of balance_feed") as release:
+        records = in_shards(open_extracts(warehouse).records(BALANCE), [shard])
         fresh = records.withColumn("staged_at", utc_time(F.unix_timestamp())).select(*table.columns)
         release.replace_shards(BALANCE.table, fresh, [shard])
     return (

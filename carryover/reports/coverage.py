@@ -56,7 +56,7 @@ def feed_drop_funnel(spark: SparkSession, data_dir: str, store_dir: str | None =
 def unmapped_legacy_codes(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """List the staged codes that no map row gives a resource, with the records and sums at stake."""
+    """List the staged codes that no map row gives a resource, with what is at stake for each."""
     tables = Warehouse(spark, data_dir, store_dir)
 
     def unmapped(feed: Feed) -> DataFrame:

@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carryover.functions.fields import line_content
 from carryover.model import BALANCE, RAW_EXTRACT, VALID_EXTRACT, Feed
 from carryover.operators.extracts import Extracts
-from carryover.operators.frames import for_both_feeds, in_shards, of_feed
+from carryover.operators.frames import for_both_feeds, in_shards, of_feed, stack
 from carryover.sources.warehouse import Warehouse
 
 _WEEK = 7
 # A day is a spike if it has more than this many times the daily mean of the week before.
 _SPIKE_FACTOR = 3
+# What tells the versions of a balance apart. Its times and its shard don't.
+_VERSION = ("acctbalanceid", "accountkey", "acctbalancetype", "amount0", "amount1", "interflagset")
 
 
 def profile_feed_columns(
@@ -21,24 +25,33 @@ def profile_feed_columns(
 ) -> DataFrame:
     """Count the nulls, distinct values and most frequent value of every staged column, exactly.
 
-    All columns of a feed share one scan and one shuffle of their distinct values.
+    Columns of one type share a scan and a shuffle of their distinct values.
     """
     tables = Warehouse(spark, data_dir, store_dir)
 
     def profile(feed: Feed) -> DataFrame:
         rows = tables[feed.table]
-        cells = ", ".join(f"{i}, string({name})" for i, name in enumerate(rows.columns))
+        by_type = defaultdict(list)
+        for name, sql_type in rows.dtypes:
+            by_type[sql_type].append(name)
+        frequencies = (
+            rows.unpivot([], names, "column_name", "value")
+            .groupBy("column_name", "value")
+            .count()
+            .selectExpr("column_name", "value IS NULL AS is_null", "count")
+            for names in by_type.values()
+        )
+        # So that the columns of an empty table are listed too.
+        zeros = spark.tvf.explode(F.lit(rows.columns)).selectExpr("col", "true", "0")
         return (
-            rows.selectExpr(f"stack({len(rows.columns)}, {cells}) AS (position, value)")
-            .groupBy("position", "value")
-            .agg(F.count("*").alias("n"))
-            .union(spark.range(0, len(rows.columns), 1, 1).selectExpr("int(id)", "NULL", "0"))
-            .groupBy(F.lit(rows.columns)[F.col("position")].alias("column_name"))
+            stack(frequencies)
+            .union(zeros)
+            .groupBy("column_name")
             .agg(
-                F.sum("n").alias("n_rows"),
-                F.expr("sum(if(value IS NULL, n, 0)) AS n_null"),
-                F.count("value").alias("n_distinct"),
-                F.expr("max(if(value IS NULL, 0, n)) AS top_count"),
+                F.sum("count").alias("n_rows"),
+                F.expr("sum(if(is_null, count, 0)) AS n_null"),
+                F.expr("count_if(NOT is_null) AS n_distinct"),
+                F.expr("max(if(is_null, 0, count)) AS top_count"),
             )
         )
 
@@ -110,14 +123,13 @@ def extract_delta(spark: SparkSession, data_dir: str, store_dir: str | None = No
     Both sides are stacked and aggregated, so that nulls compare equal and no join can be skewed.
     """
     tables = Warehouse(spark, data_dir, store_dir)
-    version = ("acctbalanceid", "accountkey", "acctbalancetype", "amount0", "amount1", "interflagset")
     extracted = Extracts.find(tables["file_lines"]).records(BALANCE)
-    both = extracted.selectExpr(*version, "NULL AS staged_at", "1 AS n").union(
-        tables[BALANCE.table].selectExpr(*version, "staged_at", "0 AS n")
+    both = extracted.selectExpr(*_VERSION, "NULL AS staged_at", "1 AS n").union(
+        tables[BALANCE.table].selectExpr(*_VERSION, "staged_at", "0 AS n")
     )
     return (
         both.where("acctbalanceid IS NOT NULL")
-        .groupBy(*version)
+        .groupBy(*_VERSION)
         .agg(F.sum("n").alias("n"), F.max("staged_at").alias("staged_at"))
         .groupBy("acctbalanceid")
         .agg(

@@ -33,7 +33,8 @@ def balance_version_history(
 
     A version is known from its first delivery until the first of the next version.
     """
-    balances = Warehouse(spark, data_dir, store_dir)[BALANCE.table].where("acctbalanceid IS NOT NULL")
+    tables = Warehouse(spark, data_dir, store_dir)
+    balances = tables[BALANCE.table].where("acctbalanceid IS NOT NULL")
     key = ["acctbalanceid"]
     running = partial(with_running, per=key, hot=find_hot_keys(balances, key))
 
@@ -42,16 +43,14 @@ def balance_version_history(
     )
     delivery = F.struct("staged_at", "amounts")
     begins_version = F.expr("if(amounts <=> previous.amounts, 0L, 1L)")
-    versions = (
+    newest_first = [F.desc("version_no")]
+    return (
         deliveries.transform(running, "previous", F.max, delivery, order=["staged_at"], before=True)
         .transform(running, "version_no", F.sum, begins_version, order=["staged_at"])
         .groupBy(*key, "version_no", "amounts.amount0", "amounts.amount1")
         .agg(F.min("staged_at").alias("known_from"), F.count("*").alias("n_deliveries"))
-    )
-    newest_first = [F.desc("version_no")]
-    closed = running(versions, "known_to", F.min, F.col("known_from"), order=newest_first, before=True)
-    return closed.select(
-        *key, "version_no", "amount0", "amount1", "known_from", "known_to", "n_deliveries"
+        .transform(running, "known_to", F.min, F.col("known_from"), order=newest_first, before=True)
+        .select(*key, "version_no", "amount0", "amount1", "known_from", "known_to", "n_deliveries")
     )
 
 

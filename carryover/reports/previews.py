@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carryover.functions.amounts import total
-from carryover.model import FEEDS, SUB_BALANCES, Feed
+from carryover.functions.amounts import counted_amount, total
+from carryover.functions.times import SECONDS_PER_DAY
+from carryover.model import BALANCE, FEEDS, SUB_BALANCES, Feed
 from carryover.operators.corrections import correct_balances, fold_resource, negate_counters
 from carryover.operators.extracts import Extracts
 from carryover.operators.frames import stack
@@ -34,13 +35,14 @@ def forecast_sequence_clashes(
 
     def sources(feed: Feed) -> DataFrame:
         routes = owner_routes(tables, feed).groupBy(feed.owner_key, "obj_id0").count()
+        figures = ("1 AS sources", "n * count AS incoming", "0 AS existing")
         return (
             extracts.records(feed, rules)
             .join(broadcast_if_small(usable_mappings(tables, feed)), feed.code)
             .groupBy(feed.owner_key, "shard", "rec_id2")
             .agg(F.count("*").alias("n"))
             .join(routes, feed.owner_key)
-            .selectExpr("obj_id0", "rec_id2", "1 AS sources", "n * count AS incoming", "0 AS existing")
+            .selectExpr("obj_id0", "rec_id2", *figures)
         )
 
     existing = tables[SUB_BALANCES.table].selectExpr(
@@ -55,6 +57,60 @@ def forecast_sequence_clashes(
     )
 
 
+def valueless_balances(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """Count the mapped balances that would be loaded without an amount, by type and cause.
+
+    The cause is an `unknown_flag`, a `missing_amount` or a mapping's `missing_rounding`. The totals
+    of both raw amounts show what is at stake.
+    """
+    tables = Warehouse(spark, data_dir, store_dir)
+    lacks_rounding = F.expr("bool_or(rounding IS NULL) AS lacks_rounding")
+    mapped_types = usable_mappings(tables, BALANCE).groupBy(BALANCE.code).agg(lacks_rounding)
+    cause = (
+        F.when(F.expr("interflagset IS NULL OR interflagset NOT IN (0, 1)"), "unknown_flag")
+        .when(counted_amount(BALANCE).isNull(), "missing_amount")
+        .when(F.col("lacks_rounding"), "missing_rounding")
+    )
+    return (
+        tables[BALANCE.table]
+        .join(broadcast_if_small(mapped_types), BALANCE.code)
+        .where(cause.isNotNull())
+        .groupBy(BALANCE.code, cause.alias("cause"))
+        .agg(
+            F.count("*").alias("n_records"),
+            total("amount0", 4).alias("total_amount0"),
+            total("amount1", 4).alias("total_amount1"),
+        )
+    )
+
+
+def missed_endless_expiries(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """List the far-off expiry dates that probably mean "never" but that the correction won't open.
+
+    It opens one exact second only. Listed is every other from a day before that second onward,
+    which covers dates that were shifted by a time zone.
+    """
+    valid_to, endless = F.col("valid_to"), rules.endless_valid_to
+    return (
+        Warehouse(spark, data_dir, store_dir)[SUB_BALANCES.table]
+        .where((valid_to >= endless - SECONDS_PER_DAY) & (valid_to != endless))
+        .groupBy(F.col("rec_id2").alias("resource_id"), valid_to)
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.count_distinct("obj_id0").alias("n_groups"),
+            total("current_bal").alias("total_bal"),
+        )
+    )
+
+
 def fold_collisions(
     spark: SparkSession,
     data_dir: str,

@@ -54,6 +54,7 @@ def monetary_unit_sample(
     row = ["obj_id0", "rec_id", "current_bal"]
     size, reached = F.abs("current_bal"), F.col("running_total")
     laid_out = with_running(valued, "running_total", F.sum, size, per=["resource_id"], order=row)
-    covered = F.floor(reached, -interval_digits) - F.floor(difference(reached, size), -interval_digits)
+    started = difference(reached, size)
+    covered = F.floor(reached, -interval_digits) - F.floor(started, -interval_digits)
     n_hits = F.call_function("div", covered, F.lit(10**interval_digits))
     return laid_out.where(covered > 0).select("resource_id", reached, *row, n_hits.alias("n_hits"))

@@ -17,9 +17,11 @@ WITH headers AS (
     SELECT 'repeated_sub', obj_id0, resource_id FROM subs
     QUALIFY count(*) OVER (PARTITION BY obj_id0, resource_id, rec_id) > 1
     UNION ALL
-    SELECT 'sub_without_header', obj_id0, resource_id FROM subs ANTI JOIN headers USING (obj_id0, resource_id)
+    SELECT 'sub_without_header', obj_id0, resource_id
+    FROM subs ANTI JOIN headers USING (obj_id0, resource_id)
     UNION ALL
-    SELECT 'header_without_sub', obj_id0, resource_id FROM headers ANTI JOIN subs USING (obj_id0, resource_id)
+    SELECT 'header_without_sub', obj_id0, resource_id
+    FROM headers ANTI JOIN subs USING (obj_id0, resource_id)
     UNION ALL
     SELECT 'unknown_group', obj_id0, resource_id FROM headers
     WHERE obj_id0 NOT IN (SELECT poid_id0 FROM balance_groups)

@@ -7,5 +7,6 @@ WITH days AS (
     FROM days
 )
 SELECT rec_id2 AS resource_id, DATE '2024-01-01' + day::INTEGER AS balance_day,
-       count(*) FILTER (is_valid) AS n_valid, coalesce(sum(current_bal) FILTER (is_valid), 0) AS total_bal
+       count(*) FILTER (is_valid) AS n_valid,
+       coalesce(sum(current_bal) FILTER (is_valid), 0) AS total_bal
 FROM checked GROUP BY ALL

@@ -2,7 +2,8 @@ WITH latest AS MATERIALIZED (
     SELECT * FROM balance_feed QUALIFY staged_at = max(staged_at) OVER (PARTITION BY acctbalanceid)
 ), compared AS (
     SELECT acctbalanceid,
-           (SELECT max(staged_at) FROM latest l WHERE l.acctbalanceid = r.acctbalanceid) AS last_staged_at,
+           (SELECT max(staged_at) FROM latest l
+                   WHERE l.acctbalanceid = r.acctbalanceid) AS last_staged_at,
            EXISTS (FROM latest l
                    WHERE l.acctbalanceid = r.acctbalanceid
                      AND l.accountkey IS NOT DISTINCT FROM r.accountkey

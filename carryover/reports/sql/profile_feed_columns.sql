@@ -9,6 +9,7 @@ WITH cells AS (
     UNION ALL SELECT 'balance', column_name, NULL, 0 FROM (DESCRIBE balance_feed)
     UNION ALL SELECT 'accumulator', column_name, NULL, 0 FROM (DESCRIBE accumulator_feed)
 )
-SELECT feed, column_name, sum(n)::BIGINT AS n_rows, (sum(n) FILTER (value IS NULL))::BIGINT AS n_null,
+SELECT feed, column_name, sum(n)::BIGINT AS n_rows,
+       (sum(n) FILTER (value IS NULL))::BIGINT AS n_null,
        count(value) AS n_distinct, coalesce(max(n) FILTER (value IS NOT NULL), 0) AS top_count
 FROM frequencies GROUP BY ALL

@@ -101,7 +101,9 @@ def daily_outstanding_balance(
         .groupBy(F.col("rec_id2").alias("resource_id"), first.alias("up"), stop.alias("down"))
         .agg(F.count("*").alias("n"), total("current_bal").alias("amount"))
         .selectExpr(
-            "resource_id", "stack(3, 0, 0L, NULL, up, n, amount, down, -n, -amount) AS (day, n, amount)"
+            "resource_id",
+            # The step of nothing on day 0 starts every resource's calendar.
+            "stack(3, 0, 0L, NULL, up, n, amount, down, -n, -amount) AS (day, n, amount)",
         )
         .where(f"day < {n_days}")
         .groupBy("resource_id", "day")
@@ -114,8 +116,10 @@ def daily_outstanding_balance(
         F.sum("n").over(by_day).alias("n_valid"),
         F.sum("amount").over(by_day).alias("total_bal"),
     )
-    return levels.withColumn("day", F.explode("days")).select(
-        "resource_id", F.date_add(F.lit(new_year), "day").alias("balance_day"), "n_valid", "total_bal"
+    return (
+        levels.withColumn("day", F.explode("days"))
+        .withColumn("balance_day", F.date_add(F.lit(new_year), "day"))
+        .select("resource_id", "balance_day", "n_valid", "total_bal")
     )
 
 

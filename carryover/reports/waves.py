@@ -49,7 +49,9 @@ def plan_cutover_waves(
         lightest = loads.index(min(loads))
         loads[lightest] += unit.weight
         members[lightest].append(unit.unit_id)
-    placed = F.coalesce(*(F.when(F.col("unit_id").isin(ids), i) for i, ids in enumerate(members, 1)))
+    placed = F.coalesce(
+        *(F.when(F.col("unit_id").isin(ids), wave) for wave, ids in enumerate(members, 1))
+    )
 
     cuts = list(accumulate(_top_ups(loads, total_weight)))[:-1]
     stretch = sum(((F.col("reached") > cut).cast("int") for cut in cuts), F.lit(1))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
@@ -23,8 +24,8 @@ class Entry:
 class FileSystem:
     """The file system that holds `root`, as the session is configured to reach it."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+    def __init__(self, spark: SparkSession | SparkContext, root: str):
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def qualify(self, path: str) -> str:

@@ -20,7 +20,7 @@ from carryover.sources.scratch import materialize
 
 @dataclass(frozen=True)
 class FileSet:
-    """The files of one feed, kind and shard; each is named by the last `depth` parts of its path."""
+    """The files of one feed, kind and shard, named by the last `depth` parts of their paths."""
 
     feed: str
     kind: str
@@ -39,8 +39,9 @@ def find_landed_files(
 ) -> list[FileSet]:
     """List the files that the rules' landing patterns describe, by default all of them."""
     files = FileSystem(spark, landing_dir)
+    wanted = product(feeds, kinds or rules.landing_patterns, shards or rules.shards)
     found = []
-    for feed, kind, shard in product(feeds, kinds or rules.landing_patterns, shards or rules.shards):
+    for feed, kind, shard in wanted:
         pattern = rules.landing_patterns[kind].format(feed=feed.name, shard=shard)
         matching = files.glob(f"{landing_dir}/{pattern}")
         found.append(FileSet(feed.name, kind, shard, matching, depth=pattern.count("/") + 1))
@@ -48,17 +49,21 @@ def find_landed_files(
 
 
 def read_lines(spark: SparkSession, file_sets: Sequence[FileSet]) -> DataFrame:
-    """Every line of the files with its number, carriage returns and blank lines included.
-
-    Large files are read in splits by many tasks. A line's number is its position in its split plus
-    the lines of the splits before it.
-    """
-    titles = spark.createDataFrame(_titles_of_empty_extracts(file_sets), INPUT_SCHEMAS["file_lines"])
+    """Every line of the files with its number, carriage returns and blank lines included."""
     scans = [_scan(spark, file_set) for file_set in file_sets if file_set.files]
-    if not scans:
-        return titles
+    parts = [_number_lines(stack(scans))] if scans else []
+    titles = _titles_of_empty_extracts(file_sets)
+    if titles or not parts:
+        parts.append(spark.createDataFrame(titles, INPUT_SCHEMAS["file_lines"]))
+    return stack(parts)
+
 
-    lines = materialize(stack(scans))
+def _number_lines(scanned: DataFrame) -> DataFrame:
+    """A line's number is its position in its split plus the lines of the file's earlier splits.
+
+    So a large file is still read by many tasks. Storing the scan pins the positions.
+    """
+    lines = materialize(scanned)
     in_file = Window.partitionBy("file_path").orderBy("split")
     splits = (
         lines.groupBy("file_path", "split")
@@ -66,11 +71,8 @@ def read_lines(spark: SparkSession, file_sets: Sequence[FileSet]) -> DataFrame:
         .withColumn("shift", F.sum("n_lines").over(in_file) - F.col("last_position"))
         .select("file_path", "split", "shift")
     )
-    return (
-        lines.join(broadcast_if_small(splits), ["file_path", "split"])
-        .withColumn("line_no", F.expr("position + shift"))
-        .select(*titles.columns)
-        .union(titles)
+    return lines.join(broadcast_if_small(splits), ["file_path", "split"]).selectExpr(
+        "file_path", "position + shift AS line_no", "feed", "kind", "shard", "line_text"
     )
 
 

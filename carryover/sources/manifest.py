@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
 from dataclasses import asdict, dataclass, field, replace
 from uuid import uuid4
 
@@ -53,8 +54,7 @@ class Manifest:
     def load(cls, files: FileSystem, store_dir: str, number: int | None = None) -> Manifest:
         """Read the manifest of a release, by default the latest. Release 0 is the empty store."""
         if number is None:
-            found = files.glob(f"{store_dir}/_releases/*.json")
-            number = int(found[-1].name.removesuffix(".json")) if found else 0
+            number = _latest_number(files, store_dir)
         if number == 0:
             return cls()
         saved = json.loads(files.read_text(_path(store_dir, number)))
@@ -75,5 +75,17 @@ class Manifest:
             raise ConcurrentReleaseError(f"another job has published {path}") from clash
 
 
+def _latest_number(files: FileSystem, store_dir: str) -> int:
+    """Numbers have no gaps, so a few probes replace a listing that would grow with each release."""
+
+    def is_unused(number: int) -> bool:
+        return not files.exists(_path(store_dir, number))
+
+    bound = 1
+    while not is_unused(bound):
+        bound *= 2
+    return bisect_left(range(bound), True, lo=bound // 2 + 1, key=is_unused) - 1
+
+
 def _path(store_dir: str, number: int) -> str:
     return f"{store_dir}/_releases/{number:010d}.json"

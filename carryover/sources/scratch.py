@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from functools import cache
 from uuid import uuid4
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 from carryover.sources.files import FileSystem
@@ -15,7 +16,7 @@ from carryover.sources.files import FileSystem
 
 def new_scratch_dir(spark: SparkSession) -> str:
     """An unused path that all executors can reach and that lasts until the application ends."""
-    return f"{_application_dir(spark, _shared_dir(spark))}/{uuid4().hex}"
+    return f"{_application_dir(spark.sparkContext, _shared_dir(spark))}/{uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -51,7 +52,7 @@ def _shared_dir(spark: SparkSession) -> str:
 
 
 @cache
-def _application_dir(spark: SparkSession, shared_dir: str) -> str:
+def _application_dir(context: SparkContext, shared_dir: str) -> str:
     path = f"{shared_dir}/carryover-{uuid4().hex}"
-    FileSystem(spark, path).make_temporary_folder(path)
+    FileSystem(context, path).make_temporary_folder(path)
     return path

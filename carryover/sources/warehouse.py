@@ -8,7 +8,7 @@ current folders of every table. A job that fails publishes nothing. One job writ
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
@@ -160,10 +160,10 @@ class Release:
             raise ValueError(f"{name} is not stored by shard")
         self._write(name, rows, tuple(p for p in parts if p.shard not in shards), True, form)
 
-    def keep_parts(self, name: str, keep: Callable[[Part], bool]) -> None:
-        """Drop the other parts from a table. Their folders stay where they are."""
+    def drop_shard(self, name: str, shard: int) -> None:
+        """Take the parts that were stored for a shard out of a table. Their folders stay."""
         table = self._describe(name)
-        kept = tuple(filter(keep, table.parts))
+        kept = tuple(part for part in table.parts if part.shard != shard)
         self._changed[name] = self._pool.submit(replace, table, parts=kept)
 
     def mark(self, name: str, value: int) -> None:

@@ -106,7 +106,8 @@ def stream_latest_accumulators(
         )
 
     stream = Stream("latest_accumulators", ACCUMULATOR.table, LATEST_ACCUMULATORS.upsert, aggregate)
-    return LATEST_ACCUMULATORS.read(run_stream(Warehouse(spark, data_dir, store_dir), stream, inbox_dir))
+    stored = run_stream(Warehouse(spark, data_dir, store_dir), stream, inbox_dir)
+    return LATEST_ACCUMULATORS.read(stored)
 
 
 def stream_daily_feed_totals(

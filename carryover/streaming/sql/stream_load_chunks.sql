@@ -1,7 +1,8 @@
 SELECT 'header_chunk' AS kind, rec_id AS resource_id, count(*) AS n_lines,
        count(DISTINCT obj_id0) FILTER (taken IS NULL) AS n_loaded, n_lines - n_loaded AS n_refused
 FROM ${header_lines}
-LEFT JOIN (SELECT DISTINCT obj_id0, rec_id, true AS taken FROM balance_headers) USING (obj_id0, rec_id)
+LEFT JOIN (SELECT DISTINCT obj_id0, rec_id, true AS taken FROM balance_headers)
+    USING (obj_id0, rec_id)
 GROUP BY rec_id
 UNION ALL
 SELECT 'sub_chunk', rec_id2, count(*) AS n_lines,

@@ -71,7 +71,7 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
     repeated = {name: rows + draw.sample(rows, len(rows) // 8) for name, rows in tables.items()}
     return repeated | {
         "file_lines": draw.file_lines(),
-        "balance_groups": [(i, draw.key(20), draw.maybe(draw.choice([0, 1, 1, 2]))) for i in range(24)],
+        "balance_groups": [draw.group(group_id) for group_id in range(24)],
         "credit_profiles": [(2 * i + 1, draw.key(1), *draw.settings("|")) for i in range(40)],
     }
 
@@ -105,12 +105,13 @@ class _Draw(random.Random):
 
     def balance(self):
         identity = (self.key(30), self.time(), self.time(), self.key(14))
-        values = (self.amount(), self.amount(), self.skewed(BALANCE_TYPES), self.key(2), self.flag())
-        return *identity, *values, self.maybe(0), *self.delivery()
+        values = (self.amount(), self.amount(), self.skewed(BALANCE_TYPES), self.key(2))
+        return *identity, *values, self.flag(), self.maybe(0), *self.delivery()
 
     def accumulator(self):
         identity = (self.key(14), self.skewed(COUNTER_CODES), self.time(), self.time())
-        return *identity, self.amount(), self.amount(), self.flag(), self.key(2), None, *self.delivery()
+        values = (self.amount(), self.amount(), self.flag(), self.key(2))
+        return *identity, *values, None, *self.delivery()
 
     def owner(self):
         key = self.randint(1, 12)
@@ -118,6 +119,9 @@ class _Draw(random.Random):
         kind = self.choice(["account", "service"])
         return self.maybe(self.choice(spellings)), kind, self.maybe(self.randint(1, 28))
 
+    def group(self, group_id):
+        return group_id, self.key(20), self.maybe(self.choice([0, 1, 1, 2]))
+
     def header(self):
         return self.key(26), self.resource(), self.maybe(self.choice([0, 0, 0, 2, 3, 4, 9, 77]))
 
@@ -169,7 +173,9 @@ class _Draw(random.Random):
         fields = [self.field(value) for value in values]
         text = "|".join(fields)
         damaged = ["", "  ", "\t", text + "|", text[: len(text) // 2], text + "\r"]
-        return (self.choice(damaged) if self.random() < 0.08 else text) + self.choice(["", "", "\r"])
+        if self.random() < 0.08:
+            text = self.choice(damaged)
+        return text + self.choice(["", "", "\r"])
 
     def field(self, value):
         text = "" if value is None else format(value, "f" if isinstance(value, Decimal) else "")

@@ -7,18 +7,18 @@ import pytest
 
 from carryover import crosscheck
 from carryover.jobs import JOBS
-from carryover.operators.skew import BROADCAST_ROWS, TASK_ROWS
+from carryover.operators.skew import BROADCAST_ROWS, HOT_KEY_ROWS
 from tests.support import bag, run_sql, settings
 
 STATED_JOBS = [name for name in JOBS if name in crosscheck.statement_names()]
 
 # Makes tiny tables take the paths of huge and skewed ones, in a zone with daylight saving time.
 AS_IF_HUGE = {
-    TASK_ROWS: 6,
+    HOT_KEY_ROWS: 6,
     BROADCAST_ROWS: 12,
     "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.adaptive.coalescePartitions.enabled": False,
-    "spark.sql.shuffle.partitions": 3,
+    "spark.sql.shuffle.partitions": 16,
     "spark.sql.session.timeZone": "America/New_York",
 }
 
@@ -48,7 +48,8 @@ def assert_agrees(spark, data_dir, name):
         for part in (series, others):
             assert bag(project(actual, part)) == bag(project(expected, part))
     elif result.dtypes[-1][1] == "double":
-        actual, expected = (sorted(rows, key=lambda row: repr(row[:-1])) for rows in (actual, expected))
+        for rows in (actual, expected):
+            rows.sort(key=lambda row: repr(row[:-1]))
         assert [row[:-1] for row in actual] == [row[:-1] for row in expected]
         estimates = (np.array([row[-1] for row in rows], float) for rows in (actual, expected))
         np.testing.assert_allclose(*estimates, rtol=1e-9, equal_nan=True)

@@ -19,7 +19,8 @@ def test_help(arguments, capsys):
 
 
 def test_options_become_keyword_arguments():
-    parsed = build_parser().parse_args("load_balances --data-dir in --shards 3 1 --prepared".split())
+    command = "load_balances --data-dir in --shards 3 1 --prepared"
+    parsed = build_parser().parse_args(command.split())
     assert vars(parsed).items() >= {"data_dir": "in", "shards": [3, 1], "prepared": True}.items()
     assert "rules" not in parsed
 

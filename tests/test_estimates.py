@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import random
 from bisect import bisect_left, bisect_right
-from collections import Counter
 from datetime import datetime, timedelta
 from decimal import Decimal
 
@@ -33,10 +32,11 @@ def query(data_dir, sql, **uses):
 
 
 def test_distinct_owners_are_within_five_percent(spark, data_dir):
-    sql = "SELECT feed, shard, count(*), count(DISTINCT legacy_key) FROM {r} GROUP BY feed, ROLLUP (shard)"
+    sql = """SELECT feed, shard, count(*), count(DISTINCT legacy_key)
+             FROM {r} GROUP BY feed, ROLLUP (shard)"""
     exact = {row[:3]: row[3] for row in query(data_dir, sql, r="staged_records")}
-    estimated = {row[:3]: row[3] for row in sketches.approx_distinct_owners(spark, data_dir).collect()}
-    assert estimated == pytest.approx(exact, rel=0.05)
+    rows = sketches.approx_distinct_owners(spark, data_dir).collect()
+    assert {row[:3]: row[3] for row in rows} == pytest.approx(exact, rel=0.05)
 
 
 def test_heavy_owners_are_all_found_and_counted(spark, data_dir):
@@ -70,8 +70,11 @@ def test_quantiles_are_within_their_rank_error(spark, data_dir):
 
 
 def test_quantiles_tell_apart_amounts_that_a_double_cannot(spark, tmp_path):
-    amounts = [(resource, Decimal(f"{whole}.{i:08}")) for resource, whole in ((1, 10**20), (2, 9_999_999)) for i in range(3_000)]
-    rows = [(1, 1, resource, amount, None, None, 0) for resource, amount in amounts]
+    rows = [
+        (1, 1, resource, Decimal(f"{whole}.{i:08}"), None, None, 0)
+        for resource, whole in ((1, 10**20), (2, 9_999_999))
+        for i in range(3_000)
+    ]
     assert_quantiles_hold(spark, write_tables(tmp_path, sub_balances=rows))
 
 
@@ -89,7 +92,8 @@ def test_the_key_filter_misses_no_key_and_flags_few_others(spark, data_dir, stor
 
 
 def test_segments_are_tight(spark, sample_dir):
-    sql = """SELECT subskey, count(DISTINCT cumulateid), avg(ln(1 + abs(amount))), max(ln(1 + abs(amount)))
+    sql = """SELECT subskey, count(DISTINCT cumulateid),
+                    avg(ln(1 + abs(amount))), max(ln(1 + abs(amount)))
              FROM accumulator_feed WHERE subskey + cumulateid + amount IS NOT NULL
              GROUP BY subskey ORDER BY subskey"""
     rows = np.array(sorted(segment_subscribers(spark, sample_dir).collect()))
@@ -100,7 +104,7 @@ def test_segments_are_tight(spark, sample_dir):
     means = np.array([points[segments == segment].mean(axis=0) for segment in range(5)])
     distances = ((points[:, None] - means) ** 2).sum(axis=2)
     assert (distances.argmin(axis=1) == segments).mean() >= 0.95
-    assert ((points - means[segments]) ** 2).sum() <= ((points - points.mean(axis=0)) ** 2).sum() / 2
+    assert ((points - means[segments]) ** 2).sum() <= len(points) * points.var(axis=0).sum() / 2
 
 
 @pytest.mark.parametrize("rare_amounts", [[], [1, 2], [1, 2, 3, 10**15]])
@@ -113,7 +117,8 @@ def test_each_of_a_few_distinct_points_gets_a_segment(spark, tmp_path, rare_amou
 
 
 def assert_waves_are_even(spark, data_dir):
-    sql = """SELECT unit_id, sum(1 + (SELECT count(*) FROM sub_balances s WHERE s.obj_id0 = u.obj_id0))
+    sql = """SELECT unit_id,
+                    sum(1 + (SELECT count(*) FROM sub_balances s WHERE s.obj_id0 = u.obj_id0))
              FROM {u} u GROUP BY unit_id"""
     rows = plan_cutover_waves(spark, data_dir).collect()
     assert bag(row[:2] for row in rows) == bag(query(data_dir, sql, u="migration_units"))
@@ -145,7 +150,8 @@ def test_withheld_mappings_are_recovered(spark, tmp_path):
         size, days = habits[truth[code]]
         ends = start + timedelta(days=days * draw.choice([1, 1, 2]))
         amount = round(10 ** draw.gauss(size, 0.5))
-        return (1, str(start), str(ends), draw.randrange(300), amount, 0, code, 1, 0, 0, 1, STAGED_AT)
+        owner = draw.randrange(300)
+        return (1, str(start), str(ends), owner, amount, 0, code, 1, 0, 0, 1, STAGED_AT)
 
     data_dir = write_tables(
         tmp_path,
@@ -166,7 +172,8 @@ def test_every_unmapped_code_gets_one_suggestion(spark, data_dir):
 
 def test_held_out_money_codes_are_recognised_as_money(spark, sample_dir):
     money = {764, 765, 840}
-    truth = dict(query(sample_dir, "SELECT legacy_id, brm_id FROM resource_map WHERE feed = 'balance'"))
+    sql = "SELECT legacy_id, brm_id FROM resource_map WHERE feed = 'balance'"
+    truth = dict(query(sample_dir, sql))
     rows = evaluate_code_suggestions(spark, sample_dir).where("feed = 'balance'").collect()
-    verdicts = Counter((truth[r.legacy_id] in money) == (r.suggested_resource in money) for r in rows)
-    assert verdicts[True] >= 0.9 * len(rows) > 0
+    right = sum((truth[r.legacy_id] in money) == (r.suggested_resource in money) for r in rows)
+    assert right >= 0.9 * len(rows) > 0

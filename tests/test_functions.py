@@ -87,7 +87,8 @@ def test_scaling_and_subtracting_keep_the_last_place(spark):
 
 @pytest.mark.parametrize("ansi", [True, False])
 def test_records_have_no_exponents_and_keep_empty_fields(spark, ansi):
+    schema = "a long, b dec(30,8), c dec(30,8), d long"
     row = (None, Decimal(0), Decimal("-0.00000001"), None)
     with settings(spark, {"spark.sql.ansi.enabled": ansi}):
-        lines = evaluate(spark, format_record("abcd"), "a long, b dec(30,8), c dec(30,8), d long", [row])
+        lines = evaluate(spark, format_record("abcd"), schema, [row])
     assert lines == ["|0.00000000|-0.00000001|"]

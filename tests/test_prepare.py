@@ -54,7 +54,8 @@ def test_balances_become_bounded_chunks_and_rejects_are_kept(spark, data_dir, st
         "9002|20000001",
         "9002|765",
     ]
-    assert {f"9002|1|20000001|-130.00000000|{JAN}|", f"9002|1|1000001||{JAN}|{FEB}"} < set(sum(subs, []))
+    assert f"9002|1|20000001|-130.00000000|{JAN}|" in sum(subs, [])
+    assert f"9002|1|1000001||{JAN}|{FEB}" in sum(subs, [])
     assert store[staging_table(BALANCE)].count() == 9
     rejects = store[quarantine_table(BALANCE)].select("line_no", "line_text", "reason")
     assert bag(rejects) == bag([(11, BALANCE_EXTRACT[-1], "bad_number")])
@@ -66,7 +67,8 @@ def test_accumulators_keep_their_amounts_and_follow_master_mappings(spark, data_
 
 
 def test_null_tokens_can_be_read_as_zero(spark, data_dir, store_dir):
-    prepared = prepare_accumulators(spark, data_dir, store_dir, rules=Rules(null_token_is_zero=True))
+    rules = Rules(null_token_is_zero=True)
+    prepared = prepare_accumulators(spark, data_dir, store_dir, rules=rules)
     rescued = (9101, 2, 20000000, 7, JAN, FEB)
     assert bag(prepared.select(*SUB_BALANCES.fields)) == bag([*PREPARED_ACCUMULATORS, rescued])
     assert Warehouse(spark, data_dir, store_dir)[quarantine_table(ACCUMULATOR)].isEmpty()
@@ -82,7 +84,7 @@ def test_unknown_and_undelivered_shards_are_refused(spark, data_dir, job):
 
 
 def test_a_rerun_replaces_its_shards_and_leaves_the_others(spark, tmp_path, store_dir):
-    full = [line for shard in (1, 2, 3) for line in file_of("balance", "extract", shard, *BALANCE_EXTRACT)]
+    full = [row for n in (1, 2, 3) for row in file_of("balance", "extract", n, *BALANCE_EXTRACT)]
     prepare_balances(spark, write_tables(tmp_path / "first", file_lines=full, **LOOKUPS), store_dir)
 
     shorter = [
@@ -99,10 +101,11 @@ def test_a_rerun_replaces_its_shards_and_leaves_the_others(spark, tmp_path, stor
 
 
 def test_an_export_holds_no_file_of_an_earlier_one(spark, tmp_path, store_dir):
+    rules = Rules(chunk_lines=10)
     for n_rows, lengths in ((25, [5, 10, 10]), (3, [3])):
         rows = [(None, i, 764, 0, None, None, 0) for i in range(n_rows)]
         data_dir = write_tables(tmp_path / str(n_rows), sub_balances=rows)
-        exported = export_sub_balance_chunks(spark, data_dir, store_dir, rules=Rules(chunk_lines=10))
+        exported = export_sub_balance_chunks(spark, data_dir, store_dir, rules=rules)
         assert bag(exported) == bag(row[:6] for row in rows)
         files = text_files(Warehouse(spark, data_dir, store_dir), SUB_BALANCE_EXPORT)
         assert sorted(map(len, files)) == lengths
@@ -112,4 +115,4 @@ def test_a_second_refresh_writes_only_its_shard_and_changes_nothing(spark, awkwa
     once = bag(refresh_staging_shard(spark, awkward_dir, store_dir))
     assert bag(refresh_staging_shard(spark, awkward_dir, store_dir)) == once
     parts = Warehouse(spark, awkward_dir, store_dir).describe(BALANCE.table).parts
-    assert {part.shard: part.release for part in parts} == {1: 2, 2: 1, 3: 1, 4: 1}
+    assert {part.shard: part.release for part in parts} == {1: 3, 2: 1, 3: 1, 4: 1}

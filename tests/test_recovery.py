@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import pytest
 
-from carryover.model import ACCUMULATOR, BALANCE, SUB_BALANCES
+from carryover.model import ACCUMULATOR, BALANCE
 from carryover.plans.audit import LOAD_LOG, REJECT_COLUMNS, REPORT_COLUMNS, quarantine_table
 from carryover.plans.ledger import LOADED_FILES
 from carryover.plans.load import load_accumulators, load_balances
 from carryover.plans.recovery import (
     CannotBackOutError,
     back_out_shard,
+    load_revertibly,
     load_shard_by_shard,
     replay_balance_load,
 )
@@ -20,13 +21,13 @@ from tests.support import bag, file_of, write_tables
 
 
 def test_a_resumed_load_equals_an_unbroken_one_in_every_table(spark, sample_dir, tmp_path):
-    stopped = Warehouse(spark, sample_dir, str(tmp_path / "resumed"))
-    load_shard_by_shard(stopped, ACCUMULATOR, stop_before=(2, SUB_BALANCES))
-    finished = stopped[LOADED_FILES].select("shard", "kind").distinct()
+    where = (spark, sample_dir, str(tmp_path / "resumed"))
+    load_shard_by_shard(*where, stop_after_headers_of=2)
+    finished = Warehouse(*where)[LOADED_FILES].select("shard", "kind").distinct()
     assert bag(finished) == bag([(1, "header_chunk"), (1, "sub_chunk"), (2, "header_chunk")])
 
-    resumed = stopped.reopen()
-    load_shard_by_shard(resumed, ACCUMULATOR)
+    load_shard_by_shard(*where)
+    resumed = Warehouse(*where)
     load_accumulators(spark, sample_dir, str(tmp_path / "unbroken"))
     unbroken = Warehouse(spark, sample_dir, str(tmp_path / "unbroken"))
     # A line that loses to one from before the stop finds that one in the table already.
@@ -41,14 +42,15 @@ def test_a_resumed_load_equals_an_unbroken_one_in_every_table(spark, sample_dir,
         expected = bag(unbroken[table].selectExpr(*columns))
         assert bag(resumed[table].selectExpr(*columns)) == expected
 
-    load_shard_by_shard(resumed.reopen(), ACCUMULATOR)
+    load_shard_by_shard(*where)
     assert resumed.reopen().manifest == resumed.manifest
 
 
 def test_a_replay_changes_only_the_log(spark, awkward_dir, store_dir):
     replay_balance_load(spark, awkward_dir, store_dir)
     store = Warehouse(spark, awkward_dir, store_dir)
-    assert [name for name, table in store.manifest.tables.items() if table.added_by(2).parts] == [LOAD_LOG]
+    changed = [name for name, table in store.manifest.tables.items() if table.added_by(2).parts]
+    assert changed == [LOAD_LOG]
     assert bag(store.read_added(LOAD_LOG).select("file_path", "status", "loaded", "failed")) == bag(
         (row.file_path, "already_loaded", 0, 0) for row in store[LOADED_FILES].collect()
     )
@@ -66,11 +68,22 @@ def test_files_are_known_by_content_and_not_by_name(spark, tmp_path, store_dir):
     assert bag(loaded) == bag([(1, 1000, 5), (2, 1000, 6)])
 
 
-def test_backing_out_twice_equals_once_and_ends_with_a_rewrite(spark, sample_dir, store_dir):
-    once = bag(back_out_shard(spark, sample_dir, store_dir))
-    assert bag(back_out_shard(spark, sample_dir, store_dir)) == once
-    assert {row[-1] for row in bag(back_out_shard(spark, sample_dir, store_dir, shard=4))} == {None, 1, 3}
+def test_a_shard_can_be_backed_out_twice_and_loaded_again(spark, tmp_path, store_dir):
+    lines = [
+        *file_of("balance", "sub_chunk", 1, "1|1|764|1||"),
+        *file_of("balance", "sub_chunk", 2, "1|1|764|2||", "2|1|764|2||"),
+        *file_of("balance", "sub_chunk", 3, "2|1|764|3||", "3|1|764|3||"),
+    ]
+    where = (spark, write_tables(tmp_path / "data", file_lines=lines), store_dir)
+    with pytest.raises(CannotBackOutError, match="no revertible load"):
+        back_out_shard(*where)
 
-    correct_sub_balances(spark, sample_dir, store_dir)
-    with pytest.raises(CannotBackOutError):
-        back_out_shard(spark, sample_dir, store_dir, shard=1)
+    loaded = bag(load_revertibly(*where))
+    for _ in range(2):
+        remaining = back_out_shard(*where, shard=2).select("obj_id0", "loaded_shard")
+        assert bag(remaining) == bag([(1, 1), (3, 3)])
+    assert bag(load_revertibly(*where)) == loaded
+
+    correct_sub_balances(*where)
+    with pytest.raises(CannotBackOutError, match="rewritten"):
+        back_out_shard(*where, shard=1)

@@ -74,4 +74,5 @@ def test_settings_without_a_limit_are_inserted_anew_until_consolidated(spark, tm
     assert bag(insert_missing_profiles(spark, data_dir, store_dir).select("rec_id")) == bag([(1,)])
     assert insert_missing_profiles(spark, data_dir, store_dir).count() == 2
     consolidate_credit_profiles(spark, data_dir, store_dir)
-    assert bag(Warehouse(spark, data_dir, store_dir)["credit_profiles"].select("rec_id")) == bag([(1,)])
+    profiles = Warehouse(spark, data_dir, store_dir)["credit_profiles"]
+    assert bag(profiles.select("rec_id")) == bag([(1,)])

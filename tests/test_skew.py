@@ -12,7 +12,7 @@ from carryover.operators.components import connected_components
 from carryover.operators.running import with_row_number, with_running
 from carryover.operators.skew import (
     BROADCAST_ROWS,
-    TASK_ROWS,
+    HOT_KEY_ROWS,
     broadcast_if_small,
     find_hot_keys,
     spread_join,
@@ -27,7 +27,7 @@ def small_tasks(spark):
     with settings(
         spark,
         {
-            TASK_ROWS: 200,
+            HOT_KEY_ROWS: 200,
             "spark.sql.autoBroadcastJoinThreshold": -1,
             "spark.sql.adaptive.coalescePartitions.enabled": False,
             "spark.sql.shuffle.partitions": 16,
@@ -78,7 +78,7 @@ def test_running_aggregates_equal_a_plain_window(rows, aggregate, before):
     order = [F.desc_nulls_first("value")]
     window = Window.partitionBy("key").orderBy(*order)
     window = window.rowsBetween(Window.unboundedPreceding, -1 if before else 0)
-    sliced = with_running(rows, "x", aggregate, F.col("value"), per=["key"], order=order, before=before)
+    sliced = with_running(rows, "x", aggregate, rows.value, per=["key"], order=order, before=before)
     assert bag(sliced) == bag(rows.withColumn("x", aggregate("value").over(window)))
 
 
@@ -112,6 +112,6 @@ def test_components_of_a_long_chain_a_hub_and_a_random_graph(spark):
         merged = expected[a] | expected[b]
         expected.update(dict.fromkeys(merged, merged))
 
-    labels = connected_components(spark.createDataFrame(edges, "a long, b long"))
+    labels = connected_components(spark.createDataFrame(edges, "a long, b long"), 200)
     found = labels.groupBy("label").agg(F.sort_array(F.collect_list("node"))).drop("label")
     assert bag(found) == bag({(tuple(sorted(nodes)),) for nodes in expected.values()})

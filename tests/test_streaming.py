@@ -106,7 +106,8 @@ def test_a_stream_can_start_on_an_empty_inbox(deliver, job):
 def test_a_keyed_table_merges_its_layers(spark, store_dir):
     store, table = Warehouse(spark, store_dir, store_dir), KeyedTable("counters", ("key",), 3)
     for value in range(9, 2, -1):
+        row = spark.range(1).selectExpr(f"{value % 4} AS key", f"{value} AS value")
         with store.release("upsert") as release:
-            table.upsert(release, spark.range(1).selectExpr(f"{value % 4} AS key", f"{value} AS value"))
+            table.upsert(release, row)
         assert len(store.describe(table.name).parts) <= 3
     assert bag(table.read(store)) == bag([(0, 4), (1, 5), (2, 6), (3, 3)])
