@@ -1,6 +1,7 @@
--- The same value at `rounding` places, halves away from zero, worked out in integers.
-SELECT ((sign(units) * ((abs(units) + step // 2) // step) * step)::DECIMAL(30, 0)
-        * 0.00000001::DECIMAL(8, 8))::DECIMAL(30, 8)
-FROM (SELECT replace(${exact_balance}::VARCHAR, '.', '')::HUGEINT AS units,
-             ('1' || repeat('0', 8 - greatest(least(rounding, 8), -25)))::HUGEINT AS step)
-WHERE rounding IS NOT NULL
+-- A balance's value at `rounding` places, halves away from zero, worked out in integers.
+CASE WHEN rounding IS NOT NULL THEN
+    (sign(${exact_balance}) * ${rounding_step} * (
+        (translate(${exact_balance}::VARCHAR, '-.', '')::HUGEINT + ${rounding_step} // 2)
+        // ${rounding_step}
+    ))::DECIMAL(30, 0) * 0.00000001::DECIMAL(8, 8)
+END::DECIMAL(30, 8)

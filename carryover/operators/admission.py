@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carryover.model import ARRIVAL, TARGETS, Tables, Target
+from carryover.operators.bloom import narrow_to_keys
 from carryover.operators.frames import least_per_key
 from carryover.operators.records import is_accepted, parse_chunks, without_accepted_text
 from carryover.operators.running import with_row_number
-from carryover.operators.skew import HotKeys, find_hot_keys, spread_join
+from carryover.operators.skew import find_hot_keys, spread_join
 from carryover.sources.scratch import cached, materialize
 from carryover.threads import side_by_side
 
@@ -26,7 +27,6 @@ def admit(
     precedence: Sequence[str] = ARRIVAL,
     *,
     apart: Sequence[str] = (),
-    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Give a `reason` to the incoming rows that have none yet but whose key is taken.
 
@@ -36,9 +36,10 @@ def admit(
     """
     key = target.key
     sound = incoming.where(is_accepted())
-    hot = hot or find_hot_keys(sound, key)
-    taken = table.select(*key).distinct().withColumn("_taken", F.lit(True))
-    checked = spread_join(sound, taken, key, "left", hot)
+    n_sound = sound.count()
+    hot = find_hot_keys(sound, key, n_sound)
+    taken = narrow_to_keys(table.select(*key), sound, key, n_sound).distinct()
+    checked = spread_join(sound, taken.withColumn("_taken", F.lit(True)), key, "left", hot)
     queued = with_row_number(checked, "_turn", per=[*key, *apart], order=precedence, hot=hot)
     reason = F.when(F.col("_taken"), ALREADY_LOADED).when(F.col("_turn") > 1, REPEATED_KEY)
     judged = queued.withColumn("reason", reason).select(*incoming.columns)
@@ -71,6 +72,12 @@ def admitted_only(
     return firsts.join(table.select(*target.key).distinct(), target.key, "anti")
 
 
+def without_taken_keys(incoming: DataFrame, table: DataFrame, target: Target) -> DataFrame:
+    """The incoming rows whose key the table lacks. They are one per key, and cheap to read."""
+    taken = narrow_to_keys(table.select(*target.key), incoming, target.key, incoming.count())
+    return incoming.join(taken.distinct(), target.key, "anti")
+
+
 def accepted_rows(judged: DataFrame, target: Target, *also: str) -> DataFrame:
     """The accepted rows as new rows of the table, followed by the expressions in `also`."""
     accepted = judged.where(is_accepted())

@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carryover.settings import broadcast_rows
+
 # Gives about 0.3% false positives.
 BITS_PER_KEY = 14
 
@@ -39,6 +41,21 @@ def probe_filter(
     return probes.selectExpr(*rows.columns, f"{found} AS {name}")
 
 
+def narrow_to_keys(
+    table: DataFrame, wanted: DataFrame, key: Sequence[str], n_wanted: int
+) -> DataFrame:
+    """Drop, during its scan, nearly all rows of a table whose key is not among the wanted rows.
+
+    This spares a join with a small delivery from shuffling a huge table. If a filter for `n_wanted`
+    keys would be too large to broadcast, the table is returned whole.
+    """
+    n_blocks = blocks_for(n_wanted)
+    if n_blocks > broadcast_rows(table.sparkSession):
+        return table
+    blocks = F.broadcast(build_filter(wanted, key, n_blocks))
+    return probe_filter(table, key, blocks, n_blocks, "_wanted").where("_wanted").drop("_wanted")
+
+
 def _with_bits(rows: DataFrame, key: Sequence[str], n_blocks: int) -> DataFrame:
     def bit(draw: int) -> str:
         return f"shiftleft(1L, int(shiftright(draws, {6 * draw}) & 63))"

@@ -11,13 +11,10 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Session settings, with their defaults.
-HOT_KEY_ROWS = "spark.carryover.hotKeyRows"
-BROADCAST_ROWS = "spark.carryover.broadcastRows"
-_DEFAULTS = {HOT_KEY_ROWS: 100_000, BROADCAST_ROWS: 100_000}
+from carryover.settings import SHUFFLE_PARTITIONS, broadcast_rows, hot_key_rows
 
 _BROADCAST_BYTES = 32 << 20
 # How often the sample is expected to contain a key that is just large enough to be hot.
@@ -56,15 +53,17 @@ class HotKeys:
 NO_HOT_KEYS = HotKeys((), ())
 
 
-def find_hot_keys(rows: DataFrame, columns: Sequence[str]) -> HotKeys:
-    """Estimate from a sample which keys are hot. Runs one job.
+def find_hot_keys(rows: DataFrame, columns: Sequence[str], n_rows: int | None = None) -> HotKeys:
+    """Estimate from a sample which keys are hot. Runs one job, unless `n_rows` rules them out.
 
-    A key is hot if it has more than `HOT_KEY_ROWS` rows and more than an average shuffle partition,
+    A key is hot if it has more than `hot_key_rows` and more than an average shuffle partition,
     so there are fewer hot keys than partitions.
     """
     spark = rows.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    fewest_rows = _setting(spark, HOT_KEY_ROWS)
+    partitions = int(spark.conf.get(SHUFFLE_PARTITIONS))
+    fewest_rows = hot_key_rows(spark)
+    if n_rows is not None and n_rows <= fewest_rows:
+        return NO_HOT_KEYS
     fraction = min(1.0, _SAMPLE_HITS / fewest_rows)
     hits = dict(
         rows.select(*columns)
@@ -81,11 +80,11 @@ def find_hot_keys(rows: DataFrame, columns: Sequence[str]) -> HotKeys:
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Mark a frame for broadcast if it proves small; else leave it to an ordinary join.
 
-    The check fetches at most `BROADCAST_ROWS` rows and one more. If that is all of them, they
+    The check fetches at most `broadcast_rows` and one more. If that is all of them, they
     stand in for the frame, so it is computed once however many actions use it.
     """
     spark = rows.sparkSession
-    most_rows = _setting(spark, BROADCAST_ROWS)
+    most_rows = broadcast_rows(spark)
     head = rows.limit(most_rows + 1).toArrow()
     if head.num_rows > most_rows or head.nbytes > _BROADCAST_BYTES:
         return rows
@@ -114,7 +113,3 @@ def spread_join(
         lambda ordinary: ordinary.join(lookup, on, how),
         lambda crowded: crowded.join(broadcast_if_small(lookup.where(hot.matches)), on, how),
     )
-
-
-def _setting(spark: SparkSession, name: str) -> int:
-    return int(spark.conf.get(name, str(_DEFAULTS[name])))

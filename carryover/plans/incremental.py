@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carryover.model import ACCUMULATOR, ARRIVAL, BALANCE, SUB_BALANCES, Feed
+from carryover.operators.admission import without_taken_keys
+from carryover.operators.bloom import narrow_to_keys
 from carryover.operators.corrections import update
 from carryover.operators.frames import greatest_per_key, least_per_key
 from carryover.operators.records import chunk_records, parse_chunks
@@ -42,7 +44,7 @@ def upsert_sub_balances(
             outcome="updated",
             **{name: F.col("offered")[name] for name in _VALUES},
         )
-        inserted = latest.join(table.select(*_KEY).distinct(), _KEY, "anti").selectExpr(
+        inserted = without_taken_keys(latest, table, SUB_BALANCES).selectExpr(
             *SUB_BALANCES.fields, "0L AS subtype", "'inserted' AS outcome"
         )
         release.replace(SUB_BALANCES.table, inserted.unionByName(existing.drop("offered")))
@@ -58,11 +60,13 @@ def append_with_continued_numbers(
     quarantined. Returns the new rows with `file_rec_id`, the number that each came with.
     """
     warehouse = Warehouse(spark, data_dir, store_dir)
-    highest = warehouse[SUB_BALANCES.table].groupBy(*_PAIR).agg(F.max("rec_id").alias("highest"))
     with warehouse.release("append_with_continued_numbers") as release:
         records = _sound_records(warehouse, release, feed)
         kept = materialize(least_per_key(records, SUB_BALANCES.fields, ARRIVAL))
-        hot = find_hot_keys(kept, _PAIR)
+        n_kept = kept.count()
+        hot = find_hot_keys(kept, _PAIR, n_kept)
+        loaded = narrow_to_keys(warehouse[SUB_BALANCES.table], kept, _PAIR, n_kept)
+        highest = loaded.groupBy(*_PAIR).agg(F.max("rec_id").alias("highest"))
         placed = spread_join(kept, highest, _PAIR, "left", hot)
         added = with_row_number(placed, "position", per=_PAIR, order=ARRIVAL, hot=hot).withColumns(
             {

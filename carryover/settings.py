@@ -1,0 +1,48 @@
+"""The session settings that tune how work is spread. No result depends on them."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
+from pyspark.sql import SparkSession
+
+HOT_KEY_ROWS = "spark.carryover.hotKeyRows"
+BROADCAST_ROWS = "spark.carryover.broadcastRows"
+STATE_PARTITIONS = "spark.carryover.statePartitions"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+def hot_key_rows(spark: SparkSession) -> int:
+    """The number of rows up to which a key is never worth treating apart."""
+    return _number(spark, HOT_KEY_ROWS, 100_000)
+
+
+def broadcast_rows(spark: SparkSession) -> int:
+    """The most rows that a frame may have to be broadcast."""
+    return _number(spark, BROADCAST_ROWS, 100_000)
+
+
+def state_partitions(spark: SparkSession) -> int:
+    """The partitions of a new stream's state. Each one costs every batch, so one per core."""
+    return _number(spark, STATE_PARTITIONS, spark.sparkContext.defaultParallelism)
+
+
+@contextmanager
+def overridden(spark: SparkSession, values: Mapping[str, str | int | bool]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def _number(spark: SparkSession, name: str, default: int) -> int:
+    return int(spark.conf.get(name, str(default)))

@@ -39,6 +39,8 @@ def find_landed_files(
 ) -> list[FileSet]:
     """List the files that the rules' landing patterns describe, by default all of them."""
     files = FileSystem(spark, landing_dir)
+    if not files.exists(landing_dir):
+        raise FileNotFoundError(f"there is no landing folder {landing_dir}")
     wanted = product(feeds, kinds or rules.landing_patterns, shards or rules.shards)
     found = []
     for feed, kind, shard in wanted:

@@ -72,6 +72,8 @@ class Warehouse:
 
     def describe(self, name: str) -> StoredTable:
         """The schema and current folders of a table."""
+        if name not in self:
+            raise KeyError(f"{name} is no input table, and no job has published it")
         if name in self.manifest.tables:
             return self.manifest.tables[name]
         return StoredTable(INPUT_SCHEMAS[name], (Part(f"{self.data_dir}/{name}.parquet", 0),))

@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 from carryover.functions.amounts import counted_amount, total
 from carryover.functions.times import SECONDS_PER_DAY, epoch_seconds, utc_time
 from carryover.model import ACCUMULATOR, BALANCE, HEADERS, SUB_BALANCES
+from carryover.operators.admission import without_taken_keys
 from carryover.operators.conversion import convert, headers_needed
 from carryover.operators.cycles import dated_cycles
 from carryover.operators.extracts import scale_amounts
 from carryover.operators.frames import computed_once
 from carryover.rules import DEFAULT_RULES, Rules
+from carryover.sources.scratch import materialize
 from carryover.sources.warehouse import Release, Warehouse
 from carryover.streaming.runner import Stream, run_stream
 from carryover.streaming.tables import KeyedTable
@@ -76,8 +78,8 @@ def stream_new_headers(
         known = release[HEADERS.table]
         if STREAMED_HEADERS in release:
             known = known.unionByName(release[STREAMED_HEADERS])
-        needed = headers_needed(batch, release, ACCUMULATOR, within=()).dropna()
-        new = needed.join(known.select(*HEADERS.key).distinct(), HEADERS.key, "anti")
+        needed = materialize(headers_needed(batch, release, ACCUMULATOR, within=()).dropna())
+        new = without_taken_keys(needed, known, HEADERS)
         release.append(STREAMED_HEADERS, new.selectExpr("*", "0L AS credit_profile"))
 
     stream = Stream("new_headers", ACCUMULATOR.table, publish)
@@ -134,5 +136,7 @@ def stream_daily_feed_totals(
             )
         )
 
-    stream = Stream("daily_feed_totals", BALANCE.table, DAILY_TOTALS.upsert, aggregate)
+    stream = Stream(
+        "daily_feed_totals", BALANCE.table, DAILY_TOTALS.upsert, aggregate, state_partitions=4
+    )
     return DAILY_TOTALS.read(run_stream(Warehouse(spark, data_dir, store_dir), stream, inbox_dir))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carryover.schemas import INPUT_SCHEMAS
+from carryover.settings import SHUFFLE_PARTITIONS, overridden, state_partitions
 from carryover.sources.warehouse import Release, Warehouse
 from carryover.threads import side_by_side
 
@@ -28,13 +29,18 @@ class Stream:
     """What a stream reads and what it does with each batch.
 
     `aggregate`, if given, is a streaming aggregation; `publish` then gets only the groups that
-    the batch changed.
+    the batch changed. `state_partitions` is for an aggregation that is known to stay small.
     """
 
     name: str
     source: str
     publish: Callable[[Release, DataFrame], None]
-    aggregate: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    aggregate: Callable[[DataFrame], DataFrame] | None = None
+    state_partitions: int | None = None
+
+    def plan(self, rows: DataFrame) -> DataFrame:
+        """What `publish` gets to see of the arriving rows."""
+        return self.aggregate(rows) if self.aggregate else rows
 
     @property
     def progress(self) -> str:
@@ -52,7 +58,7 @@ def run_stream(warehouse: Warehouse, stream: Stream, inbox_dir: str | None) -> W
     if stream.progress not in current.marks:
         with current.release(f"{stream.name}, empty tables") as release:
             nothing = current.spark.createDataFrame([], INPUT_SCHEMAS[stream.source])
-            stream.publish(release, stream.aggregate(nothing))
+            stream.publish(release, stream.plan(nothing))
             release.mark(stream.progress, -1)
     return current
 
@@ -64,7 +70,7 @@ def catch_up(warehouse: Warehouse, stream: Stream, inbox_dir: str) -> None:
     before noting its end. Each release therefore carries its batch number, and a batch that is
     published already only rebuilds Spark's state.
     """
-    progress = stream.progress
+    spark, progress = warehouse.spark, stream.progress
 
     def publish_once(batch: DataFrame, batch_id: int) -> None:
         current = warehouse.reopen()
@@ -76,18 +82,20 @@ def catch_up(warehouse: Warehouse, stream: Stream, inbox_dir: str) -> None:
             release.mark(progress, batch_id)
 
     rows = (
-        warehouse.spark.readStream.schema(INPUT_SCHEMAS[stream.source])
+        spark.readStream.schema(INPUT_SCHEMAS[stream.source])
         .options(recursiveFileLookup=True, maxBytesPerTrigger=_BATCH_BYTES, maxFileAge="36500d")
         .parquet(inbox_dir)
     )
-    query = (
-        stream.aggregate(rows)
+    writer = (
+        stream.plan(rows)
         .writeStream.outputMode("update")
         .foreachBatch(publish_once)
         .option("checkpointLocation", f"{warehouse.store_dir}/{progress}/checkpoint")
         .trigger(availableNow=True)
-        .start()
     )
+    # A stream takes its own copy of the session's settings when it starts.
+    with overridden(spark, _state_settings(spark, stream)):
+        query = writer.start()
     try:
         query.awaitTermination()
     finally:
@@ -117,3 +125,10 @@ def replay(warehouse: Warehouse, stream: Stream) -> None:
         if turn in waiting:
             files.move(waiting[turn], f"{inbox}/{turn}")
         catch_up(warehouse, stream, inbox)
+
+
+def _state_settings(spark: SparkSession, stream: Stream) -> dict[str, int]:
+    """Left alone, Spark gives the state as many partitions as the largest batch shuffle has."""
+    if stream.aggregate is None:
+        return {}
+    return {SHUFFLE_PARTITIONS: stream.state_partitions or state_partitions(spark)}

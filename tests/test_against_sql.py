@@ -7,8 +7,8 @@ import pytest
 
 from carryover import crosscheck
 from carryover.jobs import JOBS
-from carryover.operators.skew import BROADCAST_ROWS, HOT_KEY_ROWS
-from tests.support import bag, run_sql, settings
+from carryover.settings import BROADCAST_ROWS, HOT_KEY_ROWS, overridden
+from tests.support import bag, run_sql
 
 STATED_JOBS = [name for name in JOBS if name in crosscheck.statement_names()]
 
@@ -30,7 +30,7 @@ def test_sample_tables(spark, sample_dir, name):
 
 @pytest.mark.parametrize("name", STATED_JOBS)
 def test_awkward_tables_with_hot_keys(spark, awkward_dir, name):
-    with settings(spark, AS_IF_HUGE):
+    with overridden(spark, AS_IF_HUGE):
         assert_agrees(spark, awkward_dir, name)
 
 

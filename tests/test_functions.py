@@ -14,8 +14,8 @@ from carryover.functions.amounts import difference, in_whole_units, round_to_pla
 from carryover.functions.fields import as_integer, decode_flag, format_record, zero_null_tokens
 from carryover.functions.times import epoch_seconds
 from carryover.model import TIME
+from carryover.settings import overridden
 from tests.awkward_tables import BAD_TIMES, GOOD_TIMES, LARGEST
-from tests.support import settings
 
 
 def evaluate(spark, expression, schema, rows):
@@ -30,7 +30,7 @@ def on_text(spark, function, texts):
 def test_epoch_seconds_ignore_the_session_zone(spark, zone):
     digits = (re.sub(r"\D", "", text) for text in GOOD_TIMES)
     expected = [calendar.timegm([int(d[:4]), *map(int, re.findall("..", d[4:]))]) for d in digits]
-    with settings(spark, {"spark.sql.session.timeZone": zone}):
+    with overridden(spark, {"spark.sql.session.timeZone": zone}):
         assert on_text(spark, epoch_seconds, GOOD_TIMES) == expected
 
 
@@ -89,6 +89,6 @@ def test_scaling_and_subtracting_keep_the_last_place(spark):
 def test_records_have_no_exponents_and_keep_empty_fields(spark, ansi):
     schema = "a long, b dec(30,8), c dec(30,8), d long"
     row = (None, Decimal(0), Decimal("-0.00000001"), None)
-    with settings(spark, {"spark.sql.ansi.enabled": ansi}):
+    with overridden(spark, {"spark.sql.ansi.enabled": ansi}):
         lines = evaluate(spark, format_record("abcd"), schema, [row])
     assert lines == ["|0.00000000|-0.00000001|"]

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from itertools import groupby
 
+import pytest
+
 from carryover.plans.intake import extract_intake_report, ingest_landing_files
 from carryover.plans.prepare import prepare_balances
+from carryover.settings import overridden
 from carryover.sources.warehouse import Warehouse
-from tests.support import bag, settings, write_tables
+from tests.support import bag, write_tables
 from tests.worked_example import BALANCE_EXTRACT, LOOKUPS, PREPARED_BALANCES
 
 
@@ -22,7 +25,7 @@ def test_the_sample_files_read_back_exactly_in_small_splits(spark, sample_dir, t
     for path, rows in groupby(lines, lambda row: row.file_path):
         land(landing, path, "".join(f"{row.line_text}\n" for row in rows))
 
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": 9_000}):
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": 9_000}):
         ingested = ingest_landing_files(spark, sample_dir, landing_dir=str(landing))
     assert bag(ingested) == bag(lines)
 
@@ -37,6 +40,11 @@ def test_odd_names_and_line_ends_survive(spark, tmp_path):
     )
 
 
+def test_a_mistyped_landing_folder_is_no_empty_delivery(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        prepare_balances(spark, str(tmp_path), landing_dir=str(tmp_path / "missing"))
+
+
 def test_even_an_empty_valid_copy_supersedes_the_raw_extract(spark, tmp_path, store_dir):
     data_dir, landing = write_tables(tmp_path / "data", **LOOKUPS), tmp_path / "landing"
     for shard in (1, 2):

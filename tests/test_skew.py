@@ -8,23 +8,19 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from carryover.operators.bloom import narrow_to_keys
 from carryover.operators.components import connected_components
 from carryover.operators.running import with_row_number, with_running
-from carryover.operators.skew import (
-    BROADCAST_ROWS,
-    HOT_KEY_ROWS,
-    broadcast_if_small,
-    find_hot_keys,
-    spread_join,
-)
-from tests.support import bag, plan_of, settings
+from carryover.operators.skew import broadcast_if_small, find_hot_keys, spread_join
+from carryover.settings import BROADCAST_ROWS, HOT_KEY_ROWS, overridden
+from tests.support import bag, plan_of
 
 N_ROWS = 6_000
 
 
 @pytest.fixture(autouse=True)
 def small_tasks(spark):
-    with settings(
+    with overridden(
         spark,
         {
             HOT_KEY_ROWS: 200,
@@ -93,12 +89,21 @@ def test_only_small_frames_are_broadcast(spark, rows):
     def joined_to(n_rows):
         return rows.join(broadcast_if_small(spark.range(n_rows).toDF("key")), "key")
 
-    with settings(spark, {BROADCAST_ROWS: 100}):
+    with overridden(spark, {BROADCAST_ROWS: 100}):
         assert "BroadcastHashJoin" in plan_of(joined_to(100))
         assert "BroadcastHashJoin" not in plan_of(joined_to(101))
         assert joined_to(500).count() == rows.dropna(subset="key").count()
 
 
+def test_narrowing_keeps_every_wanted_key_and_few_others(spark):
+    table, wanted = spark.range(50_000), spark.range(0, 50_000, 25)
+    narrowed = narrow_to_keys(table, wanted, ["id"], 2_000)
+    assert wanted.exceptAll(narrowed).isEmpty()
+    assert narrowed.count() < 2_000 + 0.005 * 50_000
+    with overridden(spark, {BROADCAST_ROWS: 100}):
+        assert narrow_to_keys(table, wanted, ["id"], 2_000) is table
+
+
 def test_components_of_a_long_chain_a_hub_and_a_random_graph(spark):
     draw = random.Random(3)
     edges = [
