@@ -49,7 +49,7 @@ class HotKeys:
         return ordinary(rows.where(~is_hot)).unionByName(crowded(rows.where(is_hot)))
 
 
-# For rows whose keys are known to repeat only a few times.
+# For rows that are known to be few, such as configuration.
 NO_HOT_KEYS = HotKeys((), ())
 
 

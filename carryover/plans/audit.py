@@ -7,7 +7,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carryover.model import BALANCE, FEEDS, Feed
@@ -70,9 +70,7 @@ class Audit:
 
     def report(self) -> DataFrame:
         """Per file: its records, how many are loaded, failed and skipped, and `over_budget`."""
-        budget = F.when(F.col("feed") == BALANCE.name, self._rules.balance_reject_budget).otherwise(
-            self._rules.accumulator_reject_budget
-        )
+        budgets = f"{self._rules.balance_reject_budget}, {self._rules.accumulator_reject_budget}"
         return (
             stack(self._judged)
             .groupBy(*FILE_COLUMNS)
@@ -82,13 +80,14 @@ class Audit:
                 F.count_if(is_rejected()).alias("failed"),
                 F.count_if(is_blank()).alias("skipped"),
             )
-            .withColumn("over_budget", F.col("failed") > budget)
+            .selectExpr("*", f"failed > if(feed = '{BALANCE.name}', {budgets}) AS over_budget")
         )
 
     def enforce_budget(self) -> None:
         """Raise if any file noted so far has too many rejects."""
-        for file in self.report().where("over_budget").orderBy(F.desc("failed")).take(1):
-            raise RejectBudgetError(f"{file.file_path} has {file.failed} rejected lines")
+        worst = self.report().where("over_budget").orderBy(F.desc("failed")).first()
+        if worst:
+            raise RejectBudgetError(f"{worst.file_path} has {worst.failed} rejected lines")
 
     def quarantine(self, release: Release) -> None:
         """Add the rejects to their feeds' quarantines."""
@@ -102,13 +101,17 @@ class Audit:
             self.log(release, self.report(), status, abort_code)
 
     def log(
-        self, release: Release, report: DataFrame, status: str, abort_code: str | None = None
+        self,
+        release: Release,
+        report: DataFrame,
+        status: str,
+        abort_code: Column | str | None = None,
     ) -> None:
         """Append a report to the load log, with the time that the run has taken until now."""
         entries = report.select(
             *REPORT_COLUMNS,
             F.lit(status).alias("status"),
-            F.when(F.col("over_budget"), OVER_BUDGET).otherwise(abort_code).alias("abort_code"),
+            F.lit(abort_code).cast("string").alias("abort_code"),
             F.lit(time.monotonic() - self._started).alias("elapsed_seconds"),
             F.current_timestamp().alias("logged_at"),
             F.lit(release.job).alias("job"),

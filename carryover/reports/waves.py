@@ -5,13 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carryover.model import SUB_BALANCES, Tables
 from carryover.operators.components import connected_components
 from carryover.operators.lookups import keyed_owners
-from carryover.operators.running import with_running
 from carryover.operators.skew import spread_join
 from carryover.sources.scratch import materialize
 from carryover.sources.warehouse import Warehouse
@@ -20,6 +19,8 @@ from carryover.sources.warehouse import Warehouse
 # are. Each wave ends within one light unit of its goal, and so within 0.5% of any other that is
 # topped up.
 _HEAVY_PARTS = 400
+# Light units are hashed into this many buckets, each of which one task lays out.
+_BUCKETS = 1024
 
 
 def migration_units(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -42,24 +43,9 @@ def plan_cutover_waves(
     units = materialize(_unit_weights(Warehouse(spark, data_dir, store_dir)))
     total_weight = units.agg(F.sum("weight")).first()[0] or 0
     is_heavy = F.col("weight") * _HEAVY_PARTS > total_weight
-
-    loads = [0] * n_waves
-    members: list[list[int]] = [[] for _ in loads]
-    for unit in units.where(is_heavy).orderBy(F.desc("weight"), "unit_id").take(_HEAVY_PARTS):
-        lightest = loads.index(min(loads))
-        loads[lightest] += unit.weight
-        members[lightest].append(unit.unit_id)
-    placed = F.coalesce(
-        *(F.when(F.col("unit_id").isin(ids), wave) for wave, ids in enumerate(members, 1))
-    )
-
-    cuts = list(accumulate(_top_ups(loads, total_weight)))[:-1]
-    stretch = sum(((F.col("reached") > cut).cast("int") for cut in cuts), F.lit(1))
-    line = units.where(~is_heavy).withColumn("line", F.lit(True))
-    light = with_running(line, "reached", F.sum, F.col("weight"), per=["line"], order=["unit_id"])
-    return light.select("unit_id", "weight", stretch.alias("wave")).union(
-        units.where(is_heavy).withColumn("wave", placed)
-    )
+    heavy, loads = _place_largest_first(units.where(is_heavy), n_waves)
+    light = _cut_into_stretches(units.where(~is_heavy), _top_ups(loads, total_weight))
+    return light.union(heavy)
 
 
 def group_units(tables: Tables) -> DataFrame:
@@ -106,6 +92,29 @@ def _unit_weights(tables: Tables) -> DataFrame:
     return weighed.groupBy("unit_id").agg(F.expr("sum(1 + coalesce(count, 0)) AS weight"))
 
 
+def _place_largest_first(heavy: DataFrame, n_waves: int) -> tuple[DataFrame, list[int]]:
+    """The heavy units with their `wave`, and the load that this gives each wave."""
+    loads = [0] * n_waves
+    members: list[list[int]] = [[] for _ in loads]
+    for unit in heavy.orderBy(F.desc("weight"), "unit_id").take(_HEAVY_PARTS):
+        lightest = loads.index(min(loads))
+        loads[lightest] += unit.weight
+        members[lightest].append(unit.unit_id)
+    waves = (F.when(F.col("unit_id").isin(ids), wave) for wave, ids in enumerate(members, 1))
+    return heavy.withColumn("wave", F.coalesce(*waves)), loads
+
+
+def _cut_into_stretches(light: DataFrame, lengths: Sequence[int]) -> DataFrame:
+    """Lay the units end to end, bucket after bucket, and give each the `wave` in which it ends."""
+    bucketed = light.withColumn("bucket", F.expr(f"pmod(hash(unit_id), {_BUCKETS})"))
+    weights = dict(bucketed.groupBy("bucket").sum("weight").collect())
+    starts = accumulate((weights.get(bucket, 0) for bucket in range(_BUCKETS)), initial=0)
+    start = F.expr(f"array({', '.join(map(str, starts))})[bucket]")
+    reached = start + F.sum("weight").over(Window.partitionBy("bucket").orderBy("unit_id"))
+    passed = ((reached > cut).cast("int") for cut in accumulate(lengths[:-1]))
+    return bucketed.select("unit_id", "weight", sum(passed, F.lit(1)).alias("wave"))
+
+
 def _top_ups(loads: Sequence[int], total_weight: int) -> list[int]:
     """What each wave needs to reach the common level; nothing for those that are above it."""
     below = sorted(loads)

@@ -74,7 +74,10 @@ def catch_up(warehouse: Warehouse, stream: Stream, inbox_dir: str) -> None:
 
     def publish_once(batch: DataFrame, batch_id: int) -> None:
         current = warehouse.reopen()
-        if batch_id <= current.marks.get(progress, -1):
+        published = current.marks.get(progress, -1)
+        if batch_id < published:
+            raise RuntimeError(f"the checkpoint of {stream.name} is behind the store; was it lost?")
+        if batch_id == published:
             batch.write.format("noop").mode("append").save()
             return
         with current.release(f"{stream.name}, batch {batch_id}") as release:

@@ -98,6 +98,13 @@ def test_a_pair_is_withdrawn_when_its_other_side_arrives(deliver):
     assert bag(deliver(job, file_lines=headers)) == bag([("balance", 2, 764, "sub_balance", 1)])
 
 
+def test_a_lost_checkpoint_stops_the_stream_instead_of_skipping_batches(spark, deliver, store_dir):
+    with Warehouse(spark, store_dir, store_dir).release("earlier batches") as release:
+        release.mark("streams/prepare_balances", 5)
+    with pytest.raises(StreamingQueryException, match="behind the store"):
+        deliver(stream_prepare_balances, balance_feed=[balance(1)])
+
+
 @pytest.mark.parametrize("job", [stream_prepare_balances, stream_latest_accumulators])
 def test_a_stream_can_start_on_an_empty_inbox(deliver, job):
     assert deliver(job).isEmpty()
