@@ -12,7 +12,7 @@ from pathlib import Path
 from carryover.jobs import JOBS, Job
 from carryover.model import FEEDS, Feed
 from carryover.rules import Rules
-from carryover.session import build_session
+from carryover.runtime.session import build_session
 from carryover.sources.database import Database
 
 

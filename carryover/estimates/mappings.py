@@ -15,7 +15,7 @@ from carryover.functions.times import SECONDS_PER_DAY, epoch_seconds
 from carryover.model import Feed, Tables
 from carryover.operators.frames import for_both_feeds
 from carryover.operators.skew import broadcast_if_small
-from carryover.sources.scratch import materialize
+from carryover.runtime.scratch import materialize
 from carryover.sources.warehouse import Warehouse
 
 _CODE = ["feed", "legacy_id"]

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carryover.model import ACCUMULATOR
-from carryover.sources.scratch import materialize
+from carryover.runtime.scratch import materialize
 from carryover.sources.warehouse import Warehouse
 
 _ATTEMPTS = 5

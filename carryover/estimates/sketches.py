@@ -11,8 +11,8 @@ from carryover.operators.frames import for_both_feeds
 from carryover.operators.records import chunk_records
 from carryover.operators.running import with_running
 from carryover.operators.skew import broadcast_if_small
+from carryover.runtime.scratch import materialize
 from carryover.schemas import MONEY
-from carryover.sources.scratch import materialize
 from carryover.sources.warehouse import Warehouse
 
 OWNER_SKETCHES = "summaries/owners"

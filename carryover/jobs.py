@@ -21,6 +21,7 @@ from carryover.plans import (
     staging,
 )
 from carryover.reports import (
+    assumptions,
     coverage,
     deliveries,
     history,
@@ -39,6 +40,7 @@ Job = Callable[..., DataFrame]
 JOB_GROUPS: dict[str, tuple[Job, ...]] = {
     "Inspect the deliveries": (
         intake.ingest_landing_files,
+        assumptions.check_input_assumptions,
         intake.extract_intake_report,
         intake.quarantine_extract_rejects,
         intake.recover_null_token_records,
@@ -105,7 +107,7 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         recovery.back_out_shard,
         housekeeping.release_history,
         housekeeping.restore_release,
-        housekeeping.unused_folders,
+        housekeeping.list_folders,
     ),
     "Repair": (
         repairs.correct_sub_balances,

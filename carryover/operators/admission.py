@@ -13,8 +13,8 @@ from carryover.operators.frames import least_per_key
 from carryover.operators.records import is_accepted, parse_chunks, without_accepted_text
 from carryover.operators.running import with_row_number
 from carryover.operators.skew import find_hot_keys, spread_join
-from carryover.sources.scratch import cached, materialize
-from carryover.threads import side_by_side
+from carryover.runtime.scratch import cached, materialize
+from carryover.runtime.threads import side_by_side
 
 ALREADY_LOADED = "already_loaded"
 REPEATED_KEY = "repeated_key"
@@ -42,11 +42,11 @@ def admit(
     checked = spread_join(sound, taken.withColumn("_taken", F.lit(True)), key, "left", hot)
     queued = with_row_number(checked, "_turn", per=[*key, *apart], order=precedence, hot=hot)
     reason = F.when(F.col("_taken"), ALREADY_LOADED).when(F.col("_turn") > 1, REPEATED_KEY)
-    judged = queued.withColumn("reason", reason).select(*incoming.columns)
-    return judged.unionByName(incoming.where(~is_accepted()))
+    vetted = queued.withColumn("reason", reason).select(*incoming.columns)
+    return vetted.unionByName(incoming.where(~is_accepted()))
 
 
-def judge_chunks(
+def vet_chunks(
     tables: Tables,
     lines: DataFrame,
     targets: Sequence[Target] = TARGETS,
@@ -55,12 +55,12 @@ def judge_chunks(
 ) -> dict[Target, DataFrame]:
     """Parse each table's chunk lines and `admit` them, storing the result for its many readers."""
 
-    def judge(target: Target) -> DataFrame:
+    def vet(target: Target) -> DataFrame:
         with cached(parse_chunks(lines, target)) as parsed:
-            judged = admit(parsed, tables[target.table], target, apart=apart)
-            return materialize(without_accepted_text(judged))
+            vetted = admit(parsed, tables[target.table], target, apart=apart)
+            return materialize(without_accepted_text(vetted))
 
-    return side_by_side(lines.sparkSession, judge, targets)
+    return side_by_side(lines.sparkSession, vet, targets)
 
 
 def admitted_only(
@@ -78,7 +78,7 @@ def without_taken_keys(incoming: DataFrame, table: DataFrame, target: Target) ->
     return incoming.join(taken.distinct(), target.key, "anti")
 
 
-def accepted_rows(judged: DataFrame, target: Target, *also: str) -> DataFrame:
+def accepted_rows(vetted: DataFrame, target: Target, *also: str) -> DataFrame:
     """The accepted rows as new rows of the table, followed by the expressions in `also`."""
-    accepted = judged.where(is_accepted())
+    accepted = vetted.where(is_accepted())
     return accepted.selectExpr(*target.fields, f"0L AS {target.zero_column}", *also)

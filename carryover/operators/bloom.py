@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carryover.settings import broadcast_rows
+from carryover.runtime.settings import broadcast_rows
 
 # Gives about 0.3% false positives.
 BITS_PER_KEY = 14

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carryover.operators.skew import spread_join
-from carryover.sources.scratch import materialize
+from carryover.runtime.scratch import materialize
 
 
 def connected_components(edges: DataFrame, edges_per_task: int = 1_000_000) -> DataFrame:

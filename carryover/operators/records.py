@@ -62,9 +62,9 @@ def is_rejected() -> Column:
     return F.expr(f"reason IS NOT NULL AND reason != '{BLANK}'")
 
 
-def without_accepted_text(judged: DataFrame) -> DataFrame:
-    """Keep `line_text` only where the quarantine will need it, before judged lines are stored."""
-    return judged.withColumn("line_text", F.when(is_rejected(), F.col("line_text")))
+def without_accepted_text(vetted: DataFrame) -> DataFrame:
+    """Keep `line_text` only where the quarantine will need it, before vetted lines are stored."""
+    return vetted.withColumn("line_text", F.when(is_rejected(), F.col("line_text")))
 
 
 def _with_reason(contents: DataFrame, layout: Layout) -> DataFrame:

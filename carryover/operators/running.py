@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from carryover.operators.skew import HotKeys, find_hot_keys
-from carryover.sources.scratch import materialize
+from carryover.runtime.scratch import materialize
 
 Order = Sequence[Column | str]
 

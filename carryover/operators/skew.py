@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carryover.settings import SHUFFLE_PARTITIONS, broadcast_rows, hot_key_rows
+from carryover.runtime.settings import SHUFFLE_PARTITIONS, broadcast_rows, hot_key_rows
 
 _BROADCAST_BYTES = 32 << 20
 # How often the sample is expected to contain a key that is just large enough to be hot.

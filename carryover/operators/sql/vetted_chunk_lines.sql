@@ -1,4 +1,4 @@
--- Every chunk line with the reason, if any, why it is not loaded when its feed is judged alone.
+-- Every chunk line with the reason, if any, why it is not loaded when its feed is vetted alone.
 WITH keyed AS (
     SELECT file_path, line_no,
            EXISTS (FROM balance_headers t

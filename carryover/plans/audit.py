@@ -38,9 +38,9 @@ def quarantine_table(feed: Feed) -> str:
     return f"quarantine/{feed.name}"
 
 
-def quarantine(release: Release, feed: Feed, judged: DataFrame) -> None:
+def quarantine(release: Release, feed: Feed, vetted: DataFrame) -> None:
     """Add the rejected among a feed's lines to its quarantine."""
-    rejects = judged.where(is_rejected()).select(*REJECT_COLUMNS)
+    rejects = vetted.where(is_rejected()).select(*REJECT_COLUMNS)
     release.append(quarantine_table(feed), rejects.withColumn("release", F.lit(release.number)))
 
 
@@ -51,28 +51,28 @@ def latest_rejects(warehouse: Warehouse) -> DataFrame:
 
 
 class Audit:
-    """Gathers the judged lines of one run, to write its quarantine and its log entries."""
+    """Gathers the vetted lines of one run, to write its quarantine and its log entries."""
 
     def __init__(self, rules: Rules):
         self._rules = rules
         self._started = time.monotonic()
-        self._judged: list[DataFrame] = []
+        self._vetted: list[DataFrame] = []
         self._feeds: set[Feed] = set()
 
-    def record(self, judged: DataFrame, *feeds: Feed) -> None:
+    def record(self, vetted: DataFrame, *feeds: Feed) -> None:
         """Note lines of the given feeds with their `reason`."""
-        self._judged.append(judged.selectExpr(*REJECT_COLUMNS))
+        self._vetted.append(vetted.selectExpr(*REJECT_COLUMNS))
         self._feeds.update(feeds)
 
     def forget(self) -> None:
         """Drop the lines noted so far, in order to note them again with later reasons."""
-        self._judged.clear()
+        self._vetted.clear()
 
     def report(self) -> DataFrame:
         """Per file: its records, how many are loaded, failed and skipped, and `over_budget`."""
         budgets = f"{self._rules.balance_reject_budget}, {self._rules.accumulator_reject_budget}"
         return (
-            stack(self._judged)
+            stack(self._vetted)
             .groupBy(*FILE_COLUMNS)
             .agg(
                 F.count("*").alias("records"),
@@ -92,12 +92,12 @@ class Audit:
     def quarantine(self, release: Release) -> None:
         """Add the rejects to their feeds' quarantines."""
         for feed in self._feeds:
-            quarantine(release, feed, of_feed(stack(self._judged), feed))
+            quarantine(release, feed, of_feed(stack(self._vetted), feed))
 
     def write(self, release: Release, status: str, abort_code: str | None = None) -> None:
         """Quarantine the rejects and log the report."""
         self.quarantine(release)
-        if self._judged:
+        if self._vetted:
             self.log(release, self.report(), status, abort_code)
 
     def log(

@@ -6,7 +6,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carryover.sources.manifest import Manifest
+from carryover.sources.manifest import Manifest, Part
 from carryover.sources.warehouse import Warehouse
 
 
@@ -40,15 +40,20 @@ def restore_release(
     return release_history(spark, data_dir, store_dir)
 
 
-def unused_folders(
-    spark: SparkSession, data_dir: str, store_dir: str, *, kept_releases: int = 1
-) -> DataFrame:
-    """List the folders that only older releases use. Deleting them is left to the operator."""
-    warehouse = Warehouse(spark, data_dir, store_dir)
-    manifests = _manifests(warehouse)
-    in_use = {path for kept in manifests[-max(1, kept_releases) :] for _, path in _folders(kept)}
-    unused = {entry for older in manifests for entry in _folders(older) if entry[1] not in in_use}
-    return spark.createDataFrame(sorted(unused), "table string, path string")
+def list_folders(spark: SparkSession, data_dir: str, store_dir: str) -> DataFrame:
+    """List the folders that releases have published, and whether each `is_current`.
+
+    The current ones are what to hand to another system. The others are needed only to restore an
+    earlier release, and deleting them is left to the operator.
+    """
+    manifests = _manifests(Warehouse(spark, data_dir, store_dir))
+    current = _published_parts(manifests[-1])
+    rows = [
+        (table, part.shard, part.release, part.path, (table, part) in current)
+        for table, part in set().union(*map(_published_parts, manifests))
+    ]
+    schema = "table_name string, shard int, release int, path string, is_current boolean"
+    return spark.createDataFrame(sorted(rows, key=lambda row: row[3]), schema)
 
 
 def _manifests(warehouse: Warehouse) -> list[Manifest]:
@@ -65,7 +70,7 @@ def _stream_progress(manifest: Manifest) -> dict[str, int]:
     return {name: batch for name, batch in manifest.marks.items() if name.startswith("streams/")}
 
 
-def _folders(manifest: Manifest) -> list[tuple[str, str]]:
-    """The folders that releases wrote, which leaves out the input tables."""
-    parts = ((name, part) for name, table in manifest.tables.items() for part in table.parts)
-    return [(name, part.path) for name, part in parts if part.release > 0]
+def _published_parts(manifest: Manifest) -> set[tuple[str, Part]]:
+    """Each table's parts, leaving out the input tables that appends build on."""
+    tables = manifest.tables.items()
+    return {(name, part) for name, table in tables for part in table.parts if part.release > 0}

@@ -15,7 +15,7 @@ from carryover.operators.running import with_row_number
 from carryover.operators.skew import find_hot_keys, spread_join
 from carryover.plans.audit import quarantine
 from carryover.plans.load import open_chunks
-from carryover.sources.scratch import materialize
+from carryover.runtime.scratch import materialize
 from carryover.sources.warehouse import Release, Warehouse
 
 _KEY = SUB_BALANCES.key

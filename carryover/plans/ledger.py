@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from carryover.operators.skew import broadcast_if_small
 from carryover.plans.audit import FILE_COLUMNS
-from carryover.sources.scratch import materialize
+from carryover.runtime.scratch import materialize
 from carryover.sources.warehouse import Release, Warehouse
 
 LOADED_FILES = "loaded_files"

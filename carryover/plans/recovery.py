@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from carryover.functions.amounts import total
 from carryover.model import ACCUMULATOR, BALANCE, HEADERS, SUB_BALANCES, TARGETS, Feed, Target
-from carryover.operators.admission import accepted_rows, judge_chunks
+from carryover.operators.admission import accepted_rows, vet_chunks
 from carryover.operators.frames import in_shards, of_targets
 from carryover.operators.skew import spread_join
 from carryover.plans.audit import audited_release
 from carryover.plans.ledger import LOADED_FILES, Delivery, enter_files
 from carryover.plans.load import correct_after_load, load_balances, open_chunks
 from carryover.rules import DEFAULT_RULES, Rules
-from carryover.sources.scratch import new_scratch_dir
+from carryover.runtime.scratch import new_scratch_dir
 from carryover.sources.warehouse import Warehouse
 
 # The mark that tells that a store has had a revertible load.
@@ -46,8 +46,8 @@ def load_shard_by_shard(
     corrections_due = f"corrections_due/{feed.name}"
     lines = Delivery.check(warehouse, open_chunks(warehouse, feed)).new_lines
     steps = _steps(lines, stop_after_headers_of)
-    # Lower shards win key clashes, so judging all at once equals judging one after the other.
-    judged = judge_chunks(warehouse, lines, list({target for _, target in steps}))
+    # Lower shards win key clashes, so vetting all at once equals vetting one after the other.
+    vetted = vet_chunks(warehouse, lines, list({target for _, target in steps}))
 
     for shard, shard_steps in groupby(steps, key=lambda step: step[0]):
         targets = [target for _, target in shard_steps]
@@ -55,7 +55,7 @@ def load_shard_by_shard(
         with audited_release(warehouse, job, rules) as (release, audit):
             enter_files(release, of_targets(in_shards(lines, [shard]), targets))
             for target in targets:
-                outcomes = in_shards(judged[target], [shard])
+                outcomes = in_shards(vetted[target], [shard])
                 release.append(target.table, accepted_rows(outcomes, target))
                 audit.record(outcomes, feed)
             release.mark(corrections_due, 1)
@@ -119,11 +119,11 @@ def load_revertibly(
     lines = Delivery.check(warehouse, submitted).new_lines
     with audited_release(warehouse, f"load {feed.name} revertibly", rules) as (release, audit):
         enter_files(release, lines, by_shard=True)
-        judged = judge_chunks(warehouse, lines, [SUB_BALANCES])[SUB_BALANCES]
-        added = accepted_rows(judged, SUB_BALANCES, "shard", "shard AS loaded_shard")
+        vetted = vet_chunks(warehouse, lines, [SUB_BALANCES])[SUB_BALANCES]
+        added = accepted_rows(vetted, SUB_BALANCES, "shard", "shard AS loaded_shard")
         release.append(SUB_BALANCES.table, added, by_shard=True)
         release.mark(_REVERTIBLE_LOAD, release.number)
-        audit.record(judged, feed)
+        audit.record(vetted, feed)
         audit.enforce_budget()
     return warehouse.read(SUB_BALANCES.table, "loaded_shard int")
 

@@ -17,11 +17,11 @@ WITH prepared AS MATERIALIZED (
            if(rec_id2 = 765 AND kind = 'sub_chunk', rec_id + 999, rec_id)
     FROM (FROM at_start
           UNION SELECT kind, obj_id0, rec_id2, rec_id FROM lines WHERE feed = 'balance')
-), judged AS (
+), vetted AS (
     SELECT lines.*, taken.feed IS NULL AND rec_id2 IS NOT NULL AND row_number() OVER (
                PARTITION BY feed, kind, obj_id0, rec_id2, rec_id ORDER BY shard) = 1 AS loads
     FROM lines LEFT JOIN taken USING (feed, kind, obj_id0, rec_id2, rec_id)
 )
 SELECT feed, kind, shard, count(*) AS records, count(*) FILTER (loads) AS loaded,
        records - loaded AS failed, 0::BIGINT AS skipped
-FROM judged GROUP BY feed, kind, shard
+FROM vetted GROUP BY feed, kind, shard

@@ -1 +1 @@
-SELECT * FROM ${judged_chunk_lines} WHERE reason != 'blank'
+SELECT * FROM ${vetted_chunk_lines} WHERE reason != 'blank'

@@ -61,7 +61,7 @@ def profile_feed_columns(
 def delivery_volume_check(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Judge each shard's volume on every day of its feed: `missing`, a `spike` or `ok`.
+    """Rate each shard's volume on every day of its feed: `missing`, a `spike` or `ok`.
 
     Each day that has records also stands for the silent days up to the next, and a shard's first
     day for those before it, which fills the calendar from a single scan.

@@ -16,7 +16,7 @@ from carryover.operators.lookups import map_rows
 from carryover.operators.records import chunk_records
 from carryover.operators.skew import broadcast_if_small
 from carryover.rules import DEFAULT_RULES, MONEY_TYPES, Rules
-from carryover.sources.scratch import materialize
+from carryover.runtime.scratch import materialize
 from carryover.sources.warehouse import Warehouse
 
 

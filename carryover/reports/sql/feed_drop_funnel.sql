@@ -11,7 +11,7 @@ WITH counted AS (
            (SELECT count(*) FROM ${usable_mappings} m
             WHERE m.feed = r.feed AND m.legacy_id = r.legacy_id) AS usable
     FROM ${staged_records} r
-), judged AS (
+), vetted AS (
     SELECT *, CASE WHEN bad_time THEN 'bad_time' WHEN owners = 0 THEN 'no_owner'
                    WHEN routes = 0 THEN 'no_group' WHEN listed = 0 THEN 'unmapped'
                    WHEN usable = 0 THEN 'filtered' ELSE 'kept' END AS outcome
@@ -19,4 +19,4 @@ WITH counted AS (
 )
 SELECT feed, shard, outcome, count(*) AS n_records, count(DISTINCT legacy_key) AS n_keys,
        sum(if(outcome = 'kept', routes * usable, 0))::BIGINT AS n_output
-FROM judged GROUP BY feed, shard, outcome
+FROM vetted GROUP BY feed, shard, outcome

@@ -12,7 +12,7 @@ from carryover.model import SUB_BALANCES, Tables
 from carryover.operators.components import connected_components
 from carryover.operators.lookups import keyed_owners
 from carryover.operators.skew import spread_join
-from carryover.sources.scratch import materialize
+from carryover.runtime.scratch import materialize
 from carryover.sources.warehouse import Warehouse
 
 # A unit is heavy if it has more than one part in this many of all weight, so fewer than this many

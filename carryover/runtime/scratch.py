@@ -11,7 +11,7 @@ from uuid import uuid4
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
-from carryover.sources.files import FileSystem
+from carryover.runtime.files import FileSystem
 
 
 def new_scratch_dir(spark: SparkSession) -> str:

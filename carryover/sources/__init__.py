@@ -1 +1 @@
-"""Where data comes from and goes to: tables, text files, scratch space and the database."""
+"""Where data comes from and goes to: stored tables, text files and the database."""

@@ -13,9 +13,9 @@ from carryover.model import FEEDS, RAW_EXTRACT, VALID_EXTRACT, Feed
 from carryover.operators.frames import stack
 from carryover.operators.skew import broadcast_if_small
 from carryover.rules import DEFAULT_RULES, Rules
+from carryover.runtime.files import Entry, FileSystem
+from carryover.runtime.scratch import materialize
 from carryover.schemas import INPUT_SCHEMAS
-from carryover.sources.files import Entry, FileSystem
-from carryover.sources.scratch import materialize
 
 
 @dataclass(frozen=True)

@@ -7,7 +7,7 @@ from bisect import bisect_left
 from dataclasses import asdict, dataclass, field, replace
 from uuid import uuid4
 
-from carryover.sources.files import FileSystem
+from carryover.runtime.files import FileSystem
 
 
 class ConcurrentReleaseError(RuntimeError):

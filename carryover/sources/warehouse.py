@@ -17,11 +17,11 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carryover.runtime.files import FileSystem
+from carryover.runtime.scratch import new_scratch_dir
+from carryover.runtime.threads import submit
 from carryover.schemas import INPUT_SCHEMAS
-from carryover.sources.files import FileSystem
 from carryover.sources.manifest import Manifest, Part, StoredTable
-from carryover.sources.scratch import new_scratch_dir
-from carryover.threads import submit
 
 _log = logging.getLogger(__name__)
 

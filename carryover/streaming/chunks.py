@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carryover.model import FEEDS, HEADERS, TARGETS
-from carryover.operators.admission import ALREADY_LOADED, REPEATED_KEY, accepted_rows, judge_chunks
+from carryover.operators.admission import ALREADY_LOADED, REPEATED_KEY, accepted_rows, vet_chunks
 from carryover.operators.frames import of_feed, stack
 from carryover.operators.records import is_accepted, parse_chunks
 from carryover.plans.audit import REJECT_COLUMNS, quarantine
@@ -61,11 +61,11 @@ def stream_unpaired_chunk_rows(
 
 
 def _load_batch(release: Release, lines: DataFrame) -> None:
-    judged = judge_chunks(release, lines)
+    vetted = vet_chunks(release, lines)
     for target in TARGETS:
-        release.append(target.table, accepted_rows(judged[target], target))
+        release.append(target.table, accepted_rows(vetted[target], target))
     outcomes = stack(
-        judged[target].selectExpr(*REJECT_COLUMNS, f"{target.resource} AS resource_id")
+        vetted[target].selectExpr(*REJECT_COLUMNS, f"{target.resource} AS resource_id")
         for target in TARGETS
     )
     for feed in FEEDS:

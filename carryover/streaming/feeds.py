@@ -18,7 +18,7 @@ from carryover.operators.cycles import dated_cycles
 from carryover.operators.extracts import scale_amounts
 from carryover.operators.frames import computed_once
 from carryover.rules import DEFAULT_RULES, Rules
-from carryover.sources.scratch import materialize
+from carryover.runtime.scratch import materialize
 from carryover.sources.warehouse import Release, Warehouse
 from carryover.streaming.runner import Stream, run_stream
 from carryover.streaming.tables import KeyedTable

@@ -9,10 +9,10 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carryover.runtime.settings import SHUFFLE_PARTITIONS, overridden, state_partitions
+from carryover.runtime.threads import side_by_side
 from carryover.schemas import INPUT_SCHEMAS
-from carryover.settings import SHUFFLE_PARTITIONS, overridden, state_partitions
 from carryover.sources.warehouse import Release, Warehouse
-from carryover.threads import side_by_side
 
 # The column whose equal values arrive together, for each table that can be streamed.
 _DELIVERED_BY = {

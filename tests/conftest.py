@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from carryover.session import build_session
+from carryover.runtime.session import build_session
 from tests.awkward_tables import awkward_tables
 from tests.support import write_tables
 

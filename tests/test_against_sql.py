@@ -7,7 +7,7 @@ import pytest
 
 from carryover import crosscheck
 from carryover.jobs import JOBS
-from carryover.settings import BROADCAST_ROWS, HOT_KEY_ROWS, overridden
+from carryover.runtime.settings import BROADCAST_ROWS, HOT_KEY_ROWS, overridden
 from tests.support import bag, run_sql
 
 STATED_JOBS = [name for name in JOBS if name in crosscheck.statement_names()]

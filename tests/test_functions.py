@@ -14,7 +14,7 @@ from carryover.functions.amounts import difference, in_whole_units, round_to_pla
 from carryover.functions.fields import as_integer, decode_flag, format_record, zero_null_tokens
 from carryover.functions.times import epoch_seconds
 from carryover.model import TIME
-from carryover.settings import overridden
+from carryover.runtime.settings import overridden
 from tests.awkward_tables import BAD_TIMES, GOOD_TIMES, LARGEST
 
 

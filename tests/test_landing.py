@@ -8,7 +8,7 @@ import pytest
 
 from carryover.plans.intake import extract_intake_report, ingest_landing_files
 from carryover.plans.prepare import prepare_balances
-from carryover.settings import overridden
+from carryover.runtime.settings import overridden
 from carryover.sources.warehouse import Warehouse
 from tests.support import bag, write_tables
 from tests.worked_example import BALANCE_EXTRACT, LOOKUPS, PREPARED_BALANCES

@@ -11,7 +11,7 @@ from carryover.model import BALANCE
 from carryover.operators.conversion import convert
 from carryover.operators.corrections import correct_balances, negate_counters
 from carryover.operators.extracts import Extracts, scale_amounts, to_staged
-from carryover.settings import overridden
+from carryover.runtime.settings import overridden
 from carryover.sources.warehouse import Warehouse
 from tests.support import plan_of
 

@@ -52,7 +52,7 @@ def test_fields_are_trimmed_and_typed(spark):
     assert [row[name] for name in SUB_BALANCES.fields] == [7, 2, -3, Decimal("-0.5"), None, 6]
 
 
-def test_very_long_lines_are_judged_whole(spark):
+def test_very_long_lines_are_vetted_whole(spark):
     padding = " " * 200_000
     expected = {
         f"1|2|3|4|5|{padding}6": None,

@@ -12,7 +12,7 @@ from carryover.operators.bloom import narrow_to_keys
 from carryover.operators.components import connected_components
 from carryover.operators.running import with_row_number, with_running
 from carryover.operators.skew import broadcast_if_small, find_hot_keys, spread_join
-from carryover.settings import BROADCAST_ROWS, HOT_KEY_ROWS, overridden
+from carryover.runtime.settings import BROADCAST_ROWS, HOT_KEY_ROWS, overridden
 from tests.support import bag, plan_of
 
 N_ROWS = 6_000

@@ -6,9 +6,9 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from carryover.plans.housekeeping import release_history, restore_release, unused_folders
+from carryover.plans.housekeeping import list_folders, release_history, restore_release
+from carryover.runtime.scratch import materialize
 from carryover.sources.manifest import ConcurrentReleaseError
-from carryover.sources.scratch import materialize
 from carryover.sources.warehouse import Warehouse
 from tests.support import bag, local_path, write_tables
 
@@ -77,9 +77,12 @@ def test_an_earlier_release_can_be_restored(spark, warehouse):
         (2, "mistake", ["balance_headers"]),
         (3, "restore release 1", ["balance_headers"]),
     ]
-    (unused,) = unused_folders(*where).collect()
-    assert unused.table == "balance_headers" and local_path(unused.path).is_dir()
-    assert unused_folders(*where, kept_releases=2).isEmpty()
+    folders = list_folders(*where).collect()
+    assert {f.table_name: f.is_current for f in folders} == {
+        "numbers": True,
+        "balance_headers": False,
+    }
+    assert all(local_path(folder.path).is_dir() for folder in folders)
 
 
 def test_scratch_tables_lie_in_the_shared_checkpoint_folder(spark):
