@@ -79,6 +79,7 @@ _OPTIONS = {
     "landing_dir": {"help": "the folder of delivered text files"},
     "inbox_dir": {"help": "the folder in which Parquet deliveries arrive"},
     "prepared": {"action": "store_true", "help": "load the chunks prepared in this store"},
+    "shard": {"type": int, "help": "the number of a shard"},
     "shards": {"type": int, "nargs": "+", "help": "default: all that have delivered"},
     "stop_after_headers_of": {"type": int, "help": "a shard in which to end the run early"},
     "release": {"type": int, "help": "the number of a release"},

@@ -8,7 +8,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carryover.model import ACCUMULATOR, BALANCE, FEEDS, HEADERS, SUB_BALANCES, Feed, Target
+from carryover.model import ACCUMULATOR, BALANCE, FEEDS, HEADERS, SUB_BALANCES, Feed
 from carryover.operators.conversion import (
     convert,
     convert_by_merged_resource,
@@ -22,15 +22,17 @@ from carryover.plans.audit import quarantine
 from carryover.plans.intake import open_extracts
 from carryover.plans.staging import stage, staging_table
 from carryover.rules import DEFAULT_RULES, Rules
+from carryover.runtime.scratch import materialize
+from carryover.runtime.threads import side_by_side
 from carryover.sources.chunks import chunk_format, with_line_text, write_chunks
 from carryover.sources.warehouse import Release, Warehouse
 
 SUB_BALANCE_EXPORT = "export/sub_balances"
 
 
-def prepared_table(feed: Feed, target: Target) -> str:
-    """The table that holds, typed, the rows of a feed's current chunks."""
-    return f"prepared/{feed.name}/{target.table}"
+def prepared_table(feed: Feed) -> str:
+    """The table that holds, typed and with their owners, the sub-balances in a feed's chunks."""
+    return f"prepared/{feed.name}"
 
 
 def prepare_balances(
@@ -76,14 +78,15 @@ def prepare_headers(
     """
     warehouse = Warehouse(spark, data_dir, store_dir)
     extracts = open_extracts(warehouse)
+
+    def derive(feed: Feed) -> DataFrame:
+        return materialize(headers_needed(extracts.records(feed, rules), warehouse, feed))
+
+    headers = side_by_side(spark, derive, FEEDS)
     with warehouse.release("prepare_headers") as release:
         for feed in FEEDS:
-            headers = headers_needed(extracts.records(feed, rules), warehouse, feed)
-            release.replace_shards(prepared_table(feed, HEADERS), headers, shards=None)
-        for feed in FEEDS:
-            stored = release[prepared_table(feed, HEADERS)]
-            write_chunks(release, stored, feed, HEADERS, shards=None, rules=rules)
-    return for_both_feeds(lambda feed: warehouse[prepared_table(feed, HEADERS)])
+            write_chunks(release, headers[feed], feed, HEADERS, shards=None, rules=rules)
+    return for_both_feeds(headers.get)
 
 
 def prepare_from_enriched(
@@ -102,7 +105,7 @@ def prepare_from_enriched(
     with warehouse.release("prepare_from_enriched") as release:
         sub_balances = convert_by_merged_resource(staged, warehouse)
         _write_prepared(release, sub_balances, BALANCE, shards=None, rules=rules)
-    return warehouse[prepared_table(BALANCE, SUB_BALANCES)]
+    return warehouse[prepared_table(BALANCE)]
 
 
 def export_sub_balance_chunks(
@@ -139,7 +142,7 @@ def _prepare(
         quarantine(release, feed, stage(release, extracts, feed, rules))
         staged = in_shards(release[staging_table(feed)], shards)
         _write_prepared(release, convert(staged, warehouse, feed), feed, shards, rules)
-    return in_shards(warehouse[prepared_table(feed, SUB_BALANCES)], shards)
+    return in_shards(warehouse[prepared_table(feed)], shards)
 
 
 def _write_prepared(
@@ -150,7 +153,7 @@ def _write_prepared(
     rules: Rules,
 ) -> None:
     """Run the conversion once, then derive both kinds of chunk from its stored result."""
-    table = prepared_table(feed, SUB_BALANCES)
+    table = prepared_table(feed)
     release.replace_shards(table, sub_balances, shards)
     stored = in_shards(release[table], shards)
     write_chunks(release, stored, feed, SUB_BALANCES, shards, rules)

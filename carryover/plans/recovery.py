@@ -21,6 +21,8 @@ from carryover.sources.warehouse import Warehouse
 
 # The mark that tells that a store has had a revertible load.
 _REVERTIBLE_LOAD = "revertible_load"
+# A shard with others loaded both before and after it.
+_DRILL_SHARD = 2
 
 
 class CannotBackOutError(RuntimeError):
@@ -129,17 +131,19 @@ def load_revertibly(
 
 
 def back_out_shard(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, shard: int = 2
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, shard: int | None = None
 ) -> DataFrame:
     """Undo what revertible loads added for one shard, keeping the shards before and after it.
 
     The shard's folders leave the table and the ledger, so no data moves, a repeat is harmless and
-    the shard can be loaded again. Without a store this is a drill that first loads the balances.
-    Returns what `load_revertibly` does.
+    the shard can be loaded again. Without a store this is a drill, which first loads the balances
+    and by default backs out shard 2. Returns what `load_revertibly` does.
     """
     if store_dir is None:
-        store_dir = new_scratch_dir(spark)
+        store_dir, shard = new_scratch_dir(spark), shard or _DRILL_SHARD
         load_revertibly(spark, data_dir, store_dir)
+    elif shard is None:
+        raise ValueError("name the shard to back out")
 
     warehouse = Warehouse(spark, data_dir, store_dir)
     if _REVERTIBLE_LOAD not in warehouse.marks:

@@ -76,9 +76,11 @@ def test_a_shard_can_be_backed_out_twice_and_loaded_again(spark, tmp_path, store
     ]
     where = (spark, write_tables(tmp_path / "data", file_lines=lines), store_dir)
     with pytest.raises(CannotBackOutError, match="no revertible load"):
-        back_out_shard(*where)
+        back_out_shard(*where, shard=2)
 
     loaded = bag(load_revertibly(*where))
+    with pytest.raises(ValueError, match="name the shard"):
+        back_out_shard(*where)
     for _ in range(2):
         remaining = back_out_shard(*where, shard=2).select("obj_id0", "loaded_shard")
         assert bag(remaining) == bag([(1, 1), (3, 3)])
