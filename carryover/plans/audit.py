@@ -39,8 +39,8 @@ def quarantine_table(feed: Feed) -> str:
 
 
 def quarantine(release: Release, feed: Feed, vetted: DataFrame) -> None:
-    """Add the rejected among a feed's lines to its quarantine."""
-    rejects = vetted.where(is_rejected()).select(*REJECT_COLUMNS)
+    """Add a feed's rejected lines to its quarantine, in full files rather than one per task."""
+    rejects = vetted.where(is_rejected()).select(*REJECT_COLUMNS).hint("rebalance")
     release.append(quarantine_table(feed), rejects.withColumn("release", F.lit(release.number)))
 
 

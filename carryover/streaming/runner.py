@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
@@ -22,6 +23,7 @@ _DELIVERED_BY = {
 }
 _REPLAYED_DELIVERIES = 3
 _BATCH_BYTES = 256 << 30
+_STARTING = Lock()
 
 
 @dataclass(frozen=True)
@@ -96,8 +98,8 @@ def catch_up(warehouse: Warehouse, stream: Stream, inbox_dir: str) -> None:
         .option("checkpointLocation", f"{warehouse.store_dir}/{progress}/checkpoint")
         .trigger(availableNow=True)
     )
-    # A stream takes its own copy of the session's settings when it starts.
-    with overridden(spark, _state_settings(spark, stream)):
+    # A stream copies the session's settings as it starts, so they are changed for that moment.
+    with _STARTING, overridden(spark, _state_settings(spark, stream)):
         query = writer.start()
     try:
         query.awaitTermination()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import numpy as np
 import pytest
 
@@ -23,15 +25,33 @@ AS_IF_HUGE = {
 }
 
 
+@pytest.fixture(scope="module")
+def on_sample_tables(request, spark, sample_dir):
+    return compare_selected(request, spark, sample_dir)
+
+
+@pytest.fixture(scope="module")
+def on_awkward_tables(request, spark, awkward_dir):
+    with overridden(spark, AS_IF_HUGE):
+        return compare_selected(request, spark, awkward_dir)
+
+
 @pytest.mark.parametrize("name", STATED_JOBS)
-def test_sample_tables(spark, sample_dir, name):
-    assert_agrees(spark, sample_dir, name)
+def test_sample_tables(on_sample_tables, name):
+    on_sample_tables[name].result()
 
 
 @pytest.mark.parametrize("name", STATED_JOBS)
-def test_awkward_tables_with_hot_keys(spark, awkward_dir, name):
-    with overridden(spark, AS_IF_HUGE):
-        assert_agrees(spark, awkward_dir, name)
+def test_awkward_tables_with_hot_keys(on_awkward_tables, name):
+    on_awkward_tables[name].result()
+
+
+def compare_selected(request, spark, data_dir):
+    """Run the comparisons of the selected tests side by side; each test then raises its own."""
+    tests = (item for item in request.session.items if request.fixturename in item.fixturenames)
+    names = [test.callspec.params["name"] for test in tests]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(assert_agrees, spark, data_dir, name) for name in names}
 
 
 def assert_agrees(spark, data_dir, name):
