@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,7 +16,7 @@ def release_history(spark: SparkSession, data_dir: str, store_dir: str) -> DataF
     manifests = _manifests(Warehouse(spark, data_dir, store_dir))
     rows = [
         (after.number, after.job, sorted(_changed_tables(before, after)))
-        for before, after in zip(manifests, manifests[1:])
+        for before, after in pairwise(manifests)
     ]
     return spark.createDataFrame(rows, "release int, job string, tables array<string>")
 

@@ -9,11 +9,12 @@ from carryover.model import ACCUMULATOR, ARRIVAL, BALANCE, SUB_BALANCES, Feed
 from carryover.operators.admission import without_taken_keys
 from carryover.operators.bloom import narrow_to_keys
 from carryover.operators.corrections import update
-from carryover.operators.frames import greatest_per_key, least_per_key
+from carryover.operators.frames import greatest_per_key, least_per_key, of_targets
 from carryover.operators.records import chunk_records, parse_chunks
 from carryover.operators.running import with_row_number
 from carryover.operators.skew import find_hot_keys, spread_join
 from carryover.plans.audit import quarantine
+from carryover.plans.ledger import Delivery, enter_files
 from carryover.plans.load import open_chunks
 from carryover.runtime.scratch import materialize
 from carryover.sources.warehouse import Release, Warehouse
@@ -34,7 +35,7 @@ def upsert_sub_balances(
     warehouse = Warehouse(spark, data_dir, store_dir)
     table = warehouse[SUB_BALANCES.table]
     with warehouse.release("upsert_sub_balances") as release:
-        records = _sound_records(warehouse, release, feed)
+        records = _sound_records(release, feed, open_chunks(warehouse, feed))
         latest = materialize(greatest_per_key(records, _KEY, [*ARRIVAL, *_VALUES]).drop(*ARRIVAL))
 
         offered = latest.select(*_KEY, F.struct(*_VALUES).alias("offered"))
@@ -56,12 +57,16 @@ def append_with_continued_numbers(
 ) -> DataFrame:
     """Append a delivery to `sub_balances`, numbering on from each group and resource's last row.
 
-    A line that repeats an earlier one in all its values is dropped, and malformed lines are
-    quarantined. Returns the new rows with `file_rec_id`, the number that each came with.
+    A line that repeats an earlier one in all its values is dropped, as is a file that was loaded
+    before, and malformed lines are quarantined. Returns the new rows with `file_rec_id`, the number
+    that each came with.
     """
     warehouse = Warehouse(spark, data_dir, store_dir)
+    submitted = of_targets(open_chunks(warehouse, feed), [SUB_BALANCES])
+    lines = Delivery.check(warehouse, submitted).new_lines
     with warehouse.release("append_with_continued_numbers") as release:
-        records = _sound_records(warehouse, release, feed)
+        enter_files(release, lines)
+        records = _sound_records(release, feed, lines)
         kept = materialize(least_per_key(records, SUB_BALANCES.fields, ARRIVAL))
         n_kept = kept.count()
         hot = find_hot_keys(kept, _PAIR, n_kept)
@@ -79,8 +84,7 @@ def append_with_continued_numbers(
     return warehouse.read_added(SUB_BALANCES.table, "file_rec_id bigint").drop("subtype")
 
 
-def _sound_records(warehouse: Warehouse, release: Release, feed: Feed) -> DataFrame:
+def _sound_records(release: Release, feed: Feed, lines: DataFrame) -> DataFrame:
     """Quarantine the feed's malformed sub-balance lines and return the well-formed ones."""
-    lines = open_chunks(warehouse, feed)
     quarantine(release, feed, parse_chunks(lines, SUB_BALANCES))
     return chunk_records(lines, SUB_BALANCES)

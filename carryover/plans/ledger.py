@@ -1,4 +1,4 @@
-"""The durable record of loaded chunk files, which makes a resubmitted file harmless.
+"""The durable record of loaded files, which makes a resubmitted file harmless.
 
 Keys can't do that alone: the fold moves loaded keys, so their lines would look new again. A file is
 known by its content, whatever it is called, and is entered in the same release as its rows.
@@ -21,9 +21,13 @@ LOADED_FILES = "loaded_files"
 _IDENTITY = ["feed", "kind", "shard", "records", "fingerprint"]
 
 
+class AlreadyLoadedError(RuntimeError):
+    """A file was submitted again to a job that can't just skip it."""
+
+
 @dataclass(frozen=True)
 class Delivery:
-    """Submitted chunk lines, split into those of new files and a list of the resubmitted files."""
+    """Submitted lines, split into those of new files and a list of the resubmitted files."""
 
     new_lines: DataFrame
     resubmitted_files: DataFrame | None = None
@@ -43,6 +47,12 @@ class Delivery:
         """Whether files were submitted and every one of them is loaded already."""
         return self.resubmitted_files is not None and self.new_lines.isEmpty()
 
+    def require_new(self) -> None:
+        """Raise if any of the files is loaded already."""
+        if self.resubmitted_files is not None:
+            path = self.resubmitted_files.first().file_path
+            raise AlreadyLoadedError(f"the content of {path} has been loaded before")
+
 
 def enter_files(release: Release, lines: DataFrame, *, by_shard: bool = False) -> None:
     """Record the files of the lines as loaded; `by_shard` lets a shard's entries be withdrawn."""

@@ -11,7 +11,7 @@ from carryover.model import BALANCE, FEEDS, SUB_BALANCES, Feed
 from carryover.operators.corrections import correct_balances, fold_resource, negate_counters
 from carryover.operators.extracts import Extracts
 from carryover.operators.frames import stack
-from carryover.operators.lookups import owner_routes, usable_mappings
+from carryover.operators.lookups import feed_owners, group_ids, usable_mappings
 from carryover.operators.skew import broadcast_if_small
 from carryover.rules import DEFAULT_RULES, Rules
 from carryover.schemas import MONEY
@@ -34,7 +34,9 @@ def forecast_sequence_clashes(
     extracts = Extracts.find(tables["file_lines"])
 
     def sources(feed: Feed) -> DataFrame:
-        routes = owner_routes(tables, feed).groupBy(feed.owner_key, "obj_id0").count()
+        # Counted before the join, so that nothing keeps Spark from splitting a hot group in it.
+        owners = feed_owners(tables, feed).groupBy(feed.owner_key, "obj_id0").count()
+        routes = owners.join(group_ids(tables), "obj_id0")
         figures = ("1 AS sources", "n * count AS incoming", "0 AS existing")
         return (
             extracts.records(feed, rules)

@@ -46,6 +46,7 @@ def test_continued_numbers_clash_with_nothing(spark, awkward_dir, store_dir):
     after = Warehouse(spark, awkward_dir, store_dir)["sub_balances"].select(*SUB_BALANCES.key)
     assert bag(after) == bag(before) + bag(added)
     assert set(bag(added).values()) == {1} and not bag(added) & bag(before)
+    assert append_with_continued_numbers(spark, awkward_dir, store_dir).isEmpty()
 
 
 def test_profiles_are_inserted_and_assigned_as_worked_by_hand(spark, tmp_path, store_dir):
