@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from carryover.functions.fields import line_content
 from carryover.model import BALANCE, RAW_EXTRACT, VALID_EXTRACT, Feed
+from carryover.operators.bloom import narrow_to_keys
 from carryover.operators.extracts import Extracts
 from carryover.operators.frames import for_both_feeds, in_shards, of_feed, stack
+from carryover.runtime.scratch import materialize
 from carryover.sources.warehouse import Warehouse
 
 _WEEK = 7
@@ -123,9 +125,10 @@ def extract_delta(spark: SparkSession, data_dir: str, store_dir: str | None = No
     Both sides are stacked and aggregated, so that nulls compare equal and no join can be skewed.
     """
     tables = Warehouse(spark, data_dir, store_dir)
-    extracted = Extracts.find(tables["file_lines"]).records(BALANCE)
+    extracted = materialize(Extracts.find(tables["file_lines"]).records(BALANCE).select(*_VERSION))
+    staged = narrow_to_keys(tables[BALANCE.table], extracted, ["acctbalanceid"], extracted.count())
     both = extracted.selectExpr(*_VERSION, "NULL AS staged_at", "1 AS n").union(
-        tables[BALANCE.table].selectExpr(*_VERSION, "staged_at", "0 AS n")
+        staged.selectExpr(*_VERSION, "staged_at", "0 AS n")
     )
     return (
         both.where("acctbalanceid IS NOT NULL")
