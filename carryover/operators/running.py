@@ -43,26 +43,42 @@ def with_running(
     hot = hot or find_hot_keys(rows, per)
 
     def in_one_task(groups: DataFrame) -> DataFrame:
-        so_far = _so_far(per, order, before)
-        return groups.withColumn(name, aggregate("_value").over(so_far))
+        running = aggregate("_value").over(_so_far(per, order, before))
+        return groups.withColumn("_value", value).withColumn(name, running).drop("_value")
 
     def in_slices(groups: DataFrame) -> DataFrame:
-        sliced = _slice(groups, [*per, *order])
-        openers = (
-            sliced.groupBy(*per, "_slice")
-            .agg(aggregate("_value").alias("_value"))
-            .withColumn("_value", aggregate("_value").over(_so_far(per, ["_slice"], True)))
-            .withColumn("_opener", F.lit(True))
-        )
-        so_far = _so_far([*per, "_slice"], [F.asc_nulls_last("_opener"), *order], before)
-        return (
-            sliced.unionByName(openers, allowMissingColumns=True)
-            .withColumn(name, aggregate("_value").over(so_far))
-            .where(F.isnull("_opener"))
-            .drop("_slice", "_opener")
+        return with_sliced_running(
+            groups, name, aggregate, value, per=per, order=order, before=before
         )
 
-    return hot.split(rows.withColumn("_value", value), in_one_task, in_slices).drop("_value")
+    return hot.split(rows, in_one_task, in_slices)
+
+
+def with_sliced_running(
+    rows: DataFrame,
+    name: str,
+    aggregate: Callable[[str], Column],
+    value: Column,
+    *,
+    per: Sequence[str] = (),
+    order: Order,
+    before: bool = False,
+) -> DataFrame:
+    """`with_running` for groups that are all large, or for a whole table without `per`."""
+    sliced = _slice(rows.withColumn("_value", value), [*per, *order])
+    openers = (
+        sliced.groupBy(*per, "_slice")
+        .agg(aggregate("_value").alias("_value"))
+        .withColumn("_value", aggregate("_value").over(_so_far(per, ["_slice"], True)))
+        .withColumn("_opener", F.lit(True))
+    )
+    so_far = _so_far([*per, "_slice"], [F.asc_nulls_last("_opener"), *order], before)
+    return (
+        sliced.unionByName(openers, allowMissingColumns=True)
+        .withColumn(name, aggregate("_value").over(so_far))
+        .where(F.isnull("_opener"))
+        .drop("_value", "_slice", "_opener")
+    )
 
 
 def _so_far(per: Sequence[str], order: Order, before: bool) -> WindowSpec:
