@@ -29,7 +29,12 @@ def spark():
 
 @pytest.fixture(scope="session")
 def sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_sample_dir():
+    return _sample("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -40,3 +45,9 @@ def awkward_dir(tmp_path_factory):
 @pytest.fixture
 def store_dir(tmp_path):
     return str(tmp_path / "store")
+
+
+def _sample(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds the sample {name}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
