@@ -79,14 +79,18 @@ class Mix:
         Only the few documents in which a source's run of blocks begins or ends are cut to the
         words taken. Documents without words are never taken.
         """
-        runs = self.excerpts.groupBy("row_key", "offset", "size", "repeat", "wrapped").agg(
-            F.min("first_word").cast("int").alias("first_word"),
-            F.sum("n_words").cast("int").alias("n_words"),
+        # Blocks taken after going around the stream's end can only hold a document's head.
+        wrapped, n_words = F.col("wrapped"), F.col("n_words")
+        runs = self.excerpts.groupBy("row_key", "offset", "size", "repeat").agg(
+            F.sum(F.when(wrapped, n_words).otherwise(0)).cast("int").alias("n_head"),
+            F.min(F.when(~wrapped, F.col("first_word"))).cast("int").alias("first_word"),
+            F.sum(n_words).cast("int").alias("n_words"),
         )
         rows = docs.select(_row_key(docs).alias("row_key"), F.struct("*").alias("row"))
         words = all_matches("row.text", f"{WORD}{SPACE}*")
-        part = F.array_join(F.slice(words, F.col("first_word") + 1, F.col("n_words")), "")
-        text = F.when(F.col("n_words") == F.col("size"), F.col("row.text")).otherwise(part)
+        rest = F.slice(words, F.zeroifnull("first_word") + 1, n_words - F.col("n_head"))
+        part = F.array_join(F.concat(F.slice(words, 1, F.col("n_head")), rest), "")
+        text = F.when(n_words == F.col("size"), F.col("row.text")).otherwise(part)
         return (
             rows.dropDuplicates(["row_key"])
             .join(runs, "row_key")
