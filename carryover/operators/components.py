@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carryover.operators.skew import spread_join
-from carryover.runtime.scratch import materialize
+from carryover.runtime.scratch import materialize, materialize_result
 
 
 def connected_components(edges: DataFrame, edges_per_task: int = 1_000_000) -> DataFrame:
@@ -22,6 +22,10 @@ def connected_components(edges: DataFrame, edges_per_task: int = 1_000_000) -> D
     node that got several roots links them for the next pass. Roots are chosen by a scrambled order,
     which shrinks even a chain of ascending ids by a constant factor per pass.
     """
+    return materialize_result(edges.sparkSession, lambda: _contract(edges, edges_per_task))
+
+
+def _contract(edges: DataFrame, edges_per_task: int) -> DataFrame:
     levels = []
     while True:
         edges = materialize(edges.select("a", "b").distinct())

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark import SparkContext
 from pyspark.sql import SparkSession
@@ -53,6 +56,16 @@ class FileSystem:
         self.make_folder(path)
         self._fs.deleteOnExit(self._path(path))
 
+    @contextmanager
+    def working_folder(self, parent: str) -> Iterator[str]:
+        """Create a folder with a new name under `parent`, and remove it when the block ends."""
+        path = f"{parent}/{uuid4().hex}"
+        self.make_folder(path)
+        try:
+            yield path
+        finally:
+            self._fs.delete(self._path(path), True)
+
     def move(self, source: str, destination: str) -> None:
         """Rename a file or folder, refusing to replace anything."""
         if self.exists(destination):

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
@@ -13,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carryover.runtime.files import FileSystem
 
+_SCOPE_DIR: ContextVar[str | None] = ContextVar("scratch scope", default=None)
+
 
 def new_scratch_dir(spark: SparkSession) -> str:
     """An unused path that all executors can reach and that lasts until the application ends."""
@@ -25,10 +28,26 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage, survives the loss of executors, and lets each later reader fetch only
     the columns it needs.
     """
-    spark = rows.sparkSession
-    path = new_scratch_dir(spark)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored(rows, _new_table_dir(rows.sparkSession))
+
+
+def materialize_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """`materialize` what `build` returns, and free the scratch tables that it made on the way."""
+    path = _new_table_dir(spark)
+    with scratch_scope(spark):
+        return _stored(build(), path)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the tables materialized in a block when it ends. Nothing may read them afterwards."""
+    parent = _application_dir(spark.sparkContext, _shared_dir(spark))
+    with FileSystem(spark, parent).working_folder(parent) as folder:
+        outer = _SCOPE_DIR.set(folder)
+        try:
+            yield
+        finally:
+            _SCOPE_DIR.reset(outer)
 
 
 @contextmanager
@@ -40,6 +59,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _new_table_dir(spark: SparkSession) -> str:
+    scope = _SCOPE_DIR.get()
+    return f"{scope}/{uuid4().hex}" if scope else new_scratch_dir(spark)
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _shared_dir(spark: SparkSession) -> str:
     context = spark.sparkContext
     named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

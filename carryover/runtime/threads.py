@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -16,8 +17,8 @@ Result = TypeVar("Result")
 def submit(
     pool: ThreadPoolExecutor, spark: SparkSession, work: Callable[..., Result], *args: object
 ) -> Future[Result]:
-    """Start work in a pool, under the calling thread's job group and other local properties."""
-    return pool.submit(inheritable_thread_target(spark)(work), *args)
+    """Start work in a pool, under the calling thread's job group and scratch scope."""
+    return pool.submit(copy_context().run, inheritable_thread_target(spark)(work), *args)
 
 
 def side_by_side(

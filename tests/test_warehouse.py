@@ -7,7 +7,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from carryover.plans.housekeeping import list_folders, release_history, restore_release
-from carryover.runtime.scratch import materialize
+from carryover.runtime.scratch import materialize, materialize_result
+from carryover.runtime.threads import side_by_side
 from carryover.sources.manifest import ConcurrentReleaseError
 from carryover.sources.warehouse import Warehouse
 from tests.support import bag, local_path, write_tables
@@ -89,3 +90,14 @@ def test_scratch_tables_lie_in_the_shared_checkpoint_folder(spark):
     (file, *_) = materialize(spark.range(3)).inputFiles()
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert local_path(file).is_relative_to(local_path(shared))
+
+
+def test_a_result_outlives_the_scratch_tables_behind_it(spark):
+    steps = {}
+
+    def build():
+        steps.update(side_by_side(spark, lambda n: materialize(spark.range(n)), [1, 2]))
+        return steps[1].union(steps[2])
+
+    assert materialize_result(spark, build).count() == 3
+    assert not any(local_path(step.inputFiles()[0]).exists() for step in steps.values())
