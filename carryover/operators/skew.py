@@ -8,6 +8,7 @@ count as hot decides only how the work is spread, never the result.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -83,12 +84,7 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     The check fetches at most `broadcast_rows` and one more. If that is all of them, they
     stand in for the frame, so it is computed once however many actions use it.
     """
-    spark = rows.sparkSession
-    most_rows = broadcast_rows(spark)
-    head = rows.limit(most_rows + 1).toArrow()
-    if head.num_rows > most_rows or head.nbytes > _BROADCAST_BYTES:
-        return rows
-    return F.broadcast(spark.createDataFrame(head, rows.schema))
+    return _as_broadcast(rows) or rows
 
 
 def spread_join(
@@ -98,18 +94,49 @@ def spread_join(
     how: str = "inner",
     hot: HotKeys | None = None,
 ) -> DataFrame:
-    """An inner, left, semi or anti join in which the hot keys of `rows` are never shuffled.
+    """An inner, left, semi or anti join in which no hot key of `rows` ends up in one task.
 
-    They stay in the tasks that read them, and their few lookup rows are broadcast. Pass `hot` if
-    the hot keys are already known for the join columns or for some of them.
+    They stay in the tasks that read them, and their few lookup rows are broadcast; if those are
+    too many, the join of the hot keys is salted instead. Pass `hot` if the hot keys are already
+    known for the join columns or for some of them.
     """
     on = list(on)
     for column in on:
         if rows.schema[column].dataType != lookup.schema[column].dataType:
             raise TypeError(f"{column} must have one type on both sides, to hash alike")
     hot = hot or find_hot_keys(rows, on)
-    return hot.split(
-        rows,
-        lambda ordinary: ordinary.join(lookup, on, how),
-        lambda crowded: crowded.join(broadcast_if_small(lookup.where(hot.matches)), on, how),
-    )
+
+    def join_hot(crowded: DataFrame) -> DataFrame:
+        partners = lookup.where(hot.matches)
+        if how in ("semi", "anti"):
+            partners = partners.select(*on).distinct()
+        if (few := _as_broadcast(partners)) is not None:
+            return crowded.join(few, on, how)
+        return _salted_join(crowded, partners, on, how)
+
+    return hot.split(rows, lambda ordinary: ordinary.join(lookup, on, how), join_hot)
+
+
+def _as_broadcast(rows: DataFrame) -> DataFrame | None:
+    spark = rows.sparkSession
+    most_rows = broadcast_rows(spark)
+    head = rows.limit(most_rows + 1).toArrow()
+    if head.num_rows > most_rows or head.nbytes > _BROADCAST_BYTES:
+        return None
+    return F.broadcast(spark.createDataFrame(head, rows.schema))
+
+
+def _salted_join(rows: DataFrame, lookup: DataFrame, on: list[str], how: str) -> DataFrame:
+    """Join on a grid in which each side is dealt along one axis and repeated along the other.
+
+    Only an inner join may deal out the lookup, as the others must see all of a row's partners at
+    once. A row is dealt by the partition that it comes from, which spreads even identical rows.
+    """
+    side = math.isqrt(int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))) + 1
+    dealt, repeated = F.spark_partition_id() % side, F.explode(F.lit(list(range(side))))
+    rows, lookup = rows.withColumn("_row", dealt), lookup.withColumn("_row", repeated)
+    salts = ["_row"]
+    if how == "inner":
+        rows, lookup = rows.withColumn("_column", repeated), lookup.withColumn("_column", dealt)
+        salts.append("_column")
+    return rows.join(lookup, [*on, *salts], how).drop(*salts)

@@ -63,6 +63,16 @@ def test_spread_join_keeps_a_hot_key_out_of_one_task(spark, rows):
     assert largest_task(joined) < N_ROWS / 10
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_lookup_too_large_to_broadcast_is_salted(spark, rows, how):
+    lookup = spark.range(0, 12, 1, 4).selectExpr("if(id < 8, 7, id) AS key", "id AS found")
+    with overridden(spark, {BROADCAST_ROWS: 3, "spark.sql.shuffle.partitions": 100}):
+        joined = spread_join(rows, lookup, ["key"], how)
+        assert "Broadcast" not in plan_of(joined)
+        assert bag(joined) == bag(rows.join(lookup, "key", how))
+        assert largest_task(joined) < joined.count() / 4
+
+
 def test_spread_join_refuses_keys_that_would_hash_differently(spark, rows):
     with pytest.raises(TypeError):
         spread_join(rows, spark.range(9).selectExpr("int(id) AS key"), ["key"])
