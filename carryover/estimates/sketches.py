@@ -8,11 +8,8 @@ from pyspark.sql import functions as F
 from carryover.model import SUB_BALANCES, Feed
 from carryover.operators.bloom import blocks_for, build_filter, probe_filter
 from carryover.operators.frames import for_both_feeds
+from carryover.operators.quantiles import approx_percentiles
 from carryover.operators.records import chunk_records
-from carryover.operators.running import with_running
-from carryover.operators.skew import broadcast_if_small
-from carryover.runtime.scratch import materialize
-from carryover.schemas import MONEY
 from carryover.sources.warehouse import Warehouse
 
 OWNER_SKETCHES = "summaries/owners"
@@ -22,14 +19,12 @@ PERCENTS = (1, 25, 50, 75, 99)
 
 # 2^14 registers: at most 16 KiB per sketch, and a standard error of 0.8%.
 _HLL_BITS = 14
-# A quantile's rank is off by at most one part in this many.
-_QUANTILE_ACCURACY = 4_000
-# Below this size a double holds all eight places of an amount.
-_EXACT_AS_DOUBLE = 10**7
 # A key is heavy from this share of its feed. Reporting from three quarters of it leaves room for
 # the sketch's error, which is under 0.04% of the feed with this many counters.
 _HEAVY_SHARE = 0.005
 _TRACKED_KEYS = 10_000
+# The sketches of this many input splits are merged in one task.
+_SPLITS_PER_MERGE = 1_000
 
 
 def approx_distinct_owners(
@@ -66,28 +61,11 @@ def approx_balance_quantiles(
 ) -> DataFrame:
     """Estimate five percentiles of each resource's sub-balance amounts, to 0.1% in rank.
 
-    Spark's sketch works on doubles. The rare resource with a percentile too large for a double to
-    hold exactly is ranked exactly instead.
+    Each is an amount that really occurs, with all its decimal places.
     """
     subs = Warehouse(spark, data_dir, store_dir)[SUB_BALANCES.table]
     values = subs.selectExpr("rec_id2 AS resource_id", "current_bal AS amount").dropna()
-    fractions = [percent / 100 for percent in PERCENTS]
-    cuts = F.percentile_approx(F.expr("double(amount)"), fractions, _QUANTILE_ACCURACY)
-    sketched = materialize(
-        values.groupBy("resource_id").agg(F.count("*").alias("n_values"), cuts.alias("cuts"))
-    )
-    is_exact = F.forall("cuts", lambda cut: F.abs(cut) < _EXACT_AS_DOUBLE)
-    by_percent = F.explode(F.map_from_arrays(F.lit(list(PERCENTS)), "cuts")).alias("pct", "amount")
-    estimates = (
-        sketched.where(is_exact)
-        .select("resource_id", "n_values", by_percent)
-        .select("resource_id", "pct", "n_values", F.col("amount").cast(MONEY))
-    )
-    too_large = sketched.where(~is_exact).select("resource_id", "n_values")
-    if too_large.isEmpty():
-        return estimates
-    their_values = values.join(broadcast_if_small(too_large), "resource_id")
-    return estimates.union(_exact_percentiles(their_values))
+    return approx_percentiles(values, "resource_id", "amount", PERCENTS)
 
 
 def heavy_feed_owners(
@@ -95,18 +73,25 @@ def heavy_feed_owners(
 ) -> DataFrame:
     """Find the accounts and subscribers with about 0.5% or more of their feed's records.
 
-    A frequent-items sketch does it in one scan, without shuffling the keys.
+    A frequent-items sketch does it in one scan, without shuffling the keys. The sketches of the
+    input splits are merged in two levels.
     """
     tables = Warehouse(spark, data_dir, store_dir)
     reported_share = 0.75 * _HEAVY_SHARE
     most_keys = int(2 / _HEAVY_SHARE)
 
     def heavy(feed: Feed) -> DataFrame:
-        leaders = f"approx_top_k({feed.owner_key}, {most_keys}, {_TRACKED_KEYS}) AS leaders"
+        sketch = f"approx_top_k_accumulate({feed.owner_key}, {_TRACKED_KEYS}) AS sketch"
+        merged = f"approx_top_k_combine(sketch, {_TRACKED_KEYS})"
         return (
             tables[feed.table]
             .where(F.isnotnull(feed.owner_key))
-            .selectExpr("count(*) AS n", leaders)
+            .withColumn("batch", F.expr(f"spark_partition_id() div {_SPLITS_PER_MERGE}"))
+            .groupBy("batch")
+            .agg(F.count("*").alias("n"), F.expr(sketch))
+            .groupBy(F.lit(feed.name))
+            .agg(F.sum("n").alias("n"), F.expr(f"{merged} AS sketch"))
+            .selectExpr("n", f"approx_top_k_estimate(sketch, {most_keys}) AS leaders")
             .selectExpr("n", "inline(leaders) AS (legacy_key, approx_records)")
             .where(f"approx_records >= n * {reported_share}")
             .drop("n")
@@ -134,13 +119,3 @@ def screen_loaded_keys(
     incoming = chunk_records(warehouse["file_lines"], SUB_BALANCES).select(*key).distinct()
     blocks = warehouse[LOADED_KEY_FILTER]
     return probe_filter(incoming, key, blocks, warehouse.marks[LOADED_KEY_FILTER], "maybe_loaded")
-
-
-def _exact_percentiles(values: DataFrame) -> DataFrame:
-    counted = values.groupBy("resource_id", "n_values", "amount").agg(F.count("*").alias("n"))
-    return (
-        with_running(counted, "up_to", F.sum, F.col("n"), per=["resource_id"], order=["amount"])
-        .withColumn("pct", F.explode(F.lit(list(PERCENTS))))
-        .where("100 * (up_to - n) < pct * n_values AND pct * n_values <= 100 * up_to")
-        .select("resource_id", "pct", "n_values", "amount")
-    )
