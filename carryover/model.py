@@ -13,6 +13,8 @@ class Tables(Protocol):
 
     def __getitem__(self, name: str) -> DataFrame: ...
 
+    def __contains__(self, name: str) -> bool: ...
+
 
 @dataclass(frozen=True)
 class FieldType:

@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carryover.model import ARRIVAL, TARGETS, Tables, Target
+from carryover.model import ARRIVAL, FEEDS, TARGETS, Feed, Tables, Target
 from carryover.operators.bloom import narrow_to_keys
-from carryover.operators.frames import least_per_key
+from carryover.operators.frames import least_per_key, stack
 from carryover.operators.records import is_accepted, parse_chunks, without_accepted_text
 from carryover.operators.running import with_row_number
 from carryover.operators.skew import find_hot_keys, spread_join
@@ -20,6 +20,22 @@ ALREADY_LOADED = "already_loaded"
 REPEATED_KEY = "repeated_key"
 
 
+def folded_keys_table(target: Target) -> str:
+    """The table that remembers the keys that rows had before the fold moved or deleted them."""
+    return f"folded_keys/{target.table}"
+
+
+def pending_table(feed: Feed, target: Target) -> str:
+    """The table of a feed's accepted rows that wait for the end of a shard-by-shard load."""
+    return f"pending/{feed.name}/{target.table}"
+
+
+def taken_keys(tables: Tables, target: Target) -> DataFrame:
+    """Every key that a billing table holds, held before a fold, or has promised to a load."""
+    names = (target.table, folded_keys_table(target), *(pending_table(f, target) for f in FEEDS))
+    return stack(tables[name].select(*target.key) for name in names if name in tables)
+
+
 def admit(
     incoming: DataFrame,
     table: DataFrame,
@@ -57,7 +73,7 @@ def vet_chunks(
 
     def vet(target: Target) -> DataFrame:
         with cached(parse_chunks(lines, target)) as parsed:
-            vetted = admit(parsed, tables[target.table], target, apart=apart)
+            vetted = admit(parsed, taken_keys(tables, target), target, apart=apart)
             return materialize(without_accepted_text(vetted))
 
     return side_by_side(lines.sparkSession, vet, targets)

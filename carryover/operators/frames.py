@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carryover.model import FEEDS, Feed, Target
+from carryover.schemas import OTHER_COLUMNS
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -16,6 +17,16 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def extended(table: DataFrame, new_rows: DataFrame) -> DataFrame:
+    """A table and further rows, which are null in the columns that they lack."""
+    return table.unionByName(new_rows, allowMissingColumns=True)
+
+
+def select_with_others(rows: DataFrame, *columns: Column | str) -> DataFrame:
+    """`select`, keeping a table's undeclared columns if the rows carry any."""
+    return rows.select(*columns, *(name for name in rows.columns if name == OTHER_COLUMNS))
+
+
 def for_both_feeds(build: Callable[[Feed], DataFrame]) -> DataFrame:
     """Stack one frame per feed, behind a first column `feed` that tells them apart."""
     return stack(build(feed).select(F.lit(feed.name).alias("feed"), "*") for feed in FEEDS)

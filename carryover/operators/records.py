@@ -15,6 +15,8 @@ from carryover.model import ARRIVAL, INTEGER, MASK, TIME, Layout, Target
 from carryover.operators.frames import computed_once, of_targets
 
 BLANK = "blank"
+# The number of the blank stand-in line by which a file without lines stays visible.
+NO_LINE = 0
 
 
 def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
@@ -47,6 +49,24 @@ def chunk_records(lines: DataFrame, target: Target) -> DataFrame:
     return parse_chunks(lines, target).where(is_accepted()).select(*target.fields, *ARRIVAL)
 
 
+def mend_chunks(lines: DataFrame, target: Target) -> DataFrame:
+    """One billing table's chunk lines, with the usual slips of spreadsheet exports undone.
+
+    A malformed line loses its double quotes and commas, and then a final pipe if it has exactly
+    one field too many. Other lines stay as they are.
+    """
+    bare = F.translate(line_content("line_text"), '",', "")
+    with_surplus_pipe = rf"\A((?:[^|]*\|){{{len(target.fields) - 1}}}[^|]*)\|\z"
+    mended = F.when(is_rejected(), F.regexp_replace(bare, with_surplus_pipe, "$1"))
+    parsed = parse_chunks(lines, target)
+    return parsed.withColumn("line_text", F.coalesce(mended, "line_text")).select(*lines.columns)
+
+
+def is_real_line() -> Column:
+    """Whether a row is more than the stand-in for an empty file."""
+    return ~F.col("line_no").eqNullSafe(NO_LINE)
+
+
 def is_accepted() -> Column:
     """Whether nothing speaks against a line."""
     return F.expr("reason IS NULL")

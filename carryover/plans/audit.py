@@ -10,9 +10,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carryover.model import BALANCE, FEEDS, Feed
+from carryover.model import BALANCE, FEEDS, TARGETS, Feed
 from carryover.operators.frames import of_feed, stack
-from carryover.operators.records import is_accepted, is_blank, is_rejected
+from carryover.operators.records import is_accepted, is_blank, is_real_line, is_rejected
 from carryover.rules import Rules
 from carryover.sources.warehouse import Release, Warehouse
 
@@ -44,6 +44,14 @@ def quarantine(release: Release, feed: Feed, vetted: DataFrame) -> None:
     release.append(quarantine_table(feed), rejects.withColumn("release", F.lit(release.number)))
 
 
+def quarantine_once(release: Release, feed: Feed, vetted: DataFrame) -> None:
+    """`quarantine`, leaving out the lines that an earlier run has put there."""
+    rejects = vetted.where(is_rejected())
+    if quarantine_table(feed) in release:
+        rejects = rejects.join(release[quarantine_table(feed)], list(REJECT_COLUMNS), "anti")
+    quarantine(release, feed, rejects)
+
+
 def latest_rejects(warehouse: Warehouse) -> DataFrame:
     """The lines of both feeds that the latest release rejected."""
     rejects = (warehouse.read_added(quarantine_table(feed)) for feed in FEEDS)
@@ -69,18 +77,23 @@ class Audit:
         self._vetted.clear()
 
     def report(self) -> DataFrame:
-        """Per file: its records, how many are loaded, failed and skipped, and `over_budget`."""
+        """Per file: its records, how many are loaded, failed and skipped, and `over_budget`.
+
+        Only loading has a budget; staging takes any number of malformed lines.
+        """
         budgets = f"{self._rules.balance_reject_budget}, {self._rules.accumulator_reject_budget}"
+        is_load = F.col("kind").isin(*(target.kind for target in TARGETS))
+        is_over = is_load & F.expr(f"failed > if(feed = '{BALANCE.name}', {budgets})")
         return (
             stack(self._vetted)
             .groupBy(*FILE_COLUMNS)
             .agg(
-                F.count("*").alias("records"),
+                F.count_if(is_real_line()).alias("records"),
                 F.count_if(is_accepted()).alias("loaded"),
                 F.count_if(is_rejected()).alias("failed"),
-                F.count_if(is_blank()).alias("skipped"),
+                F.count_if(is_blank() & is_real_line()).alias("skipped"),
             )
-            .selectExpr("*", f"failed > if(feed = '{BALANCE.name}', {budgets}) AS over_budget")
+            .withColumn("over_budget", is_over)
         )
 
     def enforce_budget(self) -> None:

@@ -9,7 +9,7 @@ from carryover.model import ACCUMULATOR, ARRIVAL, BALANCE, SUB_BALANCES, Feed
 from carryover.operators.admission import without_taken_keys
 from carryover.operators.bloom import narrow_to_keys
 from carryover.operators.corrections import update
-from carryover.operators.frames import greatest_per_key, least_per_key, of_targets
+from carryover.operators.frames import extended, greatest_per_key, least_per_key, of_targets
 from carryover.operators.records import chunk_records, parse_chunks
 from carryover.operators.running import with_row_number
 from carryover.operators.skew import find_hot_keys, spread_join
@@ -33,7 +33,7 @@ def upsert_sub_balances(
     with each row's `outcome`: `inserted`, `updated` or `unchanged`.
     """
     warehouse = Warehouse(spark, data_dir, store_dir)
-    table = warehouse[SUB_BALANCES.table]
+    table = warehouse.read_whole(SUB_BALANCES.table)
     with warehouse.release("upsert_sub_balances") as release:
         records = _sound_records(release, feed, open_chunks(warehouse, feed))
         latest = materialize(greatest_per_key(records, _KEY, [*ARRIVAL, *_VALUES]).drop(*ARRIVAL))
@@ -48,7 +48,7 @@ def upsert_sub_balances(
         inserted = without_taken_keys(latest, table, SUB_BALANCES).selectExpr(
             *SUB_BALANCES.fields, "0L AS subtype", "'inserted' AS outcome"
         )
-        release.replace(SUB_BALANCES.table, inserted.unionByName(existing.drop("offered")))
+        release.replace(SUB_BALANCES.table, extended(existing.drop("offered"), inserted))
     return warehouse.read(SUB_BALANCES.table, "outcome string")
 
 

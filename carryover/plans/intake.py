@@ -14,7 +14,8 @@ from carryover.operators.frames import of_feed, stack
 from carryover.operators.records import is_accepted, is_blank, is_rejected, parse_lines
 from carryover.plans.audit import FILE_COLUMNS, latest_rejects, quarantine
 from carryover.rules import DEFAULT_RULES, Rules
-from carryover.sources.landing import find_landed_files, read_lines
+from carryover.schemas import INPUT_SCHEMAS
+from carryover.sources.landing import empty_files, find_landed_files, read_lines
 from carryover.sources.warehouse import Warehouse
 
 
@@ -56,9 +57,13 @@ def ingest_landing_files(
 
     All jobs on the same store then work on this delivery, from one columnar copy of it.
     """
-    lines = read_lines(spark, find_landed_files(spark, landing_dir, rules))
+    found = find_landed_files(spark, landing_dir, rules)
+    empty = spark.createDataFrame(empty_files(found), INPUT_SCHEMAS["chunk_listing"])
     warehouse = Warehouse(spark, data_dir, store_dir)
-    return warehouse.rewrite("file_lines", lines, "ingest_landing_files")
+    with warehouse.release("ingest_landing_files") as release:
+        release.replace("file_lines", read_lines(spark, found))
+        release.replace("chunk_listing", empty)
+    return warehouse["file_lines"]
 
 
 def extract_intake_report(

@@ -1,7 +1,8 @@
-"""The durable record of loaded files, which makes a resubmitted file harmless.
+"""The durable record of what has been loaded, which makes a resubmitted file harmless.
 
-Keys can't do that alone: the fold moves loaded keys, so their lines would look new again. A file is
-known by its content, whatever it is called, and is entered in the same release as its rows.
+A file is known by its content, whatever it is called, and is entered in the same release as its
+rows. An edited file is new, so its lines are checked by key; as the fold moves keys, the ones that
+it moved are recorded too.
 """
 
 from __future__ import annotations
@@ -11,8 +12,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carryover.model import Target
+from carryover.operators.admission import folded_keys_table
+from carryover.operators.records import is_real_line
 from carryover.operators.skew import broadcast_if_small
 from carryover.plans.audit import FILE_COLUMNS
+from carryover.rules import Rules
 from carryover.runtime.scratch import materialize
 from carryover.sources.warehouse import Release, Warehouse
 
@@ -60,8 +65,15 @@ def enter_files(release: Release, lines: DataFrame, *, by_shard: bool = False) -
     release.append(LOADED_FILES, entries, by_shard=by_shard)
 
 
+def enter_folded_keys(release: Release, rows: DataFrame, target: Target, rules: Rules) -> None:
+    """Record the keys of those rows that are about to be folded, so that they stay taken."""
+    keys = rows.where(F.col(target.resource) == rules.retired_resource).select(*target.key)
+    release.append(folded_keys_table(target), keys.dropna().hint("rebalance"))
+
+
 def _describe_files(lines: DataFrame) -> DataFrame:
+    line_hash = F.when(is_real_line(), F.xxhash64("line_no", "line_text")).otherwise(0)
     return lines.groupBy(*FILE_COLUMNS).agg(
-        F.count("*").alias("records"),
-        F.bit_xor(F.xxhash64("line_no", "line_text")).alias("fingerprint"),
+        F.count_if(is_real_line()).alias("records"),
+        F.bit_xor(line_hash).alias("fingerprint"),
     )

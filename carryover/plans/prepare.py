@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carryover.functions.amounts import total
 from carryover.model import ACCUMULATOR, BALANCE, FEEDS, HEADERS, SUB_BALANCES, Feed
 from carryover.operators.conversion import (
     convert,
@@ -18,16 +19,21 @@ from carryover.operators.conversion import (
 from carryover.operators.extracts import scale_amounts
 from carryover.operators.frames import for_both_feeds, in_shards
 from carryover.operators.records import is_accepted, parse_lines
-from carryover.plans.audit import quarantine
+from carryover.plans.audit import quarantine_once
 from carryover.plans.intake import open_extracts
 from carryover.plans.staging import stage, staging_table
 from carryover.rules import DEFAULT_RULES, Rules
-from carryover.runtime.scratch import materialize
+from carryover.runtime.scratch import materialize, scratch_scope
 from carryover.runtime.threads import side_by_side
-from carryover.sources.chunks import chunk_format, with_line_text, write_chunks
-from carryover.sources.warehouse import Release, Warehouse
+from carryover.sources.chunks import export_chunks, find_chunks, hand_off_chunks, hand_off_dir
+from carryover.sources.landing import read_unnumbered_lines
+from carryover.sources.warehouse import Warehouse
 
 SUB_BALANCE_EXPORT = "export/sub_balances"
+ENRICHED = "enriched_balance"
+
+# Files that are handed off may have empty key fields, as the tables may.
+_AS_WRITTEN = replace(SUB_BALANCES.layout, key=())
 
 
 def prepared_table(feed: Feed) -> str:
@@ -47,7 +53,8 @@ def prepare_balances(
     """Turn the balance extracts into load files, and return the prepared sub-balances.
 
     Each shard's valid copy is preferred to its raw extract. Malformed lines go to the quarantine;
-    the staged rows and the chunks of the shards are replaced, and other shards keep theirs.
+    the staged rows and the chunks of the shards are replaced, and other shards keep theirs. The
+    chunks lie in the store's folder `out/balance`.
     """
     return _prepare(Warehouse(spark, data_dir, store_dir), BALANCE, shards, landing_dir, rules)
 
@@ -79,14 +86,47 @@ def prepare_headers(
     warehouse = Warehouse(spark, data_dir, store_dir)
     extracts = open_extracts(warehouse)
 
-    def derive(feed: Feed) -> DataFrame:
-        return materialize(headers_needed(extracts.records(feed, rules), warehouse, feed))
+    def hand_off(feed: Feed) -> DataFrame:
+        headers = materialize(headers_needed(extracts.records(feed, rules), warehouse, feed))
+        folder = hand_off_dir(warehouse.store_dir, feed.name)
+        hand_off_chunks({HEADERS: headers}, feed, folder, None, rules)
+        return headers
+
+    return for_both_feeds(side_by_side(spark, hand_off, FEEDS).get)
+
+
+def hand_off_load_files(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    balance_dir: str | None = None,
+    accumulator_dir: str | None = None,
+    shards: Sequence[int] | None = None,
+    landing_dir: str | None = None,
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """Prepare both feeds into the folders in which an outside loader searches for its files.
 
-    headers = side_by_side(spark, derive, FEEDS)
-    with warehouse.release("prepare_headers") as release:
-        for feed in FEEDS:
-            write_chunks(release, headers[feed], feed, HEADERS, shards=None, rules=rules)
-    return for_both_feeds(headers.get)
+    They default to the store's `out/<feed>`. A rerun replaces its shards' files and no others.
+    Returns the lines and the total of every chunk that the folders then hold, read from the files.
+    """
+    warehouse = Warehouse(spark, data_dir, store_dir)
+    folders = {
+        feed: folder or hand_off_dir(warehouse.store_dir, feed.name)
+        for feed, folder in ((BALANCE, balance_dir), (ACCUMULATOR, accumulator_dir))
+    }
+    if len({folder.rstrip("/") for folder in folders.values()}) < len(folders):
+        raise ValueError("the feeds' files have the same names, so each needs a folder of its own")
+    _prepare_into(warehouse, folders, shards, landing_dir, rules)
+
+    found = [one for feed in FEEDS for one in find_chunks(spark, folders[feed], feed, None, rules)]
+    file_name = F.substring_index("file_path", "/", -1).alias("file_name")
+    return (
+        parse_lines(read_unnumbered_lines(spark, found), _AS_WRITTEN)
+        .groupBy("feed", file_name, "kind", "shard")
+        .agg(F.count("*").alias("n_lines"), total("current_bal").alias("total_bal"))
+    )
 
 
 def prepare_from_enriched(
@@ -98,14 +138,16 @@ def prepare_from_enriched(
 ) -> DataFrame:
     """Prepare `balance_feed` by merged resource id, so that unmapped balances stay visible.
 
-    Unlike `prepare_balances` it neither checks the catalog nor rounds. It writes the same chunks.
+    Unlike `prepare_balances` it neither checks the catalog nor rounds. Its chunks lie apart, in
+    `out/enriched_balance`, so that no load takes them for the real ones.
     """
     warehouse = Warehouse(spark, data_dir, store_dir)
     staged = scale_amounts(warehouse[BALANCE.table], rules.scaled_types)
-    with warehouse.release("prepare_from_enriched") as release:
-        sub_balances = convert_by_merged_resource(staged, warehouse)
-        _write_prepared(release, sub_balances, BALANCE, shards=None, rules=rules)
-    return warehouse[prepared_table(BALANCE)]
+    with scratch_scope(spark):
+        converted = convert_by_merged_resource(staged, warehouse)
+        stored = warehouse.rewrite(f"prepared/{ENRICHED}", converted, "prepare_from_enriched")
+        _hand_off(stored, BALANCE, hand_off_dir(warehouse.store_dir, ENRICHED), None, rules)
+    return stored
 
 
 def export_sub_balance_chunks(
@@ -117,14 +159,13 @@ def export_sub_balance_chunks(
 ) -> DataFrame:
     """Unload `sub_balances` as chunks for a bulk loader, and return what the files read back as.
 
-    The files go to a new folder that replaces any earlier export. A line that doesn't read back
-    is an error; empty key fields are not, as the table may hold them.
+    The files take the place of any earlier export in the store's `export/sub_balances`. A line that
+    doesn't read back is an error; empty key fields are not, as the table may hold them.
     """
     warehouse = Warehouse(spark, data_dir, store_dir)
-    with warehouse.release("export_sub_balance_chunks") as release:
-        lines = with_line_text(warehouse[SUB_BALANCES.table], SUB_BALANCES)
-        release.replace(SUB_BALANCE_EXPORT, lines, form=chunk_format(rules))
-    parsed = parse_lines(warehouse[SUB_BALANCE_EXPORT], replace(SUB_BALANCES.layout, key=()))
+    folder = f"{warehouse.store_dir}/{SUB_BALANCE_EXPORT}"
+    paths = export_chunks(warehouse[SUB_BALANCES.table], SUB_BALANCES, folder, rules)
+    parsed = parse_lines(spark.read.load(paths, "text", "line_text string"), _AS_WRITTEN)
     complaint = F.concat(F.lit("an exported line doesn't read back: "), "line_text")
     checked = parsed.where(F.assert_true(is_accepted(), complaint).isNull())
     return checked.select(*SUB_BALANCES.fields)
@@ -137,24 +178,38 @@ def _prepare(
     landing_dir: str | None,
     rules: Rules,
 ) -> DataFrame:
-    extracts = open_extracts(warehouse, [feed], shards, landing_dir, rules)
-    with warehouse.release(f"prepare {feed.name} chunks") as release:
-        quarantine(release, feed, stage(release, extracts, feed, rules))
-        staged = in_shards(release[staging_table(feed)], shards)
-        _write_prepared(release, convert(staged, warehouse, feed), feed, shards, rules)
+    folder = hand_off_dir(warehouse.store_dir, feed.name)
+    _prepare_into(warehouse, {feed: folder}, shards, landing_dir, rules)
     return in_shards(warehouse[prepared_table(feed)], shards)
 
 
-def _write_prepared(
-    release: Release,
-    sub_balances: DataFrame,
-    feed: Feed,
+def _prepare_into(
+    warehouse: Warehouse,
+    folders: Mapping[Feed, str],
     shards: Sequence[int] | None,
+    landing_dir: str | None,
     rules: Rules,
 ) -> None:
-    """Run the conversion once, then derive both kinds of chunk from its stored result."""
-    table = prepared_table(feed)
-    release.replace_shards(table, sub_balances, shards)
-    stored = in_shards(release[table], shards)
-    write_chunks(release, stored, feed, SUB_BALANCES, shards, rules)
-    write_chunks(release, headers_of(stored), feed, HEADERS, shards, rules)
+    """Stage and convert the feeds in one release, and hand the stored result off as chunks."""
+    spark, feeds = warehouse.spark, list(folders)
+    with scratch_scope(spark):
+        extracts = open_extracts(warehouse, feeds, shards, landing_dir, rules)
+        with warehouse.release(f"prepare {' and '.join(f.name for f in feeds)} chunks") as release:
+            for feed in feeds:
+                quarantine_once(release, feed, stage(release, extracts, feed, rules))
+                staged = in_shards(release[staging_table(feed)], shards)
+                release.replace_shards(
+                    prepared_table(feed), convert(staged, warehouse, feed), shards
+                )
+
+        def hand_off(feed: Feed) -> None:
+            prepared = in_shards(warehouse[prepared_table(feed)], shards)
+            _hand_off(prepared, feed, folders[feed], shards, rules)
+
+        side_by_side(spark, hand_off, feeds)
+
+
+def _hand_off(
+    subs: DataFrame, feed: Feed, folder: str, shards: Sequence[int] | None, rules: Rules
+) -> None:
+    hand_off_chunks({HEADERS: headers_of(subs), SUB_BALANCES: subs}, feed, folder, shards, rules)

@@ -10,6 +10,8 @@ from carryover.operators.skew import broadcast_if_small
 from carryover.rules import DEFAULT_RULES, Rules
 from carryover.sources.warehouse import Warehouse
 
+_REPOINTED = (*HEADERS.key, "old_profile", "credit_profile")
+
 
 def insert_missing_profiles(
     spark: SparkSession,
@@ -24,8 +26,9 @@ def insert_missing_profiles(
     and so are added on every run; `consolidate_credit_profiles` removes the copies.
     """
     warehouse = Warehouse(spark, data_dir, store_dir)
-    extended = with_missing_profiles(warehouse, rules)
-    return warehouse.rewrite("credit_profiles", extended, "insert_missing_profiles")
+    with warehouse.release("insert_missing_profiles") as release:
+        release.replace("credit_profiles", with_missing_profiles(release, rules))
+    return warehouse.read("credit_profiles", "is_new boolean")
 
 
 def repair_credit_profiles(
@@ -40,8 +43,10 @@ def repair_credit_profiles(
     Returns every header with its `old_profile` and `changed_by`, the last rule that changed it.
     """
     warehouse = Warehouse(spark, data_dir, store_dir)
-    repaired = assign_profiles(warehouse, rules)
-    return warehouse.rewrite(HEADERS.table, repaired, "repair_credit_profiles")
+    with warehouse.release("repair_credit_profiles") as release:
+        release.replace(HEADERS.table, assign_profiles(release, rules))
+    stored = warehouse.read(HEADERS.table, "old_profile bigint, changed_by string")
+    return stored.select(*_REPOINTED, "changed_by")
 
 
 def consolidate_credit_profiles(
@@ -52,16 +57,15 @@ def consolidate_credit_profiles(
     Returns every header with its `old_profile`.
     """
     warehouse = Warehouse(spark, data_dir, store_dir)
-    profiles = with_survivors(warehouse["credit_profiles"])
+    profiles = with_survivors(warehouse.read_whole("credit_profiles"))
     with warehouse.release("consolidate_credit_profiles") as release:
         release.replace("credit_profiles", profiles.where("rec_id = survivor").drop("survivor"))
         moves = broadcast_if_small(profiles.selectExpr("rec_id AS old_profile", "survivor"))
         repointed = (
-            warehouse[HEADERS.table]
+            release[HEADERS.table]
             .withColumnRenamed("credit_profile", "old_profile")
             .join(moves, "old_profile", "left")
             .selectExpr("*", "coalesce(survivor, old_profile) AS credit_profile")
-            .select(*HEADERS.key, "old_profile", "credit_profile")
         )
         release.replace(HEADERS.table, repointed)
-    return warehouse.read(HEADERS.table, "old_profile bigint").select(*repointed.columns)
+    return warehouse.read(HEADERS.table, "old_profile bigint").select(*_REPOINTED)

@@ -9,16 +9,19 @@ from pyspark.sql import functions as F
 
 from carryover.functions.amounts import total
 from carryover.model import ACCUMULATOR, BALANCE, HEADERS, SUB_BALANCES, TARGETS, Feed, Target
-from carryover.operators.admission import accepted_rows, vet_chunks
-from carryover.operators.frames import in_shards, of_targets
+from carryover.operators.admission import accepted_rows, pending_table, vet_chunks
+from carryover.operators.frames import in_shards, of_targets, stack
+from carryover.operators.records import mend_chunks
 from carryover.operators.skew import spread_join
 from carryover.plans.audit import audited_release
 from carryover.plans.ledger import LOADED_FILES, Delivery, enter_files
-from carryover.plans.load import correct_after_load, load_balances, open_chunks
+from carryover.plans.load import add_and_correct, load_balances, load_feed, open_chunks
 from carryover.rules import DEFAULT_RULES, Rules
 from carryover.runtime.scratch import new_scratch_dir
 from carryover.sources.warehouse import Warehouse
 
+MENDED_CHUNKS = "mended/balance"
+
 # The mark that tells that a store has had a revertible load.
 _REVERTIBLE_LOAD = "revertible_load"
 # A shard with others loaded both before and after it.
@@ -40,12 +43,13 @@ def load_shard_by_shard(
 ) -> DataFrame:
     """Load a feed's shards in ascending order, headers first, publishing after every shard.
 
-    A shard's rows, rejects, log entries and ledger entries appear together. So however a run ends,
-    the next one finds the finished shards in the ledger and loads just the rest. The corrections
-    rewrite whole tables and therefore run once, after the last shard. Returns the sub-balances.
+    A shard's accepted rows, rejects, log entries and ledger entries appear together. So however a
+    run ends, the next one finds the finished shards in the ledger and loads just the rest. The rows
+    wait, with their keys reserved, until the last shard is in; billing then gets them all at once
+    and corrected. Returns the sub-balances.
     """
     warehouse = Warehouse(spark, data_dir, store_dir)
-    corrections_due = f"corrections_due/{feed.name}"
+    rows_wait = f"pending/{feed.name}"
     lines = Delivery.check(warehouse, open_chunks(warehouse, feed)).new_lines
     steps = _steps(lines, stop_after_headers_of)
     # Lower shards win key clashes, so vetting all at once equals vetting one after the other.
@@ -58,15 +62,20 @@ def load_shard_by_shard(
             enter_files(release, of_targets(in_shards(lines, [shard]), targets))
             for target in targets:
                 outcomes = in_shards(vetted[target], [shard])
-                release.append(target.table, accepted_rows(outcomes, target))
+                release.append(pending_table(feed, target), accepted_rows(outcomes, target))
                 audit.record(outcomes, feed)
-            release.mark(corrections_due, 1)
+            release.mark(rows_wait, 1)
             audit.enforce_budget()
 
-    if stop_after_headers_of is None and warehouse.marks.get(corrections_due, 1):
-        with warehouse.release(f"correct after {feed.name} load") as release:
-            correct_after_load(release, feed, rules)
-            release.mark(corrections_due, 0)
+    if stop_after_headers_of is None and warehouse.marks.get(rows_wait, 1):
+        with warehouse.release(f"finish {feed.name} load") as release:
+            waiting = {}
+            for target in TARGETS:
+                name, nothing = pending_table(feed, target), warehouse[target.table].limit(0)
+                waiting[target] = warehouse[name] if name in warehouse else nothing
+                release.replace(name, nothing)
+            add_and_correct(release, feed, waiting, rules)
+            release.mark(rows_wait, 0)
     return warehouse[SUB_BALANCES.table]
 
 
@@ -103,6 +112,32 @@ def replay_balance_load(
     return spread_join(headers, children, HEADERS.key, "left").fillna(0, ["n_subs", "total_bal"])
 
 
+def load_mended_rejects(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """Load the balance chunks, mend their malformed lines and load the whole edited files again.
+
+    The edited files are kept in the table `mended/balance`. Their second load adds only what was
+    mended: it refuses every key that the table has held, even before a fold. Returns the
+    sub-balances with `loaded_in`: 1 or 2 for the load that added them, and 0 for older rows.
+    """
+    first = Warehouse(spark, data_dir, store_dir)
+    lines = open_chunks(first, BALANCE, rules=rules)
+    load_feed(first, BALANCE, lines, rules)
+    first_release = first.manifest.number
+    mended = stack(mend_chunks(lines, target) for target in TARGETS)
+    first.rewrite(MENDED_CHUNKS, mended, "mend balance chunks")
+
+    second = first.reopen()
+    load_feed(second, BALANCE, second[MENDED_CHUNKS], rules)
+    run = f"decode(loaded_by, {first_release}, 1, {second.manifest.number}, 2, 0) AS loaded_in"
+    return second.read(SUB_BALANCES.table, "loaded_by int").selectExpr(*SUB_BALANCES.columns, run)
+
+
 def load_revertibly(
     spark: SparkSession,
     data_dir: str,

@@ -14,9 +14,12 @@ from carryover.operators.corrections import (
 )
 from carryover.operators.lookups import group_ids
 from carryover.operators.running import with_row_number
+from carryover.plans.ledger import enter_folded_keys
 from carryover.rules import DEFAULT_RULES, Rules
 from carryover.sources.warehouse import Warehouse
 
+RENUMBERED = "renumbered/sub_balances"
+
 
 def correct_sub_balances(
     spark: SparkSession,
@@ -30,8 +33,11 @@ def correct_sub_balances(
     Unlike a load, this also resets the subtype of rows that were folded earlier.
     """
     warehouse = Warehouse(spark, data_dir, store_dir)
-    corrected = correct_balances(warehouse[SUB_BALANCES.table], rules)
-    return warehouse.rewrite(SUB_BALANCES.table, corrected, "correct_sub_balances")
+    with warehouse.release("correct_sub_balances") as release:
+        subs = release[SUB_BALANCES.table]
+        enter_folded_keys(release, subs, SUB_BALANCES, rules)
+        release.replace(SUB_BALANCES.table, correct_balances(subs, rules))
+    return warehouse[SUB_BALANCES.table]
 
 
 def fold_headers(
@@ -43,8 +49,11 @@ def fold_headers(
 ) -> DataFrame:
     """Rename the retired resource's headers where a group lacks the survivor; drop the others."""
     warehouse = Warehouse(spark, data_dir, store_dir)
-    folded = fold_header_resource(warehouse[HEADERS.table], rules)
-    return warehouse.rewrite(HEADERS.table, folded, "fold_headers")
+    with warehouse.release("fold_headers") as release:
+        headers = release[HEADERS.table]
+        enter_folded_keys(release, headers, HEADERS, rules)
+        release.replace(HEADERS.table, fold_header_resource(headers, rules))
+    return warehouse[HEADERS.table]
 
 
 def negate_counter_balances(
@@ -56,7 +65,7 @@ def negate_counter_balances(
 ) -> DataFrame:
     """Give usage counters the billing system's sign by negating their positive balances."""
     warehouse = Warehouse(spark, data_dir, store_dir)
-    negated = negate_counters(warehouse[SUB_BALANCES.table], rules)
+    negated = negate_counters(warehouse.read_whole(SUB_BALANCES.table), rules)
     return warehouse.rewrite(SUB_BALANCES.table, negated, "negate_counter_balances")
 
 
@@ -65,21 +74,28 @@ def renumber_sub_balances(
 ) -> DataFrame:
     """Number each group and resource's sub-balances 1 to n again, keeping their order.
 
-    Rows without a group or resource keep their number. Each row's former number is stored beside
-    it and returned as `old_rec_id`.
+    Rows without a group or resource keep their number. Each row's former number is returned as
+    `old_rec_id`, and those that changed are added to the table `renumbered/sub_balances`.
     """
     warehouse = Warehouse(spark, data_dir, store_dir)
     order = ("old_rec_id", "valid_from", "valid_to", "current_bal", "subtype")
     positioned = with_row_number(
-        warehouse[SUB_BALANCES.table].withColumnRenamed("rec_id", "old_rec_id"),
+        warehouse.read_whole(SUB_BALANCES.table).withColumnRenamed("rec_id", "old_rec_id"),
         "rec_id",
         per=["obj_id0", "rec_id2"],
         order=[F.asc_nulls_last(name) for name in order],
     )
     has_no_pair = F.isnull("obj_id0") | F.isnull("rec_id2")
     renumbered = update(positioned, has_no_pair, rec_id=F.col("old_rec_id"))
-    stored = renumbered.select(*SUB_BALANCES.columns, "old_rec_id")
-    return warehouse.rewrite(SUB_BALANCES.table, stored, "renumber_sub_balances")
+    with warehouse.release("renumber_sub_balances") as release:
+        release.replace(SUB_BALANCES.table, renumbered)
+        moves = (
+            release.read_added(SUB_BALANCES.table, "old_rec_id bigint")
+            .where("NOT rec_id <=> old_rec_id")
+            .select(*SUB_BALANCES.key, "old_rec_id", F.lit(release.number).alias("release"))
+        )
+        release.append(RENUMBERED, moves)
+    return warehouse.read(SUB_BALANCES.table, "old_rec_id bigint")
 
 
 def backfill_missing_headers(

@@ -13,10 +13,11 @@ from carryover.model import ACCUMULATOR, BALANCE, FEEDS, Feed
 from carryover.operators.extracts import Extracts, scale_amounts, to_staged
 from carryover.operators.frames import for_both_feeds, in_shards
 from carryover.operators.lookups import merge_resource_ids
-from carryover.operators.records import is_accepted
-from carryover.plans.audit import quarantine
+from carryover.operators.records import is_accepted, without_accepted_text
+from carryover.plans.audit import quarantine_once
 from carryover.plans.intake import open_extracts
 from carryover.rules import DEFAULT_RULES, WIDE_SCALED_TYPES, Rules
+from carryover.runtime.scratch import materialize, scratch_scope
 from carryover.sources.warehouse import Release, Warehouse
 
 
@@ -26,8 +27,11 @@ def staging_table(feed: Feed) -> str:
 
 
 def stage(release: Release, extracts: Extracts, feed: Feed, rules: Rules) -> DataFrame:
-    """Replace the staged rows of the delivered shards, and return all lines with their `reason`."""
-    parsed = extracts.parse(feed, rules)
+    """Replace the staged rows of the delivered shards, and return all lines with their `reason`.
+
+    The lines are parsed once and stored, for the staging table, the quarantine and the log.
+    """
+    parsed = materialize(without_accepted_text(extracts.parse(feed, rules)))
     staged = to_staged(parsed.where(is_accepted()), feed, rules)
     release.replace_shards(staging_table(feed), staged, extracts.scope)
     return parsed
@@ -81,7 +85,7 @@ def refresh_staging_shard(
     table = warehouse[BALANCE.table]
     if not warehouse.describe(BALANCE.table).is_by_shard:
         with warehouse.release("store balance_feed by shard") as release:
-            release.replace_shards(BALANCE.table, table, shards=None)
+            release.replace_shards(BALANCE.table, release[BALANCE.table], shards=None)
     with warehouse.release(f"refresh shard {shard} of balance_feed") as release:
         records = in_shards(open_extracts(warehouse).records(BALANCE), [shard])
         fresh = records.withColumn("staged_at", utc_time(F.unix_timestamp())).select(*table.columns)
@@ -107,7 +111,7 @@ def enrich_resource_ids(
     warehouse = Warehouse(spark, data_dir, store_dir)
     with warehouse.release("enrich_resource_ids") as release:
         for feed in FEEDS:
-            release.replace(feed.table, merge_resource_ids(warehouse[feed.table], warehouse, feed))
+            release.replace(feed.table, merge_resource_ids(release[feed.table], warehouse, feed))
     return for_both_feeds(
         lambda feed: warehouse.read(feed.table, "outcome string").selectExpr(
             "shard",
@@ -145,6 +149,7 @@ def _stage_feed(
     rules: Rules,
 ) -> DataFrame:
     extracts = open_extracts(warehouse, [feed], shards, landing_dir, rules)
-    with warehouse.release(f"stage {feed.name} extracts") as release:
-        quarantine(release, feed, stage(release, extracts, feed, rules))
+    job = f"stage {feed.name} extracts"
+    with scratch_scope(warehouse.spark), warehouse.release(job) as release:
+        quarantine_once(release, feed, stage(release, extracts, feed, rules))
     return warehouse[staging_table(feed)]

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from carryover.model import ACCUMULATOR, BALANCE
 from carryover.operators.cycles import dated_cycles
-from carryover.operators.frames import greatest_per_key
 from carryover.operators.running import with_running
 from carryover.operators.skew import find_hot_keys
+from carryover.operators.versions import newest_records
 from carryover.sources.warehouse import Warehouse
 
 
@@ -19,11 +19,7 @@ def latest_balance_versions(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Keep the most recently staged record of each legacy balance; of several, the greatest."""
-    balances = Warehouse(spark, data_dir, store_dir)[BALANCE.table]
-    others = [name for name in balances.columns if name not in ("acctbalanceid", "staged_at")]
-    identified = balances.where("acctbalanceid IS NOT NULL")
-    latest = greatest_per_key(identified, ["acctbalanceid"], ["staged_at", *others])
-    return latest.select(*balances.columns)
+    return newest_records(Warehouse(spark, data_dir, store_dir)[BALANCE.table], BALANCE)
 
 
 def balance_version_history(

@@ -19,10 +19,13 @@ WIDE_SCALED_TYPES = MONEY_TYPES + (
 LANDING_PATTERNS = {
     "extract": "legacy{shard}/{feed}*.unl",
     "valid_extract": "legacy{shard}/valid/{feed}*.unl",
-    "header_chunk": "out/{feed}/headers{shard}_*.dat",
-    "sub_chunk": "out/{feed}/sub_balances{shard}_*.dat",
+    "header_chunk": "out/{feed}/{{headers,bal_grp_bals}}{shard}_*.dat",
+    "sub_chunk": "out/{feed}/{{sub_balances,bal_grp_sub_bals}}{shard}_*.dat",
 }
 
+# How the names of the files begin that the billing system's loader searches for.
+CHUNK_PREFIXES = {"header_chunk": "bal_grp_bals", "sub_chunk": "bal_grp_sub_bals"}
+
 
 @dataclass(frozen=True)
 class Rules:
@@ -31,6 +34,8 @@ class Rules:
     # The numbered parts of the legacy system, and the names of the files that they deliver.
     shards: tuple[int, ...] = (1, 2, 3, 4)
     landing_patterns: dict[str, str] = field(default_factory=LANDING_PATTERNS.copy)
+    # The names of the load files that are handed off.
+    chunk_prefixes: dict[str, str] = field(default_factory=CHUNK_PREFIXES.copy)
 
     # Balance types whose amounts staging divides by 10,000.
     scaled_types: tuple[int, ...] = MONEY_TYPES

@@ -3,6 +3,16 @@
 # The type of a balance in the billing tables.
 MONEY = "decimal(30,8)"
 
+# The input tables that jobs rewrite, and the struct in which their undeclared columns come along.
+REWRITTEN = {
+    "balance_feed",
+    "accumulator_feed",
+    "balance_headers",
+    "sub_balances",
+    "credit_profiles",
+}
+OTHER_COLUMNS = "_other_columns"
+
 _CREDIT_SETTINGS = (
     f"credit_floor {MONEY}, credit_limit {MONEY}, "
     "credit_thresholds bigint, credit_thresholds_fixed string"
@@ -12,6 +22,7 @@ INPUT_SCHEMAS = {
     "file_lines": (
         "file_path string, line_no bigint, feed string, kind string, shard int, line_text string"
     ),
+    "chunk_listing": "file_path string, feed string, kind string, shard int",
     "balance_feed": (
         "acctbalanceid bigint, applytime string, expiretime string, accountkey bigint, "
         "amount0 decimal(24,4), amount1 decimal(24,4), acctbalancetype bigint, homecbp bigint, "
@@ -22,6 +33,11 @@ INPUT_SCHEMAS = {
         "amount decimal(24,4), preamount decimal(24,4), interflagset bigint, homecpb bigint, "
         "brm_res_id bigint, shard int, staged_at timestamp_ntz"
     ),
+    "promotion_feed": (
+        "accountkey bigint, legacy_id bigint, applytime string, expiretime string, "
+        "amount decimal(24,4)"
+    ),
+    "promotion_map": "legacy_id bigint, brm_id bigint",
     "balance_owners": "access_code string, kind string, bal_grp_obj_id0 bigint",
     "balance_groups": "poid_id0 bigint, account_obj_id0 bigint, poid_db bigint",
     "balance_headers": "obj_id0 bigint, rec_id bigint, credit_profile bigint",

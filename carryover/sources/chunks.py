@@ -1,26 +1,30 @@
-"""Chunks: pipe-separated load files without a title and of bounded length."""
+"""Chunks: pipe-separated load files without a title, in a fixed folder for an outside loader.
+
+New files are written beside the folder and then renamed into it. The files that they supersede are
+not deleted but kept under `<folder>.history`, where a search of the folder doesn't find them.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime, timezone
+from itertools import product
+from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carryover.functions.fields import format_record
 from carryover.model import TARGETS, Feed, Target
+from carryover.operators.frames import stack
+from carryover.operators.running import with_row_number
 from carryover.rules import Rules
+from carryover.runtime.files import Entry, FileSystem
 from carryover.sources.landing import FileSet
-from carryover.sources.warehouse import FileFormat, Release, Warehouse
-
-
-def chunk_table(feed: Feed, target: Target) -> str:
-    """The name under which a store keeps a feed's prepared chunks for one billing table."""
-    return f"chunks/{feed.name}/{target.kind}"
 
-
-def chunk_format(rules: Rules) -> FileFormat:
-    """Text files of at most `rules.chunk_lines` lines, for the output of `with_line_text`."""
-    return FileFormat("text", {"maxRecordsPerFile": str(rules.chunk_lines)}, ("line_text",))
+_CONCURRENT_RENAMES = 16
 
 
 def with_line_text(rows: DataFrame, target: Target) -> DataFrame:
@@ -28,31 +32,106 @@ def with_line_text(rows: DataFrame, target: Target) -> DataFrame:
     return rows.withColumn("line_text", format_record(target.fields))
 
 
-def write_chunks(
-    release: Release,
-    rows: DataFrame,
+def hand_off_dir(store_dir: str, name: str) -> str:
+    """The folder of a store that holds a feed's prepared chunks."""
+    return f"{store_dir}/out/{name}"
+
+
+def hand_off_chunks(
+    rows: Mapping[Target, DataFrame],
     feed: Feed,
-    target: Target,
+    folder: str,
     shards: Sequence[int] | None,
     rules: Rules,
 ) -> None:
-    """Make the rows the chunks of the given shards, or of all shards for None.
+    """Make the rows the folder's chunks for the given tables and shards; all shards for None.
+
+    Files are named `<prefix><shard>_NN.dat`, and all but a shard's last have `rules.chunk_lines`
+    lines. Lines are ordered by legacy owner, so the files don't depend on how Spark partitions the
+    rows, and the lowest owner wins a clash on loading. Other files in the folder aren't touched.
+    """
+
+    def lines_for(target: Target) -> DataFrame:
+        owner = F.col(feed.owner_key) if feed.owner_key in rows[target].columns else F.lit(None)
+        series = F.concat(F.lit(rules.chunk_prefixes[target.kind]), "shard")
+        return with_line_text(rows[target], target).select(
+            series.alias("series"), owner.alias("owner"), "line_text"
+        )
+
+    lines = stack(map(lines_for, rows))
+    chunks = (
+        with_row_number(lines, "position", per=["series"], order=["owner", "line_text"])
+        .withColumn("chunk", F.expr(f"printf('%012d', (position - 1) div {rules.chunk_lines})"))
+        .repartition("series", "chunk")
+        .sortWithinPartitions("series", "chunk", "position")
+        .select("series", "chunk", "line_text")
+    )
+    prefixes = "|".join(re.escape(rules.chunk_prefixes[target.kind]) for target in rows)
+    numbers = "[0-9]+" if shards is None else "|".join(map(str, shards))
+    files = FileSystem(lines.sparkSession, folder)
+    with files.working_folder(_history_of(folder)) as draft:
+        chunks.write.option("maxRecordsPerFile", 0).partitionBy("series", "chunk").mode(
+            "append"
+        ).text(draft)
+        named = {}
+        for series in files.glob(f"{draft}/series=*"):
+            parts = files.glob(f"{series.path}/chunk=*/part-*")
+            named |= _numbered(series.name.removeprefix("series="), parts)
+        _swap_in(files, folder, named, rf"({prefixes})({numbers})_[0-9]+\.dat")
+
 
-    Each shard gets a new folder that takes the place of its old one, so a rerun leaves no stale
-    chunk among the current ones, even if it has no rows for the shard.
+def export_chunks(rows: DataFrame, target: Target, folder: str, rules: Rules) -> list[str]:
+    """Make the rows the folder's export, in files of at most `rules.chunk_lines` lines.
+
+    Lines are written where they are read, without a shuffle. Returns the paths of the files.
     """
-    lines = with_line_text(rows, target)
-    release.replace_shards(chunk_table(feed, target), lines, shards, form=chunk_format(rules))
+    files, prefix = FileSystem(rows.sparkSession, folder), rules.chunk_prefixes[target.kind]
+    writer = with_line_text(rows, target).select("line_text").write.mode("append")
+    with files.working_folder(_history_of(folder)) as draft:
+        writer.option("maxRecordsPerFile", rules.chunk_lines).text(draft)
+        named = _numbered(prefix, [part for part in files.glob(f"{draft}/part-*") if part.size])
+        _swap_in(files, folder, named, rf"{re.escape(prefix)}_[0-9]+\.dat")
+    return [f"{folder}/{name}" for name in named]
 
 
-def find_prepared_chunks(
-    warehouse: Warehouse, feed: Feed, shards: Sequence[int] | None = None
+def find_chunks(
+    spark: SparkSession, folder: str, feed: Feed, shards: Sequence[int] | None, rules: Rules
 ) -> list[FileSet]:
-    """List the current chunks that the prepare jobs have published for a feed."""
-    found = []
-    for target in TARGETS:
-        for part in warehouse.describe(chunk_table(feed, target)).parts:
-            depth = part.path.removeprefix(warehouse.store_dir).count("/") + 1
-            files = warehouse.files.glob(f"{part.path}/part-*")
-            found.append(FileSet(feed.name, target.kind, part.shard, files, depth))
-    return [files for files in found if shards is None or files.shard in shards]
+    """List the chunks that were handed off into a feed's folder."""
+    files = FileSystem(spark, folder)
+    if not files.exists(folder):
+        raise FileNotFoundError(f"there is no folder of chunks {folder}")
+
+    def chunks(kind: str, shard: int) -> FileSet:
+        found = files.glob(f"{folder}/{rules.chunk_prefixes[kind]}{shard}_*.dat")
+        return FileSet(feed.name, kind, shard, found, depth=2)
+
+    return [
+        chunks(target.kind, shard) for target, shard in product(TARGETS, shards or rules.shards)
+    ]
+
+
+def _history_of(folder: str) -> str:
+    return f"{folder.rstrip('/')}.history"
+
+
+def _numbered(prefix: str, parts: Sequence[Entry]) -> dict[str, Entry]:
+    """Name files in order. The numbers are equally long, so that the names sort as they do."""
+    width = max(2, len(str(len(parts) - 1)))
+    return {f"{prefix}_{number:0{width}d}.dat": part for number, part in enumerate(parts)}
+
+
+def _swap_in(files: FileSystem, folder: str, named: Mapping[str, Entry], superseded: str) -> None:
+    """Set aside the folder's files whose names match `superseded`, and move the new ones in."""
+
+    def move_all(moves: Iterable[tuple[str, str]]) -> None:
+        with ThreadPoolExecutor(_CONCURRENT_RENAMES) as pool:
+            list(pool.map(lambda move: files.move(*move), moves))
+
+    files.make_folder(folder)
+    if old := [file for file in files.glob(f"{folder}/*") if re.fullmatch(superseded, file.name)]:
+        moment = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid4().hex[:8]}"
+        kept = f"{_history_of(folder)}/superseded-{moment}"
+        files.make_folder(kept)
+        move_all((file.path, f"{kept}/{file.name}.superseded") for file in old)
+    move_all((part.path, f"{folder}/{name}") for name, part in named.items())

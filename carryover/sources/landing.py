@@ -60,6 +60,23 @@ def read_lines(spark: SparkSession, file_sets: Sequence[FileSet]) -> DataFrame:
     return stack(parts)
 
 
+def read_unnumbered_lines(spark: SparkSession, file_sets: Sequence[FileSet]) -> DataFrame:
+    """`read_lines` without `line_no`, which spares storing the lines."""
+    none = spark.createDataFrame([], INPUT_SCHEMAS["file_lines"]).drop("line_no")
+    scans = [_scan(spark, file_set) for file_set in file_sets if file_set.files]
+    return stack(scans).select(*none.columns) if scans else none
+
+
+def empty_files(file_sets: Sequence[FileSet]) -> list[tuple]:
+    """The name, feed, kind and shard of each file of zero bytes."""
+    return [
+        ("/".join(file.path.split("/")[-found.depth :]), found.feed, found.kind, found.shard)
+        for found in file_sets
+        for file in found.files
+        if file.size == 0
+    ]
+
+
 def _number_lines(scanned: DataFrame) -> DataFrame:
     """A line's number is its position in its split plus the lines of the file's earlier splits.
 
@@ -93,10 +110,5 @@ def _scan(spark: SparkSession, file_set: FileSet) -> DataFrame:
 
 def _titles_of_empty_extracts(file_sets: Sequence[FileSet]) -> list[tuple]:
     """A blank title for each extract of zero bytes, so that it still counts as delivered."""
-    return [
-        ("/".join(file.path.split("/")[-found.depth :]), 1, found.feed, found.kind, found.shard, "")
-        for found in file_sets
-        if found.kind in (RAW_EXTRACT, VALID_EXTRACT)
-        for file in found.files
-        if file.size == 0
-    ]
+    extracts = [found for found in file_sets if found.kind in (RAW_EXTRACT, VALID_EXTRACT)]
+    return [(name, 1, *origin, "") for name, *origin in empty_files(extracts)]

@@ -25,11 +25,11 @@ class Part:
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table as the union of its parts."""
+    """A table as the union of its parts. `other_columns` are a site's own, beyond the schema."""
 
     schema: str
     parts: tuple[Part, ...]
-    format: str = "parquet"
+    other_columns: str = ""
 
     @property
     def is_by_shard(self) -> bool:
@@ -59,7 +59,11 @@ class Manifest:
             return cls()
         saved = json.loads(files.read_text(_path(store_dir, number)))
         tables = {
-            name: StoredTable(**table | {"parts": tuple(Part(**part) for part in table["parts"])})
+            name: StoredTable(
+                table["schema"],
+                tuple(Part(**part) for part in table["parts"]),
+                table.get("other_columns", ""),
+            )
             for name, table in saved["tables"].items()
         }
         return cls(**saved | {"tables": tables})

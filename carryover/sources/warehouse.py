@@ -11,16 +11,19 @@ import logging
 from collections.abc import Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
-from dataclasses import dataclass, field, replace
+from dataclasses import replace
+from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from carryover.runtime.files import FileSystem
 from carryover.runtime.scratch import new_scratch_dir
 from carryover.runtime.threads import submit
-from carryover.schemas import INPUT_SCHEMAS
+from carryover.schemas import INPUT_SCHEMAS, OTHER_COLUMNS, REWRITTEN
+from carryover.sources.inputs import Inputs, scan
 from carryover.sources.manifest import Manifest, Part, StoredTable
 
 _log = logging.getLogger(__name__)
@@ -29,27 +32,17 @@ _CONCURRENT_WRITES = 6
 _SHARD_FOLDER = "of_shard"
 
 
-@dataclass(frozen=True)
-class FileFormat:
-    """A Spark output format with its options and, if not all, the columns that it stores."""
-
-    name: str
-    options: dict[str, str] = field(default_factory=dict)
-    columns: tuple[str, ...] = ("*",)
-
-
-PARQUET = FileFormat("parquet")
-
-
 class Warehouse:
-    """Tables by name: the published version if there is one, else `<data_dir>/<name>.parquet`.
+    """Tables by name: the published version if there is one, else the one in `data_dir`.
 
     Without a `store_dir`, results go to scratch space, which makes any job a rehearsal.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, store_dir: str | None = None):
         self.spark = spark
-        self.data_dir = FileSystem(spark, data_dir).qualify(data_dir)
+        self.inputs = Inputs(spark, data_dir)
+        self.data_dir = self.inputs.place
+        self._other_input_columns = cache(self.inputs.other_columns)
         store_dir = store_dir or new_scratch_dir(spark)
         self.files = FileSystem(spark, store_dir)
         self.store_dir = self.files.qualify(store_dir)
@@ -70,18 +63,33 @@ class Warehouse:
         """The same store as a newly started job would find it."""
         return Warehouse(self.spark, self.data_dir, self.store_dir)
 
+    def exists(self, name: str) -> bool:
+        """Whether a table has been published, or is an input table that is really there."""
+        return name in self.manifest.tables or (name in INPUT_SCHEMAS and self.inputs.exists(name))
+
     def describe(self, name: str) -> StoredTable:
         """The schema and current folders of a table."""
         if name not in self:
             raise KeyError(f"{name} is no input table, and no job has published it")
         if name in self.manifest.tables:
             return self.manifest.tables[name]
-        return StoredTable(INPUT_SCHEMAS[name], (Part(f"{self.data_dir}/{name}.parquet", 0),))
+        return StoredTable(INPUT_SCHEMAS[name], (Part(self.inputs.address(name), 0),))
 
     def read(self, name: str, extra_columns: str | None = None) -> DataFrame:
         """Scan a table. `extra_columns` declares further columns, null in parts that lack them."""
         return _scan(self.spark, self.describe(name), extra_columns)
 
+    def read_whole(self, name: str) -> DataFrame:
+        """Scan a table in order to rewrite it: its undeclared columns come along in one struct."""
+        table = replace(self.describe(name), other_columns=self.other_columns(name))
+        return _scan_whole(self.spark, table)
+
+    def other_columns(self, name: str) -> str:
+        """The definitions of the columns that an input table has beyond those declared."""
+        if name in self.manifest.tables:
+            return self.manifest.tables[name].other_columns
+        return self._other_input_columns(name) if name in REWRITTEN and self.exists(name) else ""
+
     def read_added(self, name: str, extra_columns: str | None = None) -> DataFrame:
         """`read`, for just the rows that the latest release wrote."""
         return _scan(self.spark, self.describe(name).added_by(self.manifest.number), extra_columns)
@@ -98,17 +106,18 @@ class Warehouse:
         _log.info("published release %d (%s) in %s", manifest.number, job, self.store_dir)
 
     def rewrite(self, name: str, rows: DataFrame, job: str) -> DataFrame:
-        """Publish the next version of one table and return it as stored, with all its columns."""
+        """Publish the next version of one table and return the job's columns of it as stored."""
         with self.release(job) as release:
             release.replace(name, rows)
-        return _scan(self.spark, replace(self.describe(name), schema=rows.schema.toDDL()))
+        schema = rows.drop(OTHER_COLUMNS).schema.toDDL()
+        return _scan(self.spark, replace(self.describe(name), schema=schema))
 
 
 class Release:
     """Changes that are not yet published.
 
     Writes start at once and run side by side. Reading a table through the release waits for its
-    write and sees the new rows.
+    write and sees the new rows, whole as in `Warehouse.read_whole`.
     """
 
     def __init__(self, warehouse: Warehouse, job: str, pool: ThreadPoolExecutor):
@@ -123,22 +132,31 @@ class Release:
     def __getitem__(self, name: str) -> DataFrame:
         if name in self._revised:
             return self._revised[name]
-        return _scan(self._warehouse.spark, self._describe(name))
+        if name in self._changed:
+            return _scan_whole(self._warehouse.spark, self._describe(name))
+        return self._warehouse.read_whole(name)
 
     def __contains__(self, name: str) -> bool:
         return name in self._revised or name in self._changed or name in self._warehouse
 
-    def read_added(self, name: str) -> DataFrame:
+    def read_added(self, name: str, extra_columns: str | None = None) -> DataFrame:
         """Just the rows that this release wrote to a table."""
-        return _scan(self._warehouse.spark, self._describe(name).added_by(self.number))
+        added = self._describe(name).added_by(self.number)
+        return _scan(self._warehouse.spark, added, extra_columns)
 
     def parts(self, name: str) -> tuple[Part, ...]:
         """The folders of a table; none if it doesn't exist yet."""
         return self._describe(name).parts if name in self else ()
 
-    def replace(self, name: str, rows: DataFrame, *, form: FileFormat = PARQUET) -> None:
+    def is_unchanged_since(self, name: str, mark: str) -> bool:
+        """Whether a table has had no rows written since the release that a mark names."""
+        if name in self._revised or mark not in self._warehouse.marks:
+            return False
+        return all(part.release <= self._warehouse.marks[mark] for part in self.parts(name))
+
+    def replace(self, name: str, rows: DataFrame) -> None:
         """Make the rows the whole table."""
-        self._write(name, rows, (), False, form)
+        self._write(name, rows, (), by_shard=False)
 
     def revise(self, name: str, rows: DataFrame) -> None:
         """`replace`, but written as late as possible, so that many revisions cost one rewrite."""
@@ -146,21 +164,14 @@ class Release:
 
     def append(self, name: str, rows: DataFrame, *, by_shard: bool = False) -> None:
         """Add rows to a table, creating it if need be; `by_shard` gives each shard a part."""
-        self._write(name, rows, self.parts(name), by_shard, PARQUET)
-
-    def replace_shards(
-        self,
-        name: str,
-        rows: DataFrame,
-        shards: Sequence[int] | None,
-        *,
-        form: FileFormat = PARQUET,
-    ) -> None:
+        self._write(name, rows, self.parts(name), by_shard)
+
+    def replace_shards(self, name: str, rows: DataFrame, shards: Sequence[int] | None) -> None:
         """Replace the given shards of a table, or all for None. A shard without rows ends empty."""
         parts = () if shards is None else self.parts(name)
         if any(part.shard is None for part in parts):
             raise ValueError(f"{name} is not stored by shard")
-        self._write(name, rows, tuple(p for p in parts if p.shard not in shards), True, form)
+        self._write(name, rows, tuple(p for p in parts if p.shard not in shards), by_shard=True)
 
     def drop_shard(self, name: str, shard: int) -> None:
         """Take the parts that were stored for a shard out of a table. Their folders stay."""
@@ -187,23 +198,22 @@ class Release:
             return self._changed[name].result()
         return self._warehouse.describe(name)
 
-    def _write(
-        self, name: str, rows: DataFrame, kept: tuple[Part, ...], by_shard: bool, form: FileFormat
-    ) -> None:
+    def _write(self, name: str, rows: DataFrame, kept: tuple[Part, ...], by_shard: bool) -> None:
         self._revised.pop(name, None)
         folder = f"{self._warehouse.store_dir}/{name}/{self.number:06d}-{uuid4().hex[:12]}"
+        if OTHER_COLUMNS in rows.columns:
+            rows = rows.select("*", f"{OTHER_COLUMNS}.*").drop(OTHER_COLUMNS)
 
         def write() -> StoredTable:
-            stored = rows.select(*form.columns)
             if by_shard:
-                labelled = rows.select(*form.columns, F.col("shard").alias(_SHARD_FOLDER))
-                labelled.write.partitionBy(_SHARD_FOLDER).save(folder, form.name, **form.options)
+                labelled = rows.withColumn(_SHARD_FOLDER, F.col("shard"))
+                labelled.write.partitionBy(_SHARD_FOLDER).parquet(folder)
                 parts = self._shard_parts(folder)
             else:
-                stored.write.save(folder, form.name, **form.options)
+                rows.write.parquet(folder)
                 parts = (Part(folder, self.number),)
-            schema = INPUT_SCHEMAS.get(name) or stored.schema.toDDL()
-            return StoredTable(schema, kept + parts, form.name)
+            schema = INPUT_SCHEMAS.get(name) or rows.schema.toDDL()
+            return StoredTable(schema, kept + parts, self._warehouse.other_columns(name))
 
         self._changed[name] = submit(self._pool, rows.sparkSession, write)
 
@@ -217,4 +227,12 @@ class Release:
 
 def _scan(spark: SparkSession, table: StoredTable, extra_columns: str | None = None) -> DataFrame:
     schema = f"{table.schema}, {extra_columns}" if extra_columns else table.schema
-    return spark.read.load([part.path for part in table.parts], table.format, schema)
+    return scan(spark, [part.path for part in table.parts], schema)
+
+
+def _scan_whole(spark: SparkSession, table: StoredTable) -> DataFrame:
+    rows = _scan(spark, table, table.other_columns)
+    if not table.other_columns:
+        return rows
+    others = [rows[f"`{name}`"] for name in StructType.fromDDL(table.other_columns).names]
+    return rows.withColumn(OTHER_COLUMNS, F.struct(*others)).drop(*others)

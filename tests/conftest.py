@@ -10,14 +10,18 @@ from carryover.runtime.session import build_session
 from tests.awkward_tables import awkward_tables
 from tests.support import write_tables
 
+pytest.register_assert_rewrite("tests.by_hand")
+
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = build_session(
         "carryover tests",
         {
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            "spark.driver.memory": "4g",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.ui.retainedExecutions": "20",
@@ -47,6 +51,12 @@ def store_dir(tmp_path):
     return str(tmp_path / "store")
 
 
+@pytest.fixture
+def run(spark, tmp_path):
+    """Runs a job on the given tables; all others are empty."""
+    return lambda job, **tables: job(spark, write_tables(tmp_path / "given", **tables))
+
+
 def _sample(name):
     if "TEST_DATA_DIR" not in os.environ:
         pytest.fail(f"set TEST_DATA_DIR to the folder that holds the sample {name}", pytrace=False)

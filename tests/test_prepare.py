@@ -2,27 +2,34 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
-from carryover.model import ACCUMULATOR, BALANCE, HEADERS, SUB_BALANCES
+from carryover.model import ACCUMULATOR, BALANCE, SUB_BALANCES
 from carryover.operators.extracts import MissingExtractError
 from carryover.plans.audit import quarantine_table
+from carryover.plans.load import load_balances
 from carryover.plans.prepare import (
     SUB_BALANCE_EXPORT,
     export_sub_balance_chunks,
+    hand_off_load_files,
     prepare_accumulators,
     prepare_balances,
+    prepare_from_enriched,
 )
 from carryover.plans.staging import refresh_staging_shard, staging_table
 from carryover.rules import Rules
-from carryover.sources.chunks import chunk_table
+from carryover.runtime.settings import HOT_KEY_ROWS, overridden
 from carryover.sources.warehouse import Warehouse
-from tests.support import bag, file_of, local_path, write_tables
+from tests.by_hand import TOTAL, assert_result, balance, extract
+from tests.support import bag, file_of, write_tables
 from tests.worked_example import (
     BALANCE_EXTRACT,
     EXTRACTS,
     FEB,
     JAN,
+    LOADED_BALANCES,
     LOOKUPS,
     PREPARED_ACCUMULATORS,
     PREPARED_BALANCES,
@@ -34,9 +41,9 @@ def data_dir(tmp_path):
     return write_tables(tmp_path / "data", file_lines=EXTRACTS, **LOOKUPS)
 
 
-def text_files(warehouse, table):
-    folders = (local_path(part.path) for part in warehouse.describe(table).parts)
-    return [file.read_text().splitlines() for folder in folders for file in folder.glob("part-*")]
+def text_files(folder, pattern):
+    """The lines of each file that a loader's recursive search finds."""
+    return [file.read_text().splitlines() for file in sorted(Path(folder).rglob(pattern))]
 
 
 def test_balances_become_bounded_chunks_and_rejects_are_kept(spark, data_dir, store_dir):
@@ -44,8 +51,8 @@ def test_balances_become_bounded_chunks_and_rejects_are_kept(spark, data_dir, st
     assert bag(prepared.select(*SUB_BALANCES.fields)) == bag(PREPARED_BALANCES)
 
     store = Warehouse(spark, data_dir, store_dir)
-    headers = text_files(store, chunk_table(BALANCE, HEADERS))
-    subs = text_files(store, chunk_table(BALANCE, SUB_BALANCES))
+    headers = text_files(store_dir, "bal_grp_bals*.dat")
+    subs = text_files(store_dir, "bal_grp_sub_bals*.dat")
     assert max(map(len, headers + subs)) == 2
     assert sorted(sum(headers, [])) == [
         "9001|764",
@@ -96,18 +103,58 @@ def test_a_rerun_replaces_its_shards_and_leaves_the_others(spark, tmp_path, stor
 
     store = Warehouse(spark, data_dir, store_dir)
     assert bag(store[staging_table(BALANCE)].groupBy("shard").count()) == bag([(1, 1), (3, 9)])
-    assert sum(map(len, text_files(store, chunk_table(BALANCE, SUB_BALANCES)))) == 1 + 6
-    assert sum(map(len, text_files(store, chunk_table(BALANCE, HEADERS)))) == 1 + 5
+    assert sum(map(len, text_files(store_dir, "bal_grp_sub_bals*.dat"))) == 1 + 6
+    assert sum(map(len, text_files(store_dir, "bal_grp_bals*.dat"))) == 1 + 5
+
+
+def test_files_are_handed_off_by_name_and_can_be_loaded_from_there(spark, data_dir, tmp_path):
+    folder = tmp_path / "loader" / "balances"
+    folder.mkdir(parents=True)
+    for name in ("notes.txt", "bal_grp_bals1_07.dat", "bal_grp_bals2_00.dat"):
+        (folder / name).write_text("5|840\n")
+    assert_result(
+        hand_off_load_files(
+            spark, data_dir, balance_dir=str(folder), shards=[1], rules=Rules(chunk_lines=4)
+        ),
+        f"feed string, file_name string, kind string, shard int, n_lines long, total_bal {TOTAL}",
+        ("balance", "bal_grp_bals1_00.dat", "header_chunk", 1, 4, 0),
+        ("balance", "bal_grp_bals1_01.dat", "header_chunk", 1, 1, 0),
+        ("balance", "bal_grp_bals2_00.dat", "header_chunk", 2, 1, 0),
+        ("balance", "bal_grp_sub_bals1_00.dat", "sub_chunk", 1, 4, -4.7755),
+        ("balance", "bal_grp_sub_bals1_01.dat", "sub_chunk", 1, 2, -132.5),
+        ("accumulator", "bal_grp_bals1_00.dat", "header_chunk", 1, 3, 0),
+        ("accumulator", "bal_grp_sub_bals1_00.dat", "sub_chunk", 1, 4, 29.5),
+    )
+    assert (folder / "notes.txt").exists()
+    assert bag(load_balances(spark, data_dir, chunk_dir=str(folder))) == bag(LOADED_BALANCES)
+
+
+def test_a_shard_too_large_for_one_task_still_gives_full_files_in_order(spark, tmp_path, store_dir):
+    lines = extract("balance", *(f"{n}|||{100 + n % 2 * 100}|0|0|2000|1|0" for n in range(305)))
+    data_dir = write_tables(tmp_path / "large", file_lines=lines, **LOOKUPS)
+    with overridden(spark, {HOT_KEY_ROWS: 10, "spark.sql.adaptive.enabled": False}):
+        prepare_balances(spark, data_dir, store_dir, rules=Rules(chunk_lines=3))
+    files = text_files(store_dir, "bal_grp_sub_bals*.dat")
+    assert list(map(len, files)) == [3] * 101 + [2]
+    assert sum(files, []) == sorted(sum(files, []))
+
+
+def test_enriched_chunks_leave_the_real_ones_alone(spark, tmp_path, store_dir):
+    tables = LOOKUPS | {"file_lines": EXTRACTS, "balance_feed": [balance(a0=77)]}
+    where = (spark, write_tables(tmp_path / "both", **tables), store_dir)
+    prepare_balances(*where)
+    prepare_from_enriched(*where)
+    assert bag(load_balances(*where, prepared=True)) == bag(LOADED_BALANCES)
 
 
 def test_an_export_holds_no_file_of_an_earlier_one(spark, tmp_path, store_dir):
     rules = Rules(chunk_lines=10)
-    for n_rows, lengths in ((25, [5, 10, 10]), (3, [3])):
+    for n_rows, lengths in ((25, [5, 10, 10]), (3, [3]), (0, [])):
         rows = [(None, i, 764, 0, None, None, 0) for i in range(n_rows)]
         data_dir = write_tables(tmp_path / str(n_rows), sub_balances=rows)
         exported = export_sub_balance_chunks(spark, data_dir, store_dir, rules=rules)
         assert bag(exported) == bag(row[:6] for row in rows)
-        files = text_files(Warehouse(spark, data_dir, store_dir), SUB_BALANCE_EXPORT)
+        files = text_files(f"{store_dir}/{SUB_BALANCE_EXPORT}", "[!.]*")
         assert sorted(map(len, files)) == lengths
 
 

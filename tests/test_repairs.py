@@ -6,6 +6,7 @@ import pytest
 
 from carryover.jobs import JOBS
 from carryover.model import SUB_BALANCES
+from carryover.plans import repairs
 from carryover.plans.incremental import append_with_continued_numbers
 from carryover.plans.profiles import (
     consolidate_credit_profiles,
@@ -77,3 +78,12 @@ def test_settings_without_a_limit_are_inserted_anew_until_consolidated(spark, tm
     consolidate_credit_profiles(spark, data_dir, store_dir)
     profiles = Warehouse(spark, data_dir, store_dir)["credit_profiles"]
     assert bag(profiles.select("rec_id")) == bag([(1,)])
+
+
+def test_the_renumbering_map_outlives_a_rewrite(spark, tmp_path, store_dir):
+    subs = [(1, number, 764, 0, None, None, 0) for number in (1, 5, None)]
+    where = (spark, write_tables(tmp_path / "data", sub_balances=subs), store_dir)
+    repairs.renumber_sub_balances(*where)
+    repairs.negate_counter_balances(*where)
+    moves = Warehouse(*where)[repairs.RENUMBERED].select("old_rec_id", "rec_id")
+    assert bag(moves) == bag([(5, 2), (None, 3)])
