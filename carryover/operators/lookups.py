@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from carryover.functions.fields import as_integer
 from carryover.model import BALANCE, Feed, Tables
+from carryover.operators.bloom import narrow_to_keys
 from carryover.operators.frames import computed_once, of_feed
 from carryover.operators.skew import broadcast_if_small
+from carryover.runtime.scratch import materialize
 
 
 def catalog(tables: Tables, kind: str) -> DataFrame:
@@ -39,6 +41,17 @@ def owner_routes(tables: Tables, feed: Feed) -> DataFrame:
     return feed_owners(tables, feed).join(group_ids(tables), "obj_id0", "semi")
 
 
+def routes_for(records: DataFrame, tables: Tables, feed: Feed) -> DataFrame:
+    """`owner_routes` for little more than the owners of some records, at the cost of two scans.
+
+    Neither the other owners nor their groups are shuffled. `records` should be cheap to read.
+    """
+    key = [feed.owner_key]
+    owners = materialize(narrow_to_keys(feed_owners(tables, feed), records, key, records.count()))
+    groups = narrow_to_keys(group_ids(tables), owners, ["obj_id0"], owners.count())
+    return owners.join(groups, "obj_id0", "semi")
+
+
 def routes_per_key(tables: Tables, feed: Feed) -> DataFrame:
     """One row per owned legacy key, with `n_routes`: how many of its owners have a group."""
     groups = group_ids(tables).withColumn("exists", F.lit(True))

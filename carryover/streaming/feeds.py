@@ -17,6 +17,7 @@ from carryover.operators.conversion import convert, headers_needed
 from carryover.operators.cycles import dated_cycles
 from carryover.operators.extracts import scale_amounts
 from carryover.operators.frames import computed_once
+from carryover.operators.lookups import routes_for
 from carryover.rules import DEFAULT_RULES, Rules
 from carryover.runtime.scratch import materialize
 from carryover.sources.warehouse import Release, Warehouse
@@ -51,7 +52,8 @@ def stream_prepare_balances(
             BALANCE,
             within=(),
             keep=["acctbalanceid"],
-            last_numbers=LAST_NUMBERS.read(release) if LAST_NUMBERS.name in release else None,
+            last_numbers=LAST_NUMBERS.read_for(release, batch, [BALANCE.owner_key]),
+            routes=routes_for(batch, release, BALANCE),
         )
         release.append(STREAMED_SUB_BALANCES, subs)
         used = release.read_added(STREAMED_SUB_BALANCES).groupBy(*LAST_NUMBERS.key)
@@ -75,11 +77,12 @@ def stream_new_headers(
     """
 
     def publish(release: Release, batch: DataFrame) -> None:
-        known = release[HEADERS.table]
+        known = release[HEADERS.table].select(*HEADERS.columns)
         if STREAMED_HEADERS in release:
             known = known.unionByName(release[STREAMED_HEADERS])
-        needed = materialize(headers_needed(batch, release, ACCUMULATOR, within=()).dropna())
-        new = without_taken_keys(needed, known, HEADERS)
+        routes = routes_for(batch, release, ACCUMULATOR)
+        needed = headers_needed(batch, release, ACCUMULATOR, within=(), routes=routes)
+        new = without_taken_keys(materialize(needed.dropna()), known, HEADERS)
         release.append(STREAMED_HEADERS, new.selectExpr("*", "0L AS credit_profile"))
 
     stream = Stream("new_headers", ACCUMULATOR.table, publish)

@@ -5,13 +5,12 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 from threading import Lock
-from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carryover.runtime.scratch import scratch_scope
 from carryover.runtime.settings import SHUFFLE_PARTITIONS, overridden, state_partitions
-from carryover.runtime.threads import side_by_side
 from carryover.schemas import INPUT_SCHEMAS
 from carryover.sources.warehouse import Release, Warehouse
 
@@ -25,6 +24,14 @@ _REPLAYED_DELIVERIES = 3
 _BATCH_BYTES = 256 << 30
 _STARTING = Lock()
 
+# State with a row for each subscriber and counter outgrows the executors' heaps.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class Stream:
@@ -82,7 +89,7 @@ def catch_up(warehouse: Warehouse, stream: Stream, inbox_dir: str) -> None:
         if batch_id == published:
             batch.write.format("noop").mode("append").save()
             return
-        with current.release(f"{stream.name}, batch {batch_id}") as release:
+        with scratch_scope(spark), current.release(f"{stream.name}, batch {batch_id}") as release:
             stream.publish(release, batch)
             release.mark(progress, batch_id)
 
@@ -116,24 +123,21 @@ def replay(warehouse: Warehouse, stream: Stream) -> None:
     home = f"{warehouse.store_dir}/{stream.progress}"
     inbox, files = f"{home}/inbox", warehouse.files
     turn_of_row = F.pmod(F.xxhash64(_DELIVERED_BY[stream.source]), F.lit(_REPLAYED_DELIVERIES))
-
-    def pack(turn: int) -> str:
-        folder = f"{home}/waiting-{uuid4().hex}"
-        warehouse[stream.source].where(turn_of_row == turn).write.parquet(folder)
-        return folder
-
     turns = range(_REPLAYED_DELIVERIES)
     undelivered = [turn for turn in turns if not files.exists(f"{inbox}/{turn}")]
-    waiting = side_by_side(warehouse.spark, pack, undelivered)
     files.make_folder(inbox)
-    for turn in turns:
-        if turn in waiting:
-            files.move(waiting[turn], f"{inbox}/{turn}")
-        catch_up(warehouse, stream, inbox)
+    with files.working_folder(home) as waiting:
+        rows = warehouse[stream.source].withColumn("turn", turn_of_row)
+        rows.where(F.col("turn").isin(undelivered)).write.parquet(waiting, "append", "turn")
+        for turn in turns:
+            if files.exists(f"{waiting}/turn={turn}"):
+                files.move(f"{waiting}/turn={turn}", f"{inbox}/{turn}")
+            catch_up(warehouse, stream, inbox)
 
 
-def _state_settings(spark: SparkSession, stream: Stream) -> dict[str, int]:
+def _state_settings(spark: SparkSession, stream: Stream) -> dict[str, str | int]:
     """Left alone, Spark gives the state as many partitions as the largest batch shuffle has."""
     if stream.aggregate is None:
         return {}
-    return {SHUFFLE_PARTITIONS: stream.state_partitions or state_partitions(spark)}
+    partitions = stream.state_partitions or state_partitions(spark)
+    return {SHUFFLE_PARTITIONS: partitions, **_STATE_ON_DISK}

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carryover.operators.bloom import narrow_to_keys
 from carryover.operators.frames import greatest_per_key
 from carryover.sources.warehouse import Release, Warehouse
 
@@ -25,9 +27,16 @@ class KeyedTable:
 
     def read(self, tables: Warehouse | Release) -> DataFrame:
         """The current row of each key."""
-        layers = tables[self.name]
-        values = [name for name in layers.columns if name not in (*self.key, "layer")]
-        return greatest_per_key(layers, self.key, ["layer", *values]).drop("layer")
+        return self._current(tables[self.name])
+
+    def read_for(self, tables: Release, wanted: DataFrame, on: Sequence[str]) -> DataFrame | None:
+        """`read` for little more than the keys that `wanted` has `on` some of their columns.
+
+        The other keys are left behind during the scan. None if the table doesn't exist yet.
+        """
+        if self.name not in tables:
+            return None
+        return self._current(narrow_to_keys(tables[self.name], wanted, on, wanted.count()))
 
     def upsert(self, release: Release, rows: DataFrame) -> None:
         """Insert the rows, replacing those with the same keys. A key may occur once."""
@@ -36,3 +45,7 @@ class KeyedTable:
         release.append(self.name, rows.withColumn("layer", layer))
         if is_crowded:
             release.replace(self.name, self.read(release).withColumn("layer", layer))
+
+    def _current(self, layers: DataFrame) -> DataFrame:
+        values = [name for name in layers.columns if name not in (*self.key, "layer")]
+        return greatest_per_key(layers, self.key, ["layer", *values]).drop("layer")

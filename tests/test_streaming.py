@@ -14,7 +14,12 @@ from carryover.plans.audit import quarantine_table
 from carryover.sources.manifest import Manifest
 from carryover.sources.warehouse import Warehouse
 from carryover.streaming.chunks import stream_load_chunks, stream_unpaired_chunk_rows
-from carryover.streaming.feeds import stream_latest_accumulators, stream_prepare_balances
+from carryover.streaming.feeds import (
+    stream_daily_feed_totals,
+    stream_latest_accumulators,
+    stream_new_headers,
+    stream_prepare_balances,
+)
 from carryover.streaming.tables import KeyedTable
 from tests.support import bag, file_of, write_tables
 from tests.worked_example import FEB, LOOKUPS
@@ -90,12 +95,26 @@ def test_each_key_loads_once_and_the_rest_is_quarantined(spark, deliver, crash,
     assert bag(reasons) == bag([("field_count",), ("already_loaded",), ("repeated_key",)])
 
 
-def test_a_pair_is_withdrawn_when_its_other_side_arrives(deliver):
+def test_a_pair_is_withdrawn_when_its_other_side_arrives(deliver, crash, store_dir):
     job = stream_unpaired_chunk_rows
     subs = file_of("balance", "sub_chunk", 1, "1|1|764|||", "1|2|764|||")
     assert bag(deliver(job, file_lines=subs)) == bag([("balance", 1, 764, "header", 2)])
     headers = file_of("balance", "header_chunk", 4, "1|764", "2|764")
-    assert bag(deliver(job, file_lines=headers)) == bag([("balance", 2, 764, "sub_balance", 1)])
+    crash(lambda: deliver(job, file_lines=headers))
+    assert bag(deliver(job)) == bag([("balance", 2, 764, "sub_balance", 1)])
+    assert "RocksDBStateStoreProvider" in next(Path(store_dir).rglob("offsets/0")).read_text()
+
+
+def test_a_header_is_created_once_despite_a_crash(deliver, crash):
+    readings = [reading("2020-01-01", 1)]
+    crash(lambda: deliver(stream_new_headers, accumulator_feed=readings))
+    assert bag(deliver(stream_new_headers, accumulator_feed=readings)) == bag([(9101, 1000002, 0)])
+
+
+def test_daily_totals_count_a_crashed_batch_once(deliver, crash):
+    dated = [(1, "2024-01-01T00:00:00Z", *balance(1)[2:])]
+    crash(lambda: deliver(stream_daily_feed_totals, balance_feed=dated * 2))
+    assert deliver(stream_daily_feed_totals, balance_feed=dated).first().n_records == 3
 
 
 def test_a_lost_checkpoint_stops_the_stream_instead_of_skipping_batches(spark, deliver, store_dir):
