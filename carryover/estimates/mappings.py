@@ -7,12 +7,12 @@ steady among the codes of one resource, and weighs those most.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carryover.functions.amounts import counted_amount
 from carryover.functions.times import SECONDS_PER_DAY, epoch_seconds
-from carryover.model import Feed, Tables
+from carryover.model import Tables
 from carryover.operators.frames import for_both_feeds
 from carryover.operators.skew import broadcast_if_small
 from carryover.runtime.scratch import materialize
@@ -32,6 +32,9 @@ _RECORD_TRAITS = {
 # Added to each variance, so that a bucket which hardly occurs can't decide. It is the sampling
 # variance of a feature for a code with 250 records.
 _VARIANCE_FLOOR = 0.001
+# The model's own probabilities run high, so they only sort suggestions into bands at these values.
+_BANDS = (0.9, 0.9999)
+_FOLDS = 10
 
 
 def suggest_code_mappings(
@@ -39,68 +42,122 @@ def suggest_code_mappings(
 ) -> DataFrame:
     """Suggest a resource and a runner-up for each staged code that has none, for a person to check.
 
-    `confidence` is the model's own probability, which runs high; `evaluate_code_suggestions` shows
-    how far to trust it.
+    `confidence` is how often equally clear suggestions were right for the feed's held-out codes.
     """
-    tables = Warehouse(spark, data_dir, store_dir)
-    features, labels = _features(tables).withColumn("fold", F.lit(0)), _labels(tables)
-    weights = _fit(features.join(labels, _CODE))
-    ranked = _rank_resources(features.join(labels, _CODE, "anti"), weights)
-    return ranked.where("place = 1").selectExpr(
-        *_CODE, "brm_id AS suggested_resource", "confidence", "runner_up"
-    )
+    return _suggest(*_examples(Warehouse(spark, data_dir, store_dir), promotions=False))
+
+
+def suggest_promotion_mappings(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """Complete the promotions' hand-made crosswalk, as `suggest_code_mappings` does the feeds'."""
+    return _suggest(*_examples(Warehouse(spark, data_dir, store_dir), promotions=True))
 
 
 def evaluate_code_suggestions(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, n_folds: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    n_folds: int = _FOLDS,
+    promotions: bool = False,
 ) -> DataFrame:
     """Suggest a resource for each mapped code by a model that has not seen it, and compare.
 
-    `true_place` is where its real resource came, or null if the model knew no other code of it. A
-    confident miss may also point to a mistake in the crosswalk.
+    `true_place` is where its real resource came, or null if the model knew no other code of it.
+    `baseline_is_right` says whether naming the commonest resource would have done. A confident
+    miss may also point to a mistake in the crosswalk.
     """
-    tables = Warehouse(spark, data_dir, store_dir)
-    labels = _labels(tables)
+    examples = _examples(Warehouse(spark, data_dir, store_dir), promotions)
+    in_band = Window.partitionBy("feed", "band")
+    right_others = F.count_if("is_right").over(in_band) - F.col("is_right").cast("int")
+    return _cross_validate(*examples, n_folds).select(
+        *_CODE,
+        "suggested_resource",
+        _smoothed_rate(right_others, F.count("*").over(in_band) - 1).alias("confidence"),
+        "true_place",
+        "is_right",
+        "baseline_is_right",
+    )
+
+
+def _suggest(features: DataFrame, labels: DataFrame) -> DataFrame:
+    record = (
+        _cross_validate(features, labels, _FOLDS)
+        .groupBy("feed", "band")
+        .agg(F.count_if("is_right").alias("n_right"), F.count("*").alias("n"))
+    )
+    features = features.withColumn("fold", F.lit(0))
+    weights = _fit(features.join(labels, _CODE))
+    best = _rank_resources(features.join(labels, _CODE, "anti"), weights).where("place = 1")
+    return best.join(record, ["feed", "band"], "left").select(
+        *_CODE,
+        F.col("brm_id").alias("suggested_resource"),
+        _smoothed_rate(F.zeroifnull("n_right"), F.zeroifnull("n")).alias("confidence"),
+        "runner_up",
+    )
+
+
+def _cross_validate(features: DataFrame, labels: DataFrame, n_folds: int) -> DataFrame:
+    """For each mapped code, how the model and the baseline of the other folds do on it."""
     own_fold = F.pmod(F.hash("legacy_id"), F.lit(n_folds))
-    features = _features(tables).join(labels, _CODE, "semi")
-    examples = (
-        features.join(labels, _CODE)
-        .withColumn("fold", F.explode(F.lit(list(range(n_folds)))))
-        .where(F.col("fold") != own_fold)
+    taught = labels.withColumn("fold", F.explode(F.lit(list(range(n_folds))))).where(
+        F.col("fold") != own_fold
     )
+    commonest = taught.groupBy("feed", "fold").agg(F.mode("brm_id", True).alias("commonest"))
+    held_out = features.join(labels, _CODE, "semi").withColumn("fold", own_fold)
     return (
-        _rank_resources(features.withColumn("fold", own_fold), _fit(examples))
+        _rank_resources(held_out, _fit(features.join(taught, _CODE)))
         .join(labels.withColumn("is_true", F.lit(True)), [*_CODE, "brm_id"], "left")
+        .withColumn("fold", own_fold)
+        .join(commonest, ["feed", "fold"])
         .groupBy(*_CODE)
         .agg(
             F.min_by("brm_id", "place").alias("suggested_resource"),
-            F.max("confidence").alias("confidence"),
+            F.max("band").alias("band"),
             F.expr("min(if(is_true, place, NULL)) AS true_place"),
+            F.expr("count_if(is_true AND brm_id = commonest) > 0 AS baseline_is_right"),
         )
         .withColumn("is_right", F.expr("true_place <=> 1"))
     )
 
 
-def _labels(tables: Tables) -> DataFrame:
-    return broadcast_if_small(tables["resource_map"].select(*_CODE, "brm_id").dropna().distinct())
+def _smoothed_rate(n_right: Column, n: Column) -> Column:
+    return (n_right + 0.5) / (n + 1)
+
 
+def _examples(tables: Tables, promotions: bool) -> tuple[DataFrame, DataFrame]:
+    """The features of the codes and their known resources.
 
-def _features(tables: Tables) -> DataFrame:
-    """One `x` per code, trait and occupied bucket: the root of its share, which evens out noise."""
-    counts = for_both_feeds(lambda feed: _bucket_counts(tables[feed.table], feed))
+    There is one `x` per code, trait and occupied bucket: the root of its share, to even out noise.
+    """
+    if promotions:
+        feed = F.lit("promotion")
+        granted = _bucket_counts(
+            tables["promotion_feed"], "legacy_id", "accountkey", F.col("amount")
+        )
+        counts, crosswalk = (t.withColumn("feed", feed) for t in (granted, tables["promotion_map"]))
+    else:
+        counts = for_both_feeds(
+            lambda f: _bucket_counts(tables[f.table], f.code, f.owner_key, counted_amount(f))
+        )
+        crosswalk = tables["resource_map"]
     share = F.col("n") / F.sum("n").over(Window.partitionBy(*_CODE, "trait"))
-    return materialize(counts.select(*_CODE, "trait", "bucket", F.sqrt(share).alias("x")))
+    return (
+        materialize(counts.select(*_CODE, "trait", "bucket", F.sqrt(share).alias("x"))),
+        broadcast_if_small(crosswalk.select(*_CODE, "brm_id").dropna().distinct()),
+    )
 
 
-def _bucket_counts(staged: DataFrame, feed: Feed) -> DataFrame:
+def _bucket_counts(staged: DataFrame, code: str, owner: str, amount: Column) -> DataFrame:
     """Count records by their traits, and owners by how many codes they hold.
 
     The `constant` trait has one bucket, and later carries each resource's intercept.
     """
-    records = staged.where(F.isnotnull(feed.code)).select(
-        F.col(feed.code).alias("legacy_id"),
-        F.col(feed.owner_key).alias("owner"),
-        counted_amount(feed).alias("value"),
+    records = staged.where(F.isnotnull(code)).select(
+        F.col(code).alias("legacy_id"),
+        F.col(owner).alias("owner"),
+        amount.alias("value"),
         (epoch_seconds("expiretime") - epoch_seconds("applytime")).alias("lifetime"),
     )
     buckets = (F.expr(f"coalesce({sql}, -1) AS {name}") for name, sql in _RECORD_TRAITS.items())
@@ -141,6 +198,7 @@ def _fit(examples: DataFrame) -> DataFrame:
 def _rank_resources(features: DataFrame, weights: DataFrame) -> DataFrame:
     of_code = Window.partitionBy(*_CODE)
     best_first = of_code.orderBy(F.desc("score"), "brm_id")
+    probability = F.col("odds") / F.sum("odds").over(of_code)
     return (
         features.join(broadcast_if_small(weights), _FEATURE)
         .groupBy(*_CODE, "brm_id")
@@ -148,7 +206,7 @@ def _rank_resources(features: DataFrame, weights: DataFrame) -> DataFrame:
         .withColumn("odds", F.exp(F.col("score") - F.max("score").over(of_code)))
         .withColumns(
             {
-                "confidence": F.col("odds") / F.sum("odds").over(of_code),
+                "band": sum((probability >= bound).cast("int") for bound in _BANDS),
                 "place": F.row_number().over(best_first),
                 "runner_up": F.lead("brm_id").over(best_first),
             }

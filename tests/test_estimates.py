@@ -12,7 +12,11 @@ import pytest
 
 from carryover import crosscheck
 from carryover.estimates import sketches
-from carryover.estimates.mappings import evaluate_code_suggestions, suggest_code_mappings
+from carryover.estimates.mappings import (
+    evaluate_code_suggestions,
+    suggest_code_mappings,
+    suggest_promotion_mappings,
+)
 from carryover.estimates.segments import segment_subscribers
 from carryover.reports.waves import plan_cutover_waves
 from carryover.sources.warehouse import Warehouse
@@ -177,3 +181,20 @@ def test_held_out_money_codes_are_recognised_as_money(spark, sample_dir):
     rows = evaluate_code_suggestions(spark, sample_dir).where("feed = 'balance'").collect()
     right = sum((truth[r.legacy_id] in money) == (r.suggested_resource in money) for r in rows)
     assert right >= 0.9 * len(rows) > 0
+
+
+@pytest.mark.parametrize("promotions", [False, True])
+def test_confidence_tracks_held_out_accuracy(spark, large_sample_dir, promotions):
+    rows = evaluate_code_suggestions(spark, large_sample_dir, promotions=promotions).collect()
+    for is_sure in {row.confidence > 0.5 for row in rows}:
+        some = [row for row in rows if (row.confidence > 0.5) == is_sure]
+        assert abs(sum(row.confidence - row.is_right for row in some)) <= 1 + 0.05 * len(some)
+    if promotions:
+        assert sum(row.is_right for row in rows) > 2 * sum(row.baseline_is_right for row in rows)
+
+
+def test_every_unmapped_promotion_gets_one_suggestion(spark, sample_dir):
+    sql = """SELECT legacy_id FROM promotion_feed WHERE legacy_id IS NOT NULL
+             EXCEPT SELECT legacy_id FROM promotion_map WHERE brm_id IS NOT NULL"""
+    suggested = suggest_promotion_mappings(spark, sample_dir).select("legacy_id")
+    assert bag(suggested) == bag(query(sample_dir, sql))
