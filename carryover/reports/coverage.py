@@ -109,11 +109,13 @@ def ambiguous_access_codes(
     """List the legacy keys that several owners hold, whose balances would be copied to each."""
     owners = keyed_owners(Warehouse(spark, data_dir, store_dir)["balance_owners"])
     return (
-        owners.groupBy("kind", "legacy_key")
+        owners.groupBy("kind", "legacy_key", "access_code")
+        .agg(F.count("*").alias("n_owners"), F.collect_set("obj_id0").alias("ids"))
+        .groupBy("kind", "legacy_key")
         .agg(
-            F.count("*").alias("n_owners"),
-            F.size(F.collect_set("access_code")).cast("bigint").alias("n_spellings"),
-            F.sort_array(F.collect_set("obj_id0")).alias("group_ids"),
+            F.sum("n_owners").alias("n_owners"),
+            F.count("*").alias("n_spellings"),
+            F.sort_array(F.array_distinct(F.flatten(F.collect_list("ids")))).alias("group_ids"),
         )
         .where("n_owners > 1")
     )

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carryover.functions.amounts import counted_amount, total
-from carryover.functions.times import SECONDS_PER_DAY
+from carryover.functions.times import SECONDS_PER_DAY, has_unreadable_validity
 from carryover.model import BALANCE, FEEDS, SUB_BALANCES, Feed
 from carryover.operators.corrections import correct_balances, fold_resource, negate_counters
 from carryover.operators.extracts import Extracts
 from carryover.operators.frames import stack
-from carryover.operators.lookups import feed_owners, group_ids, usable_mappings
-from carryover.operators.skew import broadcast_if_small
+from carryover.operators.lookups import feed_owners, group_ids, owner_routes, usable_mappings
+from carryover.operators.skew import broadcast_if_small, spread_join
 from carryover.rules import DEFAULT_RULES, Rules
 from carryover.schemas import MONEY
 from carryover.sources.warehouse import Warehouse
@@ -62,10 +62,10 @@ def forecast_sequence_clashes(
 def valueless_balances(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Count the mapped balances that would be loaded without an amount, by type and cause.
+    """Count the staged balances that would be loaded without an amount, by type and cause.
 
     The cause is an `unknown_flag`, a `missing_amount` or a mapping's `missing_rounding`. The totals
-    of both raw amounts show what is at stake.
+    of both raw amounts show what is at stake. Records that the conversion drops are not counted.
     """
     tables = Warehouse(spark, data_dir, store_dir)
     lacks_rounding = F.expr("bool_or(rounding IS NULL) AS lacks_rounding")
@@ -75,10 +75,14 @@ def valueless_balances(
         .when(counted_amount(BALANCE).isNull(), "missing_amount")
         .when(F.col("lacks_rounding"), "missing_rounding")
     )
-    return (
+    valueless = (
         tables[BALANCE.table]
         .join(broadcast_if_small(mapped_types), BALANCE.code)
-        .where(cause.isNotNull())
+        .where(cause.isNotNull() & ~has_unreadable_validity())
+    )
+    routed = owner_routes(tables, BALANCE).select(BALANCE.owner_key).distinct()
+    return (
+        spread_join(valueless, routed, [BALANCE.owner_key], "semi")
         .groupBy(BALANCE.code, cause.alias("cause"))
         .agg(
             F.count("*").alias("n_records"),
