@@ -74,9 +74,16 @@ def _feed(name: str) -> Feed:
 
 # The options that aren't plain numbers with a default.
 _OPTIONS = {
-    "data_dir": {"help": "the folder of the input tables"},
+    "data_dir": {"help": "the folder of the input tables, or catalog:<namespace>,<namespace>"},
     "store_dir": {"help": "the folder of published tables; without it nothing is kept"},
     "landing_dir": {"help": "the folder of delivered text files"},
+    "chunk_dir": {"help": "the folder into which the feed's chunks were handed off"},
+    "balance_dir": {"help": "the folder in which the loader searches for balance chunks"},
+    "accumulator_dir": {"help": "the folder in which the loader searches for accumulator chunks"},
+    "staging": {"help": "the namespace of the feeds and the crosswalks"},
+    "target": {"help": "the namespace of the billing tables"},
+    "with_empty_files": {"action": "store_true", "help": "also list the files of zero bytes"},
+    "promotions": {"action": "store_true", "help": "evaluate the promotions, not the feeds"},
     "inbox_dir": {"help": "the folder in which Parquet deliveries arrive"},
     "prepared": {"action": "store_true", "help": "load the chunks prepared in this store"},
     "shard": {"type": int, "help": "the number of a shard"},

@@ -13,6 +13,7 @@ from carryover.plans import (
     intake,
     load,
     migrate,
+    namespaces,
     prepare,
     profiles,
     publish,
@@ -62,6 +63,7 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         coverage.orphan_legacy_keys,
         coverage.ambiguous_access_codes,
         mappings.suggest_code_mappings,
+        mappings.suggest_promotion_mappings,
         mappings.evaluate_code_suggestions,
         previews.forecast_sequence_clashes,
         previews.valueless_balances,
@@ -84,6 +86,7 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         prepare.prepare_balances,
         prepare.prepare_accumulators,
         prepare.prepare_headers,
+        prepare.hand_off_load_files,
         prepare.prepare_from_enriched,
     ),
     "Load": (
@@ -94,6 +97,7 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         load.load_accumulators,
         migrate.migrate_all_shards,
         migrate.migrate_through_chunks,
+        namespaces.migrate_between_namespaces,
         incremental.upsert_sub_balances,
         incremental.append_with_continued_numbers,
         prepare.export_sub_balance_chunks,
@@ -103,6 +107,7 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         recovery.load_shard_by_shard,
         recovery.resume_accumulator_load,
         recovery.replay_balance_load,
+        recovery.load_mended_rejects,
         recovery.load_revertibly,
         recovery.back_out_shard,
         housekeeping.release_history,
