@@ -68,7 +68,9 @@ def fit_references(
     """
     docs = docs.select("lang", "text")
     shares = partial(_class_shares, _class_table())
-    described = docs.select("lang", row_function(lambda: shares, "array<double>")("text").alias("x"))
+    described = docs.select(
+        "lang", row_function(lambda: shares, "array<double>")("text").alias("x")
+    )
     medians = F.array(*(F.median(F.round(F.col("x")[i], 3)) for i in _CLASSES))
     languages = (
         described.dropna(subset="x")

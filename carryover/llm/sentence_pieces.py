@@ -100,7 +100,7 @@ def decode_pieces(
 
 
 def encode_and_verify(docs: DataFrame, model: PieceModel) -> DataFrame:
-    """Replace `text` by `token_ids`, their number `n_tokens`, and whether decoding `round_trips`."""
+    """Replace `text` by `token_ids`, with `n_tokens` and whether decoding `round_trips`."""
     hashed = docs.withColumn("round_trips", F.xxhash64("text"))
     decoded = decode_pieces(encode_pieces(hashed, model), model)
     checks = {
@@ -173,7 +173,7 @@ def _product(matrices: Sequence[list]) -> list[list[float]]:
 
 
 def _trace(matrices: Sequence[list], first: int = 0, last: int | None = None) -> list[tuple]:
-    """The states before and after each matrix on the best path from `first` to `last`, or to any."""
+    """The states around each matrix on the best path from `first` to `last`, or to any."""
     steps = [np.array(matrix) for matrix in matrices]
     *scores, final = accumulate(steps[1:], max_plus, initial=steps[0][[first]])
     states = [int(final.argmax()) if last is None else last]

@@ -87,7 +87,9 @@ def _link_tool_messages(rows: DataFrame, tools: Mapping[str, Mapping]) -> DataFr
     linked = spread_join(events, _sort_topologically(calls, events), ["call"], "left")
 
     is_sound, is_known = F.isnotnull("call.id"), F.isnotnull("called")
-    is_first = F.col("place").eqNullSafe(F.when(is_call, F.col("called")).otherwise(F.col("answered")))
+    is_first = F.col("place").eqNullSafe(
+        F.when(is_call, F.col("called")).otherwise(F.col("answered"))
+    )
     faults = {
         "dependency_cycle": is_call & is_first & F.col("in_cycle"),
         "duplicate_id": is_known & ~is_first,
@@ -101,10 +103,11 @@ def _link_tool_messages(rows: DataFrame, tools: Mapping[str, Mapping]) -> DataFr
     problems = F.array_compact(F.array(*(F.when(holds, name) for name, holds in faults.items())))
     place = F.col("place")
     moved = _order(F.col("after"), F.col("depth"), F.col("called"), ~is_call)
+    unmoved = _order(place, F.lit(0), place, F.lit(False))
     return linked.withColumn("problems", problems).select(
         "call.conv_id",
         "role",
-        F.when(is_first, moved).otherwise(_order(place, F.lit(0), place, F.lit(False))).alias("order"),
+        F.when(is_first, moved).otherwise(unmoved).alias("order"),
         "problems",
         _json(
             arguments=F.when(is_call & is_sound, F.parse_json("payload")),

@@ -367,7 +367,9 @@ def _learn_weights(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
 
         def describe(text: str) -> tuple | None:
             hits, n_words = find_hits(text)
-            return (model.features(hits, n_words), model.worst_window(hits).context) if hits else None
+            if not hits:
+                return None
+            return model.features(hits, n_words), model.worst_window(hits).context
 
         return describe
 
@@ -386,7 +388,9 @@ def _learn_weights(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
     scores = {}
     for context in set(contexts.tolist()):
         found = toxic[contexts == context].sum() + _CONTEXT_EXAMPLES * model.context_score(context)
-        scores[context] = min(1.0, found / (expected[contexts == context].sum() + _CONTEXT_EXAMPLES))
+        scores[context] = min(
+            1.0, found / (expected[contexts == context].sum() + _CONTEXT_EXAMPLES)
+        )
     return replace(model, weights=tuple(weights), context_scores=scores, background=background)
 
 

@@ -54,7 +54,9 @@ def test_every_shard_has_the_proportions_and_partitioning_changes_nothing(spark)
     mix = plan_mix(docs, weights, settings)
     quotas = mix.quotas().collect()
     last = max(row.shard for row in quotas)
-    assert {(row.source, row.blocks) for row in quotas if row.shard < last} == {("a", 75), ("b", 25)}
+    assert {
+        (row.source, row.blocks) for row in quotas if row.shard < last
+    } == {("a", 75), ("b", 25)}
 
     taken = mix.taken().collect()
     assert bag(taken) == bag(plan_mix(docs.repartition(7), weights, settings).taken())

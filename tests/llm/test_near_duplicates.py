@@ -74,7 +74,9 @@ def test_every_pair_within_the_radius_is_joined(spark, scheme):
     symbols = list(rng.integers(1 << scheme.bits, size=(12, length)))
     for number, original in enumerate(list(symbols)):
         symbols.append(original ^ (rng.permutation(length) < scheme.radius + number % 2))
-    expected = smallest_reachable(dict(enumerate(symbols)), lambda a, b: sum(a != b) <= scheme.radius)
+    expected = smallest_reachable(
+        dict(enumerate(symbols)), lambda a, b: sum(a != b) <= scheme.radius
+    )
     rows = [(i, scheme.pack(signature).tolist()) for i, signature in enumerate(symbols)]
     table = spark.createDataFrame(rows, "id long, signature array<long>")
     labels = {i: i for i in expected} | dict(hamming_classes(table, scheme, 2).collect())

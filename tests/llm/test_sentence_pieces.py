@@ -19,7 +19,7 @@ from carryover.llm.sentence_pieces import (
 from tests.llm.support import ODD_TEXTS, by_id, prose, read_rows, scrambles
 from tests.support import bag
 
-PIECES = ["the", "ing", "a", "aa", " ", "   ", "\n", "\r", "==", "-", "é", "😀", "𓀀", "漢", "▁", "<s>", "1"]
+PIECES = [*"the ing a aa == - é 😀 𓀀 漢 ▁ <s> 1".split(), " ", "   ", "\n", "\r"]
 AWKWARD = [
     *ODD_TEXTS,
     *(unit * 301 for unit in ("a", "ab", " ", "=", "𓀀")),
@@ -35,7 +35,9 @@ def model():
 
 def encoded_in_small_chunks(spark, model):
     docs = spark.createDataFrame(enumerate(AWKWARD), "doc_id long, text string")
-    return [row.token_ids for row in by_id(encode_pieces(docs, model, chunk_chars=33, run_chunks=3))]
+    return [
+        row.token_ids for row in by_id(encode_pieces(docs, model, chunk_chars=33, run_chunks=3))
+    ]
 
 
 def library_ids(model, texts):
@@ -62,7 +64,9 @@ def test_small_chunks_of_a_unigram_model_reach_the_best_score(spark, model, tmp_
     (tmp_path / "unigram.model").write_bytes(proto.SerializeToString())
     unigram = PieceModel.load(tmp_path / "unigram.model")
     decode = SentencePieceProcessor(model_proto=unigram.original).decode
-    for ours, best in zip(encoded_in_small_chunks(spark, unigram)[1:], library_ids(unigram, AWKWARD[1:])):
+    for ours, best in zip(
+        encoded_in_small_chunks(spark, unigram)[1:], library_ids(unigram, AWKWARD[1:])
+    ):
         assert decode(ours) == decode(best)
         assert sum(proto.pieces[i].score for i in ours) == sum(proto.pieces[i].score for i in best)
 
@@ -77,7 +81,9 @@ def test_the_sample_is_encoded_as_by_the_library_and_round_trips(spark, model, s
 def test_giant_and_repeated_rows_with_clashing_columns_round_trip(spark, model):
     giant = prose(random.Random(2), 100_000)
     rows = [(None, "r", "c", "t", text) for text in (*ODD_TEXTS, giant, giant)]
-    docs = spark.createDataFrame(rows, "doc long, rest string, chunk string, token_ids string, text string")
+    docs = spark.createDataFrame(
+        rows, "doc long, rest string, chunk string, token_ids string, text string"
+    )
     decoded = decode_pieces(encode_pieces(docs, model), model)
     assert bag(decoded.drop("token_ids")) == bag(docs.drop("token_ids"))
     assert encode_pieces(docs.limit(0), model).collect() == []

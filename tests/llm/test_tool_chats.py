@@ -38,19 +38,22 @@ def formatted(spark, rows, **options):
 
 
 def test_canonical_json_by_hand(spark):
-    raw_call = '{ "name": "add", "arguments": {"z": [1.50, {"y": null, "x": "é"}], "a": 2}, "id": "c" }'
-    rows = numbered(1, ("user", 'Say "2"'), result("c", {"sum": 2}), ("tool_call", raw_call))
+    raw = '{ "name": "add", "arguments": {"z": [1.50, {"y": null, "x": "é"}], "a": 2}, "id": "c" }'
+    rows = numbered(1, ("user", 'Say "2"'), result("c", {"sum": 2}), ("tool_call", raw))
     assert tuple(*formatted(spark, rows)) == (
         *(1, 0, 3, 1, []),
         '[{"content":"Say \\"2\\"","role":"user"},'
-        '{"arguments":{"a":2,"z":[1.5,{"x":"é","y":null}]},"id":"c","name":"add","role":"tool_call"},'
+        '{"arguments":{"a":2,"z":[1.5,{"x":"é","y":null}]},'
+        '"id":"c","name":"add","role":"tool_call"},'
         '{"content":{"sum":2},"id":"c","role":"tool"}]',
     )
 
 
 def test_a_shuffled_hot_conversation_comes_out_in_topological_order(spark):
     rng = random.Random(1)
-    parents = {f"c{i}": [f"c{j}" for j in rng.sample(range(i // 3), min(2, i // 3))] for i in range(60)}
+    parents = {
+        f"c{i}": [f"c{j}" for j in rng.sample(range(i // 3), min(2, i // 3))] for i in range(60)
+    }
     messages = [m for c in parents for m in (call(c, *parents[c]), result(c), ("user", c))]
     rng.shuffle(messages)
     with overridden(spark, {HOT_KEY_ROWS: 10}):
