@@ -7,13 +7,15 @@ read again by the next, so a lost executor costs only part of one stage.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carryover.llm import mixing, near_duplicates, secret_scan, sentence_pieces, toxicity
 from carryover.llm.piece_lattice import PieceModel
 from carryover.llm.tables import DOCUMENT_COLUMNS, read_table
-from carryover.runtime.scratch import materialize
+from carryover.runtime.scratch import materialize_result
 
 SOURCE_WEIGHTS = (5, 2, 1)
 
@@ -65,7 +67,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = materialize_result(spark, partial(stage, spark, docs, sf_dir))
     return docs
 
 
