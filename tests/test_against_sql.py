@@ -59,6 +59,7 @@ def assert_agrees(spark, data_dir, name):
     result = JOBS[name](spark, data_dir)
     actual = result.collect()
     assert result.columns == columns
+    assert value_types(actual) == value_types(expected)
     assert expected, "the tables should give the job something to find"
 
     if name == "stream_prepare_balances":
@@ -77,5 +78,10 @@ def assert_agrees(spark, data_dir, name):
         assert bag(actual) == bag(expected)
 
 
+def value_types(rows):
+    """Equal numbers may still be integers on one side and decimals or floats on the other."""
+    return [set(map(type, column)) for column in zip(*rows)]
+
+
 def project(rows, positions):
     return [[row[i] for i in positions] for row in rows]
