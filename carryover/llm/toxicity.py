@@ -61,6 +61,7 @@ _QUOTATION = re.compile(
 _STAND_INS = str.maketrans("013457@$!", "oieastasi")
 
 _STEM_LENGTHS = (3, 4, 5, 6, 7, 8)
+_RECURRING = "+"
 _LONGEST_TERM = 40
 _LEAST_PRECISION = 0.6
 # The toxic examples that a stem explains must exceed the clean ones that it wrongs by this number
@@ -262,15 +263,19 @@ def _stems(word: str) -> list[str]:
 
 
 def _distinct_stems(text: str) -> list[str]:
+    """A text's stems, and once more, marked as recurring, those that begin several of its words."""
     words = _distinct_words(text)
-    beginnings = {word[:n] for n in _STEM_LENGTHS for word in words if n < len(word)}
-    return [*beginnings, *(f"{word} " for word in words)]
+    uses = Counter([word[:n] for n in _STEM_LENGTHS for word in words if n < len(word)])
+    recurring = (stem + _RECURRING for stem, n in uses.items() if n > 1)
+    return [*uses, *recurring, *(f"{word} " for word in words)]
 
 
 def _learn_lexicon(examples: DataFrame, seeds: Sequence[str], max_terms: int) -> ToxicityModel:
     """Add the few stems that explain the toxic examples and are rare in others, with their words.
 
-    Stems pool the evidence for the inflections of a term, each too rare to stand out.
+    Stems pool the evidence for the inflections of a term, each too rare to stand out. A stem that
+    clean texts use too may still qualify by recurring; it is then trusted only as far as one use
+    deserves, so that it takes several hits to reject a text.
     """
 
     def with_each(split: Callable, name: str, rows: DataFrame) -> DataFrame:
@@ -278,24 +283,28 @@ def _learn_lexicon(examples: DataFrame, seeds: Sequence[str], max_terms: int) ->
         listed = rows.select(F.xxhash64("text").alias("example"), "toxic", parts)
         return listed.select("example", "toxic", F.explode("parts").alias(name))
 
-    candidates = (
+    counts = materialize(
         with_each(_distinct_stems, "stem", examples)
         .groupBy("stem")
         .agg(F.count_if("toxic").alias("n_toxic"), F.count("*").alias("n"))
-        .where(f"2 * n_toxic - n > {_LEAST_GAIN} AND n_toxic >= {_LEAST_PRECISION} * n")
+        .where(f"n_toxic > {_LEAST_GAIN}")
+    )
+    candidates = (
+        counts.where(f"2 * n_toxic - n > {_LEAST_GAIN} AND n_toxic >= {_LEAST_PRECISION} * n")
         .orderBy(F.desc("n_toxic"), "stem")
         .limit(max_terms)
     )
     toxic = examples.where("toxic")
     chosen = _cover(
         with_each(_distinct_stems, "stem", toxic)
-        .join(F.broadcast(materialize(candidates)), "stem")
+        .join(F.broadcast(candidates), "stem")
         .groupBy("stem", "n_toxic", "n")
         .agg(F.collect_list("example").alias("examples"))
         .collect(),
         max(_LEAST_GAIN, _LEAST_SHARE * toxic.count()),
     )
-    precision = {row.stem: row.n_toxic / (row.n + 1) for row in chosen}
+    found = counts.where(F.col("stem").isin(chosen)).orderBy("stem").collect()
+    precision = {row.stem: row.n_toxic / (row.n + 1) for row in found}
 
     def trust_in(word: str) -> float:
         return max(precision.get(stem, 0) for stem in _stems(word))
@@ -308,7 +317,7 @@ def _learn_lexicon(examples: DataFrame, seeds: Sequence[str], max_terms: int) ->
     return ToxicityModel(sorted({*map(str.lower, seeds), *words}), stems, trust=trust)
 
 
-def _cover(candidates: Sequence[Row], least_gain: float) -> list[Row]:
+def _cover(candidates: Sequence[Row], least_gain: float) -> list[str]:
     """Pick stems greedily, which leaves out those that merely accompany a real term.
 
     Of stems that gain the same, the longest wins.
@@ -320,8 +329,11 @@ def _cover(candidates: Sequence[Row], least_gain: float) -> list[Row]:
 
     chosen, left = [], sorted(candidates, key=lambda row: (-len(row.stem), row.stem))
     while left := [row for row in left if gain(row) > least_gain]:
-        chosen.append(best := max(left, key=gain))
-        left = [row for row in left if not _is_nested(row.stem, best.stem)]
+        best = max(left, key=gain)
+        chosen.append(best.stem.removesuffix(_RECURRING))
+        left = [
+            row for row in left if not _is_nested(row.stem.removesuffix(_RECURRING), chosen[-1])
+        ]
         for example in best.examples:
             weights[example] = min(_EXPLAINED_WEIGHT, _EXPLAINED_DECAY * weights[example])
     return chosen
