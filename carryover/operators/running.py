@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from carryover.operators.skew import HotKeys, find_hot_keys
+from carryover.operators.skew import HotKeys, broadcast_if_small, find_hot_keys
 from carryover.runtime.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -21,7 +21,35 @@ def with_row_number(
     rows: DataFrame, name: str, *, per: Sequence[str], order: Order, hot: HotKeys | None = None
 ) -> DataFrame:
     """Add a 64-bit column that runs from 1 to n within each group. Null is a group like any."""
-    return with_running(rows, name, F.sum, F.expr("1L"), per=per, order=order, hot=hot)
+    number = F.count("*").over(_so_far(per, order, before=False))
+    return (hot or find_hot_keys(rows, per)).split(
+        rows,
+        lambda groups: groups.withColumn(name, number),
+        lambda groups: with_sliced_row_number(groups, name, per=per, order=order),
+    )
+
+
+def with_sliced_row_number(
+    rows: DataFrame, name: str, *, per: Sequence[str] = (), order: Order
+) -> DataFrame:
+    """`with_row_number` for groups that are all large, or for a whole table without `per`.
+
+    A number is a position in a sorted slice plus a shift, so the rows are shuffled only once.
+    """
+    ranged = _slice(rows, [*per, *order]).sortWithinPartitions(*per, *order)
+    sliced = materialize(ranged.withColumn("_position", F.monotonically_increasing_id()))
+    grouped = sliced.withColumn("_group", F.struct(F.lit(0), *per))
+    up_to = F.sum("n").over(_so_far(["_group"], ["_slice"], before=False))
+    shifts = (
+        grouped.groupBy("_group", "_slice")
+        .agg(F.count("*").alias("n"), F.max("_position").alias("last"))
+        .select("_group", "_slice", (up_to - F.col("last")).alias("_shift"))
+    )
+    return (
+        grouped.join(broadcast_if_small(shifts), ["_group", "_slice"])
+        .withColumn(name, F.col("_position") + F.col("_shift"))
+        .drop("_group", "_slice", "_position", "_shift")
+    )
 
 
 def with_running(
@@ -60,12 +88,12 @@ def with_sliced_running(
     aggregate: Callable[[str], Column],
     value: Column,
     *,
-    per: Sequence[str] = (),
+    per: Sequence[str],
     order: Order,
     before: bool = False,
 ) -> DataFrame:
-    """`with_running` for groups that are all large, or for a whole table without `per`."""
-    sliced = _slice(rows.withColumn("_value", value), [*per, *order])
+    """`with_running` for groups that are all large."""
+    sliced = materialize(_slice(rows.withColumn("_value", value), [*per, *order]))
     openers = (
         sliced.groupBy(*per, "_slice")
         .agg(aggregate("_value").alias("_value"))
@@ -90,7 +118,7 @@ def _slice(rows: DataFrame, order: Order) -> DataFrame:
     """Label rows with a `_slice` that never falls along the order.
 
     The partition that a row came from breaks ties, which spreads even identical rows and is the
-    same when a task is retried. Range bounds are sampled, so the labels are pinned by storing them.
+    same when a task is retried. Range bounds are sampled, so the labels must be pinned by storing.
     """
     ranged = rows.withColumn("_slice", F.spark_partition_id()).repartitionByRange(*order, "_slice")
-    return materialize(ranged.withColumn("_slice", F.spark_partition_id()))
+    return ranged.withColumn("_slice", F.spark_partition_id())

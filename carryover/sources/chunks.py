@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carryover.functions.fields import format_record
-from carryover.model import TARGETS, Feed, Target
+from carryover.model import HEADERS, SUB_BALANCES, TARGETS, Feed, Target
 from carryover.operators.frames import stack
-from carryover.operators.running import with_row_number
+from carryover.operators.running import with_row_number, with_sliced_row_number
+from carryover.operators.skew import NO_HOT_KEYS
 from carryover.rules import Rules
 from carryover.runtime.files import Entry, FileSystem
 from carryover.sources.landing import FileSet
@@ -58,21 +59,26 @@ def hand_off_chunks(
             series.alias("series"), owner.alias("owner"), "line_text"
         )
 
-    lines = stack(map(lines_for, rows))
-    chunks = (
-        with_row_number(lines, "position", per=["series"], order=["owner", "line_text"])
-        .withColumn("chunk", F.expr(f"printf('%012d', (position - 1) div {rules.chunk_lines})"))
-        .repartition("series", "chunk")
-        .sortWithinPartitions("series", "chunk", "position")
+    lines, order = stack(map(lines_for, rows)), ["owner", "line_text"]
+    chunk = F.expr(f"printf('%012d', (position - 1) div {rules.chunk_lines}) AS chunk")
+    # One task writes a file, so it may as well number one. Headers are never more than their rows.
+    if (rows.get(SUB_BALANCES) or rows[HEADERS]).count() <= rules.chunk_lines:
+        numbered = with_row_number(lines, "position", per=["series"], order=order, hot=NO_HOT_KEYS)
+        chunks = numbered.select("*", chunk)
+    else:
+        numbered = with_sliced_row_number(lines, "position", per=["series"], order=order)
+        chunks = numbered.select("*", chunk).repartition("series", "chunk")
+    writer = (
+        chunks.sortWithinPartitions("series", "chunk", "position")
         .select("series", "chunk", "line_text")
+        .write.option("maxRecordsPerFile", 0)
+        .partitionBy("series", "chunk")
     )
     prefixes = "|".join(re.escape(rules.chunk_prefixes[target.kind]) for target in rows)
     numbers = "[0-9]+" if shards is None else "|".join(map(str, shards))
     files = FileSystem(lines.sparkSession, folder)
     with files.working_folder(_history_of(folder)) as draft:
-        chunks.write.option("maxRecordsPerFile", 0).partitionBy("series", "chunk").mode(
-            "append"
-        ).text(draft)
+        writer.mode("append").text(draft)
         named = {}
         for series in files.glob(f"{draft}/series=*"):
             parts = files.glob(f"{series.path}/chunk=*/part-*")

@@ -20,7 +20,7 @@ from carryover.plans.prepare import (
 )
 from carryover.plans.staging import refresh_staging_shard, staging_table
 from carryover.rules import Rules
-from carryover.runtime.settings import HOT_KEY_ROWS, overridden
+from carryover.runtime.settings import overridden
 from carryover.sources.warehouse import Warehouse
 from tests.by_hand import TOTAL, assert_result, balance, extract
 from tests.support import bag, file_of, write_tables
@@ -132,7 +132,7 @@ def test_files_are_handed_off_by_name_and_can_be_loaded_from_there(spark, data_d
 def test_a_shard_too_large_for_one_task_still_gives_full_files_in_order(spark, tmp_path, store_dir):
     lines = extract("balance", *(f"{n}|||{100 + n % 2 * 100}|0|0|2000|1|0" for n in range(305)))
     data_dir = write_tables(tmp_path / "large", file_lines=lines, **LOOKUPS)
-    with overridden(spark, {HOT_KEY_ROWS: 10, "spark.sql.adaptive.enabled": False}):
+    with overridden(spark, {"spark.sql.adaptive.enabled": False}):
         prepare_balances(spark, data_dir, store_dir, rules=Rules(chunk_lines=3))
     files = text_files(store_dir, "bal_grp_sub_bals*.dat")
     assert list(map(len, files)) == [3] * 101 + [2]
