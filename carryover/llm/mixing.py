@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from carryover.llm.expressions import SPACE, WORD, all_matches, or_empty
 from carryover.llm.tables import read_table, spread
-from carryover.operators.running import with_row_number, with_sliced_running
+from carryover.operators.running import with_row_number, with_sliced_row_number, with_sliced_running
 from carryover.runtime.scratch import materialize
 
 # Blocks shrink until the average source has this many, so that a small corpus is mixed as finely.
@@ -148,9 +148,7 @@ def apportion(parties: DataFrame, n_seats: int) -> DataFrame:
         *parties.columns, F.explode(F.sequence("first", last)).alias("seat")
     )
     quotient = F.col("votes") / (2 * F.col("seat") + 1)
-    ranked = with_sliced_running(
-        bids, "place", F.sum, F.lit(1), order=[quotient.desc(), "origin", "seat"]
-    )
+    ranked = with_sliced_row_number(bids, "place", order=[quotient.desc(), "origin", "seat"])
     return ranked.where(F.col("place") <= n_seats)
 
 
