@@ -29,7 +29,9 @@ def _contract(edges: DataFrame, edges_per_task: int) -> DataFrame:
     levels = []
     while True:
         edges = materialize(edges.select("a", "b").distinct())
-        tasks = max(1, math.ceil(edges.count() / edges_per_task))
+        tasks = math.ceil(edges.count() / edges_per_task)
+        if tasks <= 1:
+            break
         roots = materialize(
             _collapse_partitions(edges.repartition(tasks, "a", "b"))
             .groupBy("node")
@@ -37,15 +39,13 @@ def _contract(edges: DataFrame, edges_per_task: int) -> DataFrame:
             .selectExpr("node", "roots[0].label AS label", "roots.label AS roots")
         )
         levels.append(roots.select("node", "label"))
-        if tasks == 1:
-            break
         edges = roots.selectExpr("label AS a", "explode(roots) AS b").where("a != b")
 
-    labels = levels.pop()
+    labels = _collapse_partitions(edges.coalesce(1)).select("node", "label")
     for level in reversed(levels):
-        above = labels.selectExpr("node AS label", "label AS top")
+        above = materialize(labels.selectExpr("node AS label", "label AS top"))
         lifted = spread_join(level, above, ["label"], "left")
-        labels = materialize(lifted.selectExpr("node", "coalesce(top, label) AS label"))
+        labels = lifted.selectExpr("node", "coalesce(top, label) AS label")
     return labels
 
 
