@@ -81,9 +81,6 @@ class Audit:
 
         Only loading has a budget; staging takes any number of malformed lines.
         """
-        budgets = f"{self._rules.balance_reject_budget}, {self._rules.accumulator_reject_budget}"
-        is_load = F.col("kind").isin(*(target.kind for target in TARGETS))
-        is_over = is_load & F.expr(f"failed > if(feed = '{BALANCE.name}', {budgets})")
         return (
             stack(self._vetted)
             .groupBy(*FILE_COLUMNS)
@@ -93,12 +90,14 @@ class Audit:
                 F.count_if(is_rejected()).alias("failed"),
                 F.count_if(is_blank() & is_real_line()).alias("skipped"),
             )
-            .withColumn("over_budget", is_over)
+            .withColumn("over_budget", self._is_over_budget())
         )
 
     def enforce_budget(self) -> None:
         """Raise if any file noted so far has too many rejects."""
-        worst = self.report().where("over_budget").orderBy(F.desc("failed")).first()
+        rejects = stack(self._vetted).where(is_rejected())
+        files = rejects.groupBy(*FILE_COLUMNS).agg(F.count("*").alias("failed"))
+        worst = files.where(self._is_over_budget()).orderBy(F.desc("failed")).first()
         if worst:
             raise RejectBudgetError(f"{worst.file_path} has {worst.failed} rejected lines")
 
@@ -132,6 +131,11 @@ class Audit:
         )
         release.append(LOAD_LOG, entries)
 
+    def _is_over_budget(self) -> Column:
+        budgets = f"{self._rules.balance_reject_budget}, {self._rules.accumulator_reject_budget}"
+        is_load = F.col("kind").isin(*(target.kind for target in TARGETS))
+        return is_load & F.expr(f"failed > if(feed = '{BALANCE.name}', {budgets})")
+
 
 @contextmanager
 def audited_release(

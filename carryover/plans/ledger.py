@@ -71,9 +71,15 @@ def enter_folded_keys(release: Release, rows: DataFrame, target: Target, rules:
     release.append(folded_keys_table(target), keys.dropna().hint("rebalance"))
 
 
-def _describe_files(lines: DataFrame) -> DataFrame:
+def with_line_hash(lines: DataFrame) -> DataFrame:
+    """Add what the ledger needs of a line's text, so that the text itself can be let go."""
     line_hash = F.when(is_real_line(), F.xxhash64("line_no", "line_text")).otherwise(0)
-    return lines.groupBy(*FILE_COLUMNS).agg(
+    return lines.withColumn("line_hash", line_hash)
+
+
+def _describe_files(lines: DataFrame) -> DataFrame:
+    hashed = lines if "line_hash" in lines.columns else with_line_hash(lines)
+    return hashed.groupBy(*FILE_COLUMNS).agg(
         F.count_if(is_real_line()).alias("records"),
-        F.bit_xor(line_hash).alias("fingerprint"),
+        F.bit_xor("line_hash").alias("fingerprint"),
     )

@@ -16,6 +16,7 @@ from carryover.operators.lookups import merge_resource_ids
 from carryover.operators.records import is_accepted, without_accepted_text
 from carryover.plans.audit import quarantine_once
 from carryover.plans.intake import open_extracts
+from carryover.plans.ledger import with_line_hash
 from carryover.rules import DEFAULT_RULES, WIDE_SCALED_TYPES, Rules
 from carryover.runtime.scratch import materialize, scratch_scope
 from carryover.sources.warehouse import Release, Warehouse
@@ -29,9 +30,9 @@ def staging_table(feed: Feed) -> str:
 def stage(release: Release, extracts: Extracts, feed: Feed, rules: Rules) -> DataFrame:
     """Replace the staged rows of the delivered shards, and return all lines with their `reason`.
 
-    The lines are parsed once and stored, for the staging table, the quarantine and the log.
+    The lines are parsed once and stored, for the staging table, quarantine, log and ledger.
     """
-    parsed = materialize(without_accepted_text(extracts.parse(feed, rules)))
+    parsed = materialize(without_accepted_text(with_line_hash(extracts.parse(feed, rules))))
     staged = to_staged(parsed.where(is_accepted()), feed, rules)
     release.replace_shards(staging_table(feed), staged, extracts.scope)
     return parsed
