@@ -25,11 +25,17 @@ class Entry:
 
 
 class FileSystem:
-    """The file system that holds `root`, as the session is configured to reach it."""
+    """The file system that holds `root`, as the session is configured to reach it.
 
-    def __init__(self, spark: SparkSession | SparkContext, root: str):
+    On a local disk, Hadoop keeps a checksum file beside each file and refuses to read a file that
+    was edited. With `checksums` off, a file that is moved leaves its checksum behind.
+    """
+
+    def __init__(self, spark: SparkSession | SparkContext, root: str, *, checksums: bool = True):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
+        if not checksums and self._fs.getScheme() == "file":
+            self._fs = self._fs.getRawFileSystem()
 
     def qualify(self, path: str) -> str:
         """The absolute form of a path, with its scheme."""

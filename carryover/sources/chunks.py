@@ -76,7 +76,7 @@ def hand_off_chunks(
     )
     prefixes = "|".join(re.escape(rules.chunk_prefixes[target.kind]) for target in rows)
     numbers = "[0-9]+" if shards is None else "|".join(map(str, shards))
-    files = FileSystem(lines.sparkSession, folder)
+    files = FileSystem(lines.sparkSession, folder, checksums=False)
     with files.working_folder(_history_of(folder)) as draft:
         writer.mode("append").text(draft)
         named = {}

@@ -126,6 +126,8 @@ def test_files_are_handed_off_by_name_and_can_be_loaded_from_there(spark, data_d
         ("accumulator", "bal_grp_sub_bals1_00.dat", "sub_chunk", 1, 4, 29.5),
     )
     assert (folder / "notes.txt").exists()
+    edited = folder / "bal_grp_sub_bals1_01.dat"
+    edited.write_text(f"\n{edited.read_text()}")
     assert bag(load_balances(spark, data_dir, chunk_dir=str(folder))) == bag(LOADED_BALANCES)
 
 
