@@ -7,6 +7,7 @@ from collections.abc import Iterable
 from contextlib import redirect_stdout
 from io import StringIO
 from pathlib import Path
+from threading import Lock
 
 import duckdb
 import pyarrow as pa
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame
 
 from carryover.schemas import INPUT_SCHEMAS
 
+_PRINTING = Lock()
 _ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),
@@ -59,8 +61,8 @@ def run_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
 
 
 def plan_of(rows: DataFrame, mode: str = "simple") -> str:
-    """What `explain` prints."""
-    with redirect_stdout(StringIO()) as printed:
+    """What `explain` prints. Threads take turns, as they share the standard output."""
+    with _PRINTING, redirect_stdout(StringIO()) as printed:
         rows.explain(mode)
     return printed.getvalue()
 

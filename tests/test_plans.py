@@ -16,6 +16,16 @@ from carryover.sources.warehouse import Warehouse
 from tests.support import plan_of
 
 REPORTS = [name for name, job in JOBS.items() if job.__module__.startswith("carryover.reports")]
+OTHER_JOBS = [
+    "prepare_balances",
+    "load_balances",
+    "upsert_sub_balances",
+    "renumber_sub_balances",
+    "repair_credit_profiles",
+    "approx_balance_quantiles",
+    "heavy_feed_owners",
+    "flag_amount_outliers",
+]
 
 # The JVM doesn't compile longer methods, and runs them many times slower.
 LONGEST_COMPILED_METHOD = 8_000
@@ -32,10 +42,21 @@ def tables(spark, sample_dir):
     return Warehouse(spark, sample_dir)
 
 
-@pytest.mark.parametrize("name", REPORTS)
-def test_no_report_pairs_all_rows_or_funnels_them_through_one_task(spark, awkward_dir, name):
-    plan = plan_of(JOBS[name](spark, awkward_dir))
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|SinglePartition", plan)
+@pytest.mark.parametrize("name", REPORTS + OTHER_JOBS)
+def test_no_step_pairs_all_rows_or_funnels_them_through_one_task(
+    spark, awkward_dir, name, monkeypatch
+):
+    plans, frame = [], type(spark.range(0))
+    writer_of = frame.write.fget
+
+    def noting_the_plan(rows):
+        plans.append(plan_of(rows))
+        return writer_of(rows)
+
+    monkeypatch.setattr(frame, "write", property(noting_the_plan))
+    plans.append(plan_of(JOBS[name](spark, awkward_dir)))
+    for plan in plans:
+        assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|SinglePartition", plan)
 
 
 def test_the_conversion_shuffles_records_once_for_both_join_and_numbering(tables):
