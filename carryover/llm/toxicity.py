@@ -1,64 +1,35 @@
-"""Score toxicity by fuzzy lexicon matches, each weighed by the words around it.
+"""Learn a toxicity model from labelled examples, and score a corpus with it.
 
-A hit is a word within a few edits of a term, and is trusted as far as that spelling has proved
-abusive. A text's hits and length give the chance that it holds abusive words. That is multiplied by
-the score of its worst context window, which says whether the words are used as abuse: they may be
-in quotation marks, reported or discussed, or aimed at the reader. Terms, trust and both kinds of
-weights are learned from labelled examples.
+Three things are learned in turn: the terms of the lexicon, which nearby spellings are abusive or
+innocent, and the weights of a text's hits and of their contexts.
 """
 
 from __future__ import annotations
 
 import math
-import re
-from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field, replace
-from typing import NamedTuple
+from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from carryover.llm.fuzzy_lexicon import FuzzyLexicon, Match
 from carryover.llm.tables import bounded_sample, read_table
 from carryover.llm.tasks import row_function
-from carryover.runtime.scratch import materialize
-
-THRESHOLD = 0.3
-
-# Common English insults that the lexicon starts from.
-SEED_TERMS = ("asshole", "bastard", "cretin", "dumbass", "idiot", "imbecile", "moron", "scumbag")
-
-# Words that report or discuss speech, and words that address the reader (en, de, fr, es).
-_REPORTING = frozenset(
-    "said says wrote writes called calling quoted quote word term slur insult "
-    "sagte schrieb nannte wort dit écrit traité mot dijo escribió llamó palabra".split()
-)
-_ADDRESSING = frozenset("you your yourself dich dein bist toi vous eres usted".split())
-
-# The cues that make up a context, and what each adds to the log-odds of abuse before any label.
-QUOTED, REPORTED, ADDRESSED = 1, 2, 4
-_PLAIN_LOG_ODDS = 0.8
-_CUE_LOG_ODDS = {QUOTED: -3.2, REPORTED: -2.2, ADDRESSED: 1.2}
-
-_WINDOW_WORDS = 5
-_SEED_TRUST = 0.95
-# What is left of a term's trust after 0, 1 and 2 edits.
-_TRUST_LEFT = (1.0, 0.85, 0.6)
-# How many examples the trust and the context scores above are worth against the labels.
-_TRUST_EXAMPLES, _CONTEXT_EXAMPLES = 0.5, 5
-# Without labels, the chance of abusive words is that of any hit being true.
-_PRIOR_WEIGHTS = (0.0, 1.0, 0.0, 0.0)
-_USUAL_WORDS = 300
-
-_WORD = re.compile(r"\w+(?:[@$*!]\w+)*")
-_QUOTATION = re.compile(
-    r'"[^"\n]{1,400}"|[“„«][^“”»\n]{1,400}[“”»]|(?<!\w)[\'‘][^\'’\n]{1,400}[\'’](?!\w)|^>.*',
-    re.MULTILINE,
+from carryover.llm.toxicity_model import (
+    PRIOR_WEIGHTS,
+    QUOTED,
+    REPORTED,
+    SEED_TERMS,
+    THRESHOLD,
+    WORD,
+    ToxicityModel,
+    hit_finder,
+    logistic,
+    score_toxicity,
 )
-_STAND_INS = str.maketrans("013457@$!", "oieastasi")
+from carryover.runtime.scratch import materialize
 
 _STEM_LENGTHS = (3, 4, 5, 6, 7, 8)
 _RECURRING = "+"
@@ -68,68 +39,9 @@ _LEAST_PRECISION = 0.6
 # and by this share of all. An example that is explained counts half, and less each further time.
 _LEAST_GAIN, _LEAST_SHARE = 2.0, 0.01
 _EXPLAINED_WEIGHT, _EXPLAINED_DECAY = 0.5, 0.8
-_MOST_REMEMBERED_WORDS = 300_000
-
-
-class Hit(NamedTuple):
-    """A word close to a term, with its place among the words and the cues around it."""
-
-    position: int
-    word: str
-    term: str
-    edits: int
-    context: int
-
-
-_HITS = "array<struct<position:int,word:string,term:string,edits:int,context:int>>"
-
-
-@dataclass(frozen=True)
-class ToxicityModel:
-    """A lexicon, and what labels have taught about it. Terms alone make a working model.
-
-    A word that goes on from one of the `stems` is a hit too. `innocent` lists ordinary words that
-    happen to lie close to a term. `trust` is by term and edits. `weights` are those of a logistic
-    regression on `features`, and `background` is the score of a text without hits.
-    """
-
-    terms: Sequence[str] = SEED_TERMS
-    stems: tuple[str, ...] = ()
-    innocent: frozenset[str] = frozenset()
-    trust: Mapping[tuple[str, int], float] = field(default_factory=dict)
-    context_scores: Mapping[int, float] = field(default_factory=dict)
-    weights: Sequence[float] = _PRIOR_WEIGHTS
-    background: float = 0.01
-
-    def score(self, hits: Sequence[Hit], n_words: int) -> float:
-        """The chance that a text with these hits is abusive."""
-        if not hits:
-            return self.background
-        worst = self.worst_window(hits)
-        share = self.trust_in(worst) / max(map(self.trust_in, hits))
-        wording = _logistic(np.dot(self.weights, self.features(hits, n_words)))
-        return max(self.background, float(wording) * share * self.context_score(worst.context))
-
-    def features(self, hits: Sequence[Hit], n_words: int) -> list[float]:
-        """1, the log-odds that some hit is true, and the logs of their sum and of the length."""
-        trusts = {hit.word: self.trust_in(hit) for hit in hits}.values()
-        all_false = max(math.prod(1 - trust for trust in trusts), 1e-4)
-        length = 0.5 + n_words / (2 * _USUAL_WORDS)
-        return [1.0, math.log(1 / all_false - 1), math.log(sum(trusts)), math.log(length)]
-
-    def worst_window(self, hits: Sequence[Hit]) -> Hit:
-        """The hit whose spelling and context most suggest abuse."""
-        return max(hits, key=lambda hit: self.trust_in(hit) * self.context_score(hit.context))
-
-    def trust_in(self, hit: Hit) -> float:
-        """The chance that a hit's word is an abusive one."""
-        exact = self.trust.get((hit.term, 0), _SEED_TRUST)
-        return self.trust.get((hit.term, hit.edits), exact * _TRUST_LEFT[hit.edits])
-
-    def context_score(self, context: int) -> float:
-        """The chance that an abusive word is meant as abuse, given the cues around it."""
-        cues = sum(odds for cue, odds in _CUE_LOG_ODDS.items() if context & cue)
-        return self.context_scores.get(context) or float(_logistic(_PLAIN_LOG_ODDS + cues))
+# How many examples a model's own trust and context scores are worth against the labels.
+_TRUST_EXAMPLES, _CONTEXT_EXAMPLES = 0.5, 5
+_MOST_SPELLINGS = 300_000
 
 
 def fit_toxicity(
@@ -157,28 +69,6 @@ def fit_toxicity(
     return _learn_weights(_learn_spellings(model, examples), examples)
 
 
-def score_toxicity(
-    docs: DataFrame, model: ToxicityModel, text_col: str = "text", output_col: str = "toxicity"
-) -> DataFrame:
-    """Add a struct with each whole text's `score`, from 0 to 1, and the `hits` behind it.
-
-    Null and empty texts have no hits and the background score. Rows are scored one by one, so
-    repeated rows stay repeated. Other columns pass through, but one named `output_col` is replaced.
-    """
-
-    def prepare() -> Callable[[str | None], tuple]:
-        find_hits = _hit_finder(model)
-
-        def judge(text: str | None) -> tuple:
-            hits, n_words = find_hits(text)
-            return model.score(hits, n_words), hits
-
-        return judge
-
-    scored = row_function(prepare, f"struct<score:double,hits:{_HITS}>")
-    return docs.withColumn(output_col, scored(text_col))
-
-
 def is_held_out() -> Column:
     """Whether a row's `doc_id` is in the quarter whose labels are kept for evaluation."""
     return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
@@ -197,64 +87,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _hit_finder(model: ToxicityModel) -> Callable[[str | None], tuple[list[Hit], int]]:
-    """A function from a text to its hits and its number of words. It remembers harmless words."""
-    terms = {term.translate(_STAND_INS): term for term in model.terms}
-    lexicon = FuzzyLexicon(terms)
-    harmless: set[str] = set()
-
-    def look_up(word: str) -> Match | None:
-        if word in model.innocent:
-            return None
-        if word[:-1].startswith(model.stems):
-            return Match(0, next(filter(word.startswith, model.stems)))
-        is_plain = word.isalpha() or word.isdigit()
-        match = lexicon.match(word if is_plain else word.translate(_STAND_INS))
-        return match and Match(match.edits, terms[match.term])
-
-    def find_hits(text: str | None) -> tuple[list[Hit], int]:
-        text = (text or "").lower()
-        words = _WORD.findall(text)
-        if len(harmless) > _MOST_REMEMBERED_WORDS:
-            harmless.clear()
-        unknown = set(words) - harmless
-        matches = {word: match for word in unknown if (match := look_up(word))}
-        harmless.update(unknown.difference(matches))
-        if not matches:
-            return [], len(words)
-        quotations = _quotation_bounds(text)
-        hits = [
-            Hit(at, word, matches[word].term, matches[word].edits, _context(words, at, quotations))
-            for at, word in enumerate(words)
-            if word in matches
-        ]
-        return hits, len(words)
-
-    return find_hits
-
-
-def _quotation_bounds(text: str) -> list[int]:
-    """The positions of the words at which quotations begin and end, in turn."""
-    marks = [end for quotation in _QUOTATION.finditer(text) for end in quotation.span()]
-    starts = [word.start() for word in _WORD.finditer(text)] if marks else []
-    return [bisect_left(starts, mark) for mark in marks]
-
-
-def _context(words: Sequence[str], position: int, quotation_bounds: Sequence[int]) -> int:
-    window = words[max(0, position - _WINDOW_WORDS) : position + _WINDOW_WORDS + 1]
-    return (
-        QUOTED * (bisect_right(quotation_bounds, position) % 2)
-        + REPORTED * (not _REPORTING.isdisjoint(window))
-        + ADDRESSED * (not _ADDRESSING.isdisjoint(window))
-    )
-
-
-def _logistic(log_odds: np.ndarray | float) -> np.ndarray:
-    return (1 + np.tanh(log_odds / 2)) / 2
-
-
 def _distinct_words(text: str) -> list[str]:
-    return [word for word in set(_WORD.findall(text.lower())) if len(word) <= _LONGEST_TERM]
+    return [word for word in set(WORD.findall(text.lower())) if len(word) <= _LONGEST_TERM]
 
 
 def _stems(word: str) -> list[str]:
@@ -357,7 +191,7 @@ def _learn_spellings(model: ToxicityModel, examples: DataFrame) -> ToxicityModel
         .groupBy("word", "term", "edits")
         .agg(is_innocent.alias("innocent"), F.count("*").alias("n"))
         .orderBy(F.desc("n"), "word")
-        .take(_MOST_REMEMBERED_WORDS)
+        .take(_MOST_SPELLINGS)
     )
     seen = Counter((row.term, row.edits) for row in spellings)
     abusive = Counter((row.term, row.edits) for row in spellings if not row.innocent)
@@ -375,7 +209,7 @@ def _learn_weights(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
     """Fit the regression, and then score each context by how often it bears the regression out."""
 
     def prepare() -> Callable[[str], tuple | None]:
-        find_hits = _hit_finder(model)
+        find_hits = hit_finder(model)
 
         def describe(text: str) -> tuple | None:
             hits, n_words = find_hits(text)
@@ -396,7 +230,7 @@ def _learn_weights(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
 
     features, contexts, toxic = map(np.array, zip(*explained))
     weights = _regress(features, toxic)
-    expected = _logistic(features @ weights)
+    expected = logistic(features @ weights)
     scores = {}
     for context in set(contexts.tolist()):
         found = toxic[contexts == context].sum() + _CONTEXT_EXAMPLES * model.context_score(context)
@@ -411,9 +245,9 @@ def _regress(features: np.ndarray, labels: np.ndarray, steps: int = 2000) -> np.
 
     Each step uses an upper bound of the curvature, so it converges even on separable examples.
     """
-    prior = weights = np.array(_PRIOR_WEIGHTS)
+    prior = weights = np.array(PRIOR_WEIGHTS)
     step = np.linalg.inv(features.T @ features / 4 + np.eye(len(prior)))
     for _ in range(steps):
-        errors = labels - _logistic(features @ weights)
+        errors = labels - logistic(features @ weights)
         weights = weights + step @ (features.T @ errors - (weights - prior))
     return weights
