@@ -1,19 +1,21 @@
 """Find what is connected within groups of any size, without listing their pairs.
 
-A group is dealt into blocks of bounded weight, and a task returns only a spanning forest of its
-block. A large group is dealt twice, so that its blocks overlap; in a group of close copies, that
-alone connects nearly everything. Whatever is then outside the group's largest class is compared,
-block against block, with all the rest. No link is lost and no group is held by one task.
+Groups are dealt into blocks of bounded weight, and a task returns only the edges that join classes
+not yet known to be one. Large groups take three waves. First each member shows up in a few of its
+large groups, which connects most close copies cheaply. Then all groups are dealt anew. Whatever is
+still outside a large group's main class is finally compared, block against block, with all the rest
+of that group. No link is lost and no group is held by one task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carryover.llm.tasks import map_groups
@@ -26,79 +28,106 @@ LinkTest = Callable[[pa.RecordBatch], Callable[[int, np.ndarray], np.ndarray]]
 
 _TILE = ("group", "row", "column")
 _EDGES_PER_BATCH = 50_000
+_LARGE_GROUPS_AT_FIRST = 4
+# Blocks that are paired grow, up to this factor, while that keeps a group to this many of them.
+_BLOCK_GROWTH = 16
 
 
 def link_within_groups(
-    members: DataFrame, payload: Sequence[str], link_test: LinkTest, block_weight: float
+    members: DataFrame, items: DataFrame, link_test: LinkTest, block_weight: float
 ) -> DataFrame:
     """Give each linked member a row with its id as `node` and the `label` of its class.
 
-    `members` has a `group`, an `id`, its `weight`, the `group_weight` and the `payload` columns
-    that `link_test` reads. An id may be in several groups, and then joins their classes.
+    `members` has a `group`, an `id`, its `weight` and the `group_weight`. An id may be in several
+    groups, and then joins their classes. `items` has each `id` with the columns that `link_test`
+    reads, which each wave fetches only for the members that take part in it.
     """
 
     def spanning_edges(tiled: DataFrame) -> DataFrame:
-        tiles = tiled.select(*_TILE, "label", *payload)
-        return map_groups(tiles, _TILE, lambda all: _forests(all, link_test), "a bigint, b bigint")
-
-    blocks = F.ceil(F.col("group_weight") / block_weight)
-    dealt = members.withColumn("row", F.explode(F.sequence(F.lit(1), F.least(blocks, F.lit(2)))))
-    block = F.pmod(F.xxhash64("group", "id", "row"), blocks)
-    labels = connected_components(
-        spanning_edges(dealt.withColumns({"column": block, "label": F.col("id")}))
-    )
+        tiles = tiled.select(*_TILE, "label", *items.columns).drop("id")
+        return map_groups(tiles, _TILE, partial(_forests, link_test), "a bigint, b bigint")
+
+    def dealt(rows: DataFrame, wave: int) -> DataFrame:
+        blocks = F.ceil(F.col("group_weight") / block_weight)
+        block = F.pmod(F.xxhash64("group", "id", F.lit(wave)), blocks)
+        return rows.withColumns({"row": F.lit(wave), "column": block}).join(items, "id")
+
+    def joined_by(tiled: DataFrame, labels: DataFrame) -> DataFrame:
+        return connected_components(spanning_edges(tiled).union(labels.select("node", "label")))
 
     large = members.where(F.col("group_weight") > block_weight)
     if large.isEmpty():
-        return labels
-    labelled = materialize(
-        large.join(labels.withColumnRenamed("node", "id"), "id", "left").withColumn(
-            "label", F.coalesce("label", "id")
-        )
-    )
-    missed = spanning_edges(_pair_outsiders_with_all(labelled, block_weight))
-    return connected_components(labels.select("node", "label").toDF("a", "b").union(missed))
+        return connected_components(spanning_edges(dealt(_labelled(members), 1)))
+
+    turn = F.row_number().over(Window.partitionBy("id").orderBy("group"))
+    scouts = large.withColumn("turn", turn).where(F.col("turn") <= _LARGE_GROUPS_AT_FIRST)
+    labels = connected_components(spanning_edges(dealt(_labelled(scouts), 1)))
+    labels = joined_by(dealt(_labelled(members, labels), 2), labels)
+    pools = materialize(_pool_by_main_class(materialize(_labelled(large, labels))))
+    return joined_by(_pair_outsiders_with_all(pools, items, block_weight), labels)
+
+
+def join_per_group(members: DataFrame, per_group: DataFrame, *key: str) -> DataFrame:
+    """Give each member its group's row, without gathering any large group in one task.
+
+    The rows are stored first, as Spark can split a skewed join with a table but not with an
+    aggregate. Groups that outgrow a whole partition aren't shuffled at all.
+    """
+    return spread_join(members, materialize(per_group), key)
+
+
+def _labelled(members: DataFrame, labels: DataFrame | None = None) -> DataFrame:
+    """Add each member's `label`. One that is not linked yet is a class of its own."""
+    if labels is None:
+        return members.withColumn("label", F.col("id"))
+    known = members.join(labels.withColumnRenamed("node", "id"), "id", "left")
+    return known.withColumn("label", F.coalesce("label", "id"))
+
+
+def _pool_by_main_class(members: DataFrame) -> DataFrame:
+    """Merge the groups that have the same heaviest class into one, named by that class's label.
+
+    Close copies share many groups, and would otherwise meet the same outsiders in each.
+    """
+    classes = materialize(members.groupBy("group", "label").agg(F.sum("weight").alias("weight")))
+    mains = classes.groupBy("group").agg(F.max(F.struct("weight", "label")).label.alias("main"))
+    others = join_per_group(classes.drop("weight"), mains, "group").where("label != main")
+    outsiders = join_per_group(members, others, "group", "label")
+    columns = ("id", "label", "weight")
+    insiders = members.selectExpr("label AS group", *columns)
+    return insiders.union(outsiders.select("main", *columns)).distinct()
 
 
-def _pair_outsiders_with_all(members: DataFrame, block_weight: float) -> DataFrame:
-    """Put members into a tile for each pair of blocks, but for pairs within the largest class.
+def _pair_outsiders_with_all(pools: DataFrame, items: DataFrame, block_weight: float) -> DataFrame:
+    """Put members into a tile for each pair of blocks, but for pairs within the main class.
 
     The blocks of outsiders are numbered first, from 0 to `n_outer - 1`.
     """
 
-    def n_blocks(weight: Column, count: Column) -> Column:
-        return F.least(F.ceil(weight / block_weight), count)
+    def n_blocks(is_counted: Column) -> Column:
+        wanted = F.greatest(F.sum("weight") / _BLOCK_GROWTH, F.lit(block_weight))
+        size = F.least(wanted, F.lit(_BLOCK_GROWTH * block_weight))
+        weight = F.sum(F.when(is_counted, F.col("weight")))
+        return F.least(F.ceil(weight / size), F.count_if(is_counted))
 
-    main = F.col("main")
+    is_inside = F.col("label") == F.col("group")
     plans = (
-        members.groupBy("group", "label")
-        .agg(F.sum("weight").alias("weight"), F.count("*").alias("n"))
-        .groupBy("group")
-        .agg(
-            F.max(F.struct("weight", "n", "label")).alias("main"),
-            F.sum("weight").alias("weight"),
-            F.sum("n").alias("n"),
-        )
-        .select(
-            "group",
-            main.label.alias("main_label"),
-            n_blocks(F.col("weight") - main.weight, F.col("n") - main.n).alias("n_outer"),
-            n_blocks(main.weight, main.n).alias("n_inner"),
-        )
+        pools.groupBy("group")
+        .agg(n_blocks(~is_inside).alias("n_outer"), n_blocks(is_inside).alias("n_inner"))
         .where("n_outer > 0")
     )
-    is_inside = F.col("label") == F.col("main_label")
     n_outer, lot = F.col("n_outer"), F.xxhash64("id")
     block = F.when(is_inside, n_outer + F.pmod(lot, "n_inner")).otherwise(F.pmod(lot, n_outer))
     n_partners = F.when(is_inside, n_outer).otherwise(n_outer + F.col("n_inner"))
     return (
-        spread_join(members, plans, ["group"])
+        join_per_group(pools, plans, "group")
+        .join(items, "id")
         .withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
         .withColumns({"row": F.least(block, "partner"), "column": F.greatest(block, "partner")})
     )
 
 
-def _forests(tiles: Iterator[pa.RecordBatch], link_test: LinkTest) -> Iterator[pa.RecordBatch]:
+def _forests(link_test: LinkTest, tiles: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     edges = (edge for tile in tiles for edge in _forest(tile, link_test))
     while some := list(islice(edges, _EDGES_PER_BATCH)):
         yield pa.record_batch(list(np.array(some, np.int64).T), names=["a", "b"])
@@ -107,11 +136,12 @@ def _forests(tiles: Iterator[pa.RecordBatch], link_test: LinkTest) -> Iterator[p
 def _forest(tile: pa.RecordBatch, link_test: LinkTest) -> Iterator[tuple[int, int]]:
     """Edges between labels that connect a tile's linked rows. Rows of one class aren't compared."""
     classes = tile["label"].to_numpy().copy()
-    is_linked = link_test(tile)
+    is_linked = None
     for row in range(len(classes) - 1):
         others = row + np.flatnonzero(classes[row:] != classes[row])
         if not others.size:
             return
+        is_linked = is_linked or link_test(tile)
         for joined in set(classes[others[is_linked(row, others)]].tolist()):
             yield classes[row], joined
             classes[classes == joined] = classes[row]

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from carryover.llm.linking import link_within_groups
+from carryover.llm.linking import join_per_group, link_within_groups
 from carryover.llm.tables import read_table
 from carryover.llm.tasks import as_matrix, row_function
 from carryover.operators.bloom import narrow_to_keys
@@ -78,7 +78,7 @@ def find_near_duplicates(
     shingle_words: int = 5,
     min_percent: int = 75,
     scheme: Scheme = Scheme(),
-    block_size: int = 512,
+    block_size: int = 64,
 ) -> DataFrame:
     """For each row of `docs` (`doc_id`, `text`): `n_shingles`, `component_id` and `kept`.
 
@@ -110,15 +110,14 @@ def find_near_duplicates(
 
     candidates = hamming_classes(originals.select("id", "signature"), scheme, block_size)
     confirmed = link_within_groups(
-        _with_texts(candidates, originals, docs),
-        ["signature", "text"],
+        *_groups_and_texts(candidates, originals, docs),
         partial(_similarity_test, shingle_words, min_percent, scheme),
         block_size,
     )
     labels = connected_components(copies.select("a", "b").union(confirmed.select("node", "label")))
 
     smallest = labels.groupBy("label").agg(F.min("node").alias("smallest"))
-    named = spread_join(labels, smallest, ["label"]).select(F.col("node").alias("id"), "smallest")
+    named = join_per_group(labels, smallest, "label").selectExpr("node AS id", "smallest")
     component = F.coalesce("smallest", "id")
     return spread_join(signed.select("id", "n_shingles"), named, ["id"], "left").select(
         F.col("id").alias("doc_id"),
@@ -134,7 +133,7 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     return docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")
 
 
-def hamming_classes(signatures: DataFrame, scheme: Scheme, block_size: int = 512) -> DataFrame:
+def hamming_classes(signatures: DataFrame, scheme: Scheme, block_size: int = 64) -> DataFrame:
     """Connect every two rows of `signatures` (`id`, `signature`) within the scheme's radius.
 
     Each id with a partner gets a row as `node`, with the `label` of its class.
@@ -144,13 +143,8 @@ def hamming_classes(signatures: DataFrame, scheme: Scheme, block_size: int = 512
         .withColumn("mask", F.explode(F.lit(scheme.masks)))
         .select("id", F.xxhash64("place", "mask", F.expr("chunk & mask")).alias("key"))
     )
-    members = materialize(_shared_buckets(postings)).join(signatures, "id")
-    return link_within_groups(
-        members.withColumn("weight", F.lit(1)),
-        ["signature"],
-        partial(_distance_test, scheme),
-        block_size,
-    )
+    members = materialize(_shared_buckets(postings)).withColumn("weight", F.lit(1))
+    return link_within_groups(members, signatures, partial(_distance_test, scheme), block_size)
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,8 +169,10 @@ def _shared_buckets(postings: DataFrame) -> DataFrame:
     return shared.select("group", "group_weight", "id").distinct()
 
 
-def _with_texts(candidates: DataFrame, originals: DataFrame, docs: DataFrame) -> DataFrame:
-    """The candidate classes as weighed groups. Other texts are left behind during the scan."""
+def _groups_and_texts(
+    candidates: DataFrame, originals: DataFrame, docs: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The candidate classes as weighed groups, and their texts. Others stay behind in the scan."""
     weight = F.expr(f"1 + n_shingles div {_SHINGLES_PER_WEIGHT}")
     members = materialize(
         candidates.selectExpr("node AS id", "label AS group")
@@ -185,7 +181,8 @@ def _with_texts(candidates: DataFrame, originals: DataFrame, docs: DataFrame) ->
     )
     totals = members.groupBy("group").agg(F.sum("weight").alias("group_weight"))
     texts = narrow_to_keys(docs, members, ["id"], members.count()).distinct()
-    return materialize(spread_join(members, totals, ["group"]).join(texts, "id"))
+    groups = join_per_group(members.drop("signature"), totals, "group")
+    return groups, materialize(members.select("id", "signature").join(texts, "id"))
 
 
 def _shingles(text: str | None, width: int) -> np.ndarray:
