@@ -12,15 +12,16 @@ import re
 from array import array
 from collections import defaultdict
 from dataclasses import dataclass
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
 _SPACE = "▁"
 _WORD = re.compile(f"{_SPACE}*[^{_SPACE}]+|{_SPACE}+")
-_REMEMBERED = 1 << 18
+_REMEMBERED, _LONGEST_REMEMBERED = 1 << 18, 64
 
 Piece = tuple[int, int]
 
@@ -60,6 +61,22 @@ class PieceModel:
         )
 
 
+class _PackedIds(dict):
+    """The ids of short texts as 32-bit integers, remembered until there are too many."""
+
+    def __init__(self, pieces: SentencePieceProcessor):
+        super().__init__()
+        self._encode = pieces.encode
+
+    def __missing__(self, text: str) -> bytes:
+        ids = array("i", self._encode(text)).tobytes()
+        if len(self) >= _REMEMBERED:
+            self.clear()
+        if len(text) <= _LONGEST_REMEMBERED:
+            self[text] = ids
+        return ids
+
+
 class Lattice:
     """A task's view of a model. Pieces are known by their start and end in a normalised text."""
 
@@ -67,7 +84,7 @@ class Lattice:
         self._model = model
         self._normalizer = SentencePieceProcessor(model_proto=model.original)
         self._pieces = SentencePieceProcessor(model_proto=model.verbatim)
-        self._packed_ids = lru_cache(_REMEMBERED)(self._packed_ids)
+        self._packed_ids = _PackedIds(self._pieces).__getitem__
 
     def normalize(self, text: str) -> str:
         """The text as the model sees it."""
@@ -151,9 +168,6 @@ class Lattice:
         stays_whole = len(piece) == 1 or len(ids(piece)) == np.int32().itemsize
         return stays_whole and ids(previous + piece) == ids(previous) + ids(piece)
 
-    def _packed_ids(self, text: str) -> bytes:
-        return array("i", self._pieces.encode(text)).tobytes()
-
 
 class Decoder:
     """Turns ids back into text."""
@@ -169,12 +183,13 @@ class Decoder:
                 return bytes([int(piece.strip("<>"), 16)])
             return piece.replace(_SPACE, " ").encode()
 
-        self._surface = lru_cache(None)(surface)
-        self._n_pieces = len(pieces)
+        self._surfaces = pa.array(map(surface, range(len(pieces))), pa.large_binary())
         self._added = " " if model.adds_space else ""
 
     def __call__(self, ids: np.ndarray | None) -> str | None:
-        if ids is None or not ((ids >= 0) & (ids < self._n_pieces)).all():
+        if ids is None or not ((ids >= 0) & (ids < len(self._surfaces))).all():
             return None
-        raw = b"".join(map(self._surface, ids.astype(np.int32).tolist()))
+        surfaces = self._surfaces.take(ids.astype(np.int32))
+        as_list = pa.ListArray.from_arrays(np.array([0, len(ids)], np.int32), surfaces)
+        raw = pc.binary_join(as_list, pa.scalar(b"", surfaces.type))[0].as_py()
         return raw.decode(errors="replace").removeprefix(self._added)
