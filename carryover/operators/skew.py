@@ -12,7 +12,7 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carryover.runtime.settings import SHUFFLE_PARTITIONS, broadcast_rows, hot_key_rows
@@ -81,8 +81,9 @@ def find_hot_keys(rows: DataFrame, columns: Sequence[str], n_rows: int | None =
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Mark a frame for broadcast if it proves small; else leave it to an ordinary join.
 
-    The check fetches at most `broadcast_rows` and one more. If that is all of them, they
-    stand in for the frame, so it is computed once however many actions use it.
+    The check fetches at most `broadcast_rows` and one more, and none of their values if those are
+    too large. If that is all rows, they stand in for the frame, so it is computed once however many
+    actions use it.
     """
     return _as_broadcast(rows) or rows
 
@@ -120,10 +121,15 @@ def spread_join(
 def _as_broadcast(rows: DataFrame) -> DataFrame | None:
     spark = rows.sparkSession
     most_rows = broadcast_rows(spark)
-    head = rows.limit(most_rows + 1).toArrow()
-    if head.num_rows > most_rows or head.nbytes > _BROADCAST_BYTES:
+    head = rows.limit(most_rows + 1).select(F.struct("*").alias("row"))
+    # The task that applies the limit measures the rows, and sends nulls for them if they don't fit.
+    width = F.octet_length(F.col("row").cast("string"))
+    fits = F.sum(width).over(Window.partitionBy(F.spark_partition_id())) <= _BROADCAST_BYTES
+    fitting = head.select(F.when(fits, F.col("row")).alias("row"))
+    sent = fitting.select(F.when(F.isnotnull("row"), True), "row.*").toArrow()
+    if sent.num_rows > most_rows or sent.column(0).null_count or sent.nbytes > _BROADCAST_BYTES:
         return None
-    return F.broadcast(spark.createDataFrame(head, rows.schema))
+    return F.broadcast(spark.createDataFrame(sent.remove_column(0), rows.schema))
 
 
 def _salted_join(rows: DataFrame, lookup: DataFrame, on: list[str], how: str) -> DataFrame:

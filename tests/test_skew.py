@@ -105,6 +105,19 @@ def test_only_small_frames_are_broadcast(spark, rows):
         assert joined_to(500).count() == rows.dropna(subset="key").count()
 
 
+def test_few_but_wide_rows_are_neither_broadcast_nor_fetched(spark, monkeypatch):
+    wide = spark.range(0, 50, 1, 1).select("id", F.rpad(F.col("id"), 1 << 20, "x").alias("text"))
+    fetched, to_arrow = [], type(wide).toArrow
+
+    def noting_the_size(frame):
+        fetched.append((table := to_arrow(frame)).nbytes)
+        return table
+
+    monkeypatch.setattr(type(wide), "toArrow", noting_the_size)
+    assert broadcast_if_small(wide) is wide
+    assert 0 < sum(fetched) < 10_000
+
+
 def test_narrowing_keeps_every_wanted_key_and_few_others(spark):
     table, wanted = spark.range(50_000), spark.range(0, 50_000, 25)
     narrowed = narrow_to_keys(table, wanted, ["id"], 2_000)
