@@ -128,9 +128,23 @@ def find_near_duplicates(
 
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
-    """The rows of `docs`, with all their columns, that `find_near_duplicates` keeps."""
-    dropped = find_near_duplicates(docs, **options).where("NOT kept").select("doc_id")
-    return docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")
+    """The rows of `docs`, with all their columns, that `find_near_duplicates` keeps.
+
+    Of rows that repeat both an id and its text only one stays, the same one in every run.
+    """
+    found = find_near_duplicates(docs, **options).dropna(subset="doc_id")
+    listed = materialize(found.groupBy("doc_id", "kept").count().where("NOT kept OR count > 1"))
+    is_listed = docs["doc_id"] == listed["doc_id"]
+    single, repeated = docs.join(listed, is_listed, "anti"), listed.where("kept")
+    if repeated.isEmpty():
+        return single
+    row = F.struct("*")
+    once = (
+        docs.join(repeated, is_listed, "semi")
+        .groupBy("doc_id", F.sha2("text", 256))
+        .agg(F.min_by(row, F.xxhash64(row.cast("string"))).alias("row"))
+    )
+    return single.union(once.select("row.*"))
 
 
 def hamming_classes(signatures: DataFrame, scheme: Scheme, block_size: int = 64) -> DataFrame:

@@ -86,8 +86,9 @@ def test_every_pair_within_the_radius_is_joined(spark, scheme):
 
 def test_odd_long_and_repeated_rows_with_clashing_columns(spark):
     long = prose(random.Random(4), 150_000)
-    kept = [(1, long), (3, "twice"), (3, "twice"), (None, "twice"), (5, None), (6, None)]
-    rows = [(*row, "k", "i") for row in (*kept, (2, f"{long} more"), (4, "TWICE"))]
+    kept = [(1, long), (3, "twice"), (3, "other"), *[(None, "twice")] * 2, (5, None), (6, None)]
+    gone = [(2, f"{long} more"), (3, "twice"), (4, "TWICE"), (4, "TWICE"), (6, None)]
+    rows = [(*row, "k", "i") for row in kept + gone]
     docs = spark.createDataFrame(rows, f"{DOCS}, kept string, id string")
     assert bag(drop_near_duplicates(docs)) == bag(rows[: len(kept)])
 
