@@ -28,7 +28,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near duplicates. Texts without words all stay."""
+    """Keep the smallest id of each group of near duplicates, and a repeated row once.
+
+    Null texts and texts without words are in no group, and stay.
+    """
     return near_duplicates.drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS))
 
 
