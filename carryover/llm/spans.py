@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from carryover.llm.expressions import all_matches, let, or_empty, scan
 
+_PAGE_CHARS = 1024
+
 
 def locate_all(text: Column, pattern: str) -> Column:
     """The `start`, `end` and `value` of each leftmost non-overlapping, non-empty match.
@@ -45,23 +47,22 @@ def redact(text: Column, spans: Column) -> Column:
     A text without spans, a null one included, stays as it is.
     """
 
-    def rewritten(ordered: Column, covered: Column) -> Column:
+    def rewritten(ordered: Column, covered: Column, pages: Column) -> Column:
         def up_to(span: Column, i: Column) -> Column:
-            gap = F.substring(text, covered[i] + 1, span.start - covered[i])
+            gap = _excerpt(pages, covered[i], span.start)
             marker = F.format_string("[%s]", F.upper(span.kind))
             return F.when(span.start >= covered[i], F.concat(gap, marker))
 
         rest = F.substr(text, F.element_at(covered, -1) + 1)
         return F.concat(F.array_join(F.transform(ordered, up_to), ""), rest)
 
+    def redacted(ordered: Column) -> Column:
+        pages = all_matches(text, f"(?s).{{1,{_PAGE_CHARS}}}+")
+        both = F.struct(scan(ordered.end, F.greatest).alias("covered"), pages.alias("pages"))
+        return let(both, lambda known: rewritten(ordered, known.covered, known.pages))
+
     by_start = F.array_sort(spans, lambda a, b: a.start - b.start)
-    redacted = let(
-        by_start,
-        lambda ordered: let(
-            scan(ordered.end, F.greatest), lambda covered: rewritten(ordered, covered)
-        ),
-    )
-    return F.when(F.size(spans) > 0, redacted).otherwise(text)
+    return F.when(F.size(spans) > 0, let(by_start, redacted)).otherwise(text)
 
 
 def span_report(base: Column, spans: Column, kinds: Sequence[str]) -> list[Column]:
@@ -83,3 +84,13 @@ def span_report(base: Column, spans: Column, kinds: Sequence[str]) -> list[Colum
         F.sha2(listed(base), 256).alias("base_sha256"),
         listed(spans).alias("spans"),
     ]
+
+
+def _excerpt(pages: Column, start: Column, end: Column) -> Column:
+    """The characters from `start` up to `end` of a text that is cut into equal pages.
+
+    `substring` counts from a text's beginning, so cutting many spans out of one would be quadratic.
+    """
+    first, last = (F.floor(at / _PAGE_CHARS).cast("int") for at in (start, end))
+    around = F.array_join(F.slice(pages, first + 1, last - first + 1), "")
+    return F.substring(around, start % _PAGE_CHARS + 1, end - start)
