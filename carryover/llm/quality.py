@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 
 from carryover.llm.tables import read_table
 from carryover.llm.tasks import row_function
+from carryover.operators.skew import spread_join
+from carryover.runtime.scratch import materialize
 
 _LETTER, _CAPITAL, _DIGIT, _SPACE, _STOP, _PUNCTUATION, _SYMBOL = _CLASSES = range(7)
 _CLASS_OF_CATEGORY = {"L": _LETTER, "M": _LETTER, "N": _DIGIT, "Z": _SPACE, "P": _PUNCTUATION}
@@ -47,6 +49,13 @@ class Reference:
     words: Sequence[bytes]
     word_shares: np.ndarray
 
+    @classmethod
+    def of(cls, fitted: Mapping[str, list]) -> Reference:
+        """Read a `reference` of `fit_references`, whose first word stands for all words."""
+        total, *common = fitted["uses"]
+        words = [bytes(word) for word in fitted["words"][1:]]
+        return cls(_shares(fitted["classes"]), words, _shares([*common, total - sum(common)]))
+
 
 @dataclass(frozen=True)
 class QualityLimits:
@@ -58,55 +67,48 @@ class QualityLimits:
     max_word_distance: float = 0.27
 
 
-def fit_references(
-    docs: DataFrame, n_common_words: int = 24, max_languages: int = 1000
-) -> dict[str | None, Reference]:
-    """Describe each language of `docs` (`text`, `lang`) from all its texts. Null is a language.
+def fit_references(docs: DataFrame, n_common_words: int = 24) -> DataFrame:
+    """Give every `lang` of `docs` its `n_texts` and a `reference` drawn from all its texts.
 
-    Class shares are medians over texts, which the junk among them doesn't move. Equally common
-    words rank in byte order. Only the `max_languages` largest languages get a reference.
+    Null is a language, and one that has only null and empty texts gets no row. Class shares are
+    medians over texts, which the junk among them doesn't move. Equally common words rank in byte
+    order.
     """
     docs = docs.select("lang", "text")
+    # Inside a struct, null joins like any other language.
+    language = F.struct("lang").alias("language")
     shares = partial(_class_shares, _class_table())
-    described = docs.select(
-        "lang", row_function(lambda: shares, "array<double>")("text").alias("x")
-    )
     medians = F.array(*(F.median(F.round(F.col("x")[i], 3)) for i in _CLASSES))
-    languages = (
-        described.dropna(subset="x")
-        .groupBy("lang")
-        .agg(medians.alias("shares"), F.count("*").alias("n"))
-        .orderBy(F.desc("n"), "lang")
-        .take(max_languages)
+    classes = (
+        docs.select(language, row_function(lambda: shares, "array<double>")("text").alias("x"))
+        .dropna(subset="x")
+        .groupBy("language")
+        .agg(medians.alias("classes"), F.count("*").alias("n_texts"))
     )
 
     # The empty word stands for all words, and so ranks first.
     by_use = Window.partitionBy("lang").orderBy(F.desc("n"), "word")
-    named = [language.lang for language in languages if language.lang is not None]
     commonest = (
-        docs.where(F.col("lang").isin(named) | F.isnull("lang"))
-        .mapInArrow(_count_words, "lang string, word binary, n bigint")
+        docs.mapInArrow(_count_words, "lang string, word binary, n bigint")
         .groupBy("lang", "word")
         .agg(F.sum("n").alias("n"))
         .withColumn("rank", F.row_number().over(by_use))
         .where(F.col("rank") <= n_common_words + 1)
+        .groupBy("lang")
+        .agg(F.sort_array(F.collect_list(F.struct("rank", "word", "n"))).alias("ranked"))
+        .select(language, F.col("ranked.word").alias("words"), F.col("ranked.n").alias("uses"))
     )
-    uses: dict[str | None, dict[bytes, int]] = defaultdict(dict)
-    for row in sorted(commonest.collect(), key=lambda row: row.rank):
-        uses[row.lang][bytes(row.word)] = row.n
-
-    def reference(class_shares: list[float], counts: dict[bytes, int]) -> Reference:
-        others = counts.pop(b"", 0) - sum(counts.values())
-        return Reference(_shares(class_shares), list(counts), _shares([*counts.values(), others]))
-
-    return {row.lang: reference(row.shares, uses[row.lang]) for row in languages}
+    reference = F.struct("classes", "words", "uses").alias("reference")
+    fitted = classes.join(commonest, "language")
+    return materialize(fitted.select("language.lang", "n_texts", reference))
 
 
 def judge_quality(
     docs: DataFrame,
-    references: Mapping[str | None, Reference],
+    references: DataFrame,
     limits: QualityLimits = QualityLimits(),
     output_col: str = "quality",
+    n_major: int = 1000,
 ) -> DataFrame:
     """Add a struct with each whole text's counts, its two distances and whether it is `kept`.
 
@@ -114,13 +116,26 @@ def judge_quality(
     line, and `n_repeat_words` in three-word windows that occur twice. `base_failed` says that the
     text is too short or too repetitive.
 
-    A text whose `lang` is null or has no reference is compared with the closest reference. Null and
-    empty texts count zero, have null distances and are not kept. Without references, the counts
-    alone decide. Rows are judged one by one, so repeated rows stay repeated. Other columns pass
-    through, but one named `output_col` is replaced.
+    Each text is compared with the reference of its `lang`. Those of the `n_major` largest languages
+    are sent to every task, and all others are joined to their texts. A text whose `lang` is null or
+    has no reference is compared with the closest major language.
+
+    Null and empty texts count zero, have null distances and are not kept. Without references, the
+    counts alone decide. Rows are judged one by one, so repeated rows stay repeated. Other columns
+    pass through, but one named `output_col` is replaced.
     """
-    judge = partial(_judge, _class_table(), dict(references), limits)
-    return docs.withColumn(output_col, row_function(lambda: judge, _VERDICT)("text", "lang"))
+    largest = references.orderBy(F.desc("n_texts"), "lang").take(n_major + 1)
+    major = {row.lang: Reference.of(row.reference) for row in largest[:n_major]}
+    judge = partial(_judge, _class_table(), major, limits)
+    verdict = row_function(lambda: judge, _VERDICT)
+    if len(largest) <= n_major:
+        return docs.withColumn(output_col, verdict("text", "lang"))
+
+    is_minor = F.isnotnull("lang") & ~F.col("lang").isin(sorted(major.keys() - {None}))
+    own = references.select("lang", F.col("reference").alias(output_col))
+    minor = spread_join(docs.where(is_minor).drop(output_col), own, ["lang"], "left")
+    judged = docs.where(~is_minor).withColumn(output_col, verdict("text", "lang"))
+    return judged.unionByName(minor.withColumn(output_col, verdict("text", "lang", output_col)))
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,7 +157,10 @@ def _judge(
     limits: QualityLimits,
     text: str | None,
     lang: str | None,
+    joined: Mapping[str, list] | None = None,
 ) -> tuple:
+    if joined:
+        references = {lang: Reference.of(joined)}
     text = text or ""
     raw = text.encode()
     words = raw.split()

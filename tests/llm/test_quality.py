@@ -67,5 +67,20 @@ def test_unknown_languages_long_and_repeated_rows_and_clashing_columns(spark):
     assert [(row.quality.kept, row.n) for row in judged] == [(True, 7)] * 5 + [(False, 7)] * 2
 
 
+def test_minor_languages_are_judged_by_their_own_references_too(spark):
+    rng = random.Random(2)
+    styles = {"en": str, "loud": str.upper, "mirrored": lambda text: text[::-1], None: str}
+    langs = ["en"] * 20 + ["loud", "mirrored", None] * 5
+    rows = [(i, styles[lang](prose(rng, 200)), lang, 0) for i, lang in enumerate(langs)]
+    schema = "doc_id long, text string, lang string, quality int"
+    references = fit_references(spark.createDataFrame(rows, schema))
+    strays = [(100, rows[0][1], "unseen", 0), (101, rows[0][1], "loud", 0), (102, None, "loud", 0)]
+    docs = spark.createDataFrame(rows + strays, schema)
+    judged = by_id(judge_quality(docs, references, n_major=1))
+    assert [row.quality.kept for row in judged] == [True] * len(rows) + [True, False, False]
+    for row, shipped in zip(judged, by_id(judge_quality(docs, references)), strict=True):
+        assert row == shipped or row.lang in (None, "unseen")
+
+
 def test_an_empty_table(spark, tmp_path):
     assert quality_report(spark, write_corpus(tmp_path)).collect() == []
