@@ -10,6 +10,7 @@ depend on. Everything is a DataFrame expression.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -157,6 +158,9 @@ def _sort_topologically(calls: DataFrame, events: DataFrame) -> DataFrame:
     A call starts at its own place, and each round pushes it behind the dependencies that have
     overtaken it. A log that is in order needs one round however long its chains are. A push
     remembers the calls that it came through and stops at them, which ends it on a cycle.
+
+    A long chain out of order would take a round for each call, so keys leap down whole chains
+    after rounds 2, 4, 8 and so on. The gaps grow in order that pushes around a cycle can end.
     """
     wanted = events.select("call", "place", F.explode("depends_on").alias("parent_id"))
     edges = materialize(
@@ -181,7 +185,7 @@ def _sort_topologically(calls: DataFrame, events: DataFrame) -> DataFrame:
 
     unmoved = calls.selectExpr("call", "called AS after", "0 AS depth", "array(call.id) AS trail")
     pushed, moves = unmoved, unmoved.limit(0)
-    while True:
+    for n_rounds in count(1):
         pushes = (
             with_own_key(from_parents(pushed, "inner").where("after >= called"), moves)
             .where((key >= F.col("own")) & ~F.array_contains("trail", F.col("call.id")))
@@ -190,6 +194,9 @@ def _sort_topologically(calls: DataFrame, events: DataFrame) -> DataFrame:
         pushed = materialize(latest(pushes))
         if pushed.isEmpty():
             break
+        if n_rounds > 1 and n_rounds.bit_count() == 1:
+            keys = materialize(latest(unmoved, moves, pushed))
+            pushed = materialize(latest(pushed, _leap(keys, from_parents(keys, "inner"))))
         moves = materialize(latest(moves, pushed))
 
     faults = (
@@ -203,6 +210,35 @@ def _sort_topologically(calls: DataFrame, events: DataFrame) -> DataFrame:
     return with_own_key(calls, moves).join(faults, "call", "left").select("*", "own.*").drop("own")
 
 
+def _leap(keys: DataFrame, parents: DataFrame) -> DataFrame:
+    """The calls whose keys rise when each follows its latest dependency, and that one its own.
+
+    A call's `parent` is `hops` dependencies away, and each pass doubles that distance. If a pass
+    brings no call to the start of its chain, those left hang on cycles, and keep their keys.
+    """
+    key = F.struct("after", "depth")
+    links = parents.groupBy("call").agg(F.max(F.struct(key, "parent")).parent.alias("parent"))
+    start = F.struct(F.lit(1).alias("hops"), key.alias("best"), "parent").alias("walk")
+    walks = materialize(keys.join(links, "call", "left").select("call", key.alias("own"), start))
+    further = F.expr(
+        """struct(
+            walk.hops + above.hops AS hops,
+            greatest(walk.best, struct(above.best.after, above.best.depth + walk.hops AS depth))
+                AS best,
+            above.parent
+        ) AS walk"""
+    )
+    is_open, n_before = F.isnotnull("walk.parent"), 0
+    while (n_open := walks.where(is_open).count()) not in (0, n_before):
+        going = walks.where(is_open).withColumn("parent", F.col("walk.parent"))
+        above = walks.selectExpr("call AS parent", "walk AS above")
+        met = spread_join(going, above, ["parent"], hot=find_hot_keys(going, ["parent"], n_open))
+        walks = materialize(walks.where(~is_open).union(met.select("call", "own", further)))
+        n_before = n_open
+    risen = walks.where(~is_open & (F.col("walk.best") > F.col("own")))
+    return risen.selectExpr("call", "walk.best.*", "array(call.id) AS trail")
+
+
 def _order(after: Column, depth: Column, called: Column, is_result: Column) -> Column:
     fields = {"after": after, "depth": depth, "called": called, "is_result": is_result}
     return F.struct(*(value.alias(name) for name, value in fields.items())).alias("order")

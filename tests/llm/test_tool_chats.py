@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import json
 import random
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
+from carryover.llm import tool_chats
 from carryover.llm.tool_chats import format_tool_chats
 from carryover.llm.tool_schemas import conforms
 from carryover.runtime.settings import HOT_KEY_ROWS, overridden
@@ -68,6 +70,20 @@ def test_a_shuffled_hot_conversation_comes_out_in_topological_order(spark):
     assert [message["content"] for message in chat if message["role"] == "user"] == spoken
 
 
+def test_long_chains_out_of_order_take_few_passes(spark):
+    ids = [f"c{i}" for i in range(500)]
+    chain = [call(ids[0]), *map(call, ids[1:], ids)]
+    logs = [chain[::-1], chain[1:] + chain[:1], random.Random(2).sample(chain, len(chain))]
+    cycle = [call("a", "c"), call("b", "a"), call("c", "b"), call("d", "c")]
+    rows = [row for i, log in enumerate([*logs, cycle]) for row in numbered(i, *log)]
+    with patch.object(tool_chats, "materialize", wraps=tool_chats.materialize) as passes:
+        *sound, cyclic = formatted(spark, rows, part_messages=len(ids))
+    assert [[message["id"] for message in json.loads(row.chat)] for row in sound] == [ids] * 3
+    assert [row.problems for row in sound] == [["unanswered"]] * 3
+    assert (cyclic.n_calls, cyclic.problems) == (4, ["dependency_cycle", "unanswered"])
+    assert passes.call_count < 50
+
+
 def test_every_fault_is_named_and_no_message_is_lost(spark):
     cases = [
         ([], call("a"), result("a")),
