@@ -9,6 +9,7 @@ ids are those that the SentencePiece library gives for the whole text.
 
 from __future__ import annotations
 
+import hashlib
 import os
 from collections.abc import Callable, Sequence
 from functools import partial, reduce
@@ -38,6 +39,7 @@ def encode_pieces(
     output_col: str = "token_ids",
     chunk_chars: int = 16_384,
     run_chunks: int = 256,
+    digest_col: str | None = None,
 ) -> DataFrame:
     """Replace the column of texts by one of their token ids.
 
@@ -45,6 +47,9 @@ def encode_pieces(
     are read. Longer ones are spread over the cluster by chunk. `chunk_chars` and `run_chunks`
     change no result, but for the choice between equally good paths in a unigram model.
 
+    `digest_col` names a column for the SHA-256 of the text that the ids decode to. It is computed
+    along with them, where `decode_pieces` in the same stage would start a second Python process.
+
     A null text gives null and an empty one no ids. Repeated rows stay repeated, and no key is
     needed. Other columns pass through, but one named `output_col` is replaced.
     """
@@ -58,7 +63,10 @@ def encode_pieces(
     rest = F.struct(*(docs[f"`{name}`"] for name in others), F.lit(0).alias(output_col))
     rows = docs.select(rest.alias("rest"), F.col(text_col).alias("text"))
     is_giant = F.coalesce(F.length("text") >= 2 * chunk_chars, F.lit(False))
-    small = rows.where(~is_giant).select("rest", with_lattice(_encode, "array<int>")("text"))
+    encode = row_function(
+        partial(_encoder, model, bool(digest_col)), "struct<ids:array<int>,digest:string>"
+    )
+    small = rows.where(~is_giant).select("rest", encode("text").alias("of")).select("rest", "of.*")
 
     # A document's number depends on where it was read, so it is pinned by storing the chunks.
     cut = with_lattice(
@@ -81,11 +89,13 @@ def encode_pieces(
         .groupBy("doc")
         .agg(F.first("rest", ignorenulls=True), F.flatten(_in_order("chunk", "ids")))
         .drop("doc")
+        .toDF("rest", "ids")
     )
-    encoded = small.union(giant).toDF("rest", "ids")
-    return encoded.select(encoded.rest.withField(output_col, encoded.ids).alias("row")).select(
-        "row.*"
-    )
+    digest = row_function(partial(_digester, model), "string")("ids") if digest_col else F.lit(None)
+    row = F.col("rest").withField(output_col, F.col("ids"))
+    if digest_col:
+        row = row.withField(digest_col, F.col("digest"))
+    return small.union(giant.withColumn("digest", digest)).select(row.alias("row")).select("row.*")
 
 
 def decode_pieces(
@@ -101,13 +111,12 @@ def decode_pieces(
 
 def encode_and_verify(docs: DataFrame, model: PieceModel) -> DataFrame:
     """Replace `text` by `token_ids`, with `n_tokens` and whether decoding `round_trips`."""
-    hashed = docs.withColumn("round_trips", F.xxhash64("text"))
-    decoded = decode_pieces(encode_pieces(hashed, model), model)
+    hashed = docs.withColumn("round_trips", F.sha2("text", 256))
     checks = {
-        "round_trips": F.xxhash64("text") == F.col("round_trips"),
+        "round_trips": F.col("text").eqNullSafe(F.col("round_trips")),
         "n_tokens": F.array_size("token_ids").cast("bigint"),
     }
-    return decoded.withColumns(checks).drop("text")
+    return encode_pieces(hashed, model, digest_col="text").withColumns(checks).drop("text")
 
 
 def tokenized_documents(
@@ -149,8 +158,25 @@ def _in_order(order: str, value: str) -> Column:
     return F.sort_array(F.collect_list(F.struct(order, value)))[value]
 
 
-def _encode(lattice: Lattice, text: str | None) -> np.ndarray | None:
-    return None if text is None else lattice.best_path(lattice.normalize(text))
+def _encoder(model: PieceModel, with_digest: bool) -> Callable[[str | None], tuple]:
+    """A function from a text to its ids and, if asked for, the digest of what they decode to."""
+    lattice, digest = Lattice(model), _digester(model) if with_digest else None
+
+    def encode(text: str | None) -> tuple:
+        ids = None if text is None else lattice.best_path(lattice.normalize(text))
+        return ids, digest and digest(ids)
+
+    return encode
+
+
+def _digester(model: PieceModel) -> Callable[[np.ndarray | None], str | None]:
+    decode = Decoder(model)
+
+    def digest(ids: np.ndarray | None) -> str | None:
+        text = decode(ids)
+        return None if text is None else hashlib.sha256(text.encode()).hexdigest()
+
+    return digest
 
 
 def _cut(size: int, margin: int, lattice: Lattice, text: str) -> list[tuple[str, int, int]]:

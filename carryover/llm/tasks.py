@@ -27,7 +27,7 @@ def row_function(prepare: Callable[[], Callable], returns: str) -> Callable[...,
     data_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(data_type)
 
-    def apply(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+    def results(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         function = None
         for batch in batches:
             function = function or prepare()
@@ -36,6 +36,9 @@ def row_function(prepare: Callable[[], Callable], returns: str) -> Callable[...,
                 values = (_values(column.slice(start, _ROWS_AT_ONCE)) for column in columns)
                 yield pa.array(list(map(function, *values)), arrow_type)
 
+    def apply(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        return _then_release(results(batches))
+
     return F.arrow_udf(apply, data_type).asNondeterministic()
 
 
@@ -64,7 +67,7 @@ def map_groups(
             yield pieces[0] if len(pieces) == 1 else pa.concat_batches(pieces)
 
     ordered = spread(rows, *key).sortWithinPartitions(*key)
-    return ordered.mapInArrow(lambda batches: function(groups(batches)), returns)
+    return ordered.mapInArrow(lambda batches: _then_release(function(groups(batches))), returns)
 
 
 def as_matrix(lists: pa.ListArray) -> np.ndarray:
@@ -72,6 +75,13 @@ def as_matrix(lists: pa.ListArray) -> np.ndarray:
     return lists.flatten().to_numpy().reshape(len(lists), -1)
 
 
+def _then_release(results: Iterator) -> Iterator:
+    """Give freed memory back after a task's last result, as its process stays on for others."""
+    yield from results
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def _values(column: pa.Array) -> Sequence:
     if pa.types.is_list(column.type) and pa.types.is_primitive(column.type.value_type):
         return column.to_numpy(zero_copy_only=False)

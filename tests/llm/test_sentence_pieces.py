@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 
 import numpy as np
@@ -17,7 +18,7 @@ from carryover.llm.sentence_pieces import (
     tokenized_documents,
 )
 from tests.llm.support import ODD_TEXTS, by_id, prose, read_rows, scrambles
-from tests.support import bag
+from tests.support import bag, plan_of
 
 PIECES = [*"the ing a aa == - é 😀 𓀀 漢 ▁ <s> 1".split(), " ", "   ", "\n", "\r"]
 AWKWARD = [
@@ -94,3 +95,12 @@ def test_ids_that_stand_for_no_text(spark, model):
     rows = spark.createDataFrame([(ids,) for ids in given], "token_ids array<int>").coalesce(1)
     decoded = [row.text for row in decode_pieces(rows, model).collect()]
     assert decoded == [None, "", "", None, None, None, "�"]
+
+
+def test_digests_come_from_the_python_step_that_encodes(spark):
+    texts = [None, "", "é 😀", "a▁b", prose(random.Random(5), 8_000)]
+    docs = spark.createDataFrame(enumerate(texts), "doc_id long, text string")
+    encoded = encode_pieces(docs, PieceModel.load(default_model_path()), digest_col="digest")
+    digests = [hashlib.sha256(text.replace("▁", " ").encode()).hexdigest() for text in texts[1:]]
+    assert "Python" not in plan_of(encoded).partition("Union")[0]
+    assert [row.digest for row in by_id(encoded)] == [None, *digests]
