@@ -12,7 +12,7 @@ from carryover.operators.bloom import narrow_to_keys
 from carryover.operators.frames import least_per_key, stack
 from carryover.operators.records import is_accepted, parse_chunks, without_accepted_text
 from carryover.operators.running import with_row_number
-from carryover.operators.skew import find_hot_keys, spread_join
+from carryover.operators.skew import find_hot_keys, spread_distinct, spread_join
 from carryover.runtime.scratch import cached, materialize
 from carryover.runtime.threads import side_by_side
 
@@ -54,7 +54,7 @@ def admit(
     sound = incoming.where(is_accepted())
     n_sound = sound.count()
     hot = find_hot_keys(sound, key, n_sound)
-    taken = narrow_to_keys(table.select(*key), sound, key, n_sound).distinct()
+    taken = _keys_to_check(table, sound, key, n_sound)
     checked = spread_join(sound, taken.withColumn("_taken", F.lit(True)), key, "left", hot)
     queued = with_row_number(checked, "_turn", per=[*key, *apart], order=precedence, hot=hot)
     reason = F.when(F.col("_taken"), ALREADY_LOADED).when(F.col("_turn") > 1, REPEATED_KEY)
@@ -85,16 +85,25 @@ def admitted_only(
     """Just the rows that `admit` would accept; cheaper when the rejects are of no interest."""
     others = [name for name in sound.columns if name not in (*target.key, *precedence)]
     firsts = least_per_key(sound, target.key, [*precedence, *others])
-    return firsts.join(table.select(*target.key).distinct(), target.key, "anti")
+    return firsts.join(spread_distinct(table.select(*target.key)), target.key, "anti")
 
 
 def without_taken_keys(incoming: DataFrame, table: DataFrame, target: Target) -> DataFrame:
     """The incoming rows whose key the table lacks. They are one per key, and cheap to read."""
-    taken = narrow_to_keys(table.select(*target.key), incoming, target.key, incoming.count())
-    return incoming.join(taken.distinct(), target.key, "anti")
+    taken = _keys_to_check(table, incoming, target.key, incoming.count())
+    return incoming.join(taken, target.key, "anti")
 
 
 def accepted_rows(vetted: DataFrame, target: Target, *also: str) -> DataFrame:
     """The accepted rows as new rows of the table, followed by the expressions in `also`."""
     accepted = vetted.where(is_accepted())
     return accepted.selectExpr(*target.fields, f"0L AS {target.zero_column}", *also)
+
+
+def _keys_to_check(
+    table: DataFrame, incoming: DataFrame, key: Sequence[str], n_incoming: int
+) -> DataFrame:
+    """Once each, the table's keys that a delivery may have: for a large delivery, all of them."""
+    keys = table.select(*key)
+    narrowed = narrow_to_keys(keys, incoming, key, n_incoming)
+    return spread_distinct(keys) if narrowed is keys else narrowed.distinct()
