@@ -37,7 +37,7 @@ def test_every_stage_takes_effect(spark, tmp_path):
         return Counter(row.doc_id for row in results[stage])
 
     assert ids("toxicity") == Counter([*range(1, 60), 7])
-    assert ids("near_dedup") == ids("secrets") == ids("toxicity") - Counter([2])
+    assert ids("near_dedup") == ids("secrets") == ids("toxicity") - Counter([2, 7])
     changed = {row.doc_id: row.text for row in results["secrets"] if row.text != texts[row.doc_id]}
     assert changed == {3: texts[3].replace("password=hunter2hunter2", "[ASSIGN]")}
 
